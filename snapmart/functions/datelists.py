@@ -16,7 +16,7 @@ def newest_first(dates: Column) -> Column:
 
 
 def collect_dates(day: Column | str) -> Column:
-    """Aggregate a group's days into a date list, which the calendar bounds however hot the group."""
+    """Aggregate a group's days into a date list, which the calendar bounds in any group."""
     return newest_first(F.collect_set(day))
 
 

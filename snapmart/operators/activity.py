@@ -32,7 +32,7 @@ def daily_activity(events: DataFrame, spec: DatelistSpec) -> DataFrame:
 
 
 def collect_datelists(events: DataFrame, spec: DatelistSpec) -> DataFrame:
-    """Each key's date list over all the events. Tasks reduce their events to days before shuffling."""
+    """Each key's date list over all the events. Events are reduced to days before the shuffle."""
     identified = events.dropna(subset=list(spec.keys))
     return identified.groupBy(*spec.keys).agg(collect_dates(F.to_date(spec.time)).alias(spec.dates))
 

@@ -141,7 +141,8 @@ def carry_forward(active_periods: DataFrame, spec: DimensionSpec, last: Period)
         *(F.last(name, ignorenulls=True).over(in_order).alias(name) for name in spec.class_names),
         F.coalesce(F.lead(spec.period).over(in_order) - 1, F.lit(last)).alias("_until"),
     )
-    filled = stretches.withColumn(spec.snapshot_period, F.explode(F.sequence(spec.period, "_until")))
+    covered = F.explode(F.sequence(spec.period, "_until"))
+    filled = stretches.withColumn(spec.snapshot_period, covered)
     is_active = F.col(spec.snapshot_period) == F.col(spec.period)
     return filled.select(
         *spec.keys, spec.snapshot_period, *spec.class_names, is_active.alias(IS_ACTIVE)

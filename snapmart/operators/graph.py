@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.joins import Salting, lookup
 from snapmart.session import shuffle_partitions
-from snapmart.sources.scratch import materialise, materialise_counted
+from snapmart.sources.scratch import materialise, workspace
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def influence_scores(
@@ -27,39 +27,44 @@ def influence_scores(
 
     Returns each member's number of ``groups`` and its ``score``. The scores add up to 1.
     """
-    members, count = materialise_counted(
-        memberships.groupBy(member).agg(F.count("*").alias("groups"))
-    )
-    even_share = 1 / max(count, 1)
+    groups = F.count("*").alias("groups")
+    members = memberships.groupBy(member).agg(groups)
+    even_share = 1 / max(members.count(), 1)
+    given = (F.col("score") / F.col("groups")).alias("_share")
+    passed_on = F.avg("_share").alias("_share")
+    received = ((1 - damping) * even_share + damping * F.sum("_share")).alias("score")
+
     scores = members.withColumn("score", F.lit(even_share))
-    received = (1 - damping) * even_share + damping * F.sum("_share")
-    with _links(memberships, member) as to_groups, _links(memberships, group) as to_members:
-        for done in range(1, iterations + 1):
-            given = scores.select(member, (F.col("score") / F.col("groups")).alias("_share"))
-            passed_on = to_groups(given).groupBy(group).agg(F.avg("_share").alias("_share"))
-            scores = (
-                to_members(passed_on)
-                .groupBy(member)
-                .agg(F.count("*").alias("groups"), received.alias("score"))
-            )
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialise(scores)
-    return scores
-
-
-def distances_from(sources: DataFrame, memberships: DataFrame, member: str, group: str) -> DataFrame:
+    with (
+        workspace(memberships.sparkSession) as steps,
+        _links(memberships, member) as to_groups,
+        _links(memberships, group) as to_members,
+    ):
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialise(scores, steps)
+            shares = to_groups(scores.select(member, given)).groupBy(group).agg(passed_on)
+            scores = to_members(shares).groupBy(member).agg(groups, received)
+        return materialise(scores)
+
+
+def distances_from(
+    sources: DataFrame, memberships: DataFrame, member: str, group: str
+) -> DataFrame:
     """Each member's fewest neighbour steps (``distance``) from any source; null without a path."""
-    frontier, size = materialise_counted(sources.select(member, F.lit(0).alias("distance")))
-    rings = [frontier]
-    with _links(memberships, member) as to_groups, _links(memberships, group) as to_members:
-        while size:
-            groups = to_groups(frontier).select(group, "distance").distinct()
+    with (
+        workspace(memberships.sparkSession) as steps,
+        _links(memberships, member) as to_groups,
+        _links(memberships, group) as to_members,
+    ):
+        rings = [materialise(sources.select(member, F.lit(0).alias("distance")), steps)]
+        while not rings[-1].isEmpty():
+            groups = to_groups(rings[-1]).select(group, "distance").distinct()
             reached = to_members(groups).select(member, F.col("distance") + 1)
-            # A neighbour of the frontier is new unless it is in the frontier or the ring before.
+            # A neighbour of the last ring is new unless it is in that ring or the one before.
             nearest = _nearest([*rings[-2:], reached], member)
-            frontier, size = materialise_counted(nearest.where(F.col("distance") == len(rings)))
-            rings.append(frontier)
-    return _nearest([*rings, memberships.select(member, F.lit(None))], member)
+            rings.append(materialise(nearest.where(F.col("distance") == len(rings)), steps))
+        return materialise(_nearest([*rings, memberships.select(member, F.lit(None))], member))
 
 
 def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
@@ -71,21 +76,19 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
     """
     hubs = memberships.groupBy(group).agg(F.min(member).alias("_b"))
     spokes = lookup(memberships, hubs, [group], "inner").withColumnRenamed(member, "_a")
-    edges, remaining = materialise_counted(_simple_edges(spokes))
-    if not remaining:
-        return edges.toDF(member, "component")
-
-    merges: list[DataFrame] = []
-    while remaining:
-        merge = materialise(_choose_representatives(edges, seed=len(merges)))
-        contracted = _relabel(_relabel(edges, "_a", merge), "_b", merge)
-        edges, remaining = materialise_counted(_simple_edges(contracted))
-        merges.append(merge)
+    with workspace(memberships.sparkSession) as steps:
+        edges = materialise(_simple_edges(spokes), steps)
+        merges: list[DataFrame] = []
+        while not edges.isEmpty():
+            merge = materialise(_choose_representatives(edges, seed=len(merges)), steps)
+            contracted = _relabel(_relabel(edges, "_a", merge), "_b", merge)
+            edges = materialise(_simple_edges(contracted), steps)
+            merges.append(merge)
 
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = materialise(_relabel(merge, "_into", labels))
-    return labels.toDF(member, "component")
+        labels = merges.pop() if merges else edges
+        for merge in reversed(merges):
+            labels = materialise(_relabel(merge, "_into", labels), steps)
+        return materialise(labels.toDF(member, "component"))
 
 
 @contextmanager
@@ -108,7 +111,8 @@ def _links(memberships: DataFrame, end: str) -> Iterator[Callable[[DataFrame], D
 
 
 def _nearest(distances: list[DataFrame], member: str) -> DataFrame:
-    return reduce(DataFrame.union, distances).groupBy(member).agg(F.min("distance").alias("distance"))
+    stacked = reduce(DataFrame.union, distances)
+    return stacked.groupBy(member).agg(F.min("distance").alias("distance"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

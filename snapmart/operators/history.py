@@ -113,8 +113,8 @@ def changed_runs(old: DataFrame, new: DataFrame, spec: HistorySpec) -> DataFrame
     removed = old.select(*spec.run_columns, F.lit(-1).alias("_sign"))
     added = new.select(*spec.run_columns, F.lit(1).alias("_sign"))
     balance = removed.union(added).groupBy(*spec.run_columns).agg(F.sum("_sign").alias("_balance"))
-    kind = F.when(F.col("_balance") < 0, "removed").otherwise("added")
-    return balance.where(F.col("_balance") != 0).select(*spec.run_columns, kind.alias("change_kind"))
+    kind = F.when(F.col("_balance") < 0, "removed").otherwise("added").alias("change_kind")
+    return balance.where(F.col("_balance") != 0).select(*spec.run_columns, kind)
 
 
 def run_valid_at(
@@ -146,7 +146,8 @@ def _merge_snapshot(
     is_open = F.col(END) == shift(period, -1)
     state = F.struct(*spec.tracked)
     open_runs = history.where(is_open).select(*spec.keys, state.alias("_old"), START, END)
-    pairs = open_runs.join(snapshot.select(*spec.keys, state.alias("_new")), list(spec.keys), "full")
+    new_states = snapshot.select(*spec.keys, state.alias("_new"))
+    pairs = open_runs.join(new_states, list(spec.keys), "full")
 
     def run(side: str, start: Column, end: Column) -> Column:
         return F.struct(F.col(side).alias("_state"), start.alias(START), end.alias(END))

@@ -53,7 +53,8 @@ class Salting:
         largest_side = F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1
         joined_rows = reduce(operator.mul, (count.cast("double") for count in counts))
         # A few salts per task even out the tasks; more would only add copies.
-        salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), F.lit(4 * shuffle_partitions(spark)))
+        most_salts = F.lit(4 * shuffle_partitions(spark))
+        salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), most_salts)
         hottest = (
             reduce(DataFrame.union, tagged)
             .groupBy(*keys)
@@ -126,12 +127,16 @@ def lookup(
     return Salting.measure([facts], keys).join(facts, table, how)
 
 
-def join_catalogue(facts: DataFrame, catalogue: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_catalogue(
+    facts: DataFrame, catalogue: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
     """Look up a small catalogue by explicit broadcast, even where automatic broadcast is off."""
     return lookup(facts, catalogue, [key], how, CATALOGUE_BYTES)
 
 
-def fan_out_join(sides: Sequence[DataFrame], keys: Sequence[str], bucketed: bool = False) -> DataFrame:
+def fan_out_join(
+    sides: Sequence[DataFrame], keys: Sequence[str], bucketed: bool = False
+) -> DataFrame:
     """Inner-join tables that may all repeat a key, giving every combination of its rows.
 
     If the sides are ``bucketed`` alike on the keys they join without a shuffle, and only the rows

@@ -7,15 +7,17 @@ model instead of an error, so that a job also runs on its first days.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapmart.sources.scratch import materialise_observed
+from snapmart.sources.scratch import materialise, workspace
 
 # Just enough to keep the weights finite when features coincide or separate the outcomes.
 _RIDGE = 1e-3
@@ -38,31 +40,39 @@ class LinearModel:
 
 def fit_regression(examples: DataFrame, features: str, target: Column) -> LinearModel:
     """Least squares, solved in one distributed pass over the examples."""
-    training, count, mean = _training_set(examples, features, target)
-    if count < 2 or training.select(F.min("label") == F.max("label")).first()[0]:
-        return LinearModel(mean)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-    return LinearModel(model.intercept, tuple(map(float, model.coefficients)))
+    with _training_set(examples, features, target) as (training, labels):
+        if not labels.vary:
+            return LinearModel(labels.mean)
+        return _as_model(LinearRegression(solver="normal", regParam=_RIDGE).fit(training))
 
 
 def fit_classifier(
     examples: DataFrame, features: str, outcome: Column, intercept: bool = True
 ) -> LinearModel:
     """Logistic regression. Without an intercept, negated features give the opposite probability."""
-    training, count, share = _training_set(examples, features, outcome)
-    if share in (0, 1):
-        odds = (count * share + 1) / (count * (1 - share) + 1)
-        return LinearModel(math.log(odds) if intercept else 0.0)
-    model = LogisticRegression(regParam=_RIDGE, fitIntercept=intercept, tol=1e-4).fit(training)
-    return LinearModel(model.intercept, tuple(map(float, model.coefficients)))
-
-
-def _training_set(examples: DataFrame, features: str, label: Column) -> tuple[DataFrame, int, float]:
-    """The examples as MLlib wants them, computed once, with their number and mean label."""
-    stored, figures = materialise_observed(
-        examples.select(features, label.cast("double").alias("label")),
-        count=F.count("*"),
-        mean=F.coalesce(F.avg("label"), F.lit(0.0)),
-    )
-    training = stored.select(array_to_vector(features).alias("features"), "label")
-    return training, figures["count"], figures["mean"]
+    with _training_set(examples, features, outcome) as (training, labels):
+        if not labels.vary:
+            positives = labels.size * labels.mean
+            odds = (positives + 1) / (labels.size - positives + 1)
+            return LinearModel(math.log(odds) if intercept else 0.0)
+        learner = LogisticRegression(regParam=_RIDGE, fitIntercept=intercept, tol=1e-4)
+        return _as_model(learner.fit(training))
+
+
+@contextmanager
+def _training_set(
+    examples: DataFrame, features: str, label: Column
+) -> Iterator[tuple[DataFrame, Row]]:
+    """The examples as MLlib wants them, computed once, and a summary of their labels."""
+    with workspace(examples.sparkSession) as folder:
+        stored = materialise(examples.select(features, label.cast("double").alias("label")), folder)
+        labels = stored.agg(
+            F.count("*").alias("size"),
+            F.coalesce(F.avg("label"), F.lit(0.0)).alias("mean"),
+            (F.min("label") < F.max("label")).alias("vary"),
+        )
+        yield stored.select(array_to_vector(features).alias("features"), "label"), labels.first()
+
+
+def _as_model(fitted: LinearRegressionModel | LogisticRegressionModel) -> LinearModel:
+    return LinearModel(fitted.intercept, tuple(map(float, fitted.coefficients)))

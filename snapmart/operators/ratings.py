@@ -2,46 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import Salting
-from snapmart.sources.scratch import materialise
-
-
-@dataclass(frozen=True)
-class EloRules:
-    """Everyone's first rating, the largest move per period, and the lead that gives 10 to 1 odds."""
+from snapmart.sources.scratch import materialise, workspace
 
-    initial: float = 1500.0
-    step: float = 32.0
-    scale: float = 400.0
 
-
-def elo_ratings(appearances: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
-    """Each ``player``'s final ``rating``, from rows of ``period``, ``match``, ``player``, ``won``.
+def elo_ratings(
+    appearances: DataFrame, initial: float = 1500.0, step: float = 32.0, scale: float = 400.0
+) -> DataFrame:
+    """Each ``player``'s final ``rating`` and number of ``appearances``.
 
     A team is as strong as its players' mean rating before the period. A player then moves by the
     mean surprise, result minus expectation, of their teams. Periods depend on each other and so run
     in turn, each as a distributed job; only the list of periods is collected.
+
+    Args:
+        appearances: Rows of ``period``, ``match``, ``player`` and whether their team ``won``.
+        initial: Everyone's first rating.
+        step: The furthest that a rating can move in one period.
+        scale: The lead in rating that gives odds of ten to one.
     """
-    ordered = materialise(appearances.orderBy("period", "match", "player"))
-    periods = [row.period for row in ordered.select("period").distinct().orderBy("period").collect()]
-    by_player = Salting.measure([ordered], ["player"])
-    by_match = Salting.measure([ordered], ["match"])
-
-    won = F.col("won")
-    lead = F.avg(F.when(won, F.col("rating"))) - F.avg(F.when(~won, F.col("rating")))
-    winners_surprise = (1 / (1 + F.pow(10.0, lead / rules.scale))).alias("surprise")
-    move = rules.step * F.avg(F.when(won, F.col("surprise")).otherwise(-F.col("surprise")))
-    total = F.sum("rating").alias("rating")
-
-    ratings = ordered.select("player", F.lit(rules.initial).alias("rating")).distinct()
-    for period in periods:
-        playing = ordered.where(F.col("period") == period)
-        surprises = by_player.join(playing, ratings).groupBy("match").agg(winners_surprise)
-        moves = by_match.join(playing, surprises).groupBy("player").agg(move)
-        ratings = materialise(ratings.union(moves).groupBy("player").agg(total))
-    return ratings.join(ordered.groupBy("player").agg(F.count("*").alias("appearances")), "player")
+    won, rating, surprise = F.col("won"), F.col("rating"), F.col("surprise")
+    winners_lead = F.avg(F.when(won, rating)) - F.avg(F.when(~won, rating))
+    winners_surprise = (1 / (1 + F.pow(10.0, winners_lead / scale))).alias("surprise")
+    mean_surprise = F.coalesce(F.avg(F.when(won, surprise).otherwise(-surprise)), F.lit(0.0))
+    moved = (F.max(rating) + step * mean_surprise).alias("rating")
+
+    with workspace(appearances.sparkSession) as steps:
+        # Stored in order, so that each period's scans skip the row groups of the others.
+        results = materialise(appearances.orderBy("period", "match", "player"), steps)
+        periods = sorted(row.period for row in results.select("period").distinct().collect())
+        by_player = Salting.measure([results], ["player"])
+        by_match = Salting.measure([results], ["match"])
+
+        players = results.groupBy("player").agg(F.count("*").alias("appearances"))
+        ratings = players.select("player", F.lit(initial).alias("rating"))
+        for period in periods:
+            playing = results.where(F.col("period") == period)
+            surprises = by_player.join(playing, ratings).groupBy("match").agg(winners_surprise)
+            surprised = by_match.join(playing, surprises)
+            stacked = ratings.unionByName(surprised, allowMissingColumns=True)
+            ratings = materialise(stacked.groupBy("player").agg(moved), steps)
+        return materialise(ratings.join(players, "player"))

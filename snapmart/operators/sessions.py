@@ -23,14 +23,14 @@ def sessionise(
 ) -> DataFrame:
     """One row per session of non-null keys, with its first and last time and number of events.
 
-    ``labels`` counts the distinct non-null values of the column ``label`` in the session, and
-    ``first_label`` is that of its first event.
+    Rows with the same key and time are one event, which has their least value of ``label``.
+    ``labels`` counts a session's distinct non-null values; ``first_label`` is its first event's.
     """
-    labelled = _slot_spans(events, [*keys, label], time, gap)
-    slots = labelled.groupBy(*keys, "_slot").agg(F.min(START).alias(START), F.max(END).alias(END))
-    sessions = _number_sessions(slots, keys, gap).select(*keys, "_slot", "_session")
+    sessions = _number_sessions(_slot_spans(events, keys, time, gap), keys, gap)
+    distinct_events = events.groupBy(*keys, time).agg(F.min(label).alias(label))
     return (
-        labelled.join(sessions, [*keys, "_slot"])
+        _slot_spans(distinct_events, [*keys, label], time, gap)
+        .join(sessions.select(*keys, "_slot", "_session"), [*keys, "_slot"])
         .groupBy(*keys, "_session")
         .agg(
             F.min(START).alias(START),

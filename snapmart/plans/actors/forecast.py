@@ -16,7 +16,7 @@ _PRIOR_FILMS = 2
 
 
 def rating_examples(credits: DataFrame) -> DataFrame:
-    """Per actor and rated year but the first, the ``actual_rating`` and features of earlier years."""
+    """Per actor and rated year but the first, its mean rating and features of earlier years."""
     years = (
         usable_credits(credits)
         .where(F.isnotnull("rating"))
@@ -42,7 +42,7 @@ def rating_examples(credits: DataFrame) -> DataFrame:
 def backtest_ratings(credits: DataFrame, year: int) -> DataFrame:
     """Learn from the years before ``year``, and set that year's predictions beside the truth.
 
-    The model predicts the departure from the career mean, so with nothing to learn that mean stands.
+    The model predicts the departure from the career mean; with nothing to learn, that mean stands.
     """
     examples = rating_examples(credits.where(F.col("year") <= year))
     departure = F.col("actual_rating") - F.col("career_rating")

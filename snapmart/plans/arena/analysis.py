@@ -24,7 +24,9 @@ from snapmart.sources.layouts import footprints
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 
-LEADERS = TableSpec("match_leaders", "board string, leader_id string, map_name string, score double")
+LEADERS = TableSpec(
+    "match_leaders", "board string, leader_id string, map_name string, score double"
+)
 CARDINALITIES = TableSpec("match_view_cardinalities", "column_name string, distinct_count bigint")
 FOOTPRINTS = TableSpec(
     "match_view_footprints",

@@ -127,7 +127,8 @@ MATCH_DETAILS_UPSERT = f"""
         FROM ({_PARSED_LINES}) WHERE status IN ('ok', 'bad_number')
         ORDER BY file_name DESC, line_no DESC
     )
-    SELECT *, 'kept' AS outcome FROM match_details ANTI JOIN latest USING (match_id, player_gamertag)
+    SELECT *, 'kept' AS outcome
+    FROM match_details ANTI JOIN latest USING (match_id, player_gamertag)
     UNION ALL
     SELECT *, 'updated' FROM latest SEMI JOIN match_details USING (match_id, player_gamertag)
     UNION ALL

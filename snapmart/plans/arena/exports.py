@@ -45,12 +45,14 @@ class Exports(NamedTuple):
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Exports:
-        return cls(*(read_input(spark, data_dir, name) for name in cls._fields))
+        return cls._make(read_input(spark, data_dir, name) for name in cls._fields)
 
     @classmethod
     def from_csv(cls, spark: SparkSession, csv_dir: str) -> Exports:
         """Read ``<csv_dir>/<table>.csv``, each one file or a folder of files with headers."""
-        return cls(*(read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name in cls._fields))
+        return cls._make(
+            read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name in cls._fields
+        )
 
     def to_csv(self, csv_dir: str) -> None:
         """Write the five folders that :meth:`from_csv` reads."""

@@ -16,7 +16,7 @@ from snapmart.operators.joins import lookup
 from snapmart.operators.ratings import elo_ratings
 from snapmart.plans.arena.deliveries import PLAYER_KEY
 from snapmart.session import shuffle_partitions
-from snapmart.sources.scratch import materialise, materialise_counted
+from snapmart.sources.scratch import materialise
 
 
 def career_stats(details: DataFrame, medal_rows: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ def appearances(details: DataFrame, matches: DataFrame) -> DataFrame:
 
 def skill_ratings(details: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's Elo rating after the last day, and the number of teams that they were in."""
-    results = appearances(details, matches).select("played_on", "match_id", "player_gamertag", "won")
-    ratings = elo_ratings(results.toDF("period", "match", "player", "won"))
-    return ratings.withColumnRenamed("player", "player_gamertag")
+    roles = {"played_on": "period", "match_id": "match", "player_gamertag": "player"}
+    results = appearances(details, matches).select(*roles, "won").withColumnsRenamed(roles)
+    return elo_ratings(results).withColumnRenamed("player", "player_gamertag")
 
 
 def frequent_medal_sets(medal_rows: DataFrame, at_least: int = 5, one_in: int = 500) -> DataFrame:
@@ -95,19 +95,21 @@ def frequent_medal_sets(medal_rows: DataFrame, at_least: int = 5, one_in: int =
     A set must be in ``at_least`` baskets and in ``one_in`` of all. FP-growth finds the sets of
     every size without listing any basket's subsets.
     """
-    baskets, total = materialise_counted(
+    baskets = materialise(
         medal_rows.dropna(subset=[*PLAYER_KEY, "medal_id"])
         .groupBy(*PLAYER_KEY)
         .agg(F.collect_set("medal_id").alias("items"))
         .select("items")
     )
+    total = baskets.count()
     needed = max(at_least, math.ceil(total / one_in))
     if needed > total:
         frequent = baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
     else:
-        # The miner rounds share times total up; half a basket less keeps float error out of it.
+        # The miner takes the ceiling of share times total; half a basket less absorbs float error.
         miner = FPGrowth(
-            minSupport=(needed - 0.5) / total, numPartitions=shuffle_partitions(baskets.sparkSession)
+            minSupport=(needed - 0.5) / total,
+            numPartitions=shuffle_partitions(baskets.sparkSession),
         )
         frequent = miner.fit(baskets).freqItemsets
     return frequent.where(F.size("items") >= 2).select(

@@ -54,7 +54,9 @@ def match_details_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.merge(warehouse, read_input(spark, data_dir, "match_detail_lines"))
 
 
-def bucketed_match_join(spark: SparkSession, data_dir: str, buckets: int = view.BUCKETS) -> DataFrame:
+def bucketed_match_join(
+    spark: SparkSession, data_dir: str, buckets: int = view.BUCKETS
+) -> DataFrame:
     """Store matches, player rows and medal rows bucketed alike, and join them without a shuffle."""
     stored = view.store_bucketed(Warehouse.scratch(spark), _typed(spark, data_dir), buckets)
     return view.join_on_match(stored, bucketed=True)
@@ -73,7 +75,7 @@ def match_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_over_match_view(
     spark: SparkSession, data_dir: str, name: str = "match_view", question: str | None = None
 ) -> DataFrame:
-    """Answer a SQL question about the view; by default, which map and playlist drew most players."""
+    """Answer SQL about the view; by default, which map and playlist drew the most players."""
     question = question or leaderboards.BUSIEST_MAP_AND_PLAYLIST.format(view=name)
     return view.ask(match_view_named(spark, data_dir), name, question)
 

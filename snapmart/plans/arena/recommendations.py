@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import join_catalogue, lookup
-from snapmart.sources.scratch import materialise, materialise_counted
+from snapmart.sources.scratch import materialise
 
 _PLAYER = "player_gamertag"
 
@@ -24,14 +24,15 @@ def recommend_maps(
     """Each player's ``top`` maps among those that only others played before a date, best first."""
     tastes = materialise(_tastes(details, matches, maps, before))
     # One row per catalogued map is left, so numbering them is a tiny task.
-    slots, width = materialise_counted(
+    slots = materialise(
         tastes.groupBy("mapid")
         .agg(F.sqrt(F.sum(F.col("taste") ** 2)).alias("norm"))
         .withColumn("slot", F.row_number().over(Window.orderBy("mapid")) - 1)
     )
     slotted = join_catalogue(tastes, slots, "mapid")
+    similarities = materialise(_similarities(slotted, slots.count()))
     scored = (
-        join_catalogue(slotted, materialise(_similarities(slotted, width)), "slot")
+        join_catalogue(slotted, similarities, "slot")
         .groupBy(_PLAYER)
         .agg(
             vector_to_array(Summarizer.sum(F.col("similar"), F.col("taste"))).alias("scores"),

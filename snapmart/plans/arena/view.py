@@ -54,7 +54,8 @@ def store_bucketed(warehouse: Warehouse, exports: Exports, buckets: int = BUCKET
     """Store the three large tables bucketed on the match, and return them as stored."""
 
     def store(name: str) -> DataFrame:
-        table = warehouse.bucketed(BucketedSpec(f"bucketed_{name}", TYPED_SCHEMAS[name], "match_id"))
+        spec = BucketedSpec(f"bucketed_{name}", TYPED_SCHEMAS[name], "match_id")
+        table = warehouse.bucketed(spec)
         table.replace(getattr(exports, name), buckets)
         return table.read()
 
@@ -116,7 +117,7 @@ def join_audit(exports: Exports) -> DataFrame:
 
 
 def weighted_sides(exports: Exports) -> Sides:
-    """The rows that reach the view, each with the ``weight`` of how many view rows it is part of."""
+    """The rows that reach the view, each with the number of view rows it is in as ``weight``."""
     counts = materialise(
         join_audit(exports)
         .where(F.col("view_rows") > 0)

@@ -66,7 +66,8 @@ TEAM_SEASON_STANDINGS = f"""
            count(*) FILTER (own.score < other.score) AS losses,
            sum(own.score)::BIGINT AS points_for, sum(other.score)::BIGINT AS points_against,
            (rank() OVER (PARTITION BY own.season ORDER BY wins DESC))::INT AS place
-    FROM scores own JOIN scores other ON own.game_id = other.game_id AND own.team_id != other.team_id
+    FROM scores own
+    JOIN scores other ON own.game_id = other.game_id AND own.team_id != other.team_id
     WHERE own.teams = 2 AND own.season IS NOT NULL
     GROUP BY own.season, own.team_id
 """

@@ -31,13 +31,14 @@ def churn_examples(snapshot: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
     month = dates_between(dates, F.date_sub(cutoff, MONTH_DAYS - 1), cutoff)
     next_week = dates_between(dates, F.date_add(cutoff, 1), F.date_add(cutoff, WEEK_DAYS))
+    churned = F.size(next_week) == 0
     counts = [active_days(days) for days in (3, WEEK_DAYS, 2 * WEEK_DAYS, MONTH_DAYS)]
     features = F.array(*map(F.log1p, [*counts, F.array_min(ages), F.array_max(ages)]))
     return (
         snapshot.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("ages", F.transform(month, lambda day: F.datediff(cutoff, day)))
         .where(F.size(ages) > 0)
-        .select(*PAIR, cutoff, features.alias("features"), (F.size(next_week) == 0).alias("churned"))
+        .select(*PAIR, cutoff, features.alias("features"), churned.alias("churned"))
     )
 
 

@@ -44,7 +44,9 @@ HOST_ACTIVITY = TableSpec(
 )
 
 
-def user_devices_load(warehouse: Warehouse, events: DataFrame, devices: DataFrame) -> CumulativeLoad:
+def user_devices_load(
+    warehouse: Warehouse, events: DataFrame, devices: DataFrame
+) -> CumulativeLoad:
     """The date list of every user and device, with the browser looked up afresh on each load."""
 
     def advance(previous: DataFrame | None, first: date, last: date) -> DataFrame:

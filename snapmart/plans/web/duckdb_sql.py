@@ -130,8 +130,8 @@ ACTIVE_DEVICES_BY_DAY = f"""
     WITH activity AS ({DAILY_DEVICE_ACTIVITY})
     SELECT day AS activity_date,
            (SELECT count(*) FROM activity a WHERE a.activity_date = day) AS active_pairs,
-           (SELECT count(DISTINCT (user_id, device_id)) FROM activity a WHERE a.activity_date <= day)
-               AS known_pairs
+           (SELECT count(DISTINCT (user_id, device_id))
+            FROM activity a WHERE a.activity_date <= day) AS known_pairs
     FROM (SELECT {_JANUARY_DAYS} AS day)
 """
 
@@ -199,7 +199,8 @@ HOST_WEEKLY_TRAFFIC = f"""
 HOST_TRAFFIC_SPIKES = f"""
     WITH daily AS ({HOST_DAILY_METRICS}),
     calendar AS (
-        SELECT host, {_days("min(activity_date) + 7", "(SELECT max(activity_date) FROM daily)")} AS day
+        SELECT host,
+               {_days("min(activity_date) + 7", "(SELECT max(activity_date) FROM daily)")} AS day
         FROM daily GROUP BY host
     ),
     compared AS (
@@ -345,7 +346,7 @@ VISITOR_IDENTITY_GROUPS = """
     ) USING (group_id)
 """
 
-HOT_KEYS = """
+APPROX_HOT_KEYS = """
     SELECT column_name, key_value, count(*) AS rows_estimate
     FROM (
         SELECT unnest(['user_id', 'device_id', 'host']) AS column_name,

@@ -25,13 +25,12 @@ _DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def hits(events: DataFrame) -> DataFrame:
     """The requests of signed-in users that have a host; of several hosts the least one counts."""
     attributed = events.where(F.isnotnull("user_id") & F.isnotnull("host"))
-    return _with_least_host(attributed)
+    return attributed.groupBy(*REQUEST_KEY).agg(F.min("host").alias("host"))
 
 
 def device_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The session fact table: one row per run of a user's requests on one device."""
-    requests = _with_least_host(events.dropna(subset=list(PAIR)))
-    sessions = sessionise(requests, PAIR, "event_time", gap, label="host")
+    sessions = sessionise(events, PAIR, "event_time", gap, label="host")
     return sessions.withColumnsRenamed(
         {EVENTS: "requests", "labels": "hosts", "first_label": "entry_host"}
     )
@@ -72,7 +71,3 @@ def arrival_delays(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count("*").alias("row_count"),
         *(estimates[position].alias(name) for position, name in enumerate(_DELAY_QUANTILES)),
     )
-
-
-def _with_least_host(events: DataFrame) -> DataFrame:
-    return events.groupBy(*REQUEST_KEY).agg(F.min("host").alias("host"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.calendar import WEEK_DAYS, periods_between
 from snapmart.functions.datelists import dates_between
-from snapmart.sources.scratch import materialise, materialise_counted
+from snapmart.sources.scratch import materialise
 
 Centres = list[list[float]]
 
@@ -39,19 +39,22 @@ def segment_users(datelists: DataFrame, first: date, last: date, segments: int =
     grow with their number.
     """
     users = materialise(weekday_profiles(datelists, first, last))
-    profiles, distinct = materialise_counted(users.groupBy("profile").count())
-    if distinct <= segments:
+    profiles = materialise(users.groupBy("profile").count())
+    if profiles.count() <= segments:
         centres = sorted(row.profile for row in profiles.collect())
     else:
-        centres = _learn_centres(profiles, segments)
+        vectors = profiles.withColumn("features", array_to_vector("profile"))
+        model = KMeans(k=segments, weightCol="count", seed=0, tol=1e-2).fit(vectors)
+        learned = [centre.tolist() for centre in model.clusterCenters()]
+        centres = without_empty_segments(profiles, learned, segments)
     return users.withColumn("segment", _nearest(centres).segment)
 
 
-def _learn_centres(profiles: DataFrame, segments: int) -> Centres:
-    """Run k-means, then move any centre without users onto the profile that is served worst."""
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=segments, weightCol="count", seed=0, tol=1e-2).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+def without_empty_segments(profiles: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Replace each centre that is missing or attracts nobody by the profile served worst.
+
+    There must be at least as many distinct profiles as segments.
+    """
     while True:
         assigned = profiles.select("profile", F.inline(F.array(_nearest(centres))))
         used = sorted(row.segment for row in assigned.select("segment").distinct().collect())

@@ -55,7 +55,7 @@ def cohort_retention(datelists: DataFrame) -> DataFrame:
     """For each week's new users, how many are active in that and every later week."""
     weeks = datelists.select(
         week_start(F.element_at("dates", -1)).alias("cohort_week"),
-        F.explode(F.array_distinct(F.transform("dates", lambda day: week_start(day)))).alias("week"),
+        F.explode(F.array_distinct(F.transform("dates", week_start))).alias("week"),
     )
     active = weeks.groupBy("cohort_week", _weeks_since_cohort("week").alias("week_number")).agg(
         F.count("*").alias("active_users")

@@ -35,7 +35,7 @@ class BucketedTable:
 
     def exists(self) -> bool:
         """Whether a load has finished."""
-        return bool(loads.finished_loads(self.folder))
+        return bool(loads.finished(self.folder))
 
     def buckets(self) -> int:
         """The number of buckets that the stored rows lie in."""
@@ -59,8 +59,8 @@ class BucketedTable:
         bucket, and still lets Spark share a large or hot bucket among several tasks.
         """
         schema = StructType.fromDDL(self.spec.schema)
-        superseded = loads.finished_loads(self.folder)[-1:]
-        load = loads.begin_load(self.folder, loads.REPLACE)
+        superseded = loads.finished(self.folder)[-1:]
+        load = loads.begin(self.folder, loads.REPLACE)
         target = self.folder / load.name
         (
             rows.select(*schema.names)
@@ -71,13 +71,13 @@ class BucketedTable:
             .saveAsTable(self._catalog_name(load), format="parquet", path=target.path)
         )
         target.write_text(_BUCKET_COUNT_FILE, str(buckets))
-        loads.finish_load(self.folder, load)
+        loads.finish(self.folder, load)
         for old in superseded:
             # The entry is external, so dropping it leaves the files to readers that are under way.
             self.folder.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(old)}")
 
     def _current_load(self) -> loads.Load:
-        finished = loads.finished_loads(self.folder)
+        finished = loads.finished(self.folder)
         if not finished:
             raise FileNotFoundError(f"Nothing is stored in {self.folder.path} yet")
         return finished[-1]

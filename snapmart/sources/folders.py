@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +37,9 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
     def write_text(self, name: str, text: str = "") -> None:
-        """Write a small new file; fails if it exists."""
+        """Write a small file."""
         file_system, path = self._resolve(f"{self.path}/{name}")
-        stream = file_system.create(path, False)
+        stream = file_system.create(path)
         try:
             stream.write(text.encode())
         finally:
@@ -50,6 +54,17 @@ class Folder:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[Folder]:
+        """Make a subfolder under a new name, and remove just that one when the block ends."""
+        subfolder = self / f"temporary-{uuid.uuid4().hex}"
+        subfolder.create()
+        try:
+            yield subfolder
+        finally:
+            file_system, path = self._resolve(subfolder.path)
+            file_system.delete(path, True)
+
     def _resolve(self, location: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

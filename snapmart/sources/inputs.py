@@ -42,14 +42,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_arriving(
-    spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 10_000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Follow a folder in which Parquet files of one input table keep arriving, oldest first."""
+    """Follow the folder ``<data_dir>/<name>.parquet`` as files arrive in it, oldest first."""
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         # By default Spark ignores a file that is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
-        .parquet(landing_dir)
+        .parquet(f"{data_dir}/{name}.parquet")
     )

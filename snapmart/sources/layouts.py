@@ -19,7 +19,7 @@ def store_layouts(
 ) -> dict[str, Table]:
     """Store the rows once per layout, as ``<table>_<layout>``, with each file in that order.
 
-    Files are sorted within and not across, which is all that compression needs and takes no shuffle.
+    Order within each file is all that compression needs, and it takes no shuffle.
     """
 
     def store(layout: str) -> Table:

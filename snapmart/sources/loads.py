@@ -2,12 +2,12 @@
 
 A write goes to a new folder, and a marker is added once the folder is complete and checked::
 
-    actors/load=00000001-replace-5f2c9a1e/current_year=2020/part-….parquet
-    actors/load=00000002-replace-07be44d3/current_year=2021/part-….parquet
-    actors/_finished/load=00000001-replace-5f2c9a1e
+    actors/load=00000001-replace-5f2c9a1e07be/current_year=2020/part-….parquet
+    actors/load=00000002-replace-44d3b6a0c812/current_year=2021/part-….parquet
+    actors/_finished/load=00000001-replace-5f2c9a1e07be
 
 Readers see marked folders only. A job that stops half way therefore harms nothing, and a job may
-read the very rows that it replaces. No file is ever renamed or deleted.
+read the very rows that it replaces. Nothing relies on renames, and nothing stored is ever deleted.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from snapmart.sources.folders import Folder
 LOAD = "load"
 REPLACE = "replace"
 APPEND = "append"
+
+_ANY_LOAD = f"{LOAD}=*"
 _MARKERS = "_finished"
 
 
@@ -36,23 +38,62 @@ class Load:
         return f"{LOAD}={self.number:08d}-{self.mode}-{self.tag}"
 
     @classmethod
-    def named(cls, name: str) -> Load:
-        number, mode, tag = name.removeprefix(f"{LOAD}=").split("-", 2)
+    def of(cls, folder: str) -> Load:
+        """The load that a folder, given relative to its table, is or belongs to."""
+        number, mode, tag = folder.partition("/")[0].removeprefix(f"{LOAD}=").split("-", 2)
         return cls(int(number), mode, tag)
 
 
-def begin_load(table: Folder, mode: str, tag: str | None = None) -> Load:
+def begin(table: Folder, mode: str, tag: str | None = None) -> Load:
     """Name the next load, numbered past all earlier ones whether they finished or not."""
-    earlier = finished_loads(table) + [Load.named(name) for name in table.glob(f"{LOAD}=*")]
+    earlier = finished(table) + [Load.of(name) for name in table.glob(_ANY_LOAD)]
     number = max((load.number for load in earlier), default=0) + 1
-    return Load(number, mode, tag or uuid.uuid4().hex[:8])
+    return Load(number, mode, tag or uuid.uuid4().hex[:12])
 
 
-def finish_load(table: Folder, load: Load) -> None:
+def finish(table: Folder, load: Load) -> None:
     """Make a completely written load visible to readers."""
     (table / _MARKERS).write_text(load.name)
 
 
-def finished_loads(table: Folder) -> list[Load]:
+def finished(table: Folder) -> list[Load]:
     """The visible loads, oldest first."""
-    return [Load.named(name) for name in (table / _MARKERS).glob(f"{LOAD}=*")]
+    return [Load.of(name) for name in (table / _MARKERS).glob(_ANY_LOAD)]
+
+
+def live_folders(table: Folder, partitioned: bool) -> dict[str, list[str]]:
+    """Per partition, the folder of its last replacement and those appended since.
+
+    A table without partitions has a single entry, whose name is empty.
+    """
+    visible = finished(table)
+    folders = table.glob(f"{_ANY_LOAD}/*=*") if partitioned else [load.name for load in visible]
+    modes = {load.name: load.mode for load in visible}
+    live: dict[str, list[str]] = {}
+    for folder in folders:
+        load_name, _, partition = folder.partition("/")
+        if modes.get(load_name) == REPLACE:
+            live[partition] = [folder]
+        elif modes.get(load_name) == APPEND:
+            live.setdefault(partition, []).append(folder)
+    return live
+
+
+def obsolete(table: Folder) -> list[str]:
+    """The folders and markers of replaced, refused and abandoned loads.
+
+    Loads from the newest finished one on are never listed, since one of them may be under way.
+    """
+    partitions = table.glob(f"{_ANY_LOAD}/*=*")
+    live = {folder for some in live_folders(table, bool(partitions)).values() for folder in some}
+    in_use = {Load.of(folder) for folder in live}
+    newest = max((load.number for load in finished(table)), default=0)
+
+    def is_spent(name: str) -> bool:
+        return Load.of(name) not in in_use and Load.of(name).number < newest
+
+    return [
+        *filter(is_spent, table.glob(_ANY_LOAD)),
+        *(name for name in partitions if name not in live and Load.of(name) in in_use),
+        *(f"{_MARKERS}/{load.name}" for load in finished(table) if is_spent(load.name)),
+    ]

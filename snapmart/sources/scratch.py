@@ -4,51 +4,51 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import Any
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from snapmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+def shared_folder(spark: SparkSession) -> Folder:
+    """The library's part of the folder that all executors share.
+
+    Only a session on a single machine may leave that folder unnamed.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="snapmart-"))
-    return context.getCheckpointDir()
+    if not configured:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="snapmart-")
+        context.setCheckpointDir(configured)
+    return Folder(spark, configured) / "snapmart"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/snapmart/{purpose}-{uuid.uuid4().hex}"
+    return _unused_path(shared_folder(spark), purpose)
+
 
+def workspace(spark: SparkSession) -> AbstractContextManager[Folder]:
+    """A folder for the intermediate steps of a loop, removed when the ``with`` block ends."""
+    return shared_folder(spark).temporary_subfolder()
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back.
+
+def materialise(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Compute rows once into the shared folder, or a :func:`workspace`, and read them back.
 
     This cuts the lineage, survives the loss of executors and, unlike ``checkpoint()``, tells the
     optimiser the rows' true size, which the next join needs to choose its strategy.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = _unused_path(within or shared_folder(spark), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialise_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialise`, also computing aggregates of the rows as they are written."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialise(rows.observe(observation, *named)), observation.get
-
-
-def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialise`, also counting the rows."""
-    stored, figures = materialise_observed(rows, count=F.count("*"))
-    return stored, figures["count"]
+def _unused_path(parent: Folder, purpose: str) -> str:
+    return (parent / f"{purpose}-{uuid.uuid4().hex}").path

@@ -7,7 +7,7 @@ readers see them. The rows are computed once, and the audit never reads their wi
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -19,6 +19,7 @@ from snapmart.functions.calendar import Period
 from snapmart.operators.checks import ConstraintViolation, require_constraints
 from snapmart.sources import loads
 from snapmart.sources.folders import Folder
+from snapmart.sources.loads import LOAD, Load
 
 _SCHEMA_FILE = "_schema"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,7 +32,7 @@ class TableSpec:
     Attributes:
         name: The table's folder in the warehouse.
         schema: Its columns, in Spark's DDL.
-        key: Columns that are never null and together never repeat within a load.
+        key: Columns that are never null and together never repeat within a write.
         partition: An integer or date column whose values are stored and replaced apart.
         allowed: The values, besides null, that each enumerated column may hold.
     """
@@ -56,35 +57,38 @@ class Table:
         """The finished partitions, empty ones too, in order: all, or those of one tagged write."""
         is_date = isinstance(self.schema[self.spec.partition].dataType, DateType)
         parse = date.fromisoformat if is_date else int
-        if tag is None:
-            names = self._live_folders()
-        else:
-            names = [name for load in self._tagged(tag) for name in self._partition_folders(load)]
-        return sorted(parse(name.rpartition("=")[2]) for name in names)
-
-    def live_loads(self) -> int:
-        """The number of writes whose rows make up the table."""
-        return len({_load_of(name) for name in self._all_live_folders()})
+        folders = (name for name in self._live() if tag in (None, Load.of(name).tag))
+        return sorted({parse(name.rpartition("=")[2]) for name in folders})
 
     def read(self, partitions: Iterable[Period] | None = None) -> DataFrame:
         """The table's rows. Given partitions, the files of all others are not even listed."""
-        return self.read_with_load(partitions).drop(loads.LOAD)
+        return self._scan(self._live(partitions)).drop(LOAD)
 
-    def read_with_load(self, partitions: Iterable[Period] | None = None) -> DataFrame:
-        """Like :meth:`read`, with a ``load`` column that is greater for rows written later."""
-        live = self._live_folders()
-        wanted = live if partitions is None else self._partition_names(partitions)
-        return self._scan([folder for name in wanted for folder in live.get(name, ())])
+    def read_with_load(self) -> DataFrame:
+        """The table's rows, with a ``load`` column that is greater for those written later."""
+        return self._scan(self._live())
 
     def read_tagged(self, tag: str) -> DataFrame:
-        """The rows that the write with this tag stored."""
-        return self._scan(self._tagged(tag)).drop(loads.LOAD)
+        """The rows of the write with this tag."""
+        return self._scan([name for name in self._live() if Load.of(name).tag == tag]).drop(LOAD)
 
     def read_except(self, tag: str) -> DataFrame:
-        """The table's rows without those that the write with this tag stored."""
-        tagged = self._tagged(tag)
-        others = [name for name in self._all_live_folders() if _load_of(name) not in tagged]
-        return self._scan(others).drop(loads.LOAD)
+        """The rows of all writes but the one with this tag."""
+        return self._scan([name for name in self._live() if Load.of(name).tag != tag]).drop(LOAD)
+
+    def data_files(self) -> DataFrame:
+        """The ``path`` and ``size_bytes`` of every live data file. No file's content is read."""
+        files = self.folder.spark.read.load(
+            [(self.folder / name).path for name in self._live()],
+            format="binaryFile",
+            pathGlobFilter="*.parquet",
+            recursiveFileLookup=True,
+        )
+        return files.select("path", F.col("length").alias("size_bytes"))
+
+    def has_written(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return any(load.tag == tag for load in loads.finished(self.folder))
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Period] | None = None, tag: str | None = None
@@ -92,7 +96,7 @@ class Table:
         """Replace some partitions, or the whole of a table that has none.
 
         Args:
-            rows: The new content.
+            rows: The new content. Columns are taken by name, and others are ignored.
             partitions: The partitions to replace; one without rows becomes empty. By default,
                 those that occur in ``rows``.
             tag: Makes the write happen once: it is skipped if one with this tag has finished.
@@ -106,99 +110,65 @@ class Table:
         """Add rows to those stored. ``tag`` and the checks work as in :meth:`replace`."""
         self._write(rows, loads.APPEND, None, tag)
 
-    def data_files(self) -> DataFrame:
-        """The ``path`` and ``size_bytes`` of every live data file. No file's content is read."""
-        live = self._all_live_folders()
-        reader = self.folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-        files = reader.load([(self.folder / name).path for name in live], recursiveFileLookup=True)
-        return files.select("path", F.col("length").alias("size_bytes"))
+    def compact(
+        self, max_loads: int, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite as one load each partition that appends have spread over ``max_loads`` or more.
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of replaced, refused or abandoned loads, for a retention job to remove."""
-        live = set(self._all_live_folders())
-        live_loads = {_load_of(folder) for folder in live}
-        newest = max((load.name for load in loads.finished_loads(self.folder)), default="")
-        obsolete = [
-            name
-            for name in self.folder.glob(f"{loads.LOAD}=*")
-            if name < newest and name not in live_loads
-        ]
-        if self.spec.partition:
-            obsolete += [
-                folder
-                for folder in self._partition_folders(f"{loads.LOAD}=*")
-                if folder not in live and _load_of(folder) in live_loads
-            ]
-        return [(self.folder / name).path for name in sorted(obsolete)]
+        ``condense`` may reduce the rows on the way; it gets them with their ``load`` column.
+        """
+        live = loads.live_folders(self.folder, bool(self.spec.partition)).values()
+        crowded = [name for folders in live if len(folders) >= max_loads for name in folders]
+        if crowded:
+            rows = self._scan(crowded)
+            by = [self.spec.partition] if self.spec.partition else []
+            self.replace((condense(rows) if condense else rows).hint("rebalance", *by))
 
     def _create_or_verify(self) -> None:
         declared = f"{self.schema.simpleString()} partitioned by {self.spec.partition}"
-        if not self.folder.glob(_SCHEMA_FILE):
+        stored = self.folder.read_text(_SCHEMA_FILE) if self.folder.glob(_SCHEMA_FILE) else ""
+        if not stored:
             self.folder.write_text(_SCHEMA_FILE, declared)
-        elif (stored := self.folder.read_text(_SCHEMA_FILE)) != declared:
+        elif stored != declared:
             raise ConstraintViolation(f"{self.folder.path} holds {stored}, not {declared}")
 
     def _write(
         self, rows: DataFrame, mode: str, partitions: Iterable[Period] | None, tag: str | None
     ) -> None:
-        if tag and self._tagged(tag):
+        if tag and self.has_written(tag):
             return
-        load = loads.begin_load(self.folder, mode, tag)
-        conformed = rows.select(*self.schema.names).to(self.schema)
+        load = loads.begin(self.folder, mode, tag)
+        conformed = rows.selectExpr(*self.schema.names).to(self.schema)
         conformed.write.parquet((self.folder / load.name).path, partitionBy=self.spec.partition)
         if self.spec.partition:
-            self._settle_partitions(load, partitions)
+            self._settle_partitions(self.folder / load.name, partitions)
         if self.spec.key or self.spec.allowed:
             written = self._scan([load.name])
             require_constraints(written, self.spec.name, self.spec.key, self.spec.allowed)
-        loads.finish_load(self.folder, load)
+        loads.finish(self.folder, load)
 
-    def _settle_partitions(self, load: loads.Load, partitions: Iterable[Period] | None) -> None:
+    def _settle_partitions(self, load: Folder, partitions: Iterable[Period] | None) -> None:
         """Refuse rows outside the announced partitions, and give the empty ones a folder."""
-        written = {folder.partition("/")[2] for folder in self._partition_folders(load.name)}
+        written = set(load.glob(f"{self.spec.partition}=*"))
         if partitions is None:
-            announced = written - self._partition_names([_NULL_PARTITION])
+            announced = written - self._folder_names([_NULL_PARTITION])
         else:
-            announced = self._partition_names(partitions)
+            announced = self._folder_names(partitions)
         if stray := written - announced:
             raise ConstraintViolation(f"{self.spec.name}: unexpected rows in {sorted(stray)}")
         for name in announced - written:
-            (self.folder / load.name / name).create()
-
-    def _live_folders(self) -> dict[str, list[str]]:
-        """Per partition, the folder of its last replacement and those appended since."""
-        modes = {load.name: load.mode for load in loads.finished_loads(self.folder)}
-        folders = self._partition_folders(f"{loads.LOAD}=*") if self.spec.partition else modes
-        live: dict[str, list[str]] = {}
-        for folder in folders:
-            load_name, _, partition = folder.partition("/")
-            if modes.get(load_name) == loads.REPLACE:
-                live[partition] = [folder]
-            elif modes.get(load_name) == loads.APPEND:
-                live.setdefault(partition, []).append(folder)
-        return live
+            (load / name).create()
 
-    def _all_live_folders(self) -> list[str]:
-        return [folder for folders in self._live_folders().values() for folder in folders]
+    def _live(self, partitions: Iterable[Period] | None = None) -> list[str]:
+        live = loads.live_folders(self.folder, bool(self.spec.partition))
+        wanted = live if partitions is None else self._folder_names(partitions)
+        return sorted(folder for name in wanted for folder in live.get(name, ()))
 
-    def _tagged(self, tag: str) -> list[str]:
-        return [load.name for load in loads.finished_loads(self.folder) if load.tag == tag]
-
-    def _partition_folders(self, load_pattern: str) -> list[str]:
-        return self.folder.glob(f"{load_pattern}/{self.spec.partition}=*")
-
-    def _partition_names(self, values: Iterable[Period | str]) -> set[str]:
-        return {f"{self.spec.partition}={value}" for value in values}
+    def _folder_names(self, partitions: Iterable[Period | str]) -> set[str]:
+        return {f"{self.spec.partition}={value}" for value in partitions}
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        spark = self.folder.spark
-        schema = StructType([*self.schema, StructField(loads.LOAD, StringType())])
-        if not folders:
-            nothing = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return spark.range(0).select(*nothing).limit(0)
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*((self.folder / name).path for name in folders)).select(*schema.names)
-
-
-def _load_of(folder: str) -> str:
-    return folder.partition("/")[0]
+        schema = StructType([*self.schema, StructField(LOAD, StringType())])
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*((self.folder / name).path for name in folders))
+        return rows.selectExpr(*schema.names)

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.session import side_by_side
+from snapmart.sources import loads
 from snapmart.sources.bucketed import BucketedSpec, BucketedTable
 from snapmart.sources.folders import Folder
 from snapmart.sources.scratch import scratch_path
@@ -43,3 +44,8 @@ class Warehouse:
             return table.read()
 
         return side_by_side(self.spark, store, contents)
+
+    def obsolete_paths(self) -> list[str]:
+        """What replaced, refused and abandoned loads left behind, for a retention job to remove."""
+        tables = (self.root / name for name in self.root.glob("*"))
+        return [(table / name).path for table in tables for name in loads.obsolete(table)]

@@ -22,6 +22,8 @@ class ActorsHistory(StreamJob):
     actors that it touched are derived again from their yearly classes, and replace their old runs.
     """
 
+    inputs = ("actor_films",)
+
     def __init__(self, warehouse: Warehouse, last_year: int) -> None:
         super().__init__(warehouse)
         self.name = f"live_actors_history_{last_year}"

@@ -12,7 +12,7 @@ from snapmart.plans.arena.leaderboards import kill_averages
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
-from snapmart.streaming.sinks import UpsertTable, add_to_totals
+from snapmart.streaming.sinks import UpsertTable, add_to_totals, append_batch
 
 
 class PlayerLeaderboard(StreamJob):
@@ -22,6 +22,7 @@ class PlayerLeaderboard(StreamJob):
     """
 
     name = "live_player_leaderboard"
+    inputs = ("match_details",)
 
     def __init__(self, warehouse: Warehouse, top: int = 100) -> None:
         super().__init__(warehouse)
@@ -51,12 +52,15 @@ class MapMedalTotals(StreamJob):
     """
 
     name = "live_map_medal_totals"
+    inputs = ("arena_matches", "medals_matches_players")
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         amounts = "medal_id string, medal_rows bigint, medal_total bigint"
         self.maps = warehouse.table(TableSpec(f"{self.name}_maps", "match_id string, mapid string"))
-        self.medals = warehouse.table(TableSpec(f"{self.name}_medals", f"match_id string, {amounts}"))
+        self.medals = warehouse.table(
+            TableSpec(f"{self.name}_medals", f"match_id string, {amounts}")
+        )
         self.totals = warehouse.table(TableSpec(self.name, f"mapid string, {amounts}"))
 
     def prepare(self, matches: DataFrame, medal_rows: DataFrame) -> DataFrame:
@@ -66,13 +70,13 @@ class MapMedalTotals(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         maps = batch.select("match_id", "mapid").dropna().distinct()
-        self.maps.append(maps.join(self.maps.read(), maps.columns, "left_anti"), tag)
+        append_batch(self.maps, maps.join(self.maps.read(), maps.columns, "left_anti"), tag)
         medals = (
             batch.where(F.isnotnull("medal_id"))
             .groupBy("match_id", "medal_id")
             .agg(F.count("*").alias("medal_rows"), F.sum("count").alias("medal_total"))
         )
-        self.medals.append(medals, tag)
+        append_batch(self.medals, medals, tag)
 
         new_medals = lookup(self.medals.read_tagged(tag), self.maps.read(), ["match_id"], "inner")
         waiting = lookup(

@@ -16,15 +16,20 @@ class StreamJob(ABC):
     After a stop Spark delivers the last batch again. Every write carries the batch's tag, so the
     tables that had finished it skip it and the others catch up. Progress is saved in the warehouse,
     beside the tables that it belongs with.
+
+    Attributes:
+        name: The job's main table, and the prefix of its others.
+        inputs: The input tables whose streams it takes, in order.
     """
 
     name: str
+    inputs: tuple[str, ...]
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job, to run a batch ``every`` interval or else to stop once it has caught up."""
+        """Start the job. It runs a batch ``every`` interval, or by default until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)

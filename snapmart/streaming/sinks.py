@@ -1,8 +1,11 @@
-"""Tables that a stream can change often without rewriting them."""
+"""Tables that a stream can change often without rewriting them.
+
+Every write takes the batch's tag, and does nothing if the table already has that batch.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,11 +18,29 @@ from snapmart.sources.tables import Table
 LOADS_PER_COMPACTION = 32
 
 
+def append_batch(
+    table: Table,
+    rows: DataFrame,
+    tag: str,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Append a batch, first compacting earlier ones if they have piled up."""
+    if not table.has_written(tag):
+        table.compact(LOADS_PER_COMPACTION, condense)
+        table.append(rows, tag)
+
+
+def add_to_totals(table: Table, amounts: DataFrame, keys: Sequence[str], tag: str) -> None:
+    """Add amounts to a table of running totals that is small enough to rewrite on every batch."""
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
+    table.replace(table.read().unionByName(amounts).groupBy(*keys).agg(*sums), tag=tag)
+
+
 class UpsertTable:
     """A table in which the rows last written for a key replace all its earlier ones.
 
-    A batch appends only the keys that it changed, and readers pick each key's latest rows. Now and
-    then the table is compacted, which bounds the number of versions that they choose from.
+    A batch appends only the keys that it changed, and readers pick each key's latest rows.
+    Compaction bounds the number of versions that they choose from.
     """
 
     def __init__(self, table: Table, keys: Sequence[str]) -> None:
@@ -27,20 +48,24 @@ class UpsertTable:
         self.keys = list(keys)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match a row of ``matching``, which has key columns."""
+        """The current rows: all, or those that match the key columns of a row of ``matching``."""
         versions = self.table.read_with_load()
         if matching is not None:
             versions = with_keys_of(versions, matching, matching.columns)
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", LOAD)
+        return self._latest(versions)
 
     def upsert(self, rows: DataFrame, tag: str) -> DataFrame:
         """Replace the rows of the keys that occur in ``rows``, and return these as stored."""
-        self.table.append(rows, tag)
-        if self.table.live_loads() > LOADS_PER_COMPACTION:
-            self.table.replace(self.read())
+        if self.table.has_written(tag):
+            # A streaming aggregate saves its state only when its whole batch has been read.
+            rows.write.save(format="noop", mode="append")
+        append_batch(self.table, rows, tag, self._latest)
         return self.table.read_tagged(tag)
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD)))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", LOAD)
+
 
 class EventLedger:
     """A table that takes in each event once, however much later a copy of it arrives.
@@ -57,18 +82,10 @@ class EventLedger:
 
     def admit(self, batch: DataFrame, tag: str) -> DataFrame:
         """Store the batch's events that are new, and return them. Null keys equal each other."""
-        day = self.table.spec.partition
+        day, key = self.table.spec.partition, F.struct(*self.keys)
         events = batch.withColumn(day, F.to_date(self.time))
         days = [row[day] for row in events.select(day).distinct().collect()]
-        known = self.table.read(days).select(F.struct(*self.keys).alias("_known"))
-        unseen = deduplicate(events, self.keys).join(
-            known, F.struct(*self.keys) == F.col("_known"), "left_anti"
-        )
-        self.table.append(unseen.hint("rebalance", day), tag)
+        known = self.table.read(days).select(key.alias("_known"))
+        unseen = deduplicate(events, self.keys).join(known, key == F.col("_known"), "left_anti")
+        append_batch(self.table, unseen.hint("rebalance", day), tag)
         return self.table.read_tagged(tag)
-
-
-def add_to_totals(table: Table, amounts: DataFrame, keys: Sequence[str], tag: str) -> None:
-    """Add amounts to a table of running totals that is small enough to rewrite on every batch."""
-    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
-    table.replace(table.read().unionByName(amounts).groupBy(*keys).agg(*sums), tag=tag)

@@ -18,7 +18,7 @@ from snapmart.sources.inputs import SCHEMAS
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
-from snapmart.streaming.sinks import EventLedger, UpsertTable, add_to_totals
+from snapmart.streaming.sinks import EventLedger, UpsertTable, add_to_totals, append_batch
 
 ALLOWED_DELAY = timedelta(hours=24)
 
@@ -29,6 +29,7 @@ class RequestLog(StreamJob):
     """Stores each request exactly once, in partitions by the day of the event."""
 
     name = "web_requests"
+    inputs = ("web_events",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -48,6 +49,7 @@ class DeviceDatelists(StreamJob):
     """Maintains the date list and the latest event time of every user and device."""
 
     name = "live_device_datelists"
+    inputs = ("web_events",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -82,10 +84,13 @@ class HostDailyMetrics(StreamJob):
     """
 
     name = "live_host_daily_metrics"
+    inputs = ("web_events",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.hits = warehouse.table(_by_day(f"{self.name}_hits", f"{_REQUEST_COLUMNS}, host string"))
+        self.hits = warehouse.table(
+            _by_day(f"{self.name}_hits", f"{_REQUEST_COLUMNS}, host string")
+        )
         self.metrics = warehouse.table(
             _by_day(self.name, "host string, hits bigint, unique_visitors bigint")
         )
@@ -95,7 +100,7 @@ class HostDailyMetrics(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         dated = hits(batch).withColumn(DAY, F.to_date("event_time"))
-        self.hits.append(dated.hint("rebalance", DAY), tag)
+        append_batch(self.hits, dated.hint("rebalance", DAY), tag)
         days = self.hits.partitions(tag)
         self.metrics.replace(daily_metrics(self.hits.read(days)).hint("rebalance", DAY), days, tag)
 
@@ -107,6 +112,7 @@ class BrowserHourlyRequests(StreamJob):
     """Counts requests per browser and hour, and sets aside rows that come over a day late."""
 
     name = "live_browser_hourly_requests"
+    inputs = ("web_events",)
 
     def __init__(self, warehouse: Warehouse, devices: DataFrame) -> None:
         super().__init__(warehouse)
@@ -121,7 +127,7 @@ class BrowserHourlyRequests(StreamJob):
         return events
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        self.set_aside.append(batch.where(_overdue()), tag)
+        append_batch(self.set_aside, batch.where(_overdue()), tag)
         new = self.requests.admit(batch.where(~_overdue()).select(*REQUEST_KEY), tag)
         added = with_browser(new, self.devices).select(
             hour_start("event_time").alias("hour_start"), "browser_type", F.lit(1).alias("requests")
@@ -140,12 +146,14 @@ class UserSessions(StreamJob):
     """
 
     name = "live_user_sessions"
+    inputs = ("web_events",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.requests = _request_ledger(warehouse, f"{self.name}_seen", _REQUEST_COLUMNS)
         schema = (
-            "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint"
+            "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
+            "requests bigint"
         )
         self.sessions = warehouse.table(_by_day(self.name, schema))
 

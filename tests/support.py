@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from snapmart.sources import loads
 from snapmart.sources.inputs import SCHEMAS
 
 
@@ -23,6 +31,20 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(f"2023-{text}")
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows under a DDL schema or an input table's name. Missing last values are null."""
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    records = [dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(columns))
+
+
+def write_inputs(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write a full set of input tables; those not given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def plain(value):
     """A value with its rows, structs and arrays turned into tuples."""
     if isinstance(value, dict):
@@ -55,6 +77,10 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return duckdb_over(data_dir).sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = duckdb_over(data_dir).sql(sql)
     assert result.columns == list(expected.columns)
@@ -67,6 +93,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(result: DataFrame) -> int:
+    """The number of shuffles in a query's final plan."""
+    return len(re.findall(r"- Exchange ", final_plan(result)))
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -83,6 +120,33 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_finishing(content: str):
+    """Kill any job whose load folder has an entry of this name, once its files are written."""
+    finish = loads.finish
+
+    def finish_or_stop(table, load):
+        if (table / load.name).glob(content):
+            raise Stopped
+        finish(table, load)
+
+    return mock.patch.object(loads, "finish", finish_or_stop)
+
+
+def stop_after_finishing():
+    """Kill a job right after the next load that it finishes."""
+    finish = loads.finish
+
+    def finish_and_stop(table, load):
+        finish(table, load)
+        raise Stopped
+
+    return mock.patch.object(loads, "finish", finish_and_stop)
+
+
 def _sort_key(value):
     if isinstance(value, tuple):
         return 1, tuple(map(_sort_key, value))
