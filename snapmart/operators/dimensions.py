@@ -124,9 +124,20 @@ def dimension_as_of(facts: DataFrame, spec: DimensionSpec, period: Period) -> Da
 
 def attribute_snapshots(facts: DataFrame, spec: DimensionSpec, last: Period) -> DataFrame:
     """Every snapshot up to ``last`` without its records, which is all that a history needs."""
-    due = facts.dropna(subset=list(spec.keys)).where(F.col(spec.period) <= last)
-    classes = [classification.of_group() for classification in spec.classes]
-    return carry_forward(due.groupBy(*spec.keys, spec.period).agg(*classes), spec, last)
+    return carry_forward(_classified_periods(facts, spec, last), spec, last)
+
+
+def attributes_as_of(facts: DataFrame, spec: DimensionSpec, period: Period) -> DataFrame:
+    """One period's snapshot without its records."""
+    latest_classes = [
+        F.max_by(name, F.when(F.isnotnull(name), F.col(spec.period))).alias(name)
+        for name in spec.class_names
+    ]
+    return (
+        _classified_periods(facts, spec, period)
+        .groupBy(*spec.keys, F.lit(period).alias(spec.snapshot_period))
+        .agg(*latest_classes, (F.max(spec.period) == period).alias(IS_ACTIVE))
+    )
 
 
 def carry_forward(active_periods: DataFrame, spec: DimensionSpec, last: Period) -> DataFrame:
@@ -149,6 +160,12 @@ def carry_forward(active_periods: DataFrame, spec: DimensionSpec, last: Period)
     )
 
 
+def _classified_periods(facts: DataFrame, spec: DimensionSpec, last: Period) -> DataFrame:
+    due = facts.dropna(subset=list(spec.keys)).where(F.col(spec.period) <= last)
+    classes = [classification.of_group() for classification in spec.classes]
+    return due.groupBy(*spec.keys, spec.period).agg(F.count("*").alias("_facts"), *classes)
+
+
 def _sorted_records(fields: Sequence[str]) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 

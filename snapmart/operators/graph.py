@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.operators.joins import Salting, lookup
+from snapmart.operators.joins import Salting, fits_broadcast, lookup
 from snapmart.session import shuffle_partitions
+from snapmart.sources.folders import Folder
 from snapmart.sources.scratch import materialise, workspace
 
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -84,10 +85,7 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
             contracted = _relabel(_relabel(edges, "_a", merge), "_b", merge)
             edges = materialise(_simple_edges(contracted), steps)
             merges.append(merge)
-
-        labels = merges.pop() if merges else edges
-        for merge in reversed(merges):
-            labels = materialise(_relabel(merge, "_into", labels), steps)
+        labels = _compose(merges, steps) if merges else edges
         return materialise(labels.toDF(member, "component"))
 
 
@@ -131,6 +129,14 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("_node").agg(best.alias("_into"))
 
 
+def _compose(merges: list[DataFrame], steps: Folder) -> DataFrame:
+    """Follow the first merge's nodes through all later ones, which shrink from pass to pass."""
+    first, *later = merges
+    if not all(map(fits_broadcast, later)):
+        later = [materialise(_compose(later, steps), steps)]
+    return reduce(lambda labels, merge: _relabel(labels, "_into", merge), later, first)
+
+
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     joined = lookup(rows, merge.toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapmart.functions.calendar import Period, shift
+from snapmart.operators.dimensions import collect_records
 from snapmart.operators.joins import lookup
 
 START, END = "start_date", "end_date"
@@ -122,16 +123,33 @@ def run_valid_at(
 ) -> DataFrame:
     """Add to each fact, as the struct ``name``, its key's run that covers ``period``, if any.
 
-    Runs are unrolled into their periods. That makes this an equi-join with one partner per fact,
-    where a range condition would compare each fact with all the runs of its key.
+    A key's runs are nested into one row and searched there. That makes this an equi-join with one
+    partner per fact, whose hot keys can be salted.
     """
-    by_period = history.select(
-        *spec.keys,
-        F.explode(F.sequence(START, END)).alias("_valid_at"),
-        F.struct(*spec.tracked, START, END).alias(name),
-    )
-    joined = lookup(facts.withColumn("_valid_at", period), by_period, [*spec.keys, "_valid_at"])
-    return joined.select(*facts.columns, name)
+    runs = collect_records(history, spec.keys, [START, END, *spec.tracked], "_runs")
+    covering = F.filter("_runs", lambda run: period.between(run[START], run[END]))
+    return lookup(facts, runs, spec.keys).select(*facts.columns, F.get(covering, 0).alias(name))
+
+
+def history_defects(history: DataFrame, spec: HistorySpec, as_of: Period) -> DataFrame:
+    """The runs that a history of gapless snapshots cannot have, once per ``defect``.
+
+    A run is ``backwards``, leaves a ``gap`` after the one before, makes an ``overlap`` with it or
+    is ``unmerged`` although it continues it; or it is its key's last but ``not_open``.
+    """
+    in_order = Window.partitionBy(*spec.keys).orderBy(START, END)
+    start, end, state = F.col(START), F.col(END), F.struct(*spec.tracked)
+    next_free = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    tests = {
+        "backwards": end < start,
+        "gap": start > next_free,
+        "overlap": start < next_free,
+        "unmerged": (start == next_free) & (F.lag(state).over(in_order) == state),
+        "not_open": F.lead(start).over(in_order).isNull() & (end != as_of),
+    }
+    found = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    flagged = history.select(*spec.run_columns, found.alias("defect"))
+    return flagged.withColumn("defect", F.explode("defect"))
 
 
 def _merge_snapshot(

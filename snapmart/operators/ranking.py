@@ -18,10 +18,9 @@ def with_place(
 ) -> DataFrame:
     """Add ``place``: one plus the number of rows of the same group with a higher score.
 
-    Places are worked out on the distinct scores and joined back, so neither a large group nor a
-    large tie passes through one task. With ``top``, only places up to it are returned, and each
-    task passes on no more than that many scores per group. Rows with a null score or a null in
-    ``within`` have no place and are left out.
+    Places are worked out on each group's distinct scores and joined back, so no task sorts a whole
+    group. With ``top``, only places up to it are returned, and each task passes on no more than
+    that many scores per group. Rows with a null score or a null in ``within`` are left out.
     """
     best_first = Window.partitionBy(*within).orderBy(F.desc(score))
     ties = scores.dropna(subset=[*within, score]).groupBy(*within, score).count()
@@ -31,5 +30,6 @@ def with_place(
     places = ties.select(*within, score, place.alias("place"))
     if top is not None:
         places = places.where(F.col("place") <= top)
-    placed = scores.join(places, [*within, score])
+    is_bounded = top is not None and not within
+    placed = scores.join(F.broadcast(places) if is_bounded else places, [*within, score])
     return placed.select(*scores.columns, F.col("place").cast("int"))

@@ -27,7 +27,7 @@ def sessionise(
     ``labels`` counts a session's distinct non-null values; ``first_label`` is its first event's.
     """
     sessions = _number_sessions(_slot_spans(events, keys, time, gap), keys, gap)
-    distinct_events = events.groupBy(*keys, time).agg(F.min(label).alias(label))
+    distinct_events = events.groupBy(time, *keys).agg(F.min(label).alias(label))
     return (
         _slot_spans(distinct_events, [*keys, label], time, gap)
         .join(sessions.select(*keys, "_slot", "_session"), [*keys, "_slot"])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.dedup import deduplicate
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import fits_broadcast, lookup
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,6 +25,19 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
+def not_yet_stored(delivery: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One delivered row for each key that is not stored. Here null keys equal each other."""
+    key = F.struct(*keys).alias("_key")
+    known, delivered = stored.select(key), delivery.select(key)
+    if not fits_broadcast(known) and fits_broadcast(delivered):
+        # An anti join cannot broadcast its left side, so it would shuffle every stored key.
+        known = known.join(F.broadcast(delivered), "_key", "left_semi")
+    flagged = delivery.withColumn("_is_new", F.lit(True))
+    stacked = flagged.unionByName(known.select("_key.*"), allowMissingColumns=True)
+    survivors = deduplicate(stacked, keys, prefer=[F.asc_nulls_first("_is_new")])
+    return survivors.where("_is_new").drop("_is_new")
+
+
 def overwrite_keys(stored: DataFrame, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let the delivered rows take the place of all stored rows with their keys."""
     return without_keys_of(stored, delivery, keys).unionByName(delivery)

@@ -11,6 +11,7 @@ from snapmart.operators.dimensions import (
     DimensionSpec,
     advance_dimension,
     attribute_snapshots,
+    attributes_as_of,
     dimension_as_of,
 )
 from snapmart.plans.cumulative import CumulativeLoad
@@ -71,3 +72,8 @@ def snapshot_as_of(credits: DataFrame, year: int) -> DataFrame:
 def yearly_states(credits: DataFrame, last_year: int) -> DataFrame:
     """Each actor's class and activity in every year from their first, without the films."""
     return attribute_snapshots(usable_credits(credits), ACTOR_DIMENSION, last_year)
+
+
+def states_as_of(credits: DataFrame, year: int) -> DataFrame:
+    """Each actor's class and activity in one year, without the films."""
+    return attributes_as_of(usable_credits(credits), ACTOR_DIMENSION, year)

@@ -117,6 +117,17 @@ ACTORS_HISTORY_INCREMENT_COMPAT = f"""
       ))
 """
 
+# The legacy increment only ever loses an actor's last runs, so no other defect can occur.
+ACTORS_HISTORY_AUDIT = f"""
+    SELECT *, 'not_open' AS defect FROM ({ACTORS_HISTORY_INCREMENT_COMPAT})
+    QUALIFY end_date = max(end_date) OVER (PARTITION BY actor) AND end_date < 2021
+"""
+
+ACTORS_HISTORY_RECONCILIATION = f"""
+    SELECT *, 'added' AS change_kind
+    FROM (FROM ({ACTOR_RUNS}) EXCEPT FROM ({ACTORS_HISTORY_INCREMENT_COMPAT}))
+"""
+
 ACTORS_HISTORY_RESTATEMENT = f"""
     WITH old AS ({_runs(2020, "loaded_on <= DATE '2020-12-31'")}), new AS ({_runs(2020)})
     SELECT *, 'removed' AS change_kind FROM (FROM old EXCEPT FROM new)

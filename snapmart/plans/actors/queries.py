@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.operators.dimensions import classify_by_average, collect_records
-from snapmart.operators.history import assign_streaks, backfill_history, legacy_increment_history
+from snapmart.operators.history import (
+    assign_streaks,
+    backfill_history,
+    changed_runs,
+    history_defects,
+    legacy_increment_history,
+)
 from snapmart.plans.actors import forecast, history, network, reports
 from snapmart.plans.actors.dimension import (
     ACTOR_DIMENSION,
     QUALITY,
     actors_load,
     snapshot_as_of,
+    states_as_of,
     usable_credits,
     yearly_states,
 )
@@ -65,7 +72,7 @@ def actors_history_increment(spark: SparkSession, data_dir: str, year: int = 202
     """Merge one year's snapshot into the stored history, and return the merged history."""
     warehouse, credits = Warehouse.scratch(spark), _credits(spark, data_dir)
     history.backfill(warehouse, yearly_states(credits, year - 1), year - 1)
-    return history.increment(warehouse, _states_in(credits, year), year)
+    return history.increment(warehouse, states_as_of(credits, year), year)
 
 
 def actors_history_increment_compat(
@@ -73,8 +80,21 @@ def actors_history_increment_compat(
 ) -> DataFrame:
     """The legacy increment, which loses new actors and some unrated ones, for reconciliation."""
     credits = _credits(spark, data_dir)
-    before = backfill_history(yearly_states(credits, year - 1), ACTOR_RUNS, year - 1)
-    return legacy_increment_history(before, _states_in(credits, year), ACTOR_RUNS, year)
+    before = _history_as_of(credits, year - 1)
+    return legacy_increment_history(before, states_as_of(credits, year), ACTOR_RUNS, year)
+
+
+def actors_history_audit(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+    """The gaps, overlaps and unopened ends in the history that the legacy increment leaves."""
+    return history_defects(actors_history_increment_compat(spark, data_dir, year), ACTOR_RUNS, year)
+
+
+def actors_history_reconciliation(
+    spark: SparkSession, data_dir: str, year: int = 2021
+) -> DataFrame:
+    """The runs that change when a team moves from the legacy increment to the right history."""
+    legacy = actors_history_increment_compat(spark, data_dir, year)
+    return changed_runs(legacy, _history_as_of(_credits(spark, data_dir), year), ACTOR_RUNS)
 
 
 def actors_history_restatement(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
@@ -89,7 +109,7 @@ def actors_history_restatement(spark: SparkSession, data_dir: str, year: int = 2
 def credit_prior_class(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """Every credit up to a year, with the history row that was valid the year before it."""
     credits = usable_credits(_credits(spark, data_dir)).where(F.col("year") <= year)
-    runs = backfill_history(yearly_states(credits, year), ACTOR_RUNS, year)
+    runs = _history_as_of(credits, year)
     return reports.with_prior_class(credits.select("actor", "year", "filmid", "rating"), runs)
 
 
@@ -122,5 +142,5 @@ def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "actor_films")
 
 
-def _states_in(credits: DataFrame, year: int) -> DataFrame:
-    return yearly_states(credits, year).where(F.col("current_year") == year)
+def _history_as_of(credits: DataFrame, year: int) -> DataFrame:
+    return backfill_history(yearly_states(credits, year), ACTOR_RUNS, year)

@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.profile import cardinalities
+from snapmart.plans.arena import leaderboards
 from snapmart.plans.arena.exports import Exports
 from snapmart.plans.arena.layout import SORT_COLUMNS, store_sorted_copies
-from snapmart.plans.arena.leaderboards import KILLING_SPREE, view_boards
 from snapmart.plans.arena.view import (
     BUCKETS,
     MATCH_VIEW,
+    Sides,
+    counted_sides,
     match_view,
     profile_view,
     store_bucketed,
-    weighted_sides,
 )
+from snapmart.session import side_by_side
 from snapmart.sources.layouts import footprints
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
@@ -46,7 +48,7 @@ def analyse_matches(
     warehouse: Warehouse,
     csv_dir: str,
     buckets: int = BUCKETS,
-    medal: str = KILLING_SPREE,
+    medal: str = leaderboards.KILLING_SPREE,
     view_name: str = MATCH_VIEW.name,
 ) -> Reports:
     """Bucket the CSV exports, offer their view to SQL, store it twice sorted, and report on it.
@@ -56,14 +58,30 @@ def analyse_matches(
     exports = store_bucketed(warehouse, Exports.from_csv(warehouse.spark, csv_dir).typed(), buckets)
     view = match_view(exports, bucketed=True)
     view.createOrReplaceTempView(view_name)
-    copies = store_sorted_copies(warehouse, view)
-
-    sides = weighted_sides(exports)
-    boards = view_boards(exports, sides, medal)
-    leaders = (board.withColumn("board", F.lit(name)) for name, board in boards.items())
-    reports = [
-        (LEADERS, reduce(DataFrame.unionByName, leaders)),
-        (CARDINALITIES, profile_view(sides, SORT_COLUMNS, cardinalities)),
-        (FOOTPRINTS, footprints(copies)),
-    ]
-    return Reports(*warehouse.replace_all(reports))
+
+    def report_on_rows() -> list[DataFrame]:
+        sides = counted_sides(exports)
+        profile = profile_view(sides, SORT_COLUMNS, cardinalities)
+        return warehouse.replace_all([(LEADERS, _boards(sides, medal)), (CARDINALITIES, profile)])
+
+    def report_on_layouts() -> list[DataFrame]:
+        sizes = footprints(store_sorted_copies(warehouse, view))
+        return warehouse.replace_all([(FOOTPRINTS, sizes)])
+
+    stages = [report_on_rows, report_on_layouts]
+    on_rows, on_layouts = side_by_side(warehouse.spark, lambda stage: stage(), stages)
+    return Reports(*on_rows, *on_layouts)
+
+
+def _boards(sides: Sides, medal: str) -> DataFrame:
+    boards = {
+        "player": leaderboards.top_players_in_view(sides),
+        "playlist": leaderboards.top_playlists_in_view(sides),
+        "map": leaderboards.top_maps_in_view(sides),
+        "medal_map": leaderboards.top_maps_in_view(sides, medal),
+    }
+    labelled = (
+        board.withColumnRenamed(board.columns[0], "leader_id").withColumn("board", F.lit(name))
+        for name, board in boards.items()
+    )
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.text import csv_fields, whole_number
 from snapmart.operators.checks import any_null
 from snapmart.operators.dedup import deduplicate
-from snapmart.operators.upsert import overwrite_keys, with_outcome, without_keys_of
+from snapmart.operators.upsert import not_yet_stored, overwrite_keys, with_outcome
 from snapmart.plans.arena.exports import TYPED_SCHEMAS, with_numbers
 from snapmart.sources.bucketed import BucketedSpec
 from snapmart.sources.inputs import SCHEMAS
@@ -97,4 +97,4 @@ def merge(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def _append_new_lines(table: Table, lines: DataFrame) -> None:
-    table.append(without_keys_of(lines, table.read(), LINE_KEY))
+    table.append(not_yet_stored(lines, table.read(), LINE_KEY))

@@ -41,22 +41,30 @@ MATCH_VIEW_NAMED = f"""
     FROM ({BUCKETED_MATCH_JOIN}) j JOIN medals USING (medal_id) JOIN maps USING (mapid)
 """
 
+
+def _view_board(columns: str, score: str, condition: str = "true") -> str:
+    scores = f"SELECT {columns}, {score} AS score FROM ({MATCH_VIEW_NAMED}) WHERE {condition}"
+    return _leaders(f"{scores} GROUP BY {columns}", "score")
+
+
+TOP_PLAYER_COMPAT = _view_board(
+    "player_gamertag", "sum(player_total_kills)::DOUBLE / count(player_total_kills)"
+)
+
+TOP_PLAYLIST_COMPAT = _view_board("playlist_id", "count(*)", "playlist_id IS NOT NULL")
+
+TOP_MAP_COMPAT = _view_board("mapid, map_name", "count(*)")
+
+TOP_MAP_FOR_MEDAL_COMPAT = _view_board(
+    "mapid, map_name", "count(*)", "medal_name = 'Killing Spree'"
+)
+
 _BOARDS = f"""
-    WITH v AS ({MATCH_VIEW_NAMED})
-    SELECT * FROM (
-        SELECT 'player' AS board, player_gamertag AS leader_id, NULL::VARCHAR AS map_name,
-               sum(player_total_kills)::DOUBLE / count(player_total_kills) AS score
-        FROM v GROUP BY player_gamertag
-        UNION ALL
-        SELECT 'playlist', playlist_id, NULL, count(*)
-        FROM v WHERE playlist_id IS NOT NULL GROUP BY playlist_id
-        UNION ALL
-        SELECT 'map', mapid, map_name, count(*) FROM v GROUP BY mapid, map_name
-        UNION ALL
-        SELECT 'medal_map', mapid, map_name, count(*)
-        FROM v WHERE medal_name = 'Killing Spree' GROUP BY mapid, map_name
-    )
-    QUALIFY score = max(score) OVER (PARTITION BY board)
+    SELECT 'player' AS board, player_gamertag AS leader_id, NULL::VARCHAR AS map_name, score
+    FROM ({TOP_PLAYER_COMPAT})
+    UNION ALL SELECT 'playlist', playlist_id, NULL, score FROM ({TOP_PLAYLIST_COMPAT})
+    UNION ALL SELECT 'map', * FROM ({TOP_MAP_COMPAT})
+    UNION ALL SELECT 'medal_map', * FROM ({TOP_MAP_FOR_MEDAL_COMPAT})
 """
 
 _WITHOUT_EMPTY_TEXT = ", ".join(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.profile import estimated_cardinalities
 from snapmart.plans.arena.exports import Exports
-from snapmart.plans.arena.view import MATCH_VIEW, match_view, profile_view, weighted_sides
+from snapmart.plans.arena.view import MATCH_VIEW, counted_sides, match_view, profile_view
 from snapmart.sources.layouts import footprints, read_layouts, store_layouts
+from snapmart.sources.scratch import materialise, workspace
 from snapmart.sources.tables import Table
 from snapmart.sources.warehouse import Warehouse
 
@@ -49,12 +50,15 @@ def candidate_orders(cardinalities: Mapping[str, int]) -> dict[str, tuple[str, .
     return LAYOUTS | {"rising": rising, "falling": rising[::-1]}
 
 
-def advise_sort_order(warehouse: Warehouse, exports: Exports) -> DataFrame:
-    """Write the view in each candidate order, and rank the orders by their bytes on storage."""
-    profile = profile_view(weighted_sides(exports), ID_COLUMNS, estimated_cardinalities)
+def advise_sort_order(exports: Exports) -> DataFrame:
+    """Write a trial copy of the view per candidate order, and compare their bytes on storage."""
+    profile = profile_view(counted_sides(exports), ID_COLUMNS, estimated_cardinalities)
     cardinalities = dict(profile.collect())
     orders = candidate_orders(cardinalities)
-    sizes = footprints(store_layouts(warehouse, MATCH_VIEW, match_view(exports), orders))
+    view = match_view(exports)
+    with workspace(view.sparkSession) as folder:
+        trials = Warehouse(view.sparkSession, folder.path)
+        sizes = materialise(footprints(store_layouts(trials, MATCH_VIEW, view, orders)))
 
     def per_layout(describe: Callable[[str], object]) -> Column:
         values = (F.lit([describe(name) for name in columns]) for columns in orders.values())

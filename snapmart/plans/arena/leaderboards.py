@@ -1,18 +1,19 @@
 """Leaderboards over typed exports. All keep ties.
 
-Each question is answered at its own grain, so that no row is counted twice. :func:`view_boards`
-asks the same questions of the match view instead, where matches weigh by their size.
+Each question is answered at its own grain, so that no row is counted twice. The ``…_in_view``
+boards ask the same of the match view, where a match weighs as much as its players times its medals.
+They take the view's counted sides, so the view itself is never built.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import join_catalogue, lookup
 from snapmart.operators.ranking import leaders, with_place
 from snapmart.plans.arena.exports import Exports
-from snapmart.plans.arena.view import Sides, weighted_sides, with_map_name
+from snapmart.plans.arena.view import Sides, with_map_name
 
 KILLING_SPREE = "Killing Spree"
 
@@ -82,28 +83,28 @@ def top_players_per_map(exports: Exports, top: int) -> DataFrame:
     return placed.select("mapid", "map_name", "player_gamertag", "kills", "place")
 
 
-def view_boards(exports: Exports, sides: Sides, medal: str) -> dict[str, DataFrame]:
-    """The leaders by mean kills per player and by view rows per playlist, map and medal's map.
+def top_players_in_view(sides: Sides) -> DataFrame:
+    """The players with the highest mean kills over view rows; the null gamertag takes part."""
+    weight = (F.col("matches") * F.col("medals")).cast("double")
+    mean_kills = F.sum(F.col("player_total_kills") * weight) / F.sum(weight)
+    scored = sides.players.where(F.isnotnull("player_total_kills"))
+    return leaders(scored.groupBy("player_gamertag").agg(mean_kills.alias("score")), "score")
 
-    ``sides`` are the exports' :func:`weighted_sides`, so the view itself is never built.
-    """
-    weight = F.col("weight").cast("double")
-    rows = F.sum(weight)
-    mean_kills = F.sum(F.col("player_total_kills") * weight) / rows
 
-    def board(side: DataFrame, leader: str, score: Column) -> DataFrame:
-        map_name = F.col("map_name") if leader == "mapid" else F.lit(None).cast("string")
-        groups = side.groupBy(F.col(leader).alias("leader_id"), map_name.alias("map_name"))
-        return leaders(groups.agg(score.alias("score")), "score")
+def top_playlists_in_view(sides: Sides) -> DataFrame:
+    """The playlists with the most view rows."""
+    return _most_view_rows(sides.matches.where(F.isnotnull("playlist_id")), "playlist_id")
 
-    one_medal = exports._replace(medals=exports.medals.where(F.col("name") == medal))
-    with_kills = sides.players.where(F.isnotnull("player_total_kills"))
-    return {
-        "player": board(with_kills, "player_gamertag", mean_kills),
-        "playlist": board(sides.matches.where(F.isnotnull("playlist_id")), "playlist_id", rows),
-        "map": board(sides.matches, "mapid", rows),
-        "medal_map": board(weighted_sides(one_medal).matches, "mapid", rows),
-    }
+
+def top_maps_in_view(sides: Sides, medal: str | None = None) -> DataFrame:
+    """The maps with the most view rows: of any medal, or of the medals of one name."""
+    matches = sides.matches
+    if medal is not None:
+        named = sides.medals.where(F.col("medal_name") == medal)
+        counts = named.groupBy("match_id").agg(F.count("*").alias("medals"))
+        listings = matches.groupBy("match_id", "mapid", "map_name")
+        matches = listings.agg(F.sum("players").alias("players")).join(counts, "match_id")
+    return _most_view_rows(matches, "mapid", "map_name")
 
 
 def map_playlist_totals(exports: Exports) -> DataFrame:
@@ -134,6 +135,11 @@ def map_playlist_totals(exports: Exports) -> DataFrame:
     )
 
 
+def _most_view_rows(matches: DataFrame, *columns: str) -> DataFrame:
+    view_rows = F.sum(F.col("players") * F.col("medals")).alias("score")
+    return leaders(matches.groupBy(*columns).agg(view_rows), "score")
+
+
 def _scored(details: DataFrame) -> DataFrame:
     return details.where(F.isnotnull("player_gamertag") & F.isnotnull("player_total_kills"))
 

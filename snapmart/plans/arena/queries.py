@@ -82,14 +82,12 @@ def sql_over_match_view(
 
 def match_view_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of values in each of the view's candidate sort columns."""
-    sides = view.weighted_sides(_typed(spark, data_dir))
-    return view.profile_view(sides, layout.SORT_COLUMNS, cardinalities)
+    return view.profile_view(_sides(spark, data_dir), layout.SORT_COLUMNS, cardinalities)
 
 
 def approx_view_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of values in every id column of the view."""
-    sides = view.weighted_sides(_typed(spark, data_dir))
-    return view.profile_view(sides, layout.ID_COLUMNS, estimated_cardinalities)
+    return view.profile_view(_sides(spark, data_dir), layout.ID_COLUMNS, estimated_cardinalities)
 
 
 def sorted_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +107,7 @@ def layout_file_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_order_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate sort orders for the view with their measured sizes, the smallest recommended."""
-    return layout.advise_sort_order(Warehouse.scratch(spark), _typed(spark, data_dir))
+    return layout.advise_sort_order(_typed(spark, data_dir))
 
 
 def top_player_by_kills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +132,28 @@ def top_map_for_medal(
     return leaderboards.top_maps_for_medal(_typed(spark, data_dir), medal)
 
 
+def top_player_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy kills board, in which a game weighs by its match's medal rows."""
+    return leaderboards.top_players_in_view(_sides(spark, data_dir))
+
+
+def top_playlist_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy playlist board, which counts view rows instead of matches."""
+    return leaderboards.top_playlists_in_view(_sides(spark, data_dir))
+
+
+def top_map_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy map board, which counts view rows instead of matches."""
+    return leaderboards.top_maps_in_view(_sides(spark, data_dir))
+
+
+def top_map_for_medal_compat(
+    spark: SparkSession, data_dir: str, medal: str = leaderboards.KILLING_SPREE
+) -> DataFrame:
+    """The legacy medal board, which counts view rows instead of medals earned."""
+    return leaderboards.top_maps_in_view(_sides(spark, data_dir), medal)
+
+
 def top_players_per_map(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The players with the most kills on every map."""
     return leaderboards.top_players_per_map(_typed(spark, data_dir), top)
@@ -181,6 +201,10 @@ def _typed(spark: SparkSession, data_dir: str) -> Exports:
     return Exports.from_parquet(spark, data_dir).typed()
 
 
+def _sides(spark: SparkSession, data_dir: str) -> view.Sides:
+    return view.counted_sides(_typed(spark, data_dir))
+
+
 def _exported_as_csv(spark: SparkSession, data_dir: str) -> str:
     csv_dir = scratch_path(spark, "exports")
     Exports.from_parquet(spark, data_dir).to_csv(csv_dir)

@@ -2,7 +2,7 @@
 
 Players and medals meet on the match alone, so p player rows and m medal rows give p times m rows.
 Only jobs that need those very rows build them. Counts and means over the view come from
-:func:`weighted_sides`, at a cost that grows with p plus m. All functions take typed exports.
+:func:`counted_sides`, at a cost that grows with p plus m. All functions take typed exports.
 """
 
 from __future__ import annotations
@@ -116,8 +116,12 @@ def join_audit(exports: Exports) -> DataFrame:
     )
 
 
-def weighted_sides(exports: Exports) -> Sides:
-    """The rows that reach the view, each with the number of view rows it is in as ``weight``."""
+def counted_sides(exports: Exports) -> Sides:
+    """The rows that reach the view, each with its match's number of such rows on every side.
+
+    A row is in as many view rows as the product of the other two sides' counts, which are named
+    ``matches``, ``players`` and ``medals``.
+    """
     counts = materialise(
         join_audit(exports)
         .where(F.col("view_rows") > 0)
@@ -128,13 +132,7 @@ def weighted_sides(exports: Exports) -> Sides:
             (F.col("medal_rows") - F.col("unknown_medal_rows")).alias("medals"),
         )
     )
-
-    def weighted(name: str, side: DataFrame) -> DataFrame:
-        one, another = (F.col(other) for other in Sides._fields if other != name)
-        weights = counts.select("match_id", (one * another).alias("weight"))
-        return lookup(side, weights, ["match_id"], "inner")
-
-    return Sides(*map(weighted, Sides._fields, _named_sides(exports)))
+    return Sides(*(lookup(side, counts, ["match_id"], "inner") for side in _named_sides(exports)))
 
 
 def profile_view(

@@ -16,7 +16,8 @@ from snapmart.operators.activity import DAY
 from snapmart.operators.sessions import EVENTS, sessionise
 
 PAIR = ("user_id", "device_id")
-REQUEST_KEY = (*PAIR, "event_time")
+# The time comes first: it is nearly unique and nearly in order, which makes the key cheap to sort.
+REQUEST_KEY = ("event_time", *PAIR)
 SESSION_GAP = timedelta(minutes=30)
 
 _DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

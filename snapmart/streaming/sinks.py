@@ -10,8 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.operators.dedup import deduplicate
-from snapmart.operators.upsert import with_keys_of
+from snapmart.operators.upsert import not_yet_stored, with_keys_of
 from snapmart.sources.loads import LOAD
 from snapmart.sources.tables import Table
 
@@ -82,10 +81,8 @@ class EventLedger:
 
     def admit(self, batch: DataFrame, tag: str) -> DataFrame:
         """Store the batch's events that are new, and return them. Null keys equal each other."""
-        day, key = self.table.spec.partition, F.struct(*self.keys)
-        events = batch.withColumn(day, F.to_date(self.time))
-        days = [row[day] for row in events.select(day).distinct().collect()]
-        known = self.table.read(days).select(key.alias("_known"))
-        unseen = deduplicate(events, self.keys).join(known, key == F.col("_known"), "left_anti")
-        append_batch(self.table, unseen.hint("rebalance", day), tag)
+        column, day = self.table.spec.partition, F.to_date(self.time)
+        touched = [row[0] for row in batch.select(day).distinct().collect()]
+        unseen = not_yet_stored(batch, self.table.read(touched), self.keys)
+        append_batch(self.table, unseen.withColumn(column, day).hint("rebalance", column), tag)
         return self.table.read_tagged(tag)

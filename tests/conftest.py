@@ -8,12 +8,11 @@ import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
-from snapmart.operators.joins import ROWS_PER_SALT_SETTING
 from snapmart.session import build_session
 from snapmart.sources.inputs import SCHEMAS
 from snapmart.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import arrow_table, settings, write_inputs
+from tests.support import AS_IF_LARGE, arrow_table, settings, write_inputs
 
 hypothesis_settings.register_profile(
     "spark",
@@ -31,7 +30,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "snapmart-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             # Many tiny jobs finish sooner without the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (
@@ -86,6 +85,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Takes the paths of large inputs: nothing fits a broadcast, and a few rows make a key hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SALT_SETTING: 20}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -8,6 +8,7 @@ from snapmart.operators.dimensions import (
     DimensionSpec,
     advance_dimension,
     attribute_snapshots,
+    attributes_as_of,
     classify_by_average,
     dimension_as_of,
 )
@@ -54,10 +55,9 @@ def test_stepping_equals_rebuilding(frame, rows):
         snapshot = step.checkpoint()
         stepped += snapshot.collect()
     assert_rows(advance_dimension(None, facts, SHOPS, 1, 4), stepped)
-    assert_rows(
-        attribute_snapshots(facts, SHOPS, 4),
-        [(row.shop, row.as_of, row.size, row.is_active) for row in stepped],
-    )
+    states = [(row.shop, row.as_of, row.size, row.is_active) for row in stepped]
+    assert_rows(attribute_snapshots(facts, SHOPS, 4), states)
+    assert_rows(attributes_as_of(facts, SHOPS, 3), [state for state in states if state[1] == 3])
 
 
 def test_periods_may_be_days(frame):

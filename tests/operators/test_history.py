@@ -110,3 +110,17 @@ def test_point_in_time_lookup_keeps_every_fact_once(frame):
         found.select("year", "run.grade"),
         [(0, None), (2, "good"), (2, "good"), (3, "bad"), (1, None)],
     )
+
+
+def test_each_kind_of_defect_is_found(frame):
+    second_runs = {
+        "sound": ("bad", 3, 5),
+        "backwards": ("bad", 6, 5),
+        "gap": ("bad", 4, 5),
+        "overlap": ("bad", 2, 5),
+        "unmerged": (None, 3, 5),
+        "not_open": ("bad", 3, 4),
+    }
+    runs = [(key, *run) for key, second in second_runs.items() for run in [(None, 1, 2), second]]
+    defects = history.history_defects(frame(RUNS, runs), GRADES, 5).select("key", "defect")
+    assert_rows(defects, [(key, key) for key in list(second_runs)[1:]] + [("backwards", "gap")])

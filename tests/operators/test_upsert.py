@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators import upsert
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan, settings
 
 SCHEMA = "version int, key string"
 
@@ -20,3 +21,13 @@ def test_an_older_delivery_does_not_undo_a_newer_row(frame):
     stored, delivery = frame(SCHEMA, [(2, "a"), (2, "b")]), frame(SCHEMA, [(1, "a"), (3, "b")])
     merged = upsert.keep_preferred(stored, delivery, ["key"], [F.desc("version")])
     assert_rows(merged, [(2, "a"), (3, "b")])
+
+
+@pytest.mark.parametrize("threshold", [-1, 5_000], ids=["shuffled", "narrowed by broadcast"])
+def test_only_unstored_keys_are_new_and_each_once(spark, frame, threshold):
+    stored = spark.range(10_000).selectExpr("nullif(string(id), '0') AS key")
+    delivery = frame(SCHEMA, [(1, "7"), (1, None), (2, "new"), (1, "new")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        new = upsert.not_yet_stored(delivery, stored, ["key"])
+        assert ("LeftSemi" in final_plan(new)) == (threshold > 0)
+    assert_rows(new, [(1, "new")])

@@ -1,5 +1,7 @@
 """Every query with a fixed result agrees with its statement in SQL, on three kinds of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from snapmart.plans.actors import duckdb_sql as actors_sql
@@ -10,28 +12,46 @@ from snapmart.plans.games import duckdb_sql as games_sql
 from snapmart.plans.games import queries as games
 from snapmart.plans.web import duckdb_sql as web_sql
 from snapmart.plans.web import queries as web
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 SUBJECTS = [(actors, actors_sql), (games, games_sql), (web, web_sql), (arena, arena_sql)]
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
-        for queries, statements in SUBJECTS
-        for name, sql in vars(statements).items()
-        if name.isupper() and name[0] != "_" and hasattr(queries, name.lower())
-    ],
-)
-
-
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
-
-
-def test_on_odd_rows_with_salted_joins(spark, odd_dir, as_if_large, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
-
-
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+CASES = {
+    name.lower(): (getattr(queries, name.lower()), sql)
+    for queries, statements in SUBJECTS
+    for name, sql in vars(statements).items()
+    if name.isupper() and name[0] != "_" and hasattr(queries, name.lower())
+}
+
+SETTINGS_BY_INPUT = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all selected comparisons, a few at a time, since one alone leaves most cores idle."""
+
+    def compare(name, data_dir, chosen):
+        query, sql = CASES[name]
+        session = spark.newSession()
+        with settings(session, chosen):
+            assert_matches_sql(query(session, data_dir), sql, data_dir)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(
+            compare, name, request.getfixturevalue(tables), SETTINGS_BY_INPUT[tables]
+        )
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS_BY_INPUT)
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -9,7 +9,8 @@ SCHEMA = "a string, b string"
 
 
 def test_any_text_survives_writing_and_reading(spark, frame, tmp_path):
-    texts = [*TEXTS, '"', '""', '\\"', "\r", "\n", " ", "\t", "nul\0", "\ufeffx", "null", "x" * 99_999]
+    unprintable = ["\r", "\n", " ", "\t", "nul\0", "\ufeffx"]
+    texts = [*TEXTS, *unprintable, '"', '""', '\\"', "null", "x" * 99_999]
     rows = [(a, b) for a in texts for b in texts] + [("a", "b")]
     write_csv(frame(SCHEMA, rows), str(tmp_path / "rows"))
     read_back = read_csv(spark, str(tmp_path / "rows"), SCHEMA)

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snapmart.operators.joins import ROWS_PER_SALT_SETTING
 from snapmart.sources import loads
 from snapmart.sources.inputs import SCHEMAS
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SALT_SETTING: 20}
+"""Forces the paths of large inputs: nothing fits a broadcast, and a few rows make a key hot."""
+
 
 def jan(day: int) -> date:
     return date(2023, 1, day)
