@@ -39,15 +39,6 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def on_days(time: str, first: date | None, last: date) -> Column:
-    """Whether a time falls on the days ``first`` (open if None) to ``last``.
-
-    The column is compared as it is, not through ``to_date``, so that the filter reaches the scan.
-    """
-    before_end = F.col(time) < midnight(shift(last, 1))
-    return before_end if first is None else (F.col(time) >= midnight(first)) & before_end
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.calendar import each_period, on_days
+from snapmart.functions.calendar import each_period, midnight, shift
 from snapmart.functions.datelists import collect_dates, unite_dates, with_neighbours
 
 DAY = "activity_date"
@@ -25,6 +25,17 @@ class DatelistSpec:
     dates: str
 
 
+def on_days(events: DataFrame, time: str, first: date, last: date) -> DataFrame:
+    """The events of the days ``first`` to ``last``.
+
+    A large log should be partitioned by the day of its events, as ``activity_date``; only those
+    days' files are then read. Spark skips no Parquet row groups by a zoneless timestamp.
+    """
+    if DAY in events.columns:
+        events = events.where(F.col(DAY).between(first.isoformat(), last.isoformat()))
+    return events.where((F.col(time) >= midnight(first)) & (F.col(time) < midnight(shift(last, 1))))
+
+
 def daily_activity(events: DataFrame, spec: DatelistSpec) -> DataFrame:
     """One row per key and day on which it was active."""
     identified = events.dropna(subset=list(spec.keys))
@@ -49,9 +60,9 @@ def advance_datelists(
             None starts from an empty snapshot and takes in all events up to ``last``.
     """
     if previous is None:
-        lists = collect_datelists(events.where(on_days(spec.time, None, last)), spec)
+        lists = collect_datelists(on_days(events, spec.time, date.min, last), spec)
     else:
-        recent = collect_datelists(events.where(on_days(spec.time, first, last)), spec)
+        recent = collect_datelists(on_days(events, spec.time, first, last), spec)
         earlier = previous.select(*spec.keys, F.col(spec.dates).alias("_earlier"))
         both = F.concat(F.coalesce(spec.dates, F.array()), F.coalesce("_earlier", F.array()))
         joined = earlier.join(recent, list(spec.keys), "full")
@@ -75,16 +86,23 @@ def merge_late_events(
 ) -> DataFrame:
     """Put events of any days up to ``day`` into that day's snapshot, each in its proper place.
 
-    ``added_dates`` counts the dates that a key gained, so merging the same events again gives 0.
     The snapshot's other columns stay, and are null for keys that it lacked.
     """
-    late = collect_datelists(events.where(on_days(spec.time, None, day)), spec)
-    joined = snapshot.withColumnRenamed(spec.dates, "_stored").join(late, list(spec.keys), "full")
-    united = joined.withColumns(
-        {spec.dates: unite_dates("_stored", spec.dates), SNAPSHOT_DAY: F.lit(day)}
+    late = collect_datelists(on_days(events, spec.time, date.min, day), spec)
+    return (
+        snapshot.withColumnRenamed(spec.dates, "_stored")
+        .join(late, list(spec.keys), "full")
+        .withColumns({spec.dates: unite_dates("_stored", spec.dates), SNAPSHOT_DAY: F.lit(day)})
+        .select(*snapshot.columns)
     )
-    added = F.size(spec.dates) - F.coalesce(F.array_size("_stored"), F.lit(0))
-    return united.select(*snapshot.columns, added.alias("added_dates"))
+
+
+def with_added_dates(snapshot: DataFrame, before: DataFrame, spec: DatelistSpec) -> DataFrame:
+    """Add ``added_dates``: how many dates each key has gained since an earlier snapshot."""
+    lengths = before.select(*spec.keys, F.size(spec.dates).alias("_before"))
+    added = F.size(spec.dates) - F.zeroifnull("_before")
+    joined = snapshot.join(lengths, list(spec.keys), "left")
+    return joined.select(*snapshot.columns, added.alias("added_dates"))
 
 
 def rolling_distinct(

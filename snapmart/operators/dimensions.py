@@ -28,8 +28,29 @@ class Classification:
         return tuple(tier.label for tier in self.tiers)
 
     def of_group(self) -> Column:
+        """Aggregate a group's rows into their tier."""
         return tier_of(F.avg(self.value), self.tiers).alias(self.name)
 
+    def of_latest_period(self, records: Column, period: str) -> Column:
+        """The tier of the last period that has a value, among records that ascend by period."""
+
+        def tally(at: Column, total: Column, count: Column) -> Column:
+            return F.struct(at.alias("period"), total.alias("total"), count.alias("count"))
+
+        def add(held: Column, record: Column) -> Column:
+            at, value = record[period], record[self.value].cast("double")
+            return (
+                F.when(value.isNull(), held)
+                .when(at == held["period"], tally(at, held["total"] + value, held["count"] + 1))
+                .otherwise(tally(at, value, F.lit(1)))
+            )
+
+        def tier(held: Column) -> Column:
+            return tier_of(F.try_divide(held["total"], held["count"]), self.tiers)
+
+        nothing_yet = tally(F.get(records, 0)[period], F.lit(0.0), F.lit(0))
+        return F.aggregate(records, nothing_yet, add, tier)
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -38,10 +59,10 @@ class DimensionSpec:
     Attributes:
         keys: The columns that identify a member. Facts with a null key belong to nobody.
         period: The facts' period column.
-        fields: The fact columns that make up one nested record.
+        fields: The fact columns that follow the period in each nested record.
         records: The name of the array of records, which ascends by period and then by field.
         snapshot_period: The name of the snapshot's period column.
-        classes: Attributes that each period's facts set, and that otherwise carry forward.
+        classes: Attributes that one of the fields sets per period, and that otherwise carry on.
     """
 
     keys: tuple[str, ...]
@@ -51,6 +72,10 @@ class DimensionSpec:
     snapshot_period: str
     classes: tuple[Classification, ...] = ()
 
+    @property
+    def record_fields(self) -> list[str]:
+        return [self.period, *self.fields]
+
     @property
     def class_names(self) -> list[str]:
         return [classification.name for classification in self.classes]
@@ -73,7 +98,7 @@ def collect_records(
     rows: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str
 ) -> DataFrame:
     """Nest each group's rows into one array of structs, ascending with nulls first."""
-    return rows.groupBy(*keys).agg(_sorted_records(fields).alias(name))
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
 def advance_dimension(
@@ -90,28 +115,28 @@ def advance_dimension(
     period = F.col(spec.period)
     due = period <= last if previous is None else period.between(first, last)
     carried = [spec.records, *spec.class_names]
-    members = _periods_by_member(facts.where(due), spec)
+    identified = facts.where(due).dropna(subset=list(spec.keys))
+    members = collect_records(identified, spec.keys, spec.record_fields, "_new")
     if previous is None:
         members = members.withColumns({name: F.lit(None) for name in carried})
     else:
         members = previous.select(*spec.keys, *carried).join(members, list(spec.keys), "full")
 
-    now, seen = F.col(spec.snapshot_period), F.col("_periods")
-    so_far = F.filter(F.coalesce(seen, F.array()), lambda entry: entry[spec.period] <= now)
-    latest_classes = [
-        F.coalesce(F.try_element_at(F.array_compact(seen[name]), F.lit(-1)), name).alias(name)
-        for name in spec.class_names
+    now, new = F.col(spec.snapshot_period), F.col("_new")
+    so_far = F.filter(F.coalesce(new, F.array()), lambda record: record[spec.period] <= now)
+    classes = [
+        F.coalesce(rule.of_latest_period(new, spec.period), rule.name).alias(rule.name)
+        for rule in spec.classes
     ]
-    records = F.concat(F.coalesce(spec.records, F.array()), F.flatten(seen[spec.records]))
     return (
         members.withColumn(spec.snapshot_period, each_period(first, last))
-        .where(F.isnotnull(spec.records) | (F.get(seen, 0)[spec.period] <= now))
-        .withColumn("_periods", so_far)
+        .where(F.isnotnull(spec.records) | (F.get(new, 0)[spec.period] <= now))
+        .withColumn("_new", so_far)
         .select(
             *spec.keys,
-            *latest_classes,
-            records.alias(spec.records),
-            F.array_contains(seen[spec.period], now).alias(IS_ACTIVE),
+            *classes,
+            F.concat(F.coalesce(spec.records, F.array()), new).alias(spec.records),
+            F.try_element_at(new, F.lit(-1))[spec.period].eqNullSafe(now).alias(IS_ACTIVE),
             now,
         )
     )
@@ -164,23 +189,3 @@ def _classified_periods(facts: DataFrame, spec: DimensionSpec, last: Period) ->
     due = facts.dropna(subset=list(spec.keys)).where(F.col(spec.period) <= last)
     classes = [classification.of_group() for classification in spec.classes]
     return due.groupBy(*spec.keys, spec.period).agg(F.count("*").alias("_facts"), *classes)
-
-
-def _sorted_records(fields: Sequence[str]) -> Column:
-    return F.sort_array(F.collect_list(F.struct(*fields)))
-
-
-def _periods_by_member(facts: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per member, ``_periods``: its active periods in order, each with its classes and records."""
-    # A member's records end in one row whatever the plan, so both groupings share one shuffle.
-    per_period = (
-        facts.dropna(subset=list(spec.keys))
-        .repartition(*spec.keys)
-        .groupBy(*spec.keys, spec.period)
-        .agg(
-            _sorted_records(spec.fields).alias(spec.records),
-            *(classification.of_group() for classification in spec.classes),
-        )
-    )
-    entry = [spec.period, *spec.class_names, spec.records]
-    return collect_records(per_period, spec.keys, entry, "_periods")

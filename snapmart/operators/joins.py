@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapmart.session import shuffle_partitions
@@ -29,6 +29,7 @@ CATALOGUE_BYTES = 32 * 1024 * 1024
 """The largest catalogue that :func:`join_catalogue` sends to every executor."""
 
 _LOOKUP_JOINS = ("left", "inner", "left_semi", "left_anti")
+_HOT_KEYS_IN_FILTER = 16
 _SALT = "_salt"
 
 
@@ -38,10 +39,15 @@ class Salting:
 
     The rows of a hot key's largest side are dealt over several salts, and its rows on the other
     sides are copied to each of them. Without hot keys nothing is added to the plan.
+
+    Attributes:
+        hot_keys: Each hot key with its number of salts and the position of the side to deal.
+        hottest: The first few of those keys.
     """
 
     keys: tuple[str, ...]
-    hot_keys: DataFrame | None
+    hot_keys: DataFrame | None = None
+    hottest: tuple[Row, ...] = ()
 
     @classmethod
     def measure(cls, sides: Sequence[DataFrame], keys: Sequence[str]) -> Salting:
@@ -55,7 +61,7 @@ class Salting:
         # A few salts per task even out the tasks; more would only add copies.
         most_salts = F.lit(4 * shuffle_partitions(spark))
         salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), most_salts)
-        hottest = (
+        ranked = (
             reduce(DataFrame.union, tagged)
             .groupBy(*keys)
             .agg(joined_rows.alias("_rows"), largest_side.alias("_dealt_side"))
@@ -64,8 +70,11 @@ class Salting:
             .limit(MAX_HOT_KEYS)
             .select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts"), "_dealt_side")
         )
-        found = hottest.collect()
-        return cls(tuple(keys), spark.createDataFrame(found, hottest.schema) if found else None)
+        found = ranked.collect()
+        if not found:
+            return cls(tuple(keys))
+        hottest = tuple(row["_hot_key"] for row in found[:_HOT_KEYS_IN_FILTER])
+        return cls(tuple(keys), spark.createDataFrame(found, ranked.schema), hottest)
 
     @property
     def join_columns(self) -> list[str]:
@@ -83,15 +92,29 @@ class Salting:
             .when(F.col("_dealt_side") == position, F.array(dealt))
             .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
-        listed = self.match_hot(side, "left").select(*side.columns, salts.alias(_SALT))
+        listed = self._match_hot(side, "left").select(*side.columns, salts.alias(_SALT))
         return listed.withColumn(_SALT, F.explode(_SALT))
 
     def join(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the measured facts, or any part of them, to a table with few rows per key."""
         return self.salted(facts, 0).join(self.salted(table, 1), self.join_columns, how).drop(_SALT)
 
-    def match_hot(self, side: DataFrame, how: str) -> DataFrame:
-        """Join a side to the list of hot keys; a null key can be hot too."""
+    def only_hot(self, side: DataFrame) -> DataFrame:
+        """The rows of the hot keys."""
+        return self._match_hot(side, "left_semi")
+
+    def without_hot(self, side: DataFrame) -> DataFrame:
+        """The rows of the other non-null keys."""
+        # Spelling out the hottest keys lets a scan of sorted files skip their row groups. Only
+        # texts and integers are sure to mean the same after a trip through Python.
+        for key in self.hottest:
+            if all(isinstance(value, (str, int)) for value in key):
+                differs = (F.col(name) != value for name, value in zip(self.keys, key))
+                side = side.where(reduce(operator.or_, differs))
+        return self._match_hot(side, "left_anti")
+
+    def _match_hot(self, side: DataFrame, how: str) -> DataFrame:
+        """Comparing structs lets a null key be hot too."""
         return side.join(F.broadcast(self.hot_keys), F.struct(*self.keys) == F.col("_hot_key"), how)
 
 
@@ -135,26 +158,34 @@ def join_catalogue(
 
 
 def fan_out_join(
-    sides: Sequence[DataFrame], keys: Sequence[str], bucketed: bool = False
+    sides: Sequence[DataFrame], keys: Sequence[str], bucketed: Sequence[DataFrame] | None = None
 ) -> DataFrame:
     """Inner-join tables that may all repeat a key, giving every combination of its rows.
 
-    If the sides are ``bucketed`` alike on the keys they join without a shuffle, and only the rows
-    of hot keys, if there are any, leave their bucket.
+    Args:
+        bucketed: The same sides, read from tables that are bucketed alike on the keys. Ordinary
+            keys then join without a shuffle. One task reads a whole bucket, so hot keys are still
+            counted in and taken from ``sides``, whose files Spark can split.
     """
     sides = [side.dropna(subset=list(keys)) for side in sides]
     salting = Salting.measure(sides, keys)
+    if bucketed is None:
+        return _shuffled_join(sides, salting)
     if salting.hot_keys is None:
-        return _merge_join(sides, keys, shuffle=not bucketed)
-    ordinary = [salting.match_hot(side, "left_anti") for side in sides]
-    hot = [salting.salted(salting.match_hot(side, "left_semi"), n) for n, side in enumerate(sides)]
-    spread = _merge_join(hot, salting.join_columns, shuffle=True).drop(_SALT)
-    return _merge_join(ordinary, keys, shuffle=not bucketed).unionByName(spread)
-
-
-def _merge_join(sides: Sequence[DataFrame], columns: Sequence[str], shuffle: bool) -> DataFrame:
-    if shuffle:
-        # A fixed task count, because Spark would size tasks by their input and not their output.
-        tasks = shuffle_partitions(sides[0].sparkSession)
-        sides = [side.repartition(tasks, *columns) for side in sides]
+        return _merge_join(bucketed, keys)
+    ordinary = _merge_join([salting.without_hot(side) for side in bucketed], keys)
+    return ordinary.unionByName(_shuffled_join([salting.only_hot(side) for side in sides], salting))
+
+
+def _shuffled_join(sides: Sequence[DataFrame], salting: Salting) -> DataFrame:
+    # A fixed task count, because Spark would size tasks by their input and not their output.
+    tasks = shuffle_partitions(sides[0].sparkSession)
+    spread = [
+        salting.salted(side, position).repartition(tasks, *salting.join_columns)
+        for position, side in enumerate(sides)
+    ]
+    return _merge_join(spread, salting.join_columns).drop(_SALT)
+
+
+def _merge_join(sides: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right.hint("merge"), list(columns)), sides)

@@ -1,4 +1,8 @@
-"""Leaderboards that keep all ties, without sorting the contestants in a single task."""
+"""Leaderboards that keep all ties, without sorting the contestants in a single task.
+
+The scores are read twice, so they must come out the same each time. Counts, integer sums and their
+ratios do; store sums of floats first.
+"""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ QUALITY = Classification(
 ACTOR_DIMENSION = DimensionSpec(
     keys=("actor",),
     period="year",
-    fields=("year", "film", "votes", "rating", "filmid"),
+    fields=("film", "votes", "rating", "filmid"),
     records="films",
     snapshot_period="current_year",
     classes=(QUALITY,),

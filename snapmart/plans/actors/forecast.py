@@ -24,17 +24,17 @@ def rating_examples(credits: DataFrame) -> DataFrame:
         .agg(F.sum("rating").alias("points"), F.count("*").alias("films"))
     )
     in_order = Window.partitionBy("actor").orderBy("year")
-    features = []
-    for reach in (Window.unboundedPreceding, -_RECENT_YEARS, -1):
-        earlier = in_order.rowsBetween(reach, -1)
+    career = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    career_rating = F.sum("points").over(career) / F.sum("films").over(career)
+    features = [career_rating]
+    for earlier in (career, in_order.rowsBetween(-_RECENT_YEARS, -1)):
         films = F.sum("films").over(earlier) + _PRIOR_FILMS
         features += [F.sum("points").over(earlier) / films, _PRIOR_FILMS / films]
-    career = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return years.select(
         "actor",
         "year",
         (F.col("points") / F.col("films")).alias("actual_rating"),
-        (F.sum("points").over(career) / F.sum("films").over(career)).alias("career_rating"),
+        career_rating.alias("career_rating"),
         F.array(*features).alias("features"),
     ).where(F.isnotnull("career_rating"))
 

@@ -42,7 +42,7 @@ def film_quality_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_year_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's credits of a year, nested into one sorted array."""
     credits = _credits(spark, data_dir).dropna(subset=["actor", "year"])
-    return collect_records(credits, ["actor", "year"], ACTOR_DIMENSION.fields, "films")
+    return collect_records(credits, ["actor", "year"], ACTOR_DIMENSION.record_fields, "films")
 
 
 def actors_as_of(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:

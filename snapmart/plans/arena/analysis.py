@@ -55,12 +55,12 @@ def analyse_matches(
 
     A rerun replaces every table.
     """
-    exports = store_bucketed(warehouse, Exports.from_csv(warehouse.spark, csv_dir).typed(), buckets)
-    view = match_view(exports, bucketed=True)
+    stored = store_bucketed(warehouse, Exports.from_csv(warehouse.spark, csv_dir).typed(), buckets)
+    view = match_view(stored.plain, stored.bucketed)
     view.createOrReplaceTempView(view_name)
+    sides = counted_sides(stored.plain)
 
     def report_on_rows() -> list[DataFrame]:
-        sides = counted_sides(exports)
         profile = profile_view(sides, SORT_COLUMNS, cardinalities)
         return warehouse.replace_all([(LEADERS, _boards(sides, medal)), (CARDINALITIES, profile)])
 

@@ -91,9 +91,9 @@ def merge(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     accepted = parsed.where(F.col("status").isin("ok", "bad_number"))
     latest = deduplicate(accepted, PLAYER_KEY, [F.desc(name) for name in LINE_KEY]).select(*FIELDS)
     table = warehouse.bucketed(CURRENT_DETAILS)
-    before = table.read()
+    before = table.read_splittable()
     table.replace(overwrite_keys(before, latest, PLAYER_KEY), table.buckets())
-    return with_outcome(table.read(), before, accepted, PLAYER_KEY)
+    return with_outcome(table.read_splittable(), before, accepted, PLAYER_KEY)
 
 
 def _append_new_lines(table: Table, lines: DataFrame) -> None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.operators.profile import estimated_cardinalities
 from snapmart.plans.arena.exports import Exports
-from snapmart.plans.arena.view import MATCH_VIEW, counted_sides, match_view, profile_view
+from snapmart.plans.arena.view import MATCH_VIEW, Sides, counted_sides, match_view, profile_view
 from snapmart.sources.layouts import footprints, read_layouts, store_layouts
 from snapmart.sources.scratch import materialise, workspace
 from snapmart.sources.tables import Table
@@ -40,21 +40,23 @@ def content_summary(copies: Mapping[str, Table]) -> DataFrame:
     )
 
 
-def candidate_orders(cardinalities: Mapping[str, int]) -> dict[str, tuple[str, ...]]:
+def candidate_orders(sides: Sides, cardinalities: Mapping[str, int]) -> dict[str, Sequence[str]]:
     """The sort orders worth a trial, given each id column's number of values.
 
-    Rising cardinality makes the longest runs when columns are independent. Falling cardinality
-    wins when the finest column, such as the match, determines the others.
+    ``rising`` cardinality makes the longest runs when columns are independent. ``nested`` rises
+    within the columns of the match, then the player and then the medal, and so keeps the copies
+    that the join makes of each row together.
     """
-    rising = tuple(sorted(cardinalities, key=lambda name: (cardinalities[name], name)))
-    return LAYOUTS | {"rising": rising, "falling": rising[::-1]}
+    rising = sorted(cardinalities, key=lambda name: (cardinalities[name], name))
+    nested = dict.fromkeys(name for side in sides for name in rising if name in side.columns)
+    return LAYOUTS | {"rising": rising, "nested": list(nested)}
 
 
 def advise_sort_order(exports: Exports) -> DataFrame:
     """Write a trial copy of the view per candidate order, and compare their bytes on storage."""
-    profile = profile_view(counted_sides(exports), ID_COLUMNS, estimated_cardinalities)
-    cardinalities = dict(profile.collect())
-    orders = candidate_orders(cardinalities)
+    sides = counted_sides(exports)
+    cardinalities = dict(profile_view(sides, ID_COLUMNS, estimated_cardinalities).collect())
+    orders = candidate_orders(sides, cardinalities)
     view = match_view(exports)
     with workspace(view.sparkSession) as folder:
         trials = Warehouse(view.sparkSession, folder.path)

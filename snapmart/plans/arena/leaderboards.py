@@ -31,11 +31,9 @@ SELECT * FROM audiences WHERE players = (SELECT max(players) FROM audiences)
 
 def kill_averages(details: DataFrame) -> DataFrame:
     """Each player's mean kills, and the number of games behind it. Works on a stream too."""
-    return (
-        _scored(details)
-        .groupBy("player_gamertag")
-        .agg(F.avg("player_total_kills").alias("avg_kills"), F.count("*").alias("games"))
-    )
+    kills, games = F.sum("player_total_kills"), F.count("*")
+    per_player = _scored(details).groupBy("player_gamertag")
+    return per_player.agg((kills / games).alias("avg_kills"), games.alias("games"))
 
 
 def top_players(exports: Exports) -> DataFrame:
@@ -85,7 +83,7 @@ def top_players_per_map(exports: Exports, top: int) -> DataFrame:
 
 def top_players_in_view(sides: Sides) -> DataFrame:
     """The players with the highest mean kills over view rows; the null gamertag takes part."""
-    weight = (F.col("matches") * F.col("medals")).cast("double")
+    weight = F.col("matches") * F.col("medals")
     mean_kills = F.sum(F.col("player_total_kills") * weight) / F.sum(weight)
     scored = sides.players.where(F.isnotnull("player_total_kills"))
     return leaders(scored.groupBy("player_gamertag").agg(mean_kills.alias("score")), "score")

@@ -59,7 +59,7 @@ def bucketed_match_join(
 ) -> DataFrame:
     """Store matches, player rows and medal rows bucketed alike, and join them without a shuffle."""
     stored = view.store_bucketed(Warehouse.scratch(spark), _typed(spark, data_dir), buckets)
-    return view.join_on_match(stored, bucketed=True)
+    return view.join_on_match(stored)
 
 
 def match_view_named(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,27 +50,36 @@ class Sides(NamedTuple):
     medals: DataFrame
 
 
-def store_bucketed(warehouse: Warehouse, exports: Exports, buckets: int = BUCKETS) -> Exports:
-    """Store the three large tables bucketed on the match, and return them as stored."""
+class StoredExports(NamedTuple):
+    """The exports as stored, read as plain files and read bucket by bucket."""
 
-    def store(name: str) -> DataFrame:
-        spec = BucketedSpec(f"bucketed_{name}", TYPED_SCHEMAS[name], "match_id")
-        table = warehouse.bucketed(spec)
-        table.replace(getattr(exports, name), buckets)
-        return table.read()
+    plain: Exports
+    bucketed: Exports
 
-    names = ["arena_matches", "match_details", "medals_matches_players"]
-    return exports._replace(**dict(zip(names, side_by_side(warehouse.spark, store, names))))
+
+def store_bucketed(warehouse: Warehouse, exports: Exports, buckets: int = BUCKETS) -> StoredExports:
+    """Replace the three large tables, bucketed and sorted on the match."""
+    tables = {
+        name: warehouse.bucketed(BucketedSpec(f"bucketed_{name}", TYPED_SCHEMAS[name], "match_id"))
+        for name in ("arena_matches", "match_details", "medals_matches_players")
+    }
+    side_by_side(
+        warehouse.spark, lambda name: tables[name].replace(getattr(exports, name), buckets), tables
+    )
+    return StoredExports(
+        exports._replace(**{name: table.read_splittable() for name, table in tables.items()}),
+        exports._replace(**{name: table.read() for name, table in tables.items()}),
+    )
 
 
-def join_on_match(exports: Exports, bucketed: bool = False) -> DataFrame:
+def join_on_match(stored: StoredExports) -> DataFrame:
     """Every combination of a match's own rows, player rows and medal rows, without the names."""
-    return fan_out_join(_sides(exports), ["match_id"], bucketed)
+    return fan_out_join(_sides(stored.plain), ["match_id"], _sides(stored.bucketed))
 
 
-def match_view(exports: Exports, bucketed: bool = False) -> DataFrame:
+def match_view(exports: Exports, bucketed: Exports | None = None) -> DataFrame:
     """The view's rows. Names are added before the rows multiply; an unlisted id drops its row."""
-    joined = fan_out_join(_named_sides(exports), ["match_id"], bucketed)
+    joined = fan_out_join(_named_sides(exports), ["match_id"], bucketed and _named_sides(bucketed))
     medal_columns = ("medal_id", "count_medals", "medal_name")
     return joined.select("match_id", *_MATCH_COLUMNS, *_PLAYER_COLUMNS, *medal_columns, "map_name")
 

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.checks import any_null
 from snapmart.operators.dedup import deduplicate
-from snapmart.operators.upsert import keep_preferred, with_outcome
+from snapmart.operators.upsert import keep_preferred, with_keys_of, with_outcome
 from snapmart.sources.inputs import SCHEMAS
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 
 BOX_SCORE_KEY = ("game_id", "team_id", "player_id")
 
-BOX_SCORES = TableSpec("game_details", SCHEMAS["game_details"], key=BOX_SCORE_KEY)
+BOX_SCORES = TableSpec(
+    name="game_details",
+    schema=f"{SCHEMAS['game_details']}, load_year int",
+    key=BOX_SCORE_KEY,
+    partition="load_year",
+)
 QUARANTINE = TableSpec("game_details_quarantine", SCHEMAS["game_details"])
 
 
@@ -31,13 +36,17 @@ def current_rows(box_scores: DataFrame) -> DataFrame:
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Merge new, reloaded and corrected rows into the stored table; the newest load wins.
 
-    Rows with a null id are quarantined. Merging the same delivery again changes neither table.
+    Only the years that gain a row or hold a delivered key are rewritten. Rows with a null id are
+    quarantined. Merging the same delivery again changes neither table.
     """
     table, quarantine = warehouse.table(BOX_SCORES), warehouse.table(QUARANTINE)
     keyless = any_null(BOX_SCORE_KEY)
     quarantine.append(delivery.where(keyless).exceptAll(quarantine.read()))
-    keyed = delivery.where(~keyless)
-    table.replace(keep_preferred(table.read(), keyed, BOX_SCORE_KEY, _newest_first()))
+
+    keyed = delivery.where(~keyless).withColumn("load_year", F.year("loaded_at"))
+    touched = with_keys_of(table.read(), keyed, BOX_SCORE_KEY).unionByName(keyed)
+    years = [row.load_year for row in touched.select("load_year").distinct().collect()]
+    table.replace(keep_preferred(table.read(years), keyed, BOX_SCORE_KEY, _newest_first()), years)
 
 
 def merge_and_report(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def merge_and_report(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     table = warehouse.table(BOX_SCORES)
     before = table.read()
     merge_delivery(warehouse, delivery)
-    return with_outcome(table.read(), before, delivery, BOX_SCORE_KEY)
+    return with_outcome(table.read().drop("load_year"), before, delivery, BOX_SCORE_KEY)
 
 
 def _newest_first() -> list[Column]:

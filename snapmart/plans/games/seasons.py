@@ -13,7 +13,7 @@ _STATISTICS = ("pts", "reb", "ast")
 PLAYER_DIMENSION = DimensionSpec(
     keys=("player_id",),
     period="season",
-    fields=("season", "games", *_STATISTICS),
+    fields=("games", *_STATISTICS),
     records="seasons",
     snapshot_period="current_season",
 )

@@ -6,8 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from snapmart.functions.calendar import WEEK_DAYS, on_days
-from snapmart.operators.activity import SNAPSHOT_DAY, advance_datelists, merge_late_events
+from snapmart.functions.calendar import WEEK_DAYS
+from snapmart.operators.activity import (
+    SNAPSHOT_DAY,
+    advance_datelists,
+    merge_late_events,
+    on_days,
+    with_added_dates,
+)
 from snapmart.operators.metric_arrays import advance_metric_arrays
 from snapmart.plans.cumulative import CumulativeLoad, read_snapshot
 from snapmart.plans.web.devices import DEVICE_DATES, with_browser
@@ -69,7 +75,7 @@ def host_activity_load(warehouse: Warehouse, events: DataFrame) -> CumulativeLoa
 
     def advance(previous: DataFrame | None, first: date, last: date) -> DataFrame:
         since = first.replace(day=1) if previous is None else first
-        daily = daily_metrics(events.where(on_days("event_time", since, last)))
+        daily = daily_metrics(on_days(events, "event_time", since, last))
         return advance_metric_arrays(previous, daily, HOST_ARRAYS, first, last)
 
     return CumulativeLoad(warehouse.table(HOST_ACTIVITY), advance)
@@ -107,6 +113,6 @@ def repair_user_devices(warehouse: Warehouse, late_events: DataFrame, day: date)
     browsers of pairs that are new here. Returns the snapshot with each pair's ``added_dates``.
     """
     table = warehouse.table(USER_DEVICES)
-    repaired = merge_late_events(read_snapshot(table, day), late_events, DEVICE_DATES, day)
-    table.replace(repaired, [day])
-    return repaired
+    before = read_snapshot(table, day)
+    table.replace(merge_late_events(before, late_events, DEVICE_DATES, day), [day])
+    return with_added_dates(table.read([day]), before, DEVICE_DATES)

@@ -52,6 +52,11 @@ class BucketedTable:
         )
         return self.folder.spark.table(self._catalog_name(load))
 
+    def read_splittable(self) -> DataFrame:
+        """The same rows as plain Parquet files, which any number of tasks can share."""
+        location = (self.folder / self._current_load().name).path
+        return self.folder.spark.read.schema(self.spec.schema).parquet(location)
+
     def replace(self, rows: DataFrame, buckets: int) -> None:
         """Store rows in place of the current ones, from which they may be derived.
 

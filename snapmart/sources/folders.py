@@ -4,55 +4,49 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. It need not exist yet."""
+    """A folder on HDFS, an object store or a local disk. It need not exist yet.
+
+    Its ``path`` is the full address, which means the same to every part of Spark.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._hadoop_path(path).getFileSystem(configuration)
+        self.path: str = self._file_system.makeQualified(self._hadoop_path(path)).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
-    def qualified(self) -> Folder:
-        """The same folder by its full address, which means the same to every part of Spark."""
-        file_system, path = self._resolve(self.path)
-        return Folder(self.spark, file_system.makeQualified(path).toString())
+        child = copy(self)
+        child.path = f"{self.path.rstrip('/')}/{name}"
+        return child
 
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
-        file_system, path = self._resolve(self.path)
-        file_system.mkdirs(path)
+        self._file_system.mkdirs(self._hadoop_path(self.path))
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a pattern such as ``a=*/b=*``."""
-        file_system, path = self._resolve(f"{self.path}/{pattern}")
+        matches = self._file_system.globStatus(self._hadoop_path((self / pattern).path)) or ()
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file."""
-        file_system, path = self._resolve(f"{self.path}/{name}")
-        stream = file_system.create(path)
-        try:
+        with closing(self._file_system.create(self._hadoop_path((self / name).path))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_text(self, name: str) -> str:
         """Read a small file whole."""
-        file_system, path = self._resolve(f"{self.path}/{name}")
-        stream = file_system.open(path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path((self / name).path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[Folder]:
@@ -62,9 +56,4 @@ class Folder:
         try:
             yield subfolder
         finally:
-            file_system, path = self._resolve(subfolder.path)
-            file_system.delete(path, True)
-
-    def _resolve(self, location: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+            self._file_system.delete(self._hadoop_path(subfolder.path), True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import AbstractContextManager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +14,22 @@ from snapmart.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """The library's part of the folder that all executors share.
-
-    Only a session on a single machine may leave that folder unnamed.
-    """
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a session on one machine may leave it unnamed."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not configured:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        configured = tempfile.mkdtemp(prefix="snapmart-")
-        context.setCheckpointDir(configured)
-    return Folder(spark, configured) / "snapmart"
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    chosen = Path(tempfile.mkdtemp(prefix="snapmart-")).as_uri()
+    context.setCheckpointDir(chosen)
+    return chosen
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The library's own part of the shared folder."""
+    return Folder(spark, shared_root(spark)) / "snapmart"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

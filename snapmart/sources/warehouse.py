@@ -19,7 +19,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = Folder(spark, root).qualified()
+        self.root = Folder(spark, root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

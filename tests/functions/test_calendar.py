@@ -13,13 +13,6 @@ def test_periods_are_years_or_days():
         calendar.periods_between(jan(2), jan(1))
 
 
-def test_a_day_runs_from_midnight_to_just_before_the_next(frame):
-    times = ["01-01 23:59:59.999999", "01-02 00:00", "01-02 23:59:59.999999", "01-03 00:00"]
-    events = frame("time timestamp_ntz", [(at(time),) for time in times])
-    kept = events.where(calendar.on_days("time", jan(2), jan(2)))
-    assert_rows(kept, [(at(time),) for time in times[1:3]])
-
-
 def test_the_session_zone_skipping_an_hour_changes_nothing(frame):
     row = at("03-12 02:30:00.25"), at("03-12 03:30")
     times = frame("a timestamp_ntz, b timestamp_ntz", [row])

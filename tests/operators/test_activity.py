@@ -12,6 +12,13 @@ def events_on(frame, key_days):
     return frame(EVENTS, [(key, at(f"01-{day:02d} 09:00")) for key, day in key_days])
 
 
+def test_a_day_runs_from_midnight_to_just_before_the_next(frame):
+    times = ["01-01 23:59:59.999999", "01-02 00:00", "01-02 23:59:59.999999", "01-03 00:00"]
+    events = frame("time timestamp_ntz", [(at(time),) for time in times])
+    kept = activity.on_days(events, "time", jan(2), jan(2))
+    assert_rows(kept, [(at(time),) for time in times[1:3]])
+
+
 def test_idle_keys_keep_their_list(frame):
     events = events_on(frame, [("a", 1), ("a", 1), ("a", 3), ("b", 3), ("b", 4), (None, 1)])
     assert_rows(
@@ -37,8 +44,9 @@ def test_steps_of_any_length_equal_rebuilding(frame, key_days):
 def test_late_dates_take_their_proper_place(frame):
     snapshot = activity.datelists_as_of(events_on(frame, [("a", 1), ("a", 3)]), VISITS, jan(3))
     late = events_on(frame, [("a", 2), ("a", 3), ("b", 1), ("b", 4)])
+    merged = activity.merge_late_events(snapshot, late, VISITS, jan(3))
     assert_rows(
-        activity.merge_late_events(snapshot, late, VISITS, jan(3)),
+        activity.with_added_dates(merged, snapshot, VISITS),
         [("a", [jan(3), jan(2), jan(1)], jan(3), 1), ("b", [jan(1)], jan(3), 1)],
     )
 

@@ -15,7 +15,7 @@ from snapmart.operators.dimensions import (
 from tests.support import assert_rows, jan, shuffles
 
 SIZE = Classification("size", "amount", (Tier("large", 5), Tier("small")))
-SHOPS = DimensionSpec(("shop",), "period", ("period", "amount"), "sales", "as_of", (SIZE,))
+SHOPS = DimensionSpec(("shop",), "period", ("amount",), "sales", "as_of", (SIZE,))
 SALES = "shop string, period int, amount int"
 
 sales = st.lists(

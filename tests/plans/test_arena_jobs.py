@@ -118,4 +118,4 @@ def test_advice_recommends_the_smallest_whole_copy(spark, odd_dir):
     assert chosen.total_size_bytes == min(row.total_size_bytes for row in advice.values())
     view_rows = len(sql_rows(duckdb_sql.MATCH_VIEW_NAMED, odd_dir))
     assert {row.row_count for row in advice.values()} == {view_rows}
-    assert advice["rising"].distinct_estimates == sorted(advice["falling"].distinct_estimates)
+    assert advice["rising"].distinct_estimates == sorted(advice["nested"].distinct_estimates)

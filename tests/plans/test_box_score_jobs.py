@@ -1,5 +1,7 @@
 """What merging box scores promises beyond one result."""
 
+from datetime import datetime
+
 from snapmart.plans.games import box_scores
 from snapmart.sources.inputs import read_input
 from tests.support import assert_rows
@@ -10,8 +12,22 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, warehouse, odd_dir):
     newer, older = details.where("year(loaded_at) = 2022"), details.where("year(loaded_at) < 2022")
     for delivery in (newer, older, older):
         box_scores.merge_delivery(warehouse, delivery)
-    assert_rows(warehouse.table(box_scores.BOX_SCORES).read(), box_scores.current_rows(details))
+    stored = warehouse.table(box_scores.BOX_SCORES).read()
+    assert_rows(stored.drop("load_year"), box_scores.current_rows(details))
     assert_rows(
         warehouse.table(box_scores.QUARANTINE).read(),
         [row for row in details.collect() if None in row[:3]],
     )
+
+
+def test_a_correction_rewrites_only_the_years_it_touches(warehouse, frame):
+    def line(game, points, year):
+        return game, 1, 1, 2019, "name", "G", 60, points, 0, 0, None, datetime(year, 6, 1)
+
+    table = warehouse.table(box_scores.BOX_SCORES)
+    first = frame("game_details", [line(1, 10, 2019), line(2, 20, 2020)])
+    box_scores.merge_delivery(warehouse, first)
+    untouched = table.read([2020]).inputFiles()
+    box_scores.merge_delivery(warehouse, frame("game_details", [line(1, 12, 2022)]))
+    assert_rows(table.read().select("game_id", "pts", "load_year"), [(1, 12, 2022), (2, 20, 2020)])
+    assert table.read([2020]).inputFiles() == untouched

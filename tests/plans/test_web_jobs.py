@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from snapmart.operators.activity import DAY
 from snapmart.plans.web import daily_loads, queries
 from snapmart.plans.web.devices import activity_bitmasks
 from snapmart.sources.inputs import read_input
@@ -63,3 +65,17 @@ def test_the_day_filter_and_the_columns_reach_the_scan(spark, sample_dir):
         scan = final_plan(queries.device_datelist_as_of(spark, sample_dir)).split("FileScan")[-1]
     assert "LessThan(event_time,2023-02-01T00:00)" in scan
     assert "ReadSchema: struct<user_id:bigint,device_id:bigint,event_time:timestamp_ntz>" in scan
+
+
+def test_a_step_opens_only_its_own_day_of_a_partitioned_log(spark, warehouse, frame, tmp_path):
+    log = tmp_path / "web_events.parquet"
+    rows = frame("web_events", [(1, 7, "h", at(f"01-0{day} 09:00")) for day in (1, 2, 3)])
+    rows.withColumn(DAY, F.to_date("event_time")).write.parquet(str(log), partitionBy=DAY)
+    events = read_input(spark, str(tmp_path), "web_events")
+    loads = daily_loads.all_loads(warehouse, events, frame("devices", []))
+
+    for day, unreadable in [(jan(1), jan(3)), (jan(2), jan(1))]:
+        # These files are corrupted on purpose, so that opening one fails the load.
+        for path in log.glob(f"{DAY}={unreadable}/*.parquet"):
+            path.write_text("corrupt")
+        assert [load.load(day).count() for load in loads] == [1, 1, 1]

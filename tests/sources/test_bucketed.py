@@ -32,13 +32,25 @@ def test_a_hot_bucket_is_written_by_several_tasks(spark, warehouse):
     assert stored.where("key = 0").select("_metadata.file_name").distinct().count() > 2
 
 
+def join_stored(tables):
+    plain, bucketed = zip(*((table.read_splittable(), table.read()) for table in tables))
+    return fan_out_join(plain, ["key"], bucketed)
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, warehouse):
-    sides = [store(warehouse, name, numbers(spark)).read() for name in "abc"]
-    joined = fan_out_join(sides, ["key"], bucketed=True)
+    joined = join_stored([store(warehouse, name, numbers(spark)) for name in "abc"])
     assert "Exchange" not in final_plan(joined)
     assert joined.count() == 50 * 4**3
 
 
+def test_a_hot_key_is_skipped_in_its_bucket_and_joined_apart(spark, warehouse, as_if_large):
+    a = numbers(spark).union(spark.range(500).select(F.lit(7), "id")).toDF("key", "a")
+    b = numbers(spark).toDF("key", "b")
+    joined = join_stored([store(warehouse, "a", a), store(warehouse, "b", b)])
+    assert "Not(EqualTo(key,7))" in final_plan(joined)
+    assert_rows(joined, a.join(b, "key"))
+
+
 def test_a_rerun_replaces_the_table_and_a_new_catalog_finds_it(spark, warehouse):
     store(warehouse, "rerun", numbers(spark))
     table = store(warehouse, "rerun", numbers(spark, 2), buckets=2)

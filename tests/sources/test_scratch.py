@@ -21,12 +21,12 @@ def test_rows_are_materialised_in_the_configured_folder(spark):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session_without_shared_folder(master)[0])
+        scratch.shared_root(session_without_shared_folder(master)[0])
 
 
 def test_a_single_machine_picks_its_own_folder():
     session, chosen = session_without_shared_folder("local[2]")
-    assert scratch.shared_folder(session).path.startswith(chosen[0])
+    assert [scratch.shared_root(session)] == chosen
 
 
 def test_a_workspace_removes_its_own_files_and_no_others(spark):
