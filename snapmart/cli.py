@@ -24,6 +24,7 @@ from snapmart.plans.games import box_scores
 from snapmart.plans.games import queries as game_queries
 from snapmart.plans.web import daily_loads
 from snapmart.plans.web import queries as web_queries
+from snapmart.plans.web.devices import activity_bitmasks
 from snapmart.plans.web.requests import days_late
 from snapmart.session import build_session, side_by_side
 from snapmart.sources.inputs import read_arriving, read_input
@@ -78,6 +79,11 @@ class Jobs:
         late = self._read("web_events").where(days_late() > 0)
         daily_loads.repair_user_devices(self._warehouse, late, day)
 
+    def encode_activity(self, day: date) -> DataFrame:
+        """Show the activity bitmasks of a day's stored date lists."""
+        snapshot = read_snapshot(self._warehouse.table(daily_loads.USER_DEVICES), day)
+        return activity_bitmasks(snapshot, day)
+
     def merge_box_scores(self) -> None:
         """Merge delivered box scores into the stored table."""
         box_scores.merge_delivery(self._warehouse, self._read("game_details"))
@@ -135,6 +141,10 @@ class Jobs:
         """Follow arriving matches and medal rows, and maintain medal totals per map."""
         self._follow(arena.MapMedalTotals(self._warehouse), every)
 
+    def sql(self, question: str) -> DataFrame:
+        """Answer a question in Spark SQL over the warehouse's tables."""
+        return self._warehouse.sql(question)
+
     def list_obsolete(self) -> None:
         """Print the paths that no table uses any more. Nothing is removed."""
         for path in self._warehouse.obsolete_paths():
@@ -198,7 +208,7 @@ def _add_command(
     summary = inspect.getdoc(function)
     command = add_parser(function.__name__, help=summary, description=summary)
     command.set_defaults(function=function)
-    command.add_argument("--data", required=True, help="folder of the input tables")
+    command.add_argument("--data", default=".", help="folder of the input tables")
     command.add_argument("--output", help="write the result to this new Parquet folder")
     hints = get_type_hints(function)
     for parameter in list(inspect.signature(function).parameters.values())[bound_parameters:]:

@@ -137,17 +137,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     limit_bytes: int | None = None,
+    measure_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, which may have hot or null keys, to a table with few rows per key.
 
     A table that passes :func:`fits_broadcast` is broadcast. Beyond that, one job counts the facts'
-    keys, and the join shuffles with the hot keys salted.
+    keys, and the join shuffles with the hot keys salted. If the facts are costly to compute, pass
+    stored rows with much the same keys as ``measure_on``; the result is the same either way.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"A lookup is one of {_LOOKUP_JOINS}, not {how!r}")
     if fits_broadcast(table, limit_bytes):
         return facts.join(F.broadcast(table), list(keys), how)
-    return Salting.measure([facts], keys).join(facts, table, how)
+    return Salting.measure([measure_on or facts], keys).join(facts, table, how)
 
 
 def join_catalogue(

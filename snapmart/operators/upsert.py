@@ -46,9 +46,14 @@ def overwrite_keys(stored: DataFrame, delivery: DataFrame, keys: Sequence[str])
 def keep_preferred(
     stored: DataFrame, delivery: DataFrame, keys: Sequence[str], prefer: Sequence[Column]
 ) -> DataFrame:
-    """Keep one row per delivered key, stored or delivered, so deliveries may come in any order."""
-    contested = with_keys_of(stored, delivery, keys).unionByName(delivery)
-    return without_keys_of(stored, delivery, keys).unionByName(deduplicate(contested, keys, prefer))
+    """Merge into a table with one row per key. The preferred row wins, stored or delivered.
+
+    Deliveries may thus come in any order.
+    """
+    delivered = delivery.select(*keys).distinct()
+    untouched = stored.join(delivered, list(keys), "left_anti").select(*stored.columns)
+    contested = delivery.unionByName(stored.join(delivered, list(keys), "left_semi"))
+    return untouched.unionByName(deduplicate(contested, keys, prefer))
 
 
 def with_outcome(

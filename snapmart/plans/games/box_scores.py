@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.checks import any_null
 from snapmart.operators.dedup import deduplicate
-from snapmart.operators.upsert import keep_preferred, with_keys_of, with_outcome
+from snapmart.operators.upsert import keep_preferred, with_outcome
 from snapmart.sources.inputs import SCHEMAS
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
@@ -44,7 +44,8 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
     quarantine.append(delivery.where(keyless).exceptAll(quarantine.read()))
 
     keyed = delivery.where(~keyless).withColumn("load_year", F.year("loaded_at"))
-    touched = with_keys_of(table.read(), keyed, BOX_SCORE_KEY).unionByName(keyed)
+    keys = keyed.select(*BOX_SCORE_KEY).distinct()
+    touched = table.read().join(keys, keys.columns, "left_semi").unionByName(keyed)
     years = [row.load_year for row in touched.select("load_year").distinct().collect()]
     table.replace(keep_preferred(table.read(years), keyed, BOX_SCORE_KEY, _newest_first()), years)
 

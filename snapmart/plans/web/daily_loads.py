@@ -56,7 +56,8 @@ def user_devices_load(
     """The date list of every user and device, with the browser looked up afresh on each load."""
 
     def advance(previous: DataFrame | None, first: date, last: date) -> DataFrame:
-        return with_browser(advance_datelists(previous, events, DEVICE_DATES, first, last), devices)
+        snapshots = advance_datelists(previous, events, DEVICE_DATES, first, last)
+        return with_browser(snapshots, devices, measure_on=previous)
 
     return CumulativeLoad(warehouse.table(USER_DEVICES), advance)
 

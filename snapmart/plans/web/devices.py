@@ -16,7 +16,9 @@ from snapmart.plans.web.requests import PAIR
 DEVICE_DATES = DatelistSpec(keys=PAIR, time="event_time", dates="device_activity_datelist")
 
 
-def with_browser(rows: DataFrame, devices: DataFrame) -> DataFrame:
+def with_browser(
+    rows: DataFrame, devices: DataFrame, measure_on: DataFrame | None = None
+) -> DataFrame:
     """Add ``browser_type`` and ``device_known`` without adding or dropping a row.
 
     A device may be listed many times and with several browsers; the least browser counts.
@@ -26,7 +28,7 @@ def with_browser(rows: DataFrame, devices: DataFrame) -> DataFrame:
         .groupBy("device_id")
         .agg(F.min("browser_type").alias("browser_type"), F.lit(True).alias("_listed"))
     )
-    return lookup(rows, browsers, ["device_id"]).select(
+    return lookup(rows, browsers, ["device_id"], measure_on=measure_on).select(
         *rows.columns, "browser_type", F.isnotnull("_listed").alias("device_known")
     )
 

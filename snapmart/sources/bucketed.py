@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from snapmart.sources import loads
 from snapmart.sources.folders import Folder
+from snapmart.sources.tables import Table, TableSpec
 
 _BUCKET_COUNT_FILE = "_buckets"
 
@@ -32,6 +32,7 @@ class BucketedTable:
     def __init__(self, folder: Folder, spec: BucketedSpec) -> None:
         self.folder = folder
         self.spec = spec
+        self._files = Table(folder, TableSpec(spec.name, spec.schema))
 
     def exists(self) -> bool:
         """Whether a load has finished."""
@@ -54,8 +55,7 @@ class BucketedTable:
 
     def read_splittable(self) -> DataFrame:
         """The same rows as plain Parquet files, which any number of tasks can share."""
-        location = (self.folder / self._current_load().name).path
-        return self.folder.spark.read.schema(self.spec.schema).parquet(location)
+        return self._files.read()
 
     def replace(self, rows: DataFrame, buckets: int) -> None:
         """Store rows in place of the current ones, from which they may be derived.
@@ -63,7 +63,7 @@ class BucketedTable:
         Rebalancing on the key lines tasks up with buckets, which avoids a file per task and
         bucket, and still lets Spark share a large or hot bucket among several tasks.
         """
-        schema = StructType.fromDDL(self.spec.schema)
+        schema = self._files.schema
         superseded = loads.finished(self.folder)[-1:]
         load = loads.begin(self.folder, loads.REPLACE)
         target = self.folder / load.name

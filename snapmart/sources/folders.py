@@ -28,6 +28,10 @@ class Folder:
         child.path = f"{self.path.rstrip('/')}/{name}"
         return child
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def create(self) -> None:
         """Make the folder and its parents if they are missing."""
         self._file_system.mkdirs(self._hadoop_path(self.path))

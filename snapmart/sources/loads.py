@@ -84,10 +84,11 @@ def obsolete(table: Folder) -> list[str]:
 
     Loads from the newest finished one on are never listed, since one of them may be under way.
     """
+    # This comes first, so that a load which finishes during the listing is never taken for spent.
+    newest = max((load.number for load in finished(table)), default=0)
     partitions = table.glob(f"{_ANY_LOAD}/*=*")
     live = {folder for some in live_folders(table, bool(partitions)).values() for folder in some}
     in_use = {Load.of(folder) for folder in live}
-    newest = max((load.number for load in finished(table)), default=0)
 
     def is_spent(name: str) -> bool:
         return Load.of(name) not in in_use and Load.of(name).number < newest

@@ -7,6 +7,7 @@ readers see them. The rows are computed once, and the audit never reads their wi
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -21,7 +22,7 @@ from snapmart.sources import loads
 from snapmart.sources.folders import Folder
 from snapmart.sources.loads import LOAD, Load
 
-_SCHEMA_FILE = "_schema"
+_SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,6 +45,12 @@ class TableSpec:
     allowed: Mapping[str, Collection[str]] = field(default_factory=dict)
 
 
+def stored_spec(folder: Folder) -> TableSpec | None:
+    """The schema and partitioning that a folder's table was created with, if it has one."""
+    declaration = folder.read_text(_SCHEMA_FILE) if folder.glob(_SCHEMA_FILE) else ""
+    return TableSpec(folder.name, **json.loads(declaration)) if declaration else None
+
+
 class Table:
     """A stored table, created empty if it is missing. It has one writer at a time."""
 
@@ -125,12 +132,15 @@ class Table:
             self.replace((condense(rows) if condense else rows).hint("rebalance", *by))
 
     def _create_or_verify(self) -> None:
-        declared = f"{self.schema.simpleString()} partitioned by {self.spec.partition}"
-        stored = self.folder.read_text(_SCHEMA_FILE) if self.folder.glob(_SCHEMA_FILE) else ""
-        if not stored:
-            self.folder.write_text(_SCHEMA_FILE, declared)
-        elif stored != declared:
-            raise ConstraintViolation(f"{self.folder.path} holds {stored}, not {declared}")
+        stored = stored_spec(self.folder)
+        if stored is None:
+            declaration = {"schema": self.spec.schema, "partition": self.spec.partition}
+            self.folder.write_text(_SCHEMA_FILE, json.dumps(declaration))
+        elif (
+            stored.partition != self.spec.partition
+            or StructType.fromDDL(stored.schema) != self.schema
+        ):
+            raise ConstraintViolation(f"{self.folder.path} holds {stored}, not {self.spec}")
 
     def _write(
         self, rows: DataFrame, mode: str, partitions: Iterable[Period] | None, tag: str | None

@@ -11,7 +11,7 @@ from snapmart.sources import loads
 from snapmart.sources.bucketed import BucketedSpec, BucketedTable
 from snapmart.sources.folders import Folder
 from snapmart.sources.scratch import scratch_path
-from snapmart.sources.tables import Table, TableSpec
+from snapmart.sources.tables import Table, TableSpec, stored_spec
 
 
 class Warehouse:
@@ -45,6 +45,13 @@ class Warehouse:
 
         return side_by_side(self.spark, store, contents)
 
+    def sql(self, question: str) -> DataFrame:
+        """Answer Spark SQL over the stored tables. Those that it names become temporary views."""
+        for name in self.root.glob("*"):
+            if name in question.lower() and (spec := stored_spec(self.root / name)):
+                self.table(spec).read().createOrReplaceTempView(name)
+        return self.spark.sql(question)
+
     def obsolete_paths(self) -> list[str]:
         """What replaced, refused and abandoned loads left behind, for a retention job to remove."""
         tables = (self.root / name for name in self.root.glob("*"))

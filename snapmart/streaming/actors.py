@@ -9,7 +9,6 @@ from snapmart.operators.dimensions import carry_forward
 from snapmart.operators.history import collapse_runs
 from snapmart.plans.actors.dimension import ACTOR_DIMENSION, QUALITY, usable_credits
 from snapmart.plans.actors.history import ACTOR_RUNS
-from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
 from snapmart.streaming.sinks import UpsertTable
@@ -28,13 +27,10 @@ class ActorsHistory(StreamJob):
         super().__init__(warehouse)
         self.name = f"live_actors_history_{last_year}"
         self.last_year = last_year
-        classes = TableSpec(f"{self.name}_classes", "actor string, year int, quality_class string")
-        runs = TableSpec(
-            self.name,
-            "actor string, quality_class string, is_active boolean, start_date int, end_date int",
-        )
-        self.classes = UpsertTable(warehouse.table(classes), ["actor", "year"])
-        self.runs = UpsertTable(warehouse.table(runs), ["actor"])
+        classes = "actor string, year int, quality_class string"
+        runs = "actor string, quality_class string, is_active boolean, start_date int, end_date int"
+        self.classes = UpsertTable(warehouse, f"{self.name}_classes", classes, ["actor", "year"])
+        self.runs = UpsertTable(warehouse, self.name, runs, ["actor"])
 
     def prepare(self, credits: DataFrame) -> DataFrame:
         due = usable_credits(credits).where(F.col("year") <= self.last_year)

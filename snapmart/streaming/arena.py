@@ -28,8 +28,7 @@ class PlayerLeaderboard(StreamJob):
         super().__init__(warehouse)
         self.top = top
         record = "player_gamertag string, games bigint, avg_kills double"
-        records = warehouse.table(TableSpec(f"{self.name}_records", record))
-        self.records = UpsertTable(records, ["player_gamertag"])
+        self.records = UpsertTable(warehouse, f"{self.name}_records", record, ["player_gamertag"])
         self.board = warehouse.table(TableSpec(self.name, f"{record}, place int"))
 
     def prepare(self, details: DataFrame) -> DataFrame:

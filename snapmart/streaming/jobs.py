@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from snapmart.sources.loads import LOAD
 from snapmart.sources.warehouse import Warehouse
 
 
@@ -18,7 +19,7 @@ class StreamJob(ABC):
     beside the tables that it belongs with.
 
     Attributes:
-        name: The job's main table, and the prefix of its others.
+        name: What the names of the job's tables begin with.
         inputs: The input tables whose streams it takes, in order.
     """
 
@@ -30,11 +31,15 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job. It runs a batch ``every`` interval, or by default until caught up."""
+        progress = self.warehouse.root / "_streams" / self.name
+        if not progress.glob("*") and self.warehouse.root.glob(f"{self.name}*/{LOAD}=*"):
+            # Batches would be numbered from 0 again, and be skipped or counted twice.
+            raise RuntimeError(f"{self.name} has stored rows but no progress in {progress.path}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", (self.warehouse.root / "_streams" / self.name).path)
+            .option("checkpointLocation", progress.path)
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: self.store(batch, f"batch{number}"))
             .start()

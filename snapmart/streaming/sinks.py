@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.upsert import not_yet_stored, with_keys_of
 from snapmart.sources.loads import LOAD
-from snapmart.sources.tables import Table
+from snapmart.sources.tables import Table, TableSpec
+from snapmart.sources.warehouse import Warehouse
 
 LOADS_PER_COMPACTION = 32
 
@@ -38,12 +39,12 @@ def add_to_totals(table: Table, amounts: DataFrame, keys: Sequence[str], tag: st
 class UpsertTable:
     """A table in which the rows last written for a key replace all its earlier ones.
 
-    A batch appends only the keys that it changed, and readers pick each key's latest rows.
-    Compaction bounds the number of versions that they choose from.
+    A batch appends only the keys that it changed to ``<name>_versions``, and readers pick each
+    key's latest rows. Compaction bounds the number of versions that they choose from.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str]) -> None:
-        self.table = table
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]) -> None:
+        self.table = warehouse.table(TableSpec(f"{name}_versions", schema))
         self.keys = list(keys)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:

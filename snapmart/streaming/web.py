@@ -57,7 +57,7 @@ class DeviceDatelists(StreamJob):
             "user_id bigint, device_id bigint, device_activity_datelist array<date>, "
             "last_seen timestamp_ntz"
         )
-        self.datelists = UpsertTable(warehouse.table(TableSpec(self.name, schema)), PAIR)
+        self.datelists = UpsertTable(warehouse, self.name, schema, PAIR)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return (

@@ -49,6 +49,12 @@ def test_hot_keys_beyond_the_list_still_join(spark, as_if_large, monkeypatch):
     assert_rows(joins.lookup(facts, labels(spark), ["key"]), facts.join(labels(spark), "key"))
 
 
+def test_measuring_other_rows_changes_no_result(spark, as_if_large):
+    facts, other = skewed(spark, 1, "id").coalesce(2), skewed(spark, 4, "id").coalesce(2)
+    looked_up = joins.lookup(facts, labels(spark), ["key"], measure_on=other)
+    assert_rows(looked_up, facts.join(labels(spark), "key", "left"))
+
+
 def test_a_catalogue_is_broadcast_only_within_its_size_limit(spark, as_if_large, monkeypatch):
     facts, catalogue = skewed(spark, 1, "id").coalesce(2), materialise(labels(spark))
     assert "SortMergeJoin" not in final_plan(joins.join_catalogue(facts, catalogue, "key"))

@@ -83,6 +83,11 @@ def test_a_load_that_stops_before_its_marker_is_never_read(table, frame, monkeyp
     assert_rows(table.read(), [*FIRST_ROWS, (3, "c", None)])
 
 
+def test_sql_sees_the_current_rows_under_the_tables_name(warehouse, table, frame):
+    table.replace(frame(GRADES.schema, [(2, "b", "bad")]))
+    assert_rows(warehouse.sql("SELECT name FROM Grades WHERE year = 2"), [("b",)])
+
+
 def test_a_tagged_write_happens_once(table, frame):
     for _ in range(2):
         table.append(frame(GRADES.schema, [(2, "b", None)]), tag="delivery-7")

@@ -132,3 +132,10 @@ def test_medals_are_credited_whichever_side_comes_first(warehouse, feed):
     medal_rows = [("m", None, "7", "100"), ("m", "p", "7", "?")]
     totals = feed(job, [("m", "x"), ("m", "y"), ("m", None)], medal_rows)
     assert_rows(totals, [("x", "7", 3, 111), ("y", "7", 3, 111)])
+
+
+def test_tables_without_their_saved_progress_are_refused(warehouse, frame, feed):
+    job = web.RequestLog(warehouse)
+    job.store(frame("web_events", [request(1, 1, "01-01 09:00")]), "batch0")
+    with pytest.raises(RuntimeError, match="no progress"):
+        feed(job, [request(2, 1, "01-01 09:00")])
