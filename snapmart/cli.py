@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from typing import get_type_hints
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +43,9 @@ class Jobs:
         self._data_dir = data_dir
         self._warehouse = Warehouse(spark, warehouse_dir)
 
-    def load_actors(self, year: int) -> None:
-        """Store, or store again, one year's snapshot of the actors table."""
-        actors_load(self._warehouse, self._read("actor_films")).load(year)
+    def load_actors(self, year: int, through: int | None = None) -> None:
+        """Store, or store again, the actors snapshot of a year or of a range of years."""
+        actors_load(self._warehouse, self._read("actor_films")).load(year, through)
 
     def catch_up_actors(self, first: int, last: int, years_per_load: int = 10) -> None:
         """Store the actor snapshots of a range of years that are not finished yet."""
@@ -64,10 +64,10 @@ class Jobs:
         """Correct a year's history for the credits delivered after a day; show the changed runs."""
         return history.restate(self._warehouse, self._read("actor_films"), year, loaded_after)
 
-    def load_activity(self, day: date) -> None:
-        """Store, or store again, one day's snapshots of the three web activity tables."""
+    def load_activity(self, day: date, through: date | None = None) -> None:
+        """Store, or store again, the three web activity snapshots of a day or a range of days."""
         loads = daily_loads.all_loads(self._warehouse, *map(self._read, ("web_events", "devices")))
-        side_by_side(self._spark, lambda load: load.load(day), loads)
+        side_by_side(self._spark, lambda load: load.load(day, through), loads)
 
     def catch_up_activity(self, first: date, last: date, days_per_load: int = 7) -> None:
         """Store the web activity snapshots of a range of days that are not finished yet."""
@@ -212,7 +212,8 @@ def _add_command(
     command.add_argument("--output", help="write the result to this new Parquet folder")
     hints = get_type_hints(function)
     for parameter in list(inspect.signature(function).parameters.values())[bound_parameters:]:
-        parse = {date: date.fromisoformat, int: int, float: float}.get(hints[parameter.name], str)
+        kind, *_ = get_args(hints[parameter.name]) or [hints[parameter.name]]
+        parse = date.fromisoformat if kind is date else kind
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=parse)
         else:

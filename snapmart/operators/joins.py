@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from snapmart.session import shuffle_partitions
 
 ROWS_PER_SALT_SETTING = "spark.snapmart.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 250_000
+DEFAULT_ROWS_PER_SALT = 25_000
 """A key is hot when it yields more joined rows than this."""
 
 MAX_HOT_KEYS = 10_000
@@ -104,7 +104,7 @@ class Salting:
         return self._match_hot(side, "left_semi")
 
     def without_hot(self, side: DataFrame) -> DataFrame:
-        """The rows of the other non-null keys."""
+        """The rows of the other keys, of a side whose null keys may be left out too."""
         # Spelling out the hottest keys lets a scan of sorted files skip their row groups. Only
         # texts and integers are sure to mean the same after a trip through Python.
         for key in self.hottest:

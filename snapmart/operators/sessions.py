@@ -1,8 +1,8 @@
 """Splitting each key's events into sessions at pauses longer than a gap.
 
-Sorting a key's events in one task fails on a crawler. So time is first cut into slots as long as
-the gap: no session can end inside a slot, so each slot reduces to one span before the shuffle.
-Only spans are put in order, and the calendar bounds their number per key.
+Sorting a key's events in one task fails on a crawler. So time is cut into slots as long as the gap:
+no session can end inside a slot, so each slot reduces to one span before the shuffle. Only spans
+are put in order, and the calendar bounds their number per key.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.calendar import time_slot
@@ -26,19 +26,16 @@ def sessionise(
     Rows with the same key and time are one event, which has their least value of ``label``.
     ``labels`` counts a session's distinct non-null values; ``first_label`` is its first event's.
     """
-    sessions = _number_sessions(_slot_spans(events, keys, time, gap), keys, gap)
+    slots = _number_sessions(_slot_spans(events, keys, time, gap), keys, gap)
     distinct_events = events.groupBy(time, *keys).agg(F.min(label).alias(label))
+    labels = F.count(label).alias("labels"), F.min_by(label, START).alias("first_label")
     return (
         _slot_spans(distinct_events, [*keys, label], time, gap)
-        .join(sessions.select(*keys, "_slot", "_session"), [*keys, "_slot"])
+        .join(slots.select(*keys, "_slot", "_session"), [*keys, "_slot"])
+        .groupBy(*keys, "_session", label)
+        .agg(*_united_span())
         .groupBy(*keys, "_session")
-        .agg(
-            F.min(START).alias(START),
-            F.max(END).alias(END),
-            F.sum(EVENTS).alias(EVENTS),
-            F.count_distinct(label).alias("labels"),
-            F.min_by(label, START).alias("first_label"),
-        )
+        .agg(*_united_span(), *labels)
         .drop("_session")
     )
 
@@ -49,12 +46,8 @@ def extend_sessions(
     """Add events of any time to existing sessions, which they may lengthen, join or add to."""
     columns = [*keys, START, END, EVENTS]
     spans = sessions.select(*columns).union(_slot_spans(events, keys, time, gap).select(*columns))
-    return (
-        _number_sessions(spans, keys, gap)
-        .groupBy(*keys, "_session")
-        .agg(F.min(START).alias(START), F.max(END).alias(END), F.sum(EVENTS).alias(EVENTS))
-        .drop("_session")
-    )
+    numbered = _number_sessions(spans, keys, gap)
+    return numbered.groupBy(*keys, "_session").agg(*_united_span()).drop("_session")
 
 
 def _slot_spans(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
@@ -69,3 +62,7 @@ def _number_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> D
     reached = F.max(END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     flagged = spans.withColumn("_opens", F.col(START) - reached > F.lit(gap))
     return flagged.withColumn("_session", F.count_if("_opens").over(in_order)).drop("_opens")
+
+
+def _united_span() -> list[Column]:
+    return [F.min(START).alias(START), F.max(END).alias(END), F.sum(EVENTS).alias(EVENTS)]

@@ -12,16 +12,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loops and micro-batches run the same generated code again and again; keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming aggregates keep a row per key for good, which outgrows the executors' heap.
+}
+
+# Streaming aggregates keep a row per key for good, which outgrows the executors' heap.
+_UNLESS_CONFIGURED = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,8 +32,12 @@ SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on these settings, only speed and memory do."""
-    chosen = SETTINGS | dict(settings or {})
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    chosen = _STARTUP_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    for setting, value in _UNLESS_CONFIGURED.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.joins import lookup
 from snapmart.operators.ranking import with_place
+from snapmart.operators.upsert import not_yet_stored
 from snapmart.plans.arena.exports import with_numbers
 from snapmart.plans.arena.leaderboards import kill_averages
 from snapmart.sources.tables import TableSpec
@@ -69,7 +70,7 @@ class MapMedalTotals(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         maps = batch.select("match_id", "mapid").dropna().distinct()
-        append_batch(self.maps, maps.join(self.maps.read(), maps.columns, "left_anti"), tag)
+        append_batch(self.maps, not_yet_stored(maps, self.maps.read(), maps.columns), tag)
         medals = (
             batch.where(F.isnotnull("medal_id"))
             .groupBy("match_id", "medal_id")

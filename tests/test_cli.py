@@ -5,7 +5,7 @@ from snapmart.cli import main
 from snapmart.plans.actors.duckdb_sql import ACTORS_HISTORY_INCREMENT
 from snapmart.plans.actors.history import ACTORS_HISTORY
 from snapmart.plans.web.daily_loads import HOST_ACTIVITY
-from snapmart.plans.web.duckdb_sql import HOST_ACTIVITY_DAILY_LOAD
+from snapmart.plans.web.duckdb_sql import DEVICE_ACTIVITY_BITMASK, HOST_ACTIVITY_DAILY_LOAD
 from snapmart.streaming.arena import PlayerLeaderboard
 from tests.support import arrow_table, assert_matches_sql, assert_rows, jan
 
@@ -22,18 +22,22 @@ def test_a_query_takes_its_parameters_as_options(spark, odd_dir, tmp_path):
 
 
 def test_the_yearly_routine(warehouse, odd_dir):
-    setup = ["catch_up_actors 2019 2020", "backfill_history 2020"]
-    run(warehouse, odd_dir, *setup, "load_actors 2021", "increment_history 2021")
+    run(warehouse, odd_dir, "catch_up_actors 2018 2019", "load_actors 2019 --through 2020")
+    run(warehouse, odd_dir, "backfill_history 2020", "load_actors 2021", "increment_history 2021")
     stored = warehouse.table(ACTORS_HISTORY).read([2021])
     assert_matches_sql(stored, ACTORS_HISTORY_INCREMENT, odd_dir)
 
 
-def test_the_daily_routine(warehouse, odd_dir, capsys):
+def test_the_daily_routine(warehouse, odd_dir, tmp_path, capsys):
     setup = "catch_up_activity 2023-01-29 2023-01-30"
     run(warehouse, odd_dir, setup, "load_activity 2023-01-31", "repair_activity 2023-01-31")
     stored = warehouse.table(HOST_ACTIVITY).read([jan(31)])
     assert_matches_sql(stored, HOST_ACTIVITY_DAILY_LOAD, odd_dir)
 
+    run(warehouse, odd_dir, f"encode_activity 2023-01-31 --output {tmp_path / 'masks'}")
+    masks = warehouse.spark.read.parquet(str(tmp_path / "masks"))
+    assert_matches_sql(masks, DEVICE_ACTIVITY_BITMASK, odd_dir)
+
     run(warehouse, odd_dir, "list_obsolete")
     listed = capsys.readouterr().out.split()
     assert listed and all("user_devices_cumulated" in path for path in listed)
