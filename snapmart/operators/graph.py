@@ -71,9 +71,9 @@ def distances_from(
 def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Label members so that two share a ``component`` exactly if a chain of groups links them.
 
-    Members without a neighbour are left out. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): every node merges into the neighbour with the least hash, which shrinks the graph
-    by a constant factor, so even a long chain takes only a logarithmic number of passes.
+    Members without a neighbour are left out. This is local contraction (Łącki, Mirrokni and
+    Włodarczyk, 2018): every node merges into the nearby node with the least hash, which shrinks the
+    graph by a constant factor, so even a long chain takes only a logarithmic number of passes.
     """
     hubs = memberships.groupBy(group).agg(F.min(member).alias("_b"))
     spokes = lookup(memberships, hubs, [group], "inner").withColumnRenamed(member, "_a")
@@ -119,14 +119,11 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each ``_node`` ``_into`` whichever of itself and its neighbours has the least hash."""
-    first_wins = F.xxhash64("_a", F.lit(seed)) <= F.xxhash64("_b", F.lit(seed))
-    offers = edges.select(
-        F.explode(F.array("_a", "_b")).alias("_node"),
-        F.when(first_wins, F.col("_a")).otherwise(F.col("_b")).alias("_into"),
-    )
-    best = F.min_by("_into", F.xxhash64("_into", F.lit(seed)))
-    return offers.groupBy("_node").agg(best.alias("_into"))
+    """Map each node ``_a`` ``_into`` the node with the least hash within two steps of it."""
+    least = F.min_by("_b", F.xxhash64("_b", F.lit(seed))).alias("_into")
+    arcs = edges.union(edges.select("_b", "_a"))
+    one_step = arcs.withColumn("_b", F.explode(F.array("_a", "_b"))).groupBy("_a").agg(least)
+    return _relabel(arcs, "_b", one_step).groupBy("_a").agg(least)
 
 
 def _compose(merges: list[DataFrame], steps: Folder) -> DataFrame:

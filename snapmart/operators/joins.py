@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapmart.session import shuffle_partitions
@@ -81,18 +81,26 @@ class Salting:
         """What salted sides are partitioned and joined on."""
         return list(self.keys) if self.hot_keys is None else [*self.keys, _SALT]
 
-    def salted(self, side: DataFrame, position: int) -> DataFrame:
-        """Prepare the side that stands at this position in the join."""
+    def salted(self, side: DataFrame, position: int, evenly: bool = False) -> DataFrame:
+        """Prepare the side that stands at this position in the join.
+
+        Rows are dealt by their content and partition. ``evenly`` sorts each partition and deals in
+        turn, which also parts the exact copies within one. Either way, unlike with ``rand()``, a
+        task that is run again deals the same rows in the same way.
+        """
         if self.hot_keys is None:
             return side
-        # The partition number spreads exact copies too. Unlike rand(), it is the same on a retry.
-        dealt = F.pmod(F.xxhash64(*side.columns, F.spark_partition_id()), F.col("_salts"))
+        matched, content = self._match_hot(side, "left"), _row_hash(side)
+        if evenly:
+            matched = matched.sortWithinPartitions(content)
+        turn = F.monotonically_increasing_id() if evenly else content
+        dealt = F.pmod(turn.bitwiseXOR(F.xxhash64(F.spark_partition_id())), F.col("_salts"))
         salts = (
             F.when(F.isnull("_salts"), F.array(F.lit(0)))
             .when(F.col("_dealt_side") == position, F.array(dealt))
             .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
         )
-        listed = self._match_hot(side, "left").select(*side.columns, salts.alias(_SALT))
+        listed = matched.select(*side.columns, salts.alias(_SALT))
         return listed.withColumn(_SALT, F.explode(_SALT))
 
     def join(self, facts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -183,7 +191,7 @@ def _shuffled_join(sides: Sequence[DataFrame], salting: Salting) -> DataFrame:
     # A fixed task count, because Spark would size tasks by their input and not their output.
     tasks = shuffle_partitions(sides[0].sparkSession)
     spread = [
-        salting.salted(side, position).repartition(tasks, *salting.join_columns)
+        salting.salted(side, position, evenly=True).repartition(tasks, *salting.join_columns)
         for position, side in enumerate(sides)
     ]
     return _merge_join(spread, salting.join_columns).drop(_SALT)
@@ -191,3 +199,10 @@ def _shuffled_join(sides: Sequence[DataFrame], salting: Salting) -> DataFrame:
 
 def _merge_join(sides: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right.hint("merge"), list(columns)), sides)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes no maps, so those are taken as text."""
+    return F.xxhash64(
+        *(F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+    )

@@ -35,7 +35,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
 
 
 @pytest.mark.parametrize(
-    ("hot_key", "payload"), [(1, "id"), (None, "id"), (1, "0")], ids=["key", "null", "copies"]
+    ("hot_key", "payload"),
+    [(1, "id"), (None, "id"), (1, "0"), (1, "map(id, id)")],
+    ids=["key", "null", "copies", "maps"],
 )
 def test_a_hot_group_is_shared_among_tasks(spark, sixteen_tasks, hot_key, payload):
     facts = skewed(spark, hot_key, payload)
@@ -78,3 +80,12 @@ def test_fan_out_spreads_keys_that_are_hot_on_different_sides(frame, sixteen_tas
     joined = joins.fan_out_join([a, b, c], ["key"])
     assert_rows(joined, a.join(b, "key").join(c, "key"))
     assert largest_task_share(joined) < 0.3
+
+
+def test_fan_out_parts_exact_copies_that_lie_in_one_partition(spark, sixteen_tasks):
+    copies = spark.range(0, 900, 1, 1).selectExpr("id % 1 AS key", "id % 1 AS a")
+    partners = spark.range(3).selectExpr("id % 1 AS key", "id AS b")
+    joined = joins.fan_out_join([copies, partners], ["key"])
+    assert_rows(joined, [(0, 0, b) for b in range(3)] * 900)
+    assert "Sort [xxhash64" in final_plan(joined)
+    assert largest_task_share(joined) < 0.3
