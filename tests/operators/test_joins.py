@@ -89,3 +89,12 @@ def test_fan_out_parts_exact_copies_that_lie_in_one_partition(spark, sixteen_tas
     assert_rows(joined, [(0, 0, b) for b in range(3)] * 900)
     assert "Sort [xxhash64" in final_plan(joined)
     assert largest_task_share(joined) < 0.3
+
+
+@pytest.mark.parametrize("evenly", [False, True])
+def test_a_retry_that_sees_its_rows_in_another_order_deals_them_alike(frame, as_if_large, evenly):
+    rows = [(1, n % 30) for n in range(100)]
+    first, retry = (frame("key int, n int", order).coalesce(1) for order in (rows, rows[::-1]))
+    salting = joins.Salting.measure([first], ["key"])
+    assert salting.hot_keys is not None
+    assert_rows(salting.salted(retry, 0, evenly), salting.salted(first, 0, evenly))
