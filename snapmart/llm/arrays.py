@@ -65,6 +65,31 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(totals[offsets])
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, several times as fast, for keys whose range times their count fits 63 bits."""
+    bits = len(keys).bit_length()
+    packed = (keys.astype(np.int64) << bits) + np.arange(len(keys))
+    packed.sort()
+    return packed & ((1 << bits) - 1)
+
+
+def floor_log2(values: np.ndarray) -> np.ndarray:
+    """The place of the highest bit of positive integers."""
+    return (values.astype(np.float64).view(np.int64) >> 52) - 1023
+
+
+def range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The minimum of ``values[start:end]`` for each non-empty range, from a sparse table."""
+    size, level = len(values), floor_log2(ends - starts)
+    table = np.empty((level.max(initial=0) + 1, size), values.dtype)
+    table[0] = values
+    for row in range(1, len(table)):
+        half, count = 1 << (row - 1), size + 1 - (1 << row)
+        np.minimum(table[row - 1, :count], table[row - 1, half:][:count], out=table[row, :count])
+    cells, base = table.ravel(), level * size
+    return np.minimum(cells[base + starts], cells[base + ends - (1 << level)])
+
+
 def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column of lists, cut from ``values`` at ``offsets``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -128,6 +153,10 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
 
+    def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
+        """The given ranges of the bytes as strings of their own."""
+        return Texts(self.data[spread(starts, lengths)], offsets_of(lengths))
+
     def lower(self) -> Texts:
         """The same with A to Z in lower case."""
         capital = (self.data - np.uint8(ord("A"))) < 26

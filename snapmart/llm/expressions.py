@@ -7,9 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 _BLOCK = 128
 
 
+def words_of(text: Column) -> Column:
+    """The runs of anything but ASCII white space."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once and use it in ``body``, where a lambda would recompute it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

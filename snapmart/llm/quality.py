@@ -20,11 +20,10 @@ from snapmart.llm.documents import (
     unused_name,
     with_fields,
 )
-from snapmart.llm.expressions import indices, let
+from snapmart.llm.expressions import WORD, indices, let, words_of
 from snapmart.llm.steps import store_step
 from snapmart.operators.joins import join_catalogue
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _DOMAIN = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/@]*@)?(?:www\.)?([^/:?#]*)"
 _REPEAT_WINDOW = 3
@@ -169,8 +168,8 @@ def text_signals(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in signals.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    all_words = words_of(text)
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
 
 

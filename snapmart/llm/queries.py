@@ -11,10 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.llm.decontamination import find_contamination
+from snapmart.llm.expressions import words_of
+from snapmart.llm.jaccard import near_copy_groups
 from snapmart.llm.mixing import mix_sources
 from snapmart.llm.pii import BASE_DETECTORS, find_personal_data
 from snapmart.llm.quality import judge_documents
+from snapmart.llm.steps import store_step
+from snapmart.llm.substring_dedup import remove_repeated_passages
+from snapmart.llm.suffix_dedup import remove_repeated_bytes
 from snapmart.llm.token_counts import count_tokens
+from snapmart.llm.warc.reader import read_archives
+from snapmart.llm.warc.writer import write_archives
+from snapmart.sources.scratch import workspace
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -24,11 +32,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the packages back, and describe each record as it was read."""
+    with workspace(spark) as folder:
+        archives = write_archives(read_table(spark, data_dir, "pages"), folder.path)
+        described = read_archives(archives, folder).select(
+            "page_id",
+            F.length("payload").cast("long").alias("payload_bytes"),
+            F.sha1("payload").alias("payload_digest"),
+            "record_type",
+            "refers_to",
+        )
+        return store_step(described)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the documents, with shares that follow the root of a source's size."""
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.8 on 5-word shingles."""
+    groups = near_copy_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 512
 ) -> DataFrame:
@@ -73,6 +101,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once later occurrences of 100-byte strings are removed."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it and its host pass the rules."""
     return judge_documents(read_table(spark, data_dir, "documents")).select(
@@ -87,3 +126,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("failed_rules", ",").alias("failed_rules"),
         "host_failure_rate",
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once all repeated passages of 35 words are removed."""
+    kept_words = F.array_join(words_of(F.col("kept_text")), " ")
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
