@@ -6,13 +6,18 @@
 3. A bucket's members are compared with one pivot, not with each other, and the links are merged
    into components. That settles a large group of copies in linear work.
 4. What is left is compared in full, but only across components, so no link that matters is lost.
+
+Sets are fetched only for pairs that their fixed-size *profiles* cannot rule out. A profile has the
+set's size, its number of shared shingles and a parity bitmap of those (Sandes, Teodoro and Melo,
+"Bitmap filter", 2020): two sets differ in at least as many shingles as their bitmaps do in bits.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.documents import (
@@ -33,7 +38,9 @@ from snapmart.session import shuffle_partitions
 from snapmart.sources.folders import Folder
 from snapmart.sources.scratch import workspace
 
-_MEMBER = ("node", "component", "size", "shared", "probes")
+_BITMAP = tuple(f"bits_{word}" for word in range(8))
+_PROFILE = ("node", "size", "shared", *_BITMAP)
+_MEMBER = (*_PROFILE, "component", "probes")
 _PAIRS_PER_ENTRY = 8
 
 
@@ -69,9 +76,8 @@ def _leaders(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     texts, own_key = keyed_texts(docs), F.struct(*KEY)
     with workspace(docs.sparkSession) as steps:
         # Most texts are proven unlike all others by half as many shingles again as they may miss.
-        first_look = _private_shingles(
-            shingle_sets(texts, width), KEY, 3 * (100 - scheme.percent) // 2
-        )
+        sampled = _private_shingles(shingle_sets(texts, width), KEY, 3 * (100 - scheme.percent) // 2)
+        first_look = sampled.agg((F.col("size") - F.count("*")).alias("shared"))
         loners = store_step(first_look.where(~_may_link(scheme)).select(*KEY, "size"), steps)
 
         others = shingle_sets(texts.join(loners, list(KEY), "left_anti"), width)
@@ -92,8 +98,8 @@ def _leaders(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
         return store_step(grouped.select(*KEY, "size", F.coalesce("least", own_key).alias("leader")))
 
 
-def _private_shingles(sets: DataFrame, owner: tuple[str, ...], percent: int = 100) -> DataFrame:
-    """Bound what each set has ``shared``, by its shingles in a part of the domain that occur once."""
+def _private_shingles(sets: DataFrame, owner: tuple[str, ...], percent: int = 100) -> GroupedData:
+    """The shingles in a share of the domain that occur only once, grouped by their set."""
     columns = (*owner, "size")
     return (
         sets.select(*columns, F.explode("shingles").alias("shingle"))
@@ -102,45 +108,53 @@ def _private_shingles(sets: DataFrame, owner: tuple[str, ...], percent: int = 10
         .agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in columns))
         .where(F.col("sets") == 1)
         .groupBy(*columns)
-        .agg((F.col("size") - F.count("*")).alias("shared"))
     )
 
 
 def _may_link(scheme: PartEnum) -> Column:
-    """The best partner that a set can have consists of exactly its shared shingles."""
+    """The best partner that a set can have consists of exactly its ``shared`` shingles."""
     return scheme.is_similar(F.col("shared"), F.col("size"), F.col("shared"))
 
 
 def _linkable(sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
-    bounds = store_step(_private_shingles(sets, ("node",)).drop("size"), steps)
-    bounded = sets.join(bounds, "node", "left").withColumn("shared", F.coalesce("shared", "size"))
-    return store_step(bounded.where(_may_link(scheme)), steps)
-
-
-def _bucket_entries(sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
-    """The signatures that several nodes have, and whether a node ``probes`` that bucket."""
-    signatures = scheme.signatures(sets)
-    loads = signatures.groupBy("signature").agg(F.count("*").alias("load")).where("load > 1")
-    entries = store_step(signatures.join(store_step(loads, steps), "signature"), steps)
-
-    at_home = entries.where(F.isnotnull("spare")).repartition("node")
-    at_home = at_home.withColumn("load", F.sum("load").over(Window.partitionBy("node", "group")))
-    crowding = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("load"), "group"))
-    guests = entries.where(F.isnull("spare")).withColumn("probes", F.lit(False))
-    marked = at_home.withColumn("probes", crowding > F.col("spare")).unionByName(guests)
-    return store_step(marked.withColumn("component", F.col("node")).select("signature", *_MEMBER), steps)
+    """The sets that may have a link, with their profiles."""
+
+    def bit(shingle: Column, word: int) -> Column:
+        place = F.shiftrightunsigned(shingle, 40).cast("int")
+        weight = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+        return F.when(F.shiftright(place, 6) % len(_BITMAP) == word, weight).otherwise(0)
+
+    def without_private(name: str, word: int) -> Column:
+        """Flipping the bits of all shingles flips those of the private ones back."""
+        return F.aggregate("shingles", F.zeroifnull(name), lambda b, s: b.bitwiseXOR(bit(s, word)))
+
+    bitmaps = (F.bit_xor(bit(F.col("shingle"), n)).alias(name) for n, name in enumerate(_BITMAP))
+    private = _private_shingles(sets, ("node",)).agg(F.count("*").alias("private"), *bitmaps)
+    linkable = (
+        sets.join(store_step(private.drop("size"), steps), "node", "left")
+        .withColumn("shared", F.col("size") - F.zeroifnull("private"))
+        .where(_may_link(scheme))
+        .withColumns({name: without_private(name, n) for n, name in enumerate(_BITMAP)})
+    )
+    return store_step(linkable.select(*_PROFILE, "shingles"), steps)
 
 
 def _components(sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
     """A ``component`` for every ``node`` that has a link."""
-    entries = _bucket_entries(sets, scheme, steps)
-    links = sets.sparkSession.createDataFrame([], "a long, b long")
-    buckets, work = _open_buckets(entries, steps), math.inf
+    signatures = scheme.signatures(sets.select("node", "shingles"))
+    ends = F.min("node").alias("first"), F.max("node").alias("last")
+    loads = signatures.groupBy("signature").agg(F.count("*").alias("load"), *ends)
+    loads = store_step(loads.where(F.col("load") > 1), steps)
+    # Most buckets hold two nodes, and the aggregate has already named those.
+    pending = [_with_profiles(loads.where(F.col("load") == 2), sets)]
+    entries = _bucket_entries(signatures, loads.where(F.col("load") > 2), sets, steps)
+
+    links, buckets, work = [], _open_buckets(entries, steps), math.inf
     while True:
         facing = entries.join(buckets, "signature")
-        pairs = facing.select(F.struct(*_MEMBER).alias("a"), F.col("pivot").alias("b"))
-        links = links.union(_verified(pairs, sets, scheme, steps))
-        labels = _connect(links, steps)
+        pending.append(_probed(facing.select(F.struct(*_MEMBER).alias("a"), F.col("pivot").alias("b"))))
+        links.append(_verified(pending, sets, scheme, steps))
+        labels, pending = _connect(links), []
         unsettled = facing.where(F.col("node") != F.col("pivot.node")).select("signature", *_MEMBER)
         entries = store_step(_with_component(unsettled, labels), steps)
         buckets = _open_buckets(entries, steps)
@@ -152,8 +166,31 @@ def _components(sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
             return labels
         if work <= _PAIRS_PER_ENTRY * rows or 2 * work > before:
             break
-    rest = _verified(_across_components(entries, buckets, steps), sets, scheme, steps)
-    return labels if rest.isEmpty() else _connect(links.union(rest), steps)
+    rest = _verified([_probed(_across_components(entries, buckets, steps))], sets, scheme, steps)
+    return labels if rest.isEmpty() else _connect([*links, rest])
+
+
+def _with_profiles(couples: DataFrame, sets: DataFrame) -> DataFrame:
+    a, b = (sets.select(F.struct(*_PROFILE).alias(side)) for side in "ab")
+    distinct = couples.select("first", "last").distinct()
+    return distinct.join(a, F.col("first") == F.col("a.node")).join(b, F.col("last") == F.col("b.node"))
+
+
+def _bucket_entries(
+    signatures: DataFrame, loads: DataFrame, sets: DataFrame, steps: Folder
+) -> DataFrame:
+    """The members of some buckets, and whether each ``probes`` its bucket or ignores it as crowded."""
+    in_band = ["node", F.isnull("spare")]
+    group_load = F.sum("load").over(Window.partitionBy(*in_band, "group"))
+    crowding = F.dense_rank().over(Window.partitionBy(*in_band).orderBy(F.desc("load"), "group"))
+    entries = (
+        signatures.join(loads.select("signature", "load"), "signature")
+        .repartition("node")
+        .withColumn("load", group_load)
+        .withColumn("probes", F.coalesce(crowding > F.col("spare"), F.lit(False)))
+        .join(sets.select(*_PROFILE, F.col("node").alias("component")), "node")
+    )
+    return store_step(entries.select("signature", *_MEMBER), steps)
 
 
 def _open_buckets(entries: DataFrame, steps: Folder) -> DataFrame:
@@ -186,27 +223,32 @@ def _across_components(entries: DataFrame, buckets: DataFrame, steps: Folder) ->
     return fan_out_join([outsiders, listed.select("signature", F.col("a").alias("b"))], ["signature"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
-    """The nodes ``a`` and ``b`` of those pairs of entries that are new links."""
+def _probed(pairs: DataFrame) -> DataFrame:
+    """The pairs of entries ``a`` and ``b`` of different components, of which the larger probes."""
     a, b = F.col("a"), F.col("b")
     larger_probes = a["probes"] & (a["size"] >= b["size"]) | b["probes"] & (b["size"] >= a["size"])
-    in_reach = scheme.is_similar(F.least(a["shared"], b["shared"]), a["size"], b["size"])
-    candidates = (
-        pairs.where((a["component"] != b["component"]) & larger_probes & in_reach)
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-        .distinct()
-    )
+    return pairs.where((a["component"] != b["component"]) & larger_probes)
+
+
+def _verified(pairs: list[DataFrame], sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
+    """The nodes ``a`` and ``b`` of those pairs of profiles whose sets are similar."""
+    a, b = F.col("a"), F.col("b")
+    apart = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP)
+    most_overlap = F.least(a["shared"], b["shared"], F.shiftright(a["shared"] + b["shared"] - apart, 1))
+    in_reach = scheme.is_similar(most_overlap, a["size"], b["size"])
+    ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
+    candidates = reduce(DataFrame.union, (some.where(in_reach).select(*ends) for some in pairs))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     sizes = (F.size(side).cast("long") for side in (F.array_intersect("left", "right"), "left", "right"))
-    spread = candidates.repartition(shuffle_partitions(sets.sparkSession), "a", "b")
+    spread = candidates.distinct().repartition(shuffle_partitions(sets.sparkSession), "a", "b")
     similar = spread.join(left, "a").join(right, "b").where(scheme.is_similar(*sizes))
     return store_step(similar.select("a", "b"), steps)
 
 
-def _connect(links: DataFrame, steps: Folder) -> DataFrame:
-    memberships = links.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    return connected_members(memberships, "node", "a")
+def _connect(links: list[DataFrame]) -> DataFrame:
+    ends = F.explode(F.array("a", "b")).alias("node")
+    return connected_members(reduce(DataFrame.union, links).select(ends, "a"), "node", "a")
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ Similar sets have similar sizes and differ in few elements. The domain of elemen
 ``tolerance`` parts differ. A signature is a hash of a set's elements in all but ``tolerance`` parts
 of a group, and every such choice is enumerated, so the two sets share a signature.
 
-There are more groups than that argument needs. A set may thus ignore the groups whose signatures
-are most common, such as empty ones and those made of boilerplate.
+There are more groups than that argument needs. A set can thus do without its empty signatures,
+which unrelated sets would share, and ignore its most crowded groups, such as those of boilerplate.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from snapmart.llm.arrays import chunk_bounds, mix, offsets_of, owners_of
+from snapmart.llm.arrays import chunk_bounds, mix, offsets_of, owners_of, sums_between
 
 Sizes = TypeVar("Sizes", int, np.ndarray, Column)
 
@@ -43,10 +43,9 @@ class PartEnum:
         if not (0 < self.percent < 100 and 0 <= self.tolerance < self.parts):
             raise ValueError("The percent must be from 1 to 99, and the tolerance below the parts")
 
-    def groups_needed(self, size: np.ndarray) -> np.ndarray:
-        """Among any so many groups, a set shares a signature with each similar one no larger."""
-        differences = 2 * size * (100 - self.percent) // (100 + self.percent)
-        return differences // (self.tolerance + 1) + 1
+    def differences(self, size: np.ndarray) -> np.ndarray:
+        """The most elements in which a set can differ from a similar one that is no larger."""
+        return 2 * size * (100 - self.percent) // (100 + self.percent)
 
     def is_similar(self, overlap: Sizes, left_size: Sizes, right_size: Sizes) -> Sizes:
         """Whether sets of these sizes with this many common elements reach the similarity."""
@@ -82,21 +81,37 @@ class PartEnum:
         """For sets laid end to end, the columns of :meth:`signatures` and the set of each row."""
         tops = self._band_tops(sizes.max())
         own_bands, element_owners = np.searchsorted(tops, sizes), owners_of(sizes)
+        breaking = self.tolerance + 1
         for is_guest in (False, True):
             bands = own_bands + is_guest
-            groups = self.groups_needed(tops[bands]) * 3 // 2 + 1
+            groups = (self.differences(tops[bands]) // breaking + 1) * 3 // 2 + 1
             firsts, owners = offsets_of(groups), owners_of(groups)
             cells = elements % (groups * self.parts).astype(np.uint64)[element_owners]
-            sums = np.zeros(firsts[-1] * self.parts, np.uint64)
-            np.add.at(sums, firsts[element_owners] * self.parts + cells.astype(np.int64), elements)
+            cells = firsts[element_owners] * self.parts + cells.astype(np.int64)
+            sums, filled = (np.zeros((firsts[-1], self.parts), kind) for kind in (np.uint64, bool))
+            np.add.at(sums.ravel(), cells, elements)
+            filled.ravel()[cells] = True
+
+            # The differences that it takes to change all of a set's non-empty signatures. Two
+            # similar sets can only need an empty one if for both that is within the band's reach.
+            strength = sums_between(np.minimum(filled.sum(1), breaking), firsts)
+            is_weak = (strength <= self.differences(tops[bands]))[owners]
+            spare = (np.maximum(strength - self.differences(sizes) - 1, 0) // breaking)[owners]
 
             group = np.arange(firsts[-1]) - firsts[owners]
             place = mix((bands[owners] << 40 | group).astype(np.uint64))
-            spare = np.ma.array((groups - self.groups_needed(sizes))[owners], mask=is_guest)
             for subset in combinations(range(self.parts), self.parts - self.tolerance):
                 place = mix(place)
-                signature = mix(place + sum(sums[part :: self.parts] for part in subset))
-                yield owners, {"spare": spare, "group": group, "signature": signature.view(np.int64)}
+                at = np.flatnonzero(filled[:, subset].any(1) | is_weak)
+                signature = mix(place + sums[:, subset].sum(1)).view(np.int64)
+                yield (
+                    owners[at],
+                    {
+                        "spare": np.ma.array(spare[at], mask=is_guest),
+                        "group": group[at],
+                        "signature": signature[at],
+                    },
+                )
 
     def _band_tops(self, largest: int) -> np.ndarray:
         """The greatest size of each band, up to the band after that of ``largest``."""

@@ -97,9 +97,12 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_links(frame, monk
     rng, links, connect = random.Random(2), [], jaccard._connect
     source = prose(rng, 200)
     docs = numbered([source + prose(rng, 2) for _ in range(600)] + [source] * 600)
-    monkeypatch.setattr(
-        jaccard, "_connect", lambda found, *rest: links.append(found.count()) or connect(found, *rest)
-    )
+
+    def count_and_connect(found):
+        links.append(sum(some.count() for some in found))
+        return connect(found)
+
+    monkeypatch.setattr(jaccard, "_connect", count_and_connect)
     assert_rows(near_copy_groups(frame(DOCUMENTS, docs)).select("component_id").distinct(), [(0,)])
     assert max(links) < 5 * 600
 
