@@ -16,13 +16,12 @@ from snapmart.plans.web.devices import DEVICE_DATES
 from snapmart.plans.web.requests import PAIR
 from snapmart.sources.scratch import materialise
 
-_TRAINING_WEEKS = 2
 
-
-def churn_examples(snapshot: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def churn_examples(snapshot: DataFrame, cutoffs: Sequence[date], log_start: date) -> DataFrame:
     """Per cut-off and pair active in the month up to it, features and whether it ``churned``.
 
-    The features see only dates up to the cut-off: how often, how lately and since when.
+    The features see only dates up to the cut-off: how often, how lately and since when. The last
+    says how much of the month the log covers, since counts mean less soon after ``log_start``.
     """
     cutoff, dates, ages = F.col("cutoff"), DEVICE_DATES.dates, F.col("ages")
 
@@ -33,7 +32,8 @@ def churn_examples(snapshot: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     next_week = dates_between(dates, F.date_add(cutoff, 1), F.date_add(cutoff, WEEK_DAYS))
     churned = F.size(next_week) == 0
     counts = [active_days(days) for days in (3, WEEK_DAYS, 2 * WEEK_DAYS, MONTH_DAYS)]
-    features = F.array(*map(F.log1p, [*counts, F.array_min(ages), F.array_max(ages)]))
+    covered = F.least(F.datediff(cutoff, F.lit(log_start)) + 1, F.lit(MONTH_DAYS))
+    features = F.array(*map(F.log1p, [*counts, F.array_min(ages), F.array_max(ages), covered]))
     return (
         snapshot.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("ages", F.transform(month, lambda day: F.datediff(cutoff, day)))
@@ -43,9 +43,11 @@ def churn_examples(snapshot: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 
 def backtest_churn(events: DataFrame, day: date) -> DataFrame:
-    """Learn from the weeks that ended by ``day``, and predict the week after it."""
+    """Learn from every week of the log that ended by ``day``, and predict the week after it."""
     snapshot = materialise(datelists_as_of(events, DEVICE_DATES, shift(day, WEEK_DAYS)))
-    earlier = [shift(day, -WEEK_DAYS * weeks) for weeks in range(1, _TRAINING_WEEKS + 1)]
-    model = fit_classifier(churn_examples(snapshot, earlier), "features", F.col("churned"))
+    start = snapshot.agg(F.min(F.element_at(DEVICE_DATES.dates, -1))).first()[0] or day
+    weeks = max((day - start).days // WEEK_DAYS, 1)
+    earlier = [shift(day, -WEEK_DAYS * (week + 1)) for week in range(weeks)]
+    model = fit_classifier(churn_examples(snapshot, earlier, start), "features", F.col("churned"))
     probability = model.probability("features").alias("churn_probability")
-    return churn_examples(snapshot, [day]).select(*PAIR, "churned", probability)
+    return churn_examples(snapshot, [day], start).select(*PAIR, "churned", probability)

@@ -1,8 +1,8 @@
 """Forecasting each host's hits for the next week.
 
 A forecast is the host's level times the weekday's factor. The factors are learned from all hosts
-together, as most are too small to show a rhythm of their own. The level is a median, which spikes
-and outages do not move and which minimises absolute error.
+together, as most are too small to show a rhythm of their own. The level is a weighted median,
+which spikes and outages do not move and which minimises absolute error.
 """
 
 from __future__ import annotations
@@ -18,24 +18,33 @@ from snapmart.operators.metric_arrays import arrays_since_first_activity, unpack
 from snapmart.plans.web.hosts import HOST_ARRAYS
 from snapmart.sources.scratch import materialise
 
-_LEVEL_DAYS = 2 * WEEK_DAYS
-_RHYTHM_DAYS = 4 * WEEK_DAYS
+# A median takes whole weights. The newest day gets this one, and no day gets less than 1.
+_FULL_WEIGHT = 1_000_000
 
 
-def forecast_hits(daily: DataFrame, day: date) -> DataFrame:
-    """Forecast the seven days after ``day`` for the hosts with a hit in its month so far."""
+def forecast_hits(
+    daily: DataFrame, day: date, level_half_life: float = 7, rhythm_half_life: float = 28
+) -> DataFrame:
+    """Forecast the seven days after ``day`` for the hosts with a hit in its month so far.
+
+    Every day up to ``day`` is learned from. Its weight halves with each half-life, in days, of age.
+    """
     arrays = arrays_since_first_activity(daily, HOST_ARRAYS, day)
     series = unpack_metric_arrays(arrays, HOST_ARRAYS)
-    factors = _weekday_factors(series.where(F.col(DAY) > shift(day, -_RHYTHM_DAYS)))
+
+    def weight(half_life: float) -> Column:
+        return F.floor(_FULL_WEIGHT * F.pow(0.5, F.datediff(F.lit(day), DAY) / half_life)) + 1
+
+    factors = _weekday_factors(series, weight(rhythm_half_life).cast("double"))
 
     def factor(on: str) -> Column:
         return F.lit(factors)[F.weekday(on)]
 
-    recent = F.when(F.col(DAY) > shift(day, -_LEVEL_DAYS), F.col("hits") / factor(DAY))
+    level = F.percentile(F.col("hits") / factor(DAY), 0.5, weight(level_half_life))
     hit_this_month = (F.col("hits") > 0) & (F.col(DAY) >= day.replace(day=1))
     return (
         series.groupBy("host")
-        .agg(F.median(recent).alias("level"), F.bool_or(hit_this_month).alias("is_current"))
+        .agg(level.alias("level"), F.bool_or(hit_this_month).alias("is_current"))
         .where("is_current")
         .withColumn("forecast_date", each_period(shift(day, 1), shift(day, WEEK_DAYS)))
         .withColumn("predicted_hits", F.col("level") * factor("forecast_date"))
@@ -53,9 +62,10 @@ def backtest_hits(daily: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _weekday_factors(series: DataFrame) -> list[float]:
+def _weekday_factors(series: DataFrame, weight: Column) -> list[float]:
     """Each weekday's mean hits relative to all days', Monday first; 1 for a weekday without any."""
-    means = dict(series.groupBy(F.weekday(DAY)).agg(F.avg("hits")).collect())
+    mean = F.sum(weight * F.col("hits")) / F.sum(weight)
+    means = dict(series.groupBy(F.weekday(DAY)).agg(mean).collect())
     total = sum(means.values())
     return [
         means[weekday] * len(means) / total if means.get(weekday) else 1.0

@@ -1,7 +1,7 @@
 """The learned queries beat a naive rule on held-out data, and never see what they predict."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -177,3 +177,19 @@ def test_a_days_results_do_not_affect_its_win_predictions(spark, sample_dir):
         for rows in (played.where("played_on <= '2023-02-05'"), altered)
     )
     assert {team: changed[team] for team in original} == pytest.approx(original)
+
+
+def test_the_earliest_weeks_are_learned_from_too(spark, sample_dir):
+    daily = web.host_daily_metrics(spark, sample_dir)
+    altered = daily.withColumn("hits", F.expr("if(activity_date = '2022-12-20', 9 * hits, hits)"))
+    original, changed = (set(forecast_hits(rows, jan(31)).collect()) for rows in (daily, altered))
+    assert changed != original
+
+    events = read_input(spark, sample_dir, "web_events")
+    # These made-up pairs come in the log's first days only, before the month of any late cut-off.
+    leavers = events.where("event_time < '2022-12-21'").withColumn("user_id", -F.col("user_id") - 1)
+    original, changed = (
+        backtest_churn(rows, date(2023, 2, 5)).agg(F.sum("churn_probability")).first()[0]
+        for rows in (events, events.union(leavers))
+    )
+    assert changed != pytest.approx(original)
