@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import Salting
@@ -16,7 +16,8 @@ def elo_ratings(
 
     A team is as strong as its players' mean rating before the period. A player then moves by the
     mean surprise, result minus expectation, of their teams. Periods depend on each other and so run
-    in turn, each as a distributed job; only the list of periods is collected.
+    in turn, each as a distributed job; only the list of periods is collected. A new rating is filed
+    under the period in which its player next plays, so a period moves only its own players.
 
     Args:
         appearances: Rows of ``period``, ``match``, ``player`` and whether their team ``won``.
@@ -30,19 +31,35 @@ def elo_ratings(
     mean_surprise = F.coalesce(F.avg(F.when(won, surprise).otherwise(-surprise)), F.lit(0.0))
     moved = (F.max(rating) + step * mean_surprise).alias("rating")
 
-    with workspace(appearances.sparkSession) as steps:
-        # Stored in order, so that each period's scans skip the row groups of the others.
-        results = materialise(appearances.orderBy("period", "match", "player"), steps)
-        periods = sorted(row.period for row in results.select("period").distinct().collect())
-        by_player = Salting.measure([results], ["player"])
-        by_match = Salting.measure([results], ["match"])
+    spark = appearances.sparkSession
+    with workspace(spark) as steps:
+        played = materialise(appearances, steps)
+        periods = sorted(row.period for row in played.select("period").distinct().collect())
+        by_player, by_match = (Salting.measure([played], [key]) for key in ("player", "match"))
+        calendar = played.select("player", "period").distinct()
+        following = F.lead("period").over(Window.partitionBy("player").orderBy("period"))
+        # Stored in order, so that each period's scans skip the pages of the others.
+        schedule = materialise(calendar.withColumn("due", following).orderBy("period"), steps)
+        results = materialise(played.orderBy("period", "match", "player"), steps)
 
-        players = results.groupBy("player").agg(F.count("*").alias("appearances"))
-        ratings = players.select("player", F.lit(initial).alias("rating"))
+        def file(ratings: DataFrame) -> DataFrame:
+            path = (steps / "ratings").path
+            ratings.sortWithinPartitions("due").write.parquet(path, mode="append")
+            return spark.read.schema(ratings.schema).parquet(path)
+
+        players = played.groupBy("player")
+        first = F.lit(float(initial)).alias("rating"), F.min("period").alias("due")
+        filed = file(players.agg(*first))
         for period in periods:
-            playing = results.where(F.col("period") == period)
+            is_now = F.col("period") == period
+            playing, ratings = results.where(is_now), filed.where(F.col("due") == period)
             surprises = by_player.join(playing, ratings).groupBy("match").agg(winners_surprise)
-            surprised = by_match.join(playing, surprises)
-            stacked = ratings.unionByName(surprised, allowMissingColumns=True)
-            ratings = materialise(stacked.groupBy("player").agg(moved), steps)
-        return materialise(ratings.join(players, "player"))
+            filed = file(
+                ratings.drop("due")
+                .unionByName(by_match.join(playing, surprises), allowMissingColumns=True)
+                .unionByName(schedule.where(is_now), allowMissingColumns=True)
+                .groupBy("player")
+                .agg(moved, F.max("due").alias("due"))
+            )
+        final = filed.where(F.isnull("due")).drop("due")
+        return materialise(final.join(players.agg(F.count("*").alias("appearances")), "player"))

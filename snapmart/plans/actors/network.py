@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.graph import distances_from, influence_scores
-from snapmart.sources.scratch import materialise
+from snapmart.sources.scratch import materialise, workspace
 
 
 def separation_from_most_prolific(credits: DataFrame) -> DataFrame:
     """Each actor's degrees of separation from the one with the most films; ties by least name."""
-    casts = _casts(credits)
-    most_prolific = casts.groupBy("actor").count().orderBy(F.desc("count"), "actor").limit(1)
-    return distances_from(most_prolific, casts, "actor", "filmid")
+    with workspace(credits.sparkSession) as steps:
+        casts = materialise(_casts(credits), steps)
+        most_prolific = casts.groupBy("actor").count().orderBy(F.desc("count"), "actor").limit(1)
+        return distances_from(most_prolific, casts, "actor", "filmid")
 
 
 def influence(credits: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Score how central each actor is, by PageRank through the films that they share."""
-    scores = influence_scores(_casts(credits), "actor", "filmid", iterations, damping)
+    with workspace(credits.sparkSession) as steps:
+        casts = materialise(_casts(credits), steps)
+        scores = influence_scores(casts, "actor", "filmid", iterations, damping)
     return scores.withColumnRenamed("groups", "film_count")
 
 
 def _casts(credits: DataFrame) -> DataFrame:
-    return materialise(credits.select("actor", "filmid").dropna().distinct())
+    return credits.select("actor", "filmid").dropna().distinct()

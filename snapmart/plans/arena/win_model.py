@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.joins import lookup
 from snapmart.operators.learning import fit_classifier
-from snapmart.sources.scratch import materialise
+from snapmart.sources.scratch import materialise, workspace
 
 # A record counts as if it had this many more games of average quality. Wins depend on team-mates,
 # so they take longer to tell than kills and deaths do.
@@ -49,7 +49,8 @@ def team_examples(appearances: DataFrame) -> DataFrame:
 
 def backtest_wins(appearances: DataFrame, since: str) -> DataFrame:
     """Learn from the matches before ``since``, and predict the rest. Opponents add up to 1."""
-    examples = materialise(team_examples(materialise(appearances)))
+    with workspace(appearances.sparkSession) as steps:
+        examples = materialise(team_examples(materialise(appearances, steps)))
     is_past = F.col("played_on") < since
     model = fit_classifier(examples.where(is_past), "features", F.col("won"), intercept=False)
     probability = model.probability("features").alias("win_probability")
