@@ -11,9 +11,12 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapmart.functions.calendar import periods_between
+from snapmart.operators.activity import on_days
+from snapmart.plans import publishing
 from snapmart.plans.actors import history
 from snapmart.plans.actors import queries as actor_queries
-from snapmart.plans.actors.dimension import ACTORS, actors_load, yearly_states
+from snapmart.plans.actors.dimension import ACTORS, actors_load, restate_snapshots, yearly_states
 from snapmart.plans.arena import deliveries
 from snapmart.plans.arena import queries as arena_queries
 from snapmart.plans.arena.analysis import analyse_matches
@@ -22,17 +25,17 @@ from snapmart.plans.arena.view import BUCKETS
 from snapmart.plans.cumulative import read_snapshot
 from snapmart.plans.games import box_scores
 from snapmart.plans.games import queries as game_queries
-from snapmart.plans.web import daily_loads
+from snapmart.plans.web import daily_loads, event_log, repairs
 from snapmart.plans.web import queries as web_queries
 from snapmart.plans.web.devices import activity_bitmasks
-from snapmart.plans.web.requests import days_late
 from snapmart.session import build_session, side_by_side
 from snapmart.sources.inputs import read_arriving, read_input
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming import actors, arena, web
 from snapmart.streaming.jobs import StreamJob
+from snapmart.streaming.sinks import DEFAULT_PARTS
 
-QUERY_MODULES = (actor_queries, game_queries, web_queries, arena_queries)
+QUERY_MODULES = (actor_queries, game_queries, web_queries, arena_queries, publishing)
 
 
 class Jobs:
@@ -52,6 +55,10 @@ class Jobs:
         load = actors_load(self._warehouse, self._read("actor_films"))
         load.catch_up(first, last, years_per_load)
 
+    def restate_actors(self, year: int, loaded_after: date) -> None:
+        """Add the credits up to a year that were delivered after a day to all stored snapshots."""
+        restate_snapshots(self._warehouse, self._read("actor_films"), year, loaded_after)
+
     def backfill_history(self, year: int) -> None:
         """Store the type-2 actor history of all years up to one."""
         history.backfill(self._warehouse, yearly_states(self._read("actor_films"), year), year)
@@ -64,20 +71,31 @@ class Jobs:
         """Correct a year's history for the credits delivered after a day; show the changed runs."""
         return history.restate(self._warehouse, self._read("actor_films"), year, loaded_after)
 
+    def refresh_activity(self, first: date, through: date) -> None:
+        """Log the events received through a day, and bring all their snapshots up to date."""
+        inputs = map(self._read, ("web_events", "devices"))
+        repairs.refresh(self._warehouse, *inputs, first, through)
+
+    def ingest_events(self, first: date, last: date) -> None:
+        """Log the events received in a range of days, and print the event days that changed."""
+        for day in event_log.ingest(self._warehouse, self._read("web_events"), first, last):
+            print(day)
+
     def load_activity(self, day: date, through: date | None = None) -> None:
         """Store, or store again, the three web activity snapshots of a day or a range of days."""
-        loads = daily_loads.all_loads(self._warehouse, *map(self._read, ("web_events", "devices")))
+        loads = daily_loads.all_loads(self._warehouse, self._events(), self._read("devices"))
         side_by_side(self._spark, lambda load: load.load(day, through), loads)
 
     def catch_up_activity(self, first: date, last: date, days_per_load: int = 7) -> None:
         """Store the web activity snapshots of a range of days that are not finished yet."""
-        inputs = map(self._read, ("web_events", "devices"))
+        inputs = self._events(), self._read("devices")
         daily_loads.catch_up(self._warehouse, *inputs, first, last, days_per_load)
 
-    def repair_activity(self, day: date) -> None:
-        """Merge the events that arrived late into a day's stored date lists."""
-        late = self._read("web_events").where(days_late() > 0)
-        daily_loads.repair_user_devices(self._warehouse, late, day)
+    def repair_activity(self, day: date, through: date | None = None) -> None:
+        """Correct all web activity snapshots for the late events of a day or a range of days."""
+        days = periods_between(day, through or day)
+        events = on_days(self._events(), "event_time", day, days[-1])
+        repairs.repair_all(self._warehouse, events, self._read("devices"), days)
 
     def encode_activity(self, day: date) -> DataFrame:
         """Show the activity bitmasks of a day's stored date lists."""
@@ -88,14 +106,15 @@ class Jobs:
         """Merge delivered box scores into the stored table."""
         box_scores.merge_delivery(self._warehouse, self._read("game_details"))
 
-    def load_match_files(self) -> DataFrame:
+    def load_match_files(self, single_line: bool = False) -> DataFrame:
         """Load the five match CSV files into typed tables, and show control totals."""
-        load_typed(self._warehouse, Exports.from_csv(self._spark, self._data_dir))
+        load_typed(self._warehouse, Exports.from_csv(self._spark, self._data_dir, single_line))
         return control_totals(self._warehouse)
 
-    def analyse_matches(self, buckets: int = BUCKETS) -> DataFrame:
+    def analyse_matches(self, buckets: int = BUCKETS, single_line: bool = False) -> DataFrame:
         """Run the match analysis on the five match CSV files, and show its leaders."""
-        return analyse_matches(self._warehouse, self._data_dir, buckets).leaders
+        reports = analyse_matches(self._warehouse, self._data_dir, buckets, single_line=single_line)
+        return reports.leaders
 
     def ingest_match_lines(self) -> DataFrame:
         """Store or quarantine delivered lines of match details, and count them by status."""
@@ -113,13 +132,13 @@ class Jobs:
         """Follow arriving web events, and store each request once."""
         self._follow(web.RequestLog(self._warehouse), every)
 
-    def stream_device_datelists(self, every: str | None = None) -> None:
+    def stream_device_datelists(self, parts: int = DEFAULT_PARTS, every: str | None = None) -> None:
         """Follow arriving web events, and maintain the date lists of users and devices."""
-        self._follow(web.DeviceDatelists(self._warehouse), every)
+        self._follow(web.DeviceDatelists(self._warehouse, parts), every)
 
-    def stream_host_metrics(self, every: str | None = None) -> None:
+    def stream_host_metrics(self, parts: int = DEFAULT_PARTS, every: str | None = None) -> None:
         """Follow arriving web events, and maintain daily hits and visitors per host."""
-        self._follow(web.HostDailyMetrics(self._warehouse), every)
+        self._follow(web.HostDailyMetrics(self._warehouse, parts), every)
 
     def stream_browser_requests(self, every: str | None = None) -> None:
         """Follow arriving web events, and count requests per browser and hour."""
@@ -129,22 +148,30 @@ class Jobs:
         """Follow arriving web events, and maintain users' sessions."""
         self._follow(web.UserSessions(self._warehouse), every)
 
-    def stream_history(self, year: int, every: str | None = None) -> None:
+    def stream_history(
+        self, year: int, parts: int = DEFAULT_PARTS, every: str | None = None
+    ) -> None:
         """Follow arriving credits, and maintain the type-2 actor history up to a year."""
-        self._follow(actors.ActorsHistory(self._warehouse, year), every)
+        self._follow(actors.ActorsHistory(self._warehouse, year, parts), every)
 
-    def stream_leaderboard(self, top: int = 100, every: str | None = None) -> None:
+    def stream_leaderboard(
+        self, top: int = 100, parts: int = DEFAULT_PARTS, every: str | None = None
+    ) -> None:
         """Follow arriving match details, and maintain the leaderboard of mean kills."""
-        self._follow(arena.PlayerLeaderboard(self._warehouse, top), every)
+        self._follow(arena.PlayerLeaderboard(self._warehouse, top, parts), every)
 
-    def stream_medal_totals(self, every: str | None = None) -> None:
+    def stream_medal_totals(self, parts: int = DEFAULT_PARTS, every: str | None = None) -> None:
         """Follow arriving matches and medal rows, and maintain medal totals per map."""
-        self._follow(arena.MapMedalTotals(self._warehouse), every)
+        self._follow(arena.MapMedalTotals(self._warehouse, parts), every)
 
     def sql(self, question: str) -> DataFrame:
         """Answer a question in Spark SQL over the warehouse's tables."""
         return self._warehouse.sql(question)
 
+    def publish(self, database: str) -> None:
+        """Offer all stored tables by name, in a database of Spark's catalog."""
+        self._warehouse.publish(database)
+
     def list_obsolete(self) -> None:
         """Print the paths that no table uses any more. Nothing is removed."""
         for path in self._warehouse.obsolete_paths():
@@ -153,6 +180,12 @@ class Jobs:
     def _read(self, name: str) -> DataFrame:
         return read_input(self._spark, self._data_dir, name)
 
+    def _events(self) -> DataFrame:
+        """The warehouse's log if it keeps one, and otherwise the input table."""
+        if event_log.EVENT_LOG.name in self._warehouse.table_names():
+            return self._warehouse.table(event_log.EVENT_LOG).read()
+        return self._read("web_events")
+
     def _follow(self, job: StreamJob, every: str | None) -> None:
         streams = [read_arriving(self._spark, self._data_dir, name) for name in job.inputs]
         job.start(*streams, every=every).awaitTermination()
@@ -214,10 +247,12 @@ def _add_command(
     for parameter in list(inspect.signature(function).parameters.values())[bound_parameters:]:
         kind, *_ = get_args(hints[parameter.name]) or [hints[parameter.name]]
         parse = date.fromisoformat if kind is date else kind
+        option = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=parse)
+        elif kind is bool:
+            command.add_argument(option, action="store_true")
         else:
-            option = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(
                 option, type=parse, default=parameter.default, help="default: %(default)s"
             )

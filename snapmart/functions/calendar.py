@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -34,6 +35,11 @@ def each_period(first: Period, last: Period) -> Column:
     return F.lit(first) if len(periods) == 1 else F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
+def each_of(periods: Sequence[Period]) -> Column:
+    """A column that repeats its row once for each of some periods."""
+    return F.explode(F.lit(list(periods)))
+
+
 def midnight(day: date) -> Column:
     """The first instant of a day."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

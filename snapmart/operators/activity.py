@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.calendar import each_period, midnight, shift
+from snapmart.functions.calendar import each_of, midnight, periods_between
 from snapmart.functions.datelists import collect_dates, unite_dates, with_neighbours
+from snapmart.operators.joins import in_buckets
 
 DAY = "activity_date"
 SNAPSHOT_DAY = "current_date_"
 
+Labeller = Callable[[DataFrame, DataFrame | None], DataFrame]
+"""Adds columns to rows by their keys. It also gets stored rows with much the same keys, if any."""
+
 
 @dataclass(frozen=True)
 class DatelistSpec:
@@ -25,15 +29,18 @@ class DatelistSpec:
     dates: str
 
 
-def on_days(events: DataFrame, time: str, first: date, last: date) -> DataFrame:
-    """The events of the days ``first`` to ``last``.
+def on_days(
+    events: DataFrame, time: str, first: date, last: date, partition: str = DAY
+) -> DataFrame:
+    """The events whose ``time`` lies in the days ``first`` to ``last``.
 
-    A large log should be partitioned by the day of its events, as ``activity_date``; only those
-    days' files are then read. Spark skips no Parquet row groups by a zoneless timestamp.
+    A large log should be partitioned by that day, as ``partition``; only those days' files are then
+    read. Spark skips no Parquet row groups by a zoneless timestamp.
     """
-    if DAY in events.columns:
-        events = events.where(F.col(DAY).between(first.isoformat(), last.isoformat()))
-    return events.where((F.col(time) >= midnight(first)) & (F.col(time) < midnight(shift(last, 1))))
+    if partition in events.columns:
+        events = events.where(F.col(partition).between(first.isoformat(), last.isoformat()))
+    end = midnight(last) + F.make_dt_interval(F.lit(1))
+    return events.where((F.col(time) >= midnight(first)) & (F.col(time) < end))
 
 
 def daily_activity(events: DataFrame, spec: DatelistSpec) -> DataFrame:
@@ -49,7 +56,13 @@ def collect_datelists(events: DataFrame, spec: DatelistSpec) -> DataFrame:
 
 
 def advance_datelists(
-    previous: DataFrame | None, events: DataFrame, spec: DatelistSpec, first: date, last: date
+    previous: DataFrame | None,
+    events: DataFrame,
+    spec: DatelistSpec,
+    first: date,
+    last: date,
+    buckets: int | None = None,
+    label: Labeller | None = None,
 ) -> DataFrame:
     """The snapshots of the days ``first`` to ``last``, all from one pass over the inputs.
 
@@ -58,22 +71,31 @@ def advance_datelists(
     Args:
         previous: The snapshot of the day before ``first``; only later events are then read.
             None starts from an empty snapshot and takes in all events up to ``last``.
+        buckets: Lay the result out in so many buckets on the keys. The lists of a previous
+            snapshot that is bucketed alike are never shuffled.
+        label: Adds further columns. It sees every key, but none of the stored lists.
     """
+    since = date.min if previous is None else first
+    recent = collect_datelists(on_days(events, spec.time, since, last), spec)
     if previous is None:
-        lists = collect_datelists(on_days(events, spec.time, date.min, last), spec)
+        lists = in_buckets(label(recent, None) if label else recent, spec.keys, buckets)
     else:
-        recent = collect_datelists(on_days(events, spec.time, first, last), spec)
-        earlier = previous.select(*spec.keys, F.col(spec.dates).alias("_earlier"))
-        both = F.concat(F.coalesce(spec.dates, F.array()), F.coalesce("_earlier", F.array()))
-        joined = earlier.join(recent, list(spec.keys), "full")
-        lists = joined.select(*spec.keys, both.alias(spec.dates))
-
-    snapshots = lists.withColumn(SNAPSHOT_DAY, each_period(first, last))
+        both = F.concat(F.coalesce(spec.dates, F.array()), F.coalesce("_stored", F.array()))
+        joined = _beside_stored(previous, recent, spec, buckets, label)
+        lists = joined.withColumn(spec.dates, both).drop("_stored")
     if first == last:
-        return snapshots
+        return lists.withColumn(SNAPSHOT_DAY, F.lit(last))
+    return snapshots_on(lists, spec, periods_between(first, last))
+
+
+def snapshots_on(lists: DataFrame, spec: DatelistSpec, days: Sequence[date]) -> DataFrame:
+    """The snapshots of some days, cut without a shuffle from lists that reach at least as far."""
     today = F.col(SNAPSHOT_DAY)
-    known = snapshots.where(F.element_at(spec.dates, -1) <= today)
-    return known.withColumn(spec.dates, F.filter(spec.dates, lambda day: day <= today))
+    return (
+        lists.withColumn(SNAPSHOT_DAY, each_of(days))
+        .where(F.element_at(spec.dates, -1) <= today)
+        .withColumn(spec.dates, F.filter(spec.dates, lambda day: day <= today))
+    )
 
 
 def datelists_as_of(events: DataFrame, spec: DatelistSpec, day: date) -> DataFrame:
@@ -82,27 +104,32 @@ def datelists_as_of(events: DataFrame, spec: DatelistSpec, day: date) -> DataFra
 
 
 def merge_late_events(
-    snapshot: DataFrame, events: DataFrame, spec: DatelistSpec, day: date
+    snapshot: DataFrame,
+    events: DataFrame,
+    spec: DatelistSpec,
+    day: date,
+    buckets: int | None = None,
+    label: Labeller | None = None,
 ) -> DataFrame:
     """Put events of any days up to ``day`` into that day's snapshot, each in its proper place.
 
-    The snapshot's other columns stay, and are null for keys that it lacked.
+    ``buckets`` and ``label`` work as in :func:`advance_datelists`.
     """
     late = collect_datelists(on_days(events, spec.time, date.min, day), spec)
     return (
-        snapshot.withColumnRenamed(spec.dates, "_stored")
-        .join(late, list(spec.keys), "full")
+        _beside_stored(snapshot, late, spec, buckets, label)
         .withColumns({spec.dates: unite_dates("_stored", spec.dates), SNAPSHOT_DAY: F.lit(day)})
-        .select(*snapshot.columns)
+        .drop("_stored")
     )
 
 
-def with_added_dates(snapshot: DataFrame, before: DataFrame, spec: DatelistSpec) -> DataFrame:
-    """Add ``added_dates``: how many dates each key has gained since an earlier snapshot."""
-    lengths = before.select(*spec.keys, F.size(spec.dates).alias("_before"))
+def with_added_dates(snapshots: DataFrame, before: DataFrame, spec: DatelistSpec) -> DataFrame:
+    """Add ``added_dates``: the dates that a row has gained over an older copy of its snapshot."""
+    row = [*spec.keys, SNAPSHOT_DAY]
+    lengths = before.select(*row, F.size(spec.dates).alias("_before"))
     added = F.size(spec.dates) - F.zeroifnull("_before")
-    joined = snapshot.join(lengths, list(spec.keys), "left")
-    return joined.select(*snapshot.columns, added.alias("added_dates"))
+    joined = snapshots.join(lengths, row, "left")
+    return joined.select(*snapshots.columns, added.alias("added_dates"))
 
 
 def rolling_distinct(
@@ -133,3 +160,19 @@ def rolling_distinct(
     so_far = Window.partitionBy(*groups).orderBy(DAY)
     counts = moves.withColumns({name: F.sum(name).over(so_far) for name in windows})
     return counts.where(F.col("_active") > 0).drop("_active")
+
+
+def _beside_stored(
+    snapshot: DataFrame,
+    recent: DataFrame,
+    spec: DatelistSpec,
+    buckets: int | None,
+    label: Labeller | None,
+) -> DataFrame:
+    """Every key of either side, with its recent dates, its labels and its ``_stored`` dates."""
+    keys = list(spec.keys)
+    stored = snapshot.select(*keys, F.col(spec.dates).alias("_stored"))
+    if label:
+        every_key = stored.select(keys).join(in_buckets(recent, keys, buckets), keys, "full")
+        recent = label(every_key, stored)
+    return stored.join(in_buckets(recent, keys, buckets), keys, "full")

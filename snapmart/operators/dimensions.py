@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.calendar import Period, each_period
+from snapmart.functions.calendar import Period, each_of, each_period
 from snapmart.functions.tiers import Tier, tier_of
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import in_buckets, lookup
 
 IS_ACTIVE = "is_active"
 
@@ -102,7 +102,12 @@ def collect_records(
 
 
 def advance_dimension(
-    previous: DataFrame | None, facts: DataFrame, spec: DimensionSpec, first: Period, last: Period
+    previous: DataFrame | None,
+    facts: DataFrame,
+    spec: DimensionSpec,
+    first: Period,
+    last: Period,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The snapshots of the periods ``first`` to ``last``, all from one pass over the inputs.
 
@@ -111,17 +116,47 @@ def advance_dimension(
     Args:
         previous: The snapshot of the period before ``first``; only later facts are then read.
             None starts from an empty snapshot and takes in all facts up to ``last``.
+        buckets: Lay the result out in so many buckets on the keys. A previous snapshot that is
+            bucketed alike is never shuffled.
     """
     period = F.col(spec.period)
     due = period <= last if previous is None else period.between(first, last)
-    carried = [spec.records, *spec.class_names]
-    identified = facts.where(due).dropna(subset=list(spec.keys))
+    members = _new_records(facts.where(due), spec, buckets)
+    if previous is not None:
+        carried = previous.select(*spec.keys, spec.records, *spec.class_names)
+        members = carried.join(members, list(spec.keys), "full")
+    return _snapshots(members, spec, each_period(first, last))
+
+
+def restate_dimension(
+    latest: DataFrame,
+    late_facts: DataFrame,
+    spec: DimensionSpec,
+    periods: Sequence[Period],
+    buckets: int | None = None,
+) -> DataFrame:
+    """The snapshots of some periods, once facts that they missed are added to the records.
+
+    ``latest`` is a snapshot at least as late as all of them, and so holds all that they knew.
+    ``buckets`` works as in :func:`advance_dimension`.
+    """
+    stored = latest.select(*spec.keys, spec.records)
+    joined = stored.join(_new_records(late_facts, spec, buckets), list(spec.keys), "full")
+    records = F.concat(F.coalesce(spec.records, F.array()), F.coalesce("_new", F.array()))
+    members = joined.select(*spec.keys, F.sort_array(records).alias("_new"))
+    return _snapshots(members, spec, each_of(periods))
+
+
+def _new_records(facts: DataFrame, spec: DimensionSpec, buckets: int | None) -> DataFrame:
+    identified = facts.dropna(subset=list(spec.keys))
     members = collect_records(identified, spec.keys, spec.record_fields, "_new")
-    if previous is None:
-        members = members.withColumns({name: F.lit(None) for name in carried})
-    else:
-        members = previous.select(*spec.keys, *carried).join(members, list(spec.keys), "full")
+    return in_buckets(members, spec.keys, buckets)
+
 
+def _snapshots(members: DataFrame, spec: DimensionSpec, periods: Column) -> DataFrame:
+    """From each member's ``_new`` records, and any records and classes that it carries over."""
+    if spec.records not in members.columns:
+        members = members.withColumns(dict.fromkeys([spec.records, *spec.class_names], F.lit(None)))
     now, new = F.col(spec.snapshot_period), F.col("_new")
     so_far = F.filter(F.coalesce(new, F.array()), lambda record: record[spec.period] <= now)
     classes = [
@@ -129,7 +164,7 @@ def advance_dimension(
         for rule in spec.classes
     ]
     return (
-        members.withColumn(spec.snapshot_period, each_period(first, last))
+        members.withColumn(spec.snapshot_period, periods)
         .where(F.isnotnull(spec.records) | (F.get(new, 0)[spec.period] <= now))
         .withColumn("_new", so_far)
         .select(

@@ -52,19 +52,26 @@ class Salting:
     @classmethod
     def measure(cls, sides: Sequence[DataFrame], keys: Sequence[str]) -> Salting:
         """Count the keys in one job. Sides that are left out must have few rows per key."""
-        spark = sides[0].sparkSession
-        rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         tagged = (side.select(*keys, F.lit(n).alias("_side")) for n, side in enumerate(sides))
-        counts = [F.count_if(F.col("_side") == n) for n in range(len(sides))]
+        names = [f"_rows_{n}" for n in range(len(sides))]
+        counts = (F.count_if(F.col("_side") == n).alias(name) for n, name in enumerate(names))
+        counted = reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
+        return cls.from_counts(counted, keys, [F.col(name) for name in names])
+
+    @classmethod
+    def from_counts(
+        cls, counted: DataFrame, keys: Sequence[str], counts: Sequence[Column]
+    ) -> Salting:
+        """Take the hot keys from one row per key, in which ``counts`` are its rows on each side."""
+        spark = counted.sparkSession
+        rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         largest_side = F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1
         joined_rows = reduce(operator.mul, (count.cast("double") for count in counts))
         # A few salts per task even out the tasks; more would only add copies.
         most_salts = F.lit(4 * shuffle_partitions(spark))
         salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), most_salts)
         ranked = (
-            reduce(DataFrame.union, tagged)
-            .groupBy(*keys)
-            .agg(joined_rows.alias("_rows"), largest_side.alias("_dealt_side"))
+            counted.select(*keys, joined_rows.alias("_rows"), largest_side.alias("_dealt_side"))
             .where(F.col("_rows") > rows_per_salt)
             .orderBy(F.desc("_rows"))
             .limit(MAX_HOT_KEYS)
@@ -135,8 +142,17 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int | None = None) -> bool:
     if limit_bytes is None:
         settings = rows.sparkSession._jsparkSession.sessionState().conf()
         limit_bytes = settings.autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit_bytes
+    return estimated_bytes(rows) <= limit_bytes
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size, which is huge where it has no basis."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def in_buckets(rows: DataFrame, keys: Sequence[str], buckets: int | None) -> DataFrame:
+    """Lay rows out like a table with so many buckets, if any, so that a join moves only them."""
+    return rows.repartition(buckets, *keys) if buckets else rows
 
 
 def lookup(
@@ -168,7 +184,10 @@ def join_catalogue(
 
 
 def fan_out_join(
-    sides: Sequence[DataFrame], keys: Sequence[str], bucketed: Sequence[DataFrame] | None = None
+    sides: Sequence[DataFrame],
+    keys: Sequence[str],
+    bucketed: Sequence[DataFrame] | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Inner-join tables that may all repeat a key, giving every combination of its rows.
 
@@ -176,9 +195,10 @@ def fan_out_join(
         bucketed: The same sides, read from tables that are bucketed alike on the keys. Ordinary
             keys then join without a shuffle. One task reads a whole bucket, so hot keys are still
             counted in and taken from ``sides``, whose files Spark can split.
+        salting: The hot keys, if they are known already.
     """
     sides = [side.dropna(subset=list(keys)) for side in sides]
-    salting = Salting.measure(sides, keys)
+    salting = salting or Salting.measure(sides, keys)
     if bucketed is None:
         return _shuffled_join(sides, salting)
     if salting.hot_keys is None:

@@ -5,7 +5,7 @@ The input has one row per key and active day. Idle days hold 0 in the arrays.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.calendar import each_period, month_start
 from snapmart.operators.activity import DAY, SNAPSHOT_DAY
+from snapmart.operators.joins import in_buckets
 
 MONTH = "month_date"
 
@@ -27,7 +28,12 @@ class MetricArraySpec:
 
 
 def advance_metric_arrays(
-    previous: DataFrame | None, daily: DataFrame, spec: MetricArraySpec, first: date, last: date
+    previous: DataFrame | None,
+    daily: DataFrame,
+    spec: MetricArraySpec,
+    first: date,
+    last: date,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The month-to-date snapshots of the days ``first`` to ``last``, from one pass over the inputs.
 
@@ -37,9 +43,12 @@ def advance_metric_arrays(
     Args:
         previous: The snapshot of the day before ``first``. None starts from an empty snapshot,
             and ``daily`` must then reach back to the first of the month.
+        buckets: Lay the result out in so many buckets on the keys. A previous snapshot that is
+            bucketed alike is never shuffled.
     """
     since = first.replace(day=1) if previous is None else first
     members = daily.where(F.col(DAY).between(since, last)).groupBy(*spec.keys).agg(_by_day(spec))
+    members = in_buckets(members, spec.keys, buckets)
     today, month = F.col(SNAPSHOT_DAY), F.col(MONTH)
     start = F.greatest(month, F.lit(since))
     arrays = _arrays(spec, start, today)
@@ -57,6 +66,26 @@ def advance_metric_arrays(
     return _snapshot(days.withColumn(MONTH, month_start(today)).where(listed), spec, arrays)
 
 
+def correct_metric_arrays(
+    latest: DataFrame,
+    recounted: DataFrame,
+    spec: MetricArraySpec,
+    recounted_days: Collection[date],
+    snapshot_days: Sequence[date],
+    buckets: int | None = None,
+) -> DataFrame:
+    """The snapshots of some ascending days, with new figures for the days that were counted again.
+
+    ``latest`` holds the last snapshot of each month concerned. A key that has no figure left in a
+    month so far drops out of that day's snapshot.
+    """
+    is_active = F.exists(F.array(*spec.arrays), lambda figure: figure != 0)
+    kept = unpack_metric_arrays(latest, spec).where(is_active & ~F.col(DAY).isin(*recounted_days))
+    daily, first, last = kept.unionByName(recounted), snapshot_days[0], snapshot_days[-1]
+    rebuilt = advance_metric_arrays(None, daily, spec, first, last, buckets)
+    return rebuilt.where(F.col(SNAPSHOT_DAY).isin(*snapshot_days))
+
+
 def month_arrays(daily: DataFrame, spec: MetricArraySpec, latest_day: Column) -> DataFrame:
     """Every month's final snapshot; the month of ``latest_day`` ends on that day."""
     months = (

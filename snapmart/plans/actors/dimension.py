@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.tiers import Tier
@@ -13,8 +15,9 @@ from snapmart.operators.dimensions import (
     attribute_snapshots,
     attributes_as_of,
     dimension_as_of,
+    restate_dimension,
 )
-from snapmart.plans.cumulative import CumulativeLoad
+from snapmart.plans.cumulative import CumulativeLoad, bucket_count, read_snapshot
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 
@@ -46,8 +49,11 @@ ACTORS = TableSpec(
     key=("actor", "current_year"),
     partition="current_year",
     allowed={QUALITY.name: QUALITY.labels},
+    bucket_by=ACTOR_DIMENSION.keys,
 )
 
+_CORRECTION = "late"
+
 
 def usable_credits(credits: DataFrame) -> DataFrame:
     """The credits that name an actor and a year since the dimension began. Repeats count."""
@@ -58,10 +64,47 @@ def actors_load(warehouse: Warehouse, credits: DataFrame) -> CumulativeLoad:
     """The yearly load of the ``actors`` table."""
     facts = usable_credits(credits)
 
-    def advance(previous: DataFrame | None, first: int, last: int) -> DataFrame:
-        return advance_dimension(previous, facts, ACTOR_DIMENSION, first, last)
-
-    return CumulativeLoad(warehouse.table(ACTORS), advance)
+    def advance(previous: DataFrame | None, first: int, last: int, buckets: int) -> DataFrame:
+        return advance_dimension(previous, facts, ACTOR_DIMENSION, first, last, buckets)
+
+    return CumulativeLoad(warehouse.table(ACTORS), facts, advance)
+
+
+def restate_snapshots(
+    warehouse: Warehouse, credits: DataFrame, year: int, loaded_after: date
+) -> list[int]:
+    """Add the credits up to ``year`` that were delivered after those years were loaded.
+
+    Each goes into its own year's snapshot and all later ones; those years are returned. A late
+    credit counts even if it repeats a stored one, so the write's tag records which deliveries it
+    merged, and no later correction takes them again.
+    """
+    table = warehouse.table(ACTORS)
+    stored = table.partitions()
+    late = usable_credits(credits).where(_delivered(year, loaded_after, date.max))
+    for kind, *bounds in (tag.split("_") for tag in table.tags()):
+        if kind == _CORRECTION:
+            late = late.where(~_delivered(int(bounds[0]), *map(date.fromisoformat, bounds[1:])))
+    earliest, newest_delivery = late.agg(F.min("year"), F.max("loaded_on")).first()
+    affected = [each for each in stored if earliest is not None and each >= earliest]
+    if affected:
+        latest, buckets = read_snapshot(table, stored[-1]), bucket_count(table, credits)
+        corrected = restate_dimension(latest, late, ACTOR_DIMENSION, affected, buckets)
+        tag = f"{_CORRECTION}_{year}_{loaded_after}_{newest_delivery}"
+        table.replace(corrected, affected, tag, buckets)
+    return affected
+
+
+def with_outcome(snapshots: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``outcome``: whether adding late films kept, updated or inserted a row."""
+    lengths = before.select(*ACTORS.key, F.size("films").alias("_before"))
+    outcome = (
+        F.when(F.isnull("_before"), "inserted")
+        .when(F.size("films") > F.col("_before"), "updated")
+        .otherwise("kept")
+    )
+    joined = snapshots.join(lengths, list(ACTORS.key), "left")
+    return joined.select(*snapshots.columns, outcome.alias("outcome"))
 
 
 def snapshot_as_of(credits: DataFrame, year: int) -> DataFrame:
@@ -77,3 +120,8 @@ def yearly_states(credits: DataFrame, last_year: int) -> DataFrame:
 def states_as_of(credits: DataFrame, year: int) -> DataFrame:
     """Each actor's class and activity in one year, without the films."""
     return attributes_as_of(usable_credits(credits), ACTOR_DIMENSION, year)
+
+
+def _delivered(last_year: int, after: date, through: date) -> Column:
+    day = F.col("loaded_on")
+    return (F.col("year") <= last_year) & (day > after.isoformat()) & (day <= through.isoformat())

@@ -194,3 +194,19 @@ ACTOR_INFLUENCE_RANK = f"""
     )
     SELECT actor, film_count, score FROM walk WHERE step = 20
 """
+
+ACTORS_SNAPSHOT_RESTATEMENT = f"""
+    SELECT actor, quality_class, films, is_active, current_year, outcome
+    FROM ({_states(2020)})
+    JOIN (
+        SELECT actor, current_year, {_FILMS} AS films,
+               CASE WHEN min(loaded_on) > DATE '2020-12-31' THEN 'inserted'
+                    WHEN max(loaded_on) > DATE '2020-12-31' THEN 'updated'
+                    ELSE 'kept' END AS outcome
+        FROM (
+            SELECT *, unnest(generate_series(year, 2020))::INT AS current_year
+            FROM ({_credits(2020)})
+        )
+        GROUP BY actor, current_year
+    ) USING (actor, current_year)
+"""

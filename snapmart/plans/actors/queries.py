@@ -21,11 +21,14 @@ from snapmart.operators.history import (
 from snapmart.plans.actors import forecast, history, network, reports
 from snapmart.plans.actors.dimension import (
     ACTOR_DIMENSION,
+    FIRST_YEAR,
     QUALITY,
     actors_load,
+    restate_snapshots,
     snapshot_as_of,
     states_as_of,
     usable_credits,
+    with_outcome,
     yearly_states,
 )
 from snapmart.plans.actors.history import ACTOR_RUNS
@@ -57,6 +60,16 @@ def actors_yearly_load(spark: SparkSession, data_dir: str, year: int = 2021) ->
     return actors.load(year)
 
 
+def actors_snapshot_restatement(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Correct all snapshots built at a year's end for later deliveries, and say what changed."""
+    warehouse, credits = Warehouse.scratch(spark), _credits(spark, data_dir)
+    year_end = date(year, 12, 31)
+    actors = actors_load(warehouse, credits.where(F.col("loaded_on") <= year_end))
+    before = actors.load(FIRST_YEAR, year)
+    restate_snapshots(warehouse, credits, year, loaded_after=year_end)
+    return with_outcome(actors.table.read(), before)
+
+
 def actor_change_streaks(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Per actor and year, whether class or activity changed, and the number of the streak."""
     return assign_streaks(yearly_states(_credits(spark, data_dir), year), ACTOR_RUNS)

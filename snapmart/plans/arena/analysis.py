@@ -17,6 +17,7 @@ from snapmart.plans.arena.view import (
     MATCH_VIEW,
     Sides,
     counted_sides,
+    match_counts,
     match_view,
     profile_view,
     store_bucketed,
@@ -50,15 +51,18 @@ def analyse_matches(
     buckets: int = BUCKETS,
     medal: str = leaderboards.KILLING_SPREE,
     view_name: str = MATCH_VIEW.name,
+    single_line: bool = False,
 ) -> Reports:
     """Bucket the CSV exports, offer their view to SQL, store it twice sorted, and report on it.
 
-    A rerun replaces every table.
+    A rerun replaces every table. ``single_line`` is passed on to :meth:`Exports.from_csv`.
     """
-    stored = store_bucketed(warehouse, Exports.from_csv(warehouse.spark, csv_dir).typed(), buckets)
-    view = match_view(stored.plain, stored.bucketed)
+    exports = Exports.from_csv(warehouse.spark, csv_dir, single_line)
+    stored = store_bucketed(warehouse, exports.typed(), buckets)
+    counts = match_counts(stored.plain)
+    view = match_view(stored.plain, stored.bucketed, counts)
     view.createOrReplaceTempView(view_name)
-    sides = counted_sides(stored.plain)
+    sides = counted_sides(stored.plain, counts)
 
     def report_on_rows() -> list[DataFrame]:
         profile = profile_view(sides, SORT_COLUMNS, cardinalities)

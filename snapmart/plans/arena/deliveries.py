@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.text import csv_fields, whole_number
 from snapmart.operators.checks import any_null
 from snapmart.operators.dedup import deduplicate
-from snapmart.operators.upsert import not_yet_stored, overwrite_keys, with_outcome
+from snapmart.operators.upsert import not_yet_stored, with_outcome
 from snapmart.plans.arena.exports import TYPED_SCHEMAS, with_numbers
 from snapmart.sources.bucketed import BucketedSpec
 from snapmart.sources.inputs import SCHEMAS
@@ -92,7 +92,7 @@ def merge(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     latest = deduplicate(accepted, PLAYER_KEY, [F.desc(name) for name in LINE_KEY]).select(*FIELDS)
     table = warehouse.bucketed(CURRENT_DETAILS)
     before = table.read_splittable()
-    table.replace(overwrite_keys(before, latest, PLAYER_KEY), table.buckets())
+    table.overwrite_keys(latest, PLAYER_KEY)
     return with_outcome(table.read_splittable(), before, accepted, PLAYER_KEY)
 
 

@@ -307,3 +307,9 @@ PLAYER_SKILL_RATINGS = f"""
     JOIN (SELECT player_gamertag, count(*) AS appearances FROM lineups GROUP BY ALL)
     USING (player_gamertag)
 """
+
+SQL_OVER_BUCKETED_TABLES = f"""
+    SELECT match_id, count(*) AS joined_rows, count(DISTINCT player_gamertag) AS players,
+           count(DISTINCT medal_id) AS medal_kinds, max(player_total_kills) AS most_kills
+    FROM ({BUCKETED_MATCH_JOIN}) GROUP BY match_id
+"""

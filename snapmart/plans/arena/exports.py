@@ -48,11 +48,18 @@ class Exports(NamedTuple):
         return cls._make(read_input(spark, data_dir, name) for name in cls._fields)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, csv_dir: str) -> Exports:
-        """Read ``<csv_dir>/<table>.csv``, each one file or a folder of files with headers."""
-        return cls._make(
-            read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name in cls._fields
-        )
+    def from_csv(cls, spark: SparkSession, csv_dir: str, single_line: bool = False) -> Exports:
+        """Read ``<csv_dir>/<table>.csv``, each one file or a folder of files with headers.
+
+        ``single_line`` promises that the three large tables hold no line breaks in their values, so
+        that their files can be split. The catalogues' descriptions may still span lines.
+        """
+
+        def read(name: str) -> DataFrame:
+            splittable = single_line and name not in ("medals", "maps")
+            return read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], splittable)
+
+        return cls._make(map(read, cls._fields))
 
     def to_csv(self, csv_dir: str) -> None:
         """Write the five folders that :meth:`from_csv` reads."""

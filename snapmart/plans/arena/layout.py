@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.profile import estimated_cardinalities
 from snapmart.plans.arena.exports import Exports
-from snapmart.plans.arena.view import MATCH_VIEW, Sides, counted_sides, match_view, profile_view
+from snapmart.plans.arena.view import (
+    MATCH_VIEW,
+    Sides,
+    counted_sides,
+    match_counts,
+    match_view,
+    profile_view,
+)
 from snapmart.sources.layouts import footprints, read_layouts, store_layouts
 from snapmart.sources.scratch import materialise, workspace
 from snapmart.sources.tables import Table
@@ -54,10 +61,11 @@ def candidate_orders(sides: Sides, cardinalities: Mapping[str, int]) -> dict[str
 
 def advise_sort_order(exports: Exports) -> DataFrame:
     """Write a trial copy of the view per candidate order, and compare their bytes on storage."""
-    sides = counted_sides(exports)
+    counts = match_counts(exports)
+    sides = counted_sides(exports, counts)
     cardinalities = dict(profile_view(sides, ID_COLUMNS, estimated_cardinalities).collect())
     orders = candidate_orders(sides, cardinalities)
-    view = match_view(exports)
+    view = match_view(exports, counts=counts)
     with workspace(view.sparkSession) as folder:
         trials = Warehouse(view.sparkSession, folder.path)
         sizes = materialise(footprints(store_layouts(trials, MATCH_VIEW, view, orders)))

@@ -19,6 +19,7 @@ from snapmart.plans.arena import (
 )
 from snapmart.plans.arena.analysis import analyse_matches
 from snapmart.plans.arena.exports import Exports, control_totals, load_typed
+from snapmart.sources import catalog
 from snapmart.sources.inputs import read_input
 from snapmart.sources.layouts import footprints, layout_files
 from snapmart.sources.scratch import scratch_path
@@ -62,6 +63,15 @@ def bucketed_match_join(
     return view.join_on_match(stored)
 
 
+def sql_over_bucketed_tables(
+    spark: SparkSession, data_dir: str, database: str | None = None, question: str | None = None
+) -> DataFrame:
+    """Publish the bucketed tables and answer SQL about them; by default, sum up each match."""
+    warehouse = Warehouse.scratch(spark)
+    view.store_bucketed(warehouse, _typed(spark, data_dir))
+    return catalog.ask(spark, warehouse.publish(database), question or view.MATCH_SUMMARIES)
+
+
 def match_view_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """The denormalised match view, with medal and map names."""
     return view.match_view(_typed(spark, data_dir))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.operators.joins import fan_out_join, join_catalogue, lookup
+from snapmart.operators.joins import Salting, fan_out_join, fits_broadcast, join_catalogue
 from snapmart.plans.arena.exports import TYPED_SCHEMAS, Exports
 from snapmart.session import side_by_side
 from snapmart.sources.bucketed import BucketedSpec
@@ -23,6 +23,27 @@ from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 
 BUCKETS = 16
+BUCKETED_NAMES = {
+    "arena_matches": "bucketed_matches",
+    "match_details": "bucketed_match_details",
+    "medals_matches_players": "bucketed_medals_matches_players",
+}
+
+MATCH_SUMMARIES = """
+SELECT match_id, listings * player_rows * medal_rows AS joined_rows,
+       players, medal_kinds, most_kills
+FROM (SELECT match_id, count(*) AS listings FROM bucketed_matches GROUP BY match_id)
+JOIN (
+    SELECT match_id, count(*) AS player_rows, count(DISTINCT player_gamertag) AS players,
+           max(player_total_kills) AS most_kills
+    FROM bucketed_match_details GROUP BY match_id
+) USING (match_id)
+JOIN (
+    SELECT match_id, count(*) AS medal_rows, count(DISTINCT medal_id) AS medal_kinds
+    FROM bucketed_medals_matches_players GROUP BY match_id
+) USING (match_id)
+"""
+"""An analyst's question to the bucketed tables: how large and varied is each match's join?"""
 
 _MATCH_COLUMNS = ("mapid", "playlist_id", "game_variant_id", "map_variant_id")
 _PLAYER_COLUMNS = (
@@ -60,8 +81,8 @@ class StoredExports(NamedTuple):
 def store_bucketed(warehouse: Warehouse, exports: Exports, buckets: int = BUCKETS) -> StoredExports:
     """Replace the three large tables, bucketed and sorted on the match."""
     tables = {
-        name: warehouse.bucketed(BucketedSpec(f"bucketed_{name}", TYPED_SCHEMAS[name], "match_id"))
-        for name in ("arena_matches", "match_details", "medals_matches_players")
+        name: warehouse.bucketed(BucketedSpec(stored_as, TYPED_SCHEMAS[name], "match_id"))
+        for name, stored_as in BUCKETED_NAMES.items()
     }
     side_by_side(
         warehouse.spark, lambda name: tables[name].replace(getattr(exports, name), buckets), tables
@@ -77,9 +98,16 @@ def join_on_match(stored: StoredExports) -> DataFrame:
     return fan_out_join(_sides(stored.plain), ["match_id"], _sides(stored.bucketed))
 
 
-def match_view(exports: Exports, bucketed: Exports | None = None) -> DataFrame:
-    """The view's rows. Names are added before the rows multiply; an unlisted id drops its row."""
-    joined = fan_out_join(_named_sides(exports), ["match_id"], bucketed and _named_sides(bucketed))
+def match_view(
+    exports: Exports, bucketed: Exports | None = None, counts: DataFrame | None = None
+) -> DataFrame:
+    """The view's rows. Names are added before the rows multiply; an unlisted id drops its row.
+
+    Given the :func:`match_counts`, the tables are not counted again to find hot matches.
+    """
+    salting = counts and Salting.from_counts(counts, ["match_id"], [*map(F.col, Sides._fields)])
+    sides, in_buckets = _named_sides(exports), bucketed and _named_sides(bucketed)
+    joined = fan_out_join(sides, ["match_id"], in_buckets, salting)
     medal_columns = ("medal_id", "count_medals", "medal_name")
     return joined.select("match_id", *_MATCH_COLUMNS, *_PLAYER_COLUMNS, *medal_columns, "map_name")
 
@@ -125,13 +153,9 @@ def join_audit(exports: Exports) -> DataFrame:
     )
 
 
-def counted_sides(exports: Exports) -> Sides:
-    """The rows that reach the view, each with its match's number of such rows on every side.
-
-    A row is in as many view rows as the product of the other two sides' counts, which are named
-    ``matches``, ``players`` and ``medals``.
-    """
-    counts = materialise(
+def match_counts(exports: Exports) -> DataFrame:
+    """Per match in the view, its rows on each side: ``matches``, ``players`` and ``medals``."""
+    return materialise(
         join_audit(exports)
         .where(F.col("view_rows") > 0)
         .select(
@@ -141,7 +165,18 @@ def counted_sides(exports: Exports) -> Sides:
             (F.col("medal_rows") - F.col("unknown_medal_rows")).alias("medals"),
         )
     )
-    return Sides(*(lookup(side, counts, ["match_id"], "inner") for side in _named_sides(exports)))
+
+
+def counted_sides(exports: Exports, counts: DataFrame | None = None) -> Sides:
+    """The rows that reach the view, each with its :func:`match_counts`.
+
+    A row is in as many view rows as the product of the other two sides' counts.
+    """
+    counts, sides = counts or match_counts(exports), _named_sides(exports)
+    if fits_broadcast(counts):
+        return Sides(*(side.join(F.broadcast(counts), "match_id") for side in sides))
+    salting = Salting.from_counts(counts, ["match_id"], [F.greatest(*Sides._fields)])
+    return Sides(*(salting.join(side, counts) for side in sides))
 
 
 def profile_view(

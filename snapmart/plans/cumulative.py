@@ -9,20 +9,40 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from snapmart.functions.calendar import Period, periods_between, shift
+from snapmart.operators.joins import estimated_bytes
+from snapmart.session import shuffle_partitions
 from snapmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+_FACT_BYTES_PER_BUCKET = 128 << 20
+
 
 class MissingSnapshot(LookupError):
     """A job needs a snapshot that is not finished. Taking it for empty would lose history."""
 
 
 def read_snapshot(table: Table, period: Period) -> DataFrame:
-    """One period's finished snapshot."""
+    """One period's finished snapshot, in its buckets if it has any."""
     if period not in table.partitions():
         raise MissingSnapshot(f"{table.spec.name} has no finished snapshot of {period}")
-    return table.read([period])
+    return table.read_bucketed(period)
+
+
+def bucket_count(table: Table, facts: DataFrame) -> int:
+    """The buckets for a table's next snapshots: one per core, and more as the facts grow.
+
+    A new count costs one shuffle of the snapshot, so it only ever doubles, up to the session's
+    number of shuffle partitions.
+    """
+    spark, stored = facts.sparkSession, table.partitions()
+    current = stored and table.buckets(stored[-1])
+    most = max(shuffle_partitions(spark), current or 0)
+    count = current or spark.sparkContext.defaultParallelism
+    needed = min(estimated_bytes(facts) // _FACT_BYTES_PER_BUCKET, most)
+    while count < needed:
+        count *= 2
+    return min(count, most)
 
 
 @dataclass(frozen=True)
@@ -30,13 +50,16 @@ class CumulativeLoad:
     """A snapshot table, and the rule that advances it.
 
     Attributes:
-        table: Partitioned by period.
-        advance: Given the snapshot before a range of periods (None on the table's first load) and
-            the range's first and last period, returns the range's snapshots.
+        table: Partitioned by period and bucketed on its members' key.
+        facts: What the snapshots are made from.
+        advance: Given the snapshot before a range of periods (None on the table's first load), the
+            range's first and last period and a number of buckets, returns the range's snapshots
+            laid out in those buckets.
     """
 
     table: Table
-    advance: Callable[[DataFrame | None, Period, Period], DataFrame]
+    facts: DataFrame
+    advance: Callable[[DataFrame | None, Period, Period, int], DataFrame]
 
     def load(self, first: Period, last: Period | None = None) -> DataFrame:
         """Store the snapshot of one period, or those of a range, and return them as stored.
@@ -44,7 +67,9 @@ class CumulativeLoad:
         Other periods stay untouched, so running a load again changes nothing.
         """
         periods = periods_between(first, first if last is None else last)
-        self.table.replace(self.advance(self._snapshot_before(first), first, periods[-1]), periods)
+        buckets = bucket_count(self.table, self.facts)
+        snapshots = self.advance(self._snapshot_before(first), first, periods[-1], buckets)
+        self.table.replace(snapshots, periods, buckets=buckets)
         logger.info("Stored %s from %s to %s", self.table.spec.name, first, periods[-1])
         return self.table.read(periods)
 

@@ -1,4 +1,8 @@
-"""The three cumulative tables that are advanced from the request log every day."""
+"""The three cumulative tables that are advanced from the request log every day.
+
+Given the stored log as its events, a step opens one day's files. Snapshots are bucketed on their
+key, so a step shuffles that day's keys and none of the stored arrays.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from snapmart.functions.calendar import WEEK_DAYS
-from snapmart.operators.activity import (
-    SNAPSHOT_DAY,
-    advance_datelists,
-    merge_late_events,
-    on_days,
-    with_added_dates,
-)
+from snapmart.operators.activity import SNAPSHOT_DAY, advance_datelists, on_days
 from snapmart.operators.metric_arrays import advance_metric_arrays
-from snapmart.plans.cumulative import CumulativeLoad, read_snapshot
-from snapmart.plans.web.devices import DEVICE_DATES, with_browser
+from snapmart.plans.cumulative import CumulativeLoad
+from snapmart.plans.web.devices import DEVICE_DATES, browser_labeller
 from snapmart.plans.web.hosts import HOST_ARRAYS, HOST_DATES, daily_metrics
 from snapmart.session import side_by_side
 from snapmart.sources.tables import TableSpec
@@ -30,6 +28,7 @@ USER_DEVICES = TableSpec(
     ),
     key=("user_id", "device_id", SNAPSHOT_DAY),
     partition=SNAPSHOT_DAY,
+    bucket_by=DEVICE_DATES.keys,
 )
 
 HOSTS = TableSpec(
@@ -37,6 +36,7 @@ HOSTS = TableSpec(
     schema="host string, host_activity_datelist array<date>, current_date_ date",
     key=("host", SNAPSHOT_DAY),
     partition=SNAPSHOT_DAY,
+    bucket_by=HOST_DATES.keys,
 )
 
 HOST_ACTIVITY = TableSpec(
@@ -47,6 +47,7 @@ HOST_ACTIVITY = TableSpec(
     ),
     key=(SNAPSHOT_DAY, "host"),
     partition=SNAPSHOT_DAY,
+    bucket_by=HOST_ARRAYS.keys,
 )
 
 
@@ -55,31 +56,31 @@ def user_devices_load(
 ) -> CumulativeLoad:
     """The date list of every user and device, with the browser looked up afresh on each load."""
 
-    def advance(previous: DataFrame | None, first: date, last: date) -> DataFrame:
-        snapshots = advance_datelists(previous, events, DEVICE_DATES, first, last)
-        return with_browser(snapshots, devices, measure_on=previous)
+    def advance(previous: DataFrame | None, first: date, last: date, buckets: int) -> DataFrame:
+        label = browser_labeller(devices)
+        return advance_datelists(previous, events, DEVICE_DATES, first, last, buckets, label)
 
-    return CumulativeLoad(warehouse.table(USER_DEVICES), advance)
+    return CumulativeLoad(warehouse.table(USER_DEVICES), events, advance)
 
 
 def hosts_load(warehouse: Warehouse, events: DataFrame) -> CumulativeLoad:
     """The date list of every host. Anonymous requests count."""
 
-    def advance(previous: DataFrame | None, first: date, last: date) -> DataFrame:
-        return advance_datelists(previous, events, HOST_DATES, first, last)
+    def advance(previous: DataFrame | None, first: date, last: date, buckets: int) -> DataFrame:
+        return advance_datelists(previous, events, HOST_DATES, first, last, buckets)
 
-    return CumulativeLoad(warehouse.table(HOSTS), advance)
+    return CumulativeLoad(warehouse.table(HOSTS), events, advance)
 
 
 def host_activity_load(warehouse: Warehouse, events: DataFrame) -> CumulativeLoad:
     """The month-to-date arrays of every host's hits and unique visitors."""
 
-    def advance(previous: DataFrame | None, first: date, last: date) -> DataFrame:
+    def advance(previous: DataFrame | None, first: date, last: date, buckets: int) -> DataFrame:
         since = first.replace(day=1) if previous is None else first
         daily = daily_metrics(on_days(events, "event_time", since, last))
-        return advance_metric_arrays(previous, daily, HOST_ARRAYS, first, last)
+        return advance_metric_arrays(previous, daily, HOST_ARRAYS, first, last, buckets)
 
-    return CumulativeLoad(warehouse.table(HOST_ACTIVITY), advance)
+    return CumulativeLoad(warehouse.table(HOST_ACTIVITY), events, advance)
 
 
 def all_loads(warehouse: Warehouse, events: DataFrame, devices: DataFrame) -> list[CumulativeLoad]:
@@ -105,15 +106,3 @@ def catch_up(
         lambda load: load.catch_up(first, last, days_per_load),
         all_loads(warehouse, events, devices),
     )
-
-
-def repair_user_devices(warehouse: Warehouse, late_events: DataFrame, day: date) -> DataFrame:
-    """Merge events that missed their load into a day's stored date lists, and replace those.
-
-    Repair the latest snapshot, so that later loads inherit the result; they also look up the
-    browsers of pairs that are new here. Returns the snapshot with each pair's ``added_dates``.
-    """
-    table = warehouse.table(USER_DEVICES)
-    before = read_snapshot(table, day)
-    table.replace(merge_late_events(before, late_events, DEVICE_DATES, day), [day])
-    return with_added_dates(table.read([day]), before, DEVICE_DATES)

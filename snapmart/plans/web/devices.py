@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.calendar import MONTH_DAYS, WEEK_DAYS, each_period, shift
 from snapmart.functions.datelists import activity_mask, any_day_active, dates_between, mask_text
-from snapmart.operators.activity import DAY, DatelistSpec
+from snapmart.operators.activity import DAY, DatelistSpec, Labeller
 from snapmart.operators.joins import lookup
 from snapmart.plans.web.requests import PAIR
 
@@ -33,6 +33,11 @@ def with_browser(
     )
 
 
+def browser_labeller(devices: DataFrame) -> Labeller:
+    """Labels date lists by :func:`with_browser`."""
+    return lambda rows, stored: with_browser(rows, devices, measure_on=stored)
+
+
 def browser_conflicts(devices: DataFrame, events: DataFrame) -> DataFrame:
     """The devices listed with several browsers (null is one), and how many users each affects."""
     conflicts = (

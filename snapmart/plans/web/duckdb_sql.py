@@ -356,3 +356,63 @@ APPROX_HOT_KEYS = """
     GROUP BY column_name, key_value
     HAVING 100 * count(*) >= (SELECT count(*) FROM web_events)
 """
+
+WEB_EVENTS_INGEST = """
+    SELECT *, event_time::DATE AS activity_date, received_at::DATE AS delivery_date FROM web_events
+"""
+
+_LAST_EVENT_DAY = "(SELECT max(event_time)::DATE FROM web_events)"
+_LAST_RUN_DAY = "(SELECT greatest(max(received_at)::DATE, DATE '2023-01-31') FROM web_events)"
+
+ACTIVITY_REFRESH_RUN = f"""
+    SELECT user_id, device_id, browser_type,
+           list(day ORDER BY day DESC) AS device_activity_datelist, current_date_,
+           (count(*) FILTER (current_date_ <= DATE '2023-01-31' AND known_on > current_date_))::INT
+               AS added_dates
+    FROM (
+        SELECT user_id, device_id, event_time::DATE AS day, min(received_at)::DATE AS known_on
+        FROM web_events WHERE user_id IS NOT NULL AND device_id IS NOT NULL GROUP BY ALL
+    )
+    JOIN (SELECT {_days("DATE '2023-01-30'", _LAST_RUN_DAY)} AS current_date_)
+      ON day <= current_date_
+    LEFT JOIN ({BROWSERS}) USING (device_id)
+    GROUP BY user_id, device_id, browser_type, current_date_
+"""
+
+HOST_DATELIST_REPAIR = f"""
+    SELECT host, list(day ORDER BY day DESC) AS host_activity_datelist, current_date_,
+           (count(*) FILTER (known_on > day))::INT AS added_dates
+    FROM (
+        SELECT host, event_time::DATE AS day, min(received_at)::DATE AS known_on
+        FROM web_events WHERE host IS NOT NULL GROUP BY ALL
+    )
+    JOIN (SELECT {_days("DATE '2023-01-01'", _LAST_EVENT_DAY)} AS current_date_)
+      ON day <= current_date_
+    GROUP BY host, current_date_
+"""
+
+_MONTHS_TO_DATE = f"""
+    SELECT host, date_trunc('month', since)::DATE AS first_day,
+           {_days("since", f"least(last_day(since), {_LAST_EVENT_DAY})")} AS current_date_
+    FROM (
+        SELECT host, min(activity_date) AS since FROM daily
+        GROUP BY host, date_trunc('month', activity_date)
+    )
+"""
+
+HOST_ACTIVITY_REPAIR = f"""
+    WITH punctual AS (
+        SELECT host, day, count(*) AS hits
+        FROM (
+            SELECT min(host) AS host, event_time::DATE AS day FROM web_events
+            WHERE user_id IS NOT NULL AND received_at::DATE <= event_time::DATE
+            GROUP BY user_id, device_id, event_time
+        )
+        GROUP BY host, day
+    )
+    SELECT *, (list_sum(hit_array) - (
+        SELECT coalesce(sum(hits), 0) FROM punctual p
+        WHERE p.host = s.host AND day BETWEEN month_date AND current_date_
+    ))::BIGINT AS added_hits
+    FROM ({_arrays(_MONTHS_TO_DATE)}) s
+"""

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from snapmart.functions.calendar import MONTH_DAYS, WEEK_DAYS, week_start
-from snapmart.operators.activity import DAY, DatelistSpec, collect_datelists, rolling_distinct
+from snapmart.operators.activity import (
+    DAY,
+    SNAPSHOT_DAY,
+    DatelistSpec,
+    collect_datelists,
+    rolling_distinct,
+)
 from snapmart.operators.metric_arrays import MetricArraySpec, month_arrays, unpack_metric_arrays
 from snapmart.plans.web.requests import hits
 
@@ -28,7 +34,15 @@ def daily_metrics(events: DataFrame) -> DataFrame:
 
 def monthly_arrays(events: DataFrame) -> DataFrame:
     """Each host's final arrays of every month; the latest month ends where the log ends."""
-    return month_arrays(daily_metrics(events), HOST_ARRAYS, _latest_day(events))
+    return month_arrays(daily_metrics(events), HOST_ARRAYS, latest_day(events))
+
+
+def with_added_hits(snapshots: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``added_hits``: what each row has gained or lost over an older copy of its snapshot."""
+    row = [SNAPSHOT_DAY, "host"]
+    total = F.aggregate("hit_array", F.lit(0).cast("long"), lambda so_far, day: so_far + day)
+    joined = snapshots.join(before.select(*row, total.alias("_before")), row, "left")
+    return joined.select(*snapshots.columns, (total - F.zeroifnull("_before")).alias("added_hits"))
 
 
 def weekly_traffic(arrays: DataFrame) -> DataFrame:
@@ -75,7 +89,7 @@ def traffic_alerts(events: DataFrame, min_hits: int = 20, factor: int = 3) -> Da
     count = F.col("hits")
     is_spike = (count >= min_hits) & (WEEK_DAYS * count > factor * F.col("prior_hits"))
     is_outage = (count == 0) & (F.col("prior_days") == WEEK_DAYS)
-    last_hit_day = _latest_day(events.dropna(subset=["user_id", "host"]))
+    last_hit_day = latest_day(events.dropna(subset=["user_id", "host"]))
     return (
         days.where((F.col("age") >= WEEK_DAYS) & (day <= last_hit_day) & (is_spike | is_outage))
         .withColumn("kind", F.when(is_spike, "spike").otherwise("outage"))
@@ -90,7 +104,8 @@ def rolling_users(events: DataFrame) -> DataFrame:
     return rolling_distinct(collect_datelists(events, visits), ["host"], visits.dates, windows)
 
 
-def _latest_day(events: DataFrame) -> Column:
+def latest_day(events: DataFrame) -> Column:
+    """The day of the last event."""
     return events.agg(F.to_date(F.max("event_time"))).scalar()
 
 

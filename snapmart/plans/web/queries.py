@@ -6,12 +6,19 @@ Those that store tables do so in a new scratch warehouse, after loading what the
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.calendar import shift
-from snapmart.operators.activity import SNAPSHOT_DAY, daily_activity, datelists_as_of
+from snapmart.operators.activity import (
+    SNAPSHOT_DAY,
+    daily_activity,
+    datelists_as_of,
+    on_days,
+    with_added_dates,
+)
 from snapmart.operators.dedup import collapse_copies
 from snapmart.operators.metric_arrays import arrays_since_first_activity
 from snapmart.operators.profile import hot_values
@@ -21,8 +28,10 @@ from snapmart.plans.web import (
     churn,
     daily_loads,
     devices,
+    event_log,
     forecast,
     hosts,
+    repairs,
     requests,
     segments,
     users,
@@ -59,24 +68,48 @@ def device_datelist_as_of(spark: SparkSession, data_dir: str, day: date = MONTH_
     return datelists_as_of(_events(spark, data_dir), devices.DEVICE_DATES, day)
 
 
+def web_events_ingest(spark: SparkSession, data_dir: str, day: date = MONTH_END) -> DataFrame:
+    """Log the deliveries through a day, the later ones and that day's again; return the log."""
+    warehouse, events = Warehouse.scratch(spark), _events(spark, data_dir)
+    for first, last in [(date.min, day), (shift(day, 1), date.max), (day, day)]:
+        event_log.ingest(warehouse, events, first, last)
+    return warehouse.table(event_log.EVENT_LOG).read()
+
+
+def activity_refresh_run(
+    spark: SparkSession, data_dir: str, first: date = date(2023, 1, 30)
+) -> DataFrame:
+    """Refresh through a day, the next and the last; return what each device date list gained."""
+    warehouse, events = Warehouse.scratch(spark), _events(spark, data_dir)
+    table, as_first_stored = warehouse.table(daily_loads.USER_DEVICES), []
+    last = _last_day(events, "received_at", at_least=shift(first, 1))
+    for through in sorted({first, shift(first, 1), last}):
+        stored = set(table.partitions())
+        repairs.refresh(warehouse, events, _devices(spark, data_dir), first, through)
+        as_first_stored.append(table.read(set(table.partitions()) - stored))
+    before = reduce(DataFrame.union, as_first_stored)
+    return with_added_dates(table.read(), before, devices.DEVICE_DATES)
+
+
 def user_devices_daily_load(
     spark: SparkSession, data_dir: str, day: date = MONTH_START
 ) -> DataFrame:
     """Advance the stored date lists of users and devices by one day; return the new snapshot."""
-    inputs = _events(spark, data_dir), _devices(spark, data_dir)
-    return _step_to(day, daily_loads.user_devices_load(Warehouse.scratch(spark), *inputs))
+    warehouse, log = _logged(spark, data_dir, date.min, day)
+    return _step_to(day, daily_loads.user_devices_load(warehouse, log, _devices(spark, data_dir)))
 
 
 def hosts_daily_load(spark: SparkSession, data_dir: str, day: date = MONTH_START) -> DataFrame:
     """Advance the stored date lists of hosts by one day; return the new snapshot."""
-    return _step_to(day, daily_loads.hosts_load(Warehouse.scratch(spark), _events(spark, data_dir)))
+    return _step_to(day, daily_loads.hosts_load(*_logged(spark, data_dir, date.min, day)))
 
 
 def host_activity_daily_load(
     spark: SparkSession, data_dir: str, day: date = MONTH_END
 ) -> DataFrame:
     """Append one day to the stored monthly arrays of hosts; return the new snapshot."""
-    load = daily_loads.host_activity_load(Warehouse.scratch(spark), _events(spark, data_dir))
+    warehouse, log = _logged(spark, data_dir, shift(day, -1).replace(day=1), day)
+    load = daily_loads.host_activity_load(warehouse, log)
     return _step_to(day, load)
 
 
@@ -84,7 +117,7 @@ def host_datelist_backfill(
     spark: SparkSession, data_dir: str, first: date = MONTH_START, last: date = MONTH_END
 ) -> DataFrame:
     """Store a range of host snapshots in one job, load the last day again, and return them all."""
-    load = daily_loads.hosts_load(Warehouse.scratch(spark), _events(spark, data_dir))
+    load = daily_loads.hosts_load(*_logged(spark, data_dir, date.min, last))
     load.load(first, last)
     load.load(last)
     return load.table.read()
@@ -94,13 +127,39 @@ def late_event_repair(spark: SparkSession, data_dir: str, day: date = MONTH_END)
     """Load the date lists from punctual events, then repair them with the late ones."""
     warehouse, events = Warehouse.scratch(spark), _events(spark, data_dir)
     is_late = requests.days_late() > 0
-    punctual = datelists_as_of(events.where(~is_late), devices.DEVICE_DATES, day)
-    table = warehouse.table(daily_loads.USER_DEVICES)
-    table.replace(punctual.withColumn("browser_type", F.lit(None)), [day])
-    repaired = daily_loads.repair_user_devices(warehouse, events.where(is_late), day)
+    listed = _devices(spark, data_dir)
+    load = daily_loads.user_devices_load(warehouse, events.where(~is_late), listed)
+    before = load.load(day)
+    repairs.repair_user_devices(warehouse, events.where(is_late), listed)
+    repaired = with_added_dates(load.table.read(), before, devices.DEVICE_DATES)
     return repaired.drop("browser_type", SNAPSHOT_DAY)
 
 
+def host_datelist_repair(
+    spark: SparkSession, data_dir: str, first: date = MONTH_START
+) -> DataFrame:
+    """Load daily host date lists from punctual events, then repair them all with the late ones."""
+    warehouse, events = Warehouse.scratch(spark), _events(spark, data_dir)
+    is_late = requests.days_late() > 0
+    load = daily_loads.hosts_load(warehouse, events.where(~is_late))
+    before = load.load(first, _last_day(events, "event_time", at_least=first))
+    repairs.repair_hosts(warehouse, events.where(is_late))
+    repaired = with_added_dates(load.table.read(), before, hosts.HOST_DATES)
+    return repaired.where(F.col(SNAPSHOT_DAY) <= hosts.latest_day(events))
+
+
+def host_activity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load daily host arrays from punctual events, then count the days with late ones again."""
+    warehouse, log = _logged(spark, data_dir, date.min, date.max)
+    is_late = requests.days_late() > 0
+    load = daily_loads.host_activity_load(warehouse, log.where(~is_late))
+    if days := warehouse.table(event_log.EVENT_LOG).partitions():
+        load.load(days[0], days[-1])
+    before = load.table.read()
+    repairs.repair_host_activity(warehouse, log, repairs.event_days(log.where(is_late)))
+    return hosts.with_added_hits(load.table.read(), before)
+
+
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the requests and active pairs that a load at midnight misses."""
     return requests.lateness_by_day(_events(spark, data_dir))
@@ -239,6 +298,18 @@ def _devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "devices")
 
 
+def _logged(
+    spark: SparkSession, data_dir: str, first: date, last: date
+) -> tuple[Warehouse, DataFrame]:
+    """A new warehouse and its log, which holds the events of the days that the loads cover."""
+    warehouse, events = Warehouse.scratch(spark), _events(spark, data_dir)
+    return warehouse, event_log.start_log(warehouse, on_days(events, "event_time", first, last))
+
+
+def _last_day(events: DataFrame, time: str, at_least: date) -> date:
+    return max(events.agg(F.to_date(F.max(time))).first()[0] or at_least, at_least)
+
+
 def _user_datelists(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_datelists(_events(spark, data_dir))
 

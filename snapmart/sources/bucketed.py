@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from snapmart.sources import loads
+from snapmart.session import settings
 from snapmart.sources.folders import Folder
 from snapmart.sources.tables import Table, TableSpec
 
-_BUCKET_COUNT_FILE = "_buckets"
+# Lets buckets serve a join on their key and further columns.
+_JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 @dataclass(frozen=True)
@@ -23,39 +25,29 @@ class BucketedSpec:
 
 
 class BucketedTable:
-    """A bucketed Parquet table whose every replacement is all or nothing.
-
-    Spark knows buckets only through its catalog, so each load is also an external catalog table.
-    The entry is made again when a session without a lasting metastore opens the folder.
-    """
+    """A bucketed Parquet table without partitions, whose every replacement is all or nothing."""
 
     def __init__(self, folder: Folder, spec: BucketedSpec) -> None:
-        self.folder = folder
         self.spec = spec
-        self._files = Table(folder, TableSpec(spec.name, spec.schema))
+        self._table = Table(folder, TableSpec(spec.name, spec.schema, bucket_by=(spec.key,)))
 
     def exists(self) -> bool:
         """Whether a load has finished."""
-        return bool(loads.finished(self.folder))
+        return self._table.buckets() is not None
 
     def buckets(self) -> int:
         """The number of buckets that the stored rows lie in."""
-        return int((self.folder / self._current_load().name).read_text(_BUCKET_COUNT_FILE))
+        self._require_rows()
+        return self._table.buckets()
 
     def read(self) -> DataFrame:
         """The stored rows, with their bucketing known to the optimiser."""
-        load = self._current_load()
-        location = (self.folder / load.name).path.replace("\\", "\\\\").replace("'", "\\'")
-        self.folder.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._catalog_name(load)} ({self.spec.schema}) "
-            f"USING parquet CLUSTERED BY ({self.spec.key}) SORTED BY ({self.spec.key}) "
-            f"INTO {self.buckets()} BUCKETS LOCATION '{location}'"
-        )
-        return self.folder.spark.table(self._catalog_name(load))
+        self._require_rows()
+        return self._table.read_bucketed()
 
     def read_splittable(self) -> DataFrame:
         """The same rows as plain Parquet files, which any number of tasks can share."""
-        return self._files.read()
+        return self._table.read()
 
     def replace(self, rows: DataFrame, buckets: int) -> None:
         """Store rows in place of the current ones, from which they may be derived.
@@ -63,29 +55,19 @@ class BucketedTable:
         Rebalancing on the key lines tasks up with buckets, which avoids a file per task and
         bucket, and still lets Spark share a large or hot bucket among several tasks.
         """
-        schema = self._files.schema
-        superseded = loads.finished(self.folder)[-1:]
-        load = loads.begin(self.folder, loads.REPLACE)
-        target = self.folder / load.name
-        (
-            rows.select(*schema.names)
-            .to(schema)
-            .hint("rebalance", buckets, self.spec.key)
-            .write.bucketBy(buckets, self.spec.key)
-            .sortBy(self.spec.key)
-            .saveAsTable(self._catalog_name(load), format="parquet", path=target.path)
-        )
-        target.write_text(_BUCKET_COUNT_FILE, str(buckets))
-        loads.finish(self.folder, load)
-        for old in superseded:
-            # The entry is external, so dropping it leaves the files to readers that are under way.
-            self.folder.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(old)}")
-
-    def _current_load(self) -> loads.Load:
-        finished = loads.finished(self.folder)
-        if not finished:
-            raise FileNotFoundError(f"Nothing is stored in {self.folder.path} yet")
-        return finished[-1]
-
-    def _catalog_name(self, load: loads.Load) -> str:
-        return f"{self.spec.name}_{load.tag}"
+        self._table.replace(rows.hint("rebalance", buckets, self.spec.key), buckets=buckets)
+
+    def overwrite_keys(self, delivery: DataFrame, keys: Sequence[str]) -> None:
+        """Let delivered rows replace the stored rows with their keys, the bucket key among them.
+
+        Only the delivery is shuffled; stored rows go from their bucket to the same bucket.
+        """
+        buckets = self.buckets()
+        delivered = delivery.repartition(buckets, self.spec.key)
+        kept = self.read().join(delivered, list(keys), "left_anti")
+        with settings(delivery.sparkSession, _JOIN_WITHIN_BUCKETS):
+            self._table.replace(kept.unionByName(delivered), buckets=buckets)
+
+    def _require_rows(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing is stored in {self._table.folder.path} yet")

@@ -6,16 +6,22 @@ that empty text and null both read as null.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-# RFC 4180 quoting. Naming the line separator stops the parser from rewriting those inside values.
+from snapmart.sources.folders import Folder
+
+# RFC 4180 quoting.
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 # A file whose values may span lines cannot be split among tasks, so each is kept small.
 _ROWS_PER_FILE = 1_000_000
@@ -23,13 +29,33 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files."""
-    rows.write.options(**_DIALECT, quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    layout = {"lineSep": "\n", "quoteAll": True, "maxRecordsPerFile": _ROWS_PER_FILE}
+    rows.write.options(**_DIALECT, **layout).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files under a declared schema.
+def read_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
+    """Read CSV files under a declared schema. Each file's lines may end in LF or in CRLF.
 
     The job fails on a file whose header differs from the schema, or on a record that does not fit.
+
+    Args:
+        single_line: The sender's promise that no value holds a line break. It lets many tasks
+            share one large file.
     """
-    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+
+    def read(paths: str | list[str], **options: object) -> DataFrame:
+        return spark.read.schema(schema).options(**_DIALECT, **_STRICT, **options).csv(paths)
+
+    by_line = read(path)
+    if single_line:
+        return by_line
+    # Unless it is told the separator, the parser rewrites the line breaks inside values.
+    header_bytes = 2 * len(schema.encode()) + 16
+    by_ending: dict[str, list[str]] = {}
+    for file in map(unquote, by_line.inputFiles()):
+        parent, _, name = file.rpartition("/")
+        header = Folder(spark, parent).read_start(name, header_bytes).partition(b"\n")[0]
+        ending = "\r\n" if header.endswith(b"\r") else "\n"
+        by_ending.setdefault(ending, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+    parts = [read(files, multiLine=True, lineSep=ending) for ending, files in by_ending.items()]
+    return reduce(DataFrame.union, parts or [by_line])

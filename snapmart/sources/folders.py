@@ -52,6 +52,14 @@ class Folder:
         with closing(self._file_system.open(self._hadoop_path((self / name).path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_start(self, name: str, length: int) -> bytes:
+        """The first bytes of a file's content, unpacked if its name says that it is compressed."""
+        path = self._hadoop_path((self / name).path)
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._file_system.getConf()).getCodec(path)
+        with closing(self._file_system.open(path)) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(length))
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[Folder]:
         """Make a subfolder under a new name, and remove just that one when the block ends."""

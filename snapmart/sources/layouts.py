@@ -19,15 +19,19 @@ def store_layouts(
 ) -> dict[str, Table]:
     """Store the rows once per layout, as ``<table>_<layout>``, with each file in that order.
 
-    Order within each file is all that compression needs, and it takes no shuffle.
+    Order within each file is all that compression needs, and it takes no shuffle. The rows are
+    computed once, for the first layout; the others are sorted from its files.
     """
 
-    def store(layout: str) -> Table:
+    def store(layout: str, source: DataFrame) -> Table:
         table = warehouse.table(replace(spec, name=f"{spec.name}_{layout}"))
-        table.replace(rows.sortWithinPartitions(*layouts[layout]))
+        table.replace(source.sortWithinPartitions(*layouts[layout]))
         return table
 
-    return dict(zip(layouts, side_by_side(warehouse.spark, store, layouts)))
+    first, *others = layouts
+    built = store(first, rows)
+    copies = side_by_side(warehouse.spark, lambda layout: store(layout, built.read()), others)
+    return dict(zip(layouts, [built, *copies]))
 
 
 def read_layouts(copies: Mapping[str, Table]) -> DataFrame:

@@ -8,7 +8,7 @@ readers see them. The rows are computed once, and the audit never reads their wi
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -18,11 +18,13 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from snapmart.functions.calendar import Period
 from snapmart.operators.checks import ConstraintViolation, require_constraints
-from snapmart.sources import loads
+from snapmart.sources import catalog, loads
 from snapmart.sources.folders import Folder
 from snapmart.sources.loads import LOAD, Load
 
 _SCHEMA_FILE = "_schema.json"
+_BUCKET_COUNT_FILE = "_buckets"
+_PUBLICATIONS = "_published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,9 +35,12 @@ class TableSpec:
     Attributes:
         name: The table's folder in the warehouse.
         schema: Its columns, in Spark's DDL.
-        key: Columns that are never null and together never repeat within a write.
+        key: Columns that are never null and together never repeat within a partition.
         partition: An integer or date column whose values are stored and replaced apart.
         allowed: The values, besides null, that each enumerated column may hold.
+        bucket_by: The columns that a write may bucket its files on.
+        versioned_by: Columns whose rows in a later write take the place of those in all earlier
+            ones. Readers of such a table see neither the older rows nor its partition column.
     """
 
     name: str
@@ -43,10 +48,12 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition: str | None = None
     allowed: Mapping[str, Collection[str]] = field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
+    versioned_by: Sequence[str] = ()
 
 
 def stored_spec(folder: Folder) -> TableSpec | None:
-    """The schema and partitioning that a folder's table was created with, if it has one."""
+    """The schema and layout that a folder's table was created with, if it has one."""
     declaration = folder.read_text(_SCHEMA_FILE) if folder.glob(_SCHEMA_FILE) else ""
     return TableSpec(folder.name, **json.loads(declaration)) if declaration else None
 
@@ -59,29 +66,64 @@ class Table:
         self.spec = spec
         self.schema = StructType.fromDDL(spec.schema)
         self._create_or_verify()
+        self._update_publications()
 
     def partitions(self, tag: str | None = None) -> list[Period]:
         """The finished partitions, empty ones too, in order: all, or those of one tagged write."""
-        is_date = isinstance(self.schema[self.spec.partition].dataType, DateType)
-        parse = date.fromisoformat if is_date else int
-        folders = (name for name in self._live() if tag in (None, Load.of(name).tag))
-        return sorted({parse(name.rpartition("=")[2]) for name in folders})
+        return self._periods(name for name in self._live() if tag in (None, Load.of(name).tag))
+
+    def version(self) -> int:
+        """A number that grows with every finished write, from 0."""
+        return max((load.number for load in loads.finished(self.folder)), default=0)
+
+    def partitions_since(self, version: int) -> list[Period]:
+        """The partitions that were written to after the table had this :meth:`version`."""
+        return self._periods(name for name in self._live() if Load.of(name).number > version)
+
+    def tags(self) -> list[str]:
+        """The tags of the finished writes, oldest first."""
+        return [load.tag for load in loads.finished(self.folder)]
+
+    def buckets(self, partition: Period | None = None) -> int | None:
+        """The number of buckets of a partition, or of a table without any; None if it has none."""
+        folder = self._bucketed_folder(partition)
+        return folder and int((self.folder / Load.of(folder).name).read_text(_BUCKET_COUNT_FILE))
 
     def read(self, partitions: Iterable[Period] | None = None) -> DataFrame:
         """The table's rows. Given partitions, the files of all others are not even listed."""
-        return self._scan(self._live(partitions)).drop(LOAD)
+        return self.current(self.read_with_load(partitions))
+
+    def read_bucketed(self, partition: Period | None = None) -> DataFrame:
+        """One partition or the whole table, with any bucketing of it known to the optimiser."""
+        folder = self._bucketed_folder(partition)
+        if folder is None:
+            return self.read(None if partition is None else [partition])
+        stored = StructType([c for c in self.schema if c.name != self.spec.partition])
+        buckets = catalog.Buckets(self.spec.bucket_by, self.buckets(partition))
+        rows = catalog.read_buckets(self.folder / folder, stored, buckets)
+        if self.spec.partition:
+            rows = rows.withColumn(self.spec.partition, F.lit(partition))
+        return rows.select(*self.schema.names)
+
+    def read_with_load(self, partitions: Iterable[Period] | None = None) -> DataFrame:
+        """All live rows, with a ``load`` column that is greater for those written later."""
+        return self._scan(self._live(partitions))
 
-    def read_with_load(self) -> DataFrame:
-        """The table's rows, with a ``load`` column that is greater for those written later."""
-        return self._scan(self._live())
+    def current(self, stored: DataFrame) -> DataFrame:
+        """What readers see of some rows of :meth:`read_with_load`."""
+        if not self.spec.versioned_by:
+            return stored.drop(LOAD)
+        latest = stored.withColumn("_age", F.expr(self._age())).where("_age = 1")
+        return latest.select(*self._visible_columns())
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
         return self._scan([name for name in self._live() if Load.of(name).tag == tag]).drop(LOAD)
 
-    def read_except(self, tag: str) -> DataFrame:
-        """The rows of all writes but the one with this tag."""
-        return self._scan([name for name in self._live() if Load.of(name).tag != tag]).drop(LOAD)
+    def read_except(self, tag: str, partitions: Iterable[Period] | None = None) -> DataFrame:
+        """The rows of all writes but the one with this tag, in all or some partitions."""
+        others = [name for name in self._live(partitions) if Load.of(name).tag != tag]
+        return self._scan(others).drop(LOAD)
 
     def data_files(self) -> DataFrame:
         """The ``path`` and ``size_bytes`` of every live data file. No file's content is read."""
@@ -95,10 +137,14 @@ class Table:
 
     def has_written(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(load.tag == tag for load in loads.finished(self.folder))
+        return tag in self.tags()
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Period] | None = None, tag: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Period] | None = None,
+        tag: str | None = None,
+        buckets: int | None = None,
     ) -> None:
         """Replace some partitions, or the whole of a table that has none.
 
@@ -107,15 +153,39 @@ class Table:
             partitions: The partitions to replace; one without rows becomes empty. By default,
                 those that occur in ``rows``.
             tag: Makes the write happen once: it is skipped if one with this tag has finished.
+            buckets: Write so many buckets on ``bucket_by``. The rows should lie in those already.
 
         Raises:
             ConstraintViolation: The rows break the table's rules. The table stays as it was.
         """
-        self._write(rows, loads.REPLACE, partitions, tag)
+        self._write(rows, loads.REPLACE, partitions, tag, buckets)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add rows to those stored. ``tag`` and the checks work as in :meth:`replace`."""
-        self._write(rows, loads.APPEND, None, tag)
+        """Add rows to those stored. ``tag`` and the checks work as in :meth:`replace`.
+
+        Raises:
+            ConstraintViolation: The table has a key, which only a replacement can vouch for.
+        """
+        if self.spec.key:
+            raise ConstraintViolation(f"{self.spec.name} has a key; replace its rows instead")
+        self._write(rows, loads.APPEND, None, tag, None)
+
+    def publish(self, database: str) -> None:
+        """Offer the current rows as ``<database>.<name>``, now and after every later write."""
+        self.folder.spark.sql(f"CREATE DATABASE IF NOT EXISTS {catalog.qualified(database)}")
+        version = self.version()
+        if folder := self._bucketed_folder(None):
+            name = catalog.qualified(database, self.folder.name)
+            buckets = catalog.Buckets(self.spec.bucket_by, self.buckets())
+            catalog.publish_buckets(name, self.folder / folder, self.schema, buckets)
+        else:
+            columns, rows = ", ".join(map(catalog.qualified, self._visible_columns())), "{stored}"
+            if self.spec.versioned_by:
+                rows = f"(SELECT *, {self._age()} AS _age FROM {rows}) WHERE _age = 1"
+            levels = [LOAD, self.spec.partition] if self.spec.partition else [LOAD]
+            query, schema = f"SELECT {columns} FROM {rows}", self._schema_with_load()
+            catalog.publish_folders(database, self.folder, schema, levels, self._live(), query)
+        (self.folder / _PUBLICATIONS).write_text(database, str(version))
 
     def compact(
         self, max_loads: int, condense: Callable[[DataFrame], DataFrame] | None = None
@@ -134,28 +204,49 @@ class Table:
     def _create_or_verify(self) -> None:
         stored = stored_spec(self.folder)
         if stored is None:
-            declaration = {"schema": self.spec.schema, "partition": self.spec.partition}
+            kept = ("schema", "partition", "bucket_by", "versioned_by")
+            declaration = {name: getattr(self.spec, name) for name in kept}
             self.folder.write_text(_SCHEMA_FILE, json.dumps(declaration))
         elif (
             stored.partition != self.spec.partition
+            or list(stored.versioned_by) != list(self.spec.versioned_by)
             or StructType.fromDDL(stored.schema) != self.schema
         ):
             raise ConstraintViolation(f"{self.folder.path} holds {stored}, not {self.spec}")
 
+    def _update_publications(self) -> None:
+        """Also run on opening, in case a writer stopped between its marker and the catalog."""
+        publications = self.folder / _PUBLICATIONS
+        for database in publications.glob("*"):
+            if publications.read_text(database) != str(self.version()):
+                self.publish(database)
+
     def _write(
-        self, rows: DataFrame, mode: str, partitions: Iterable[Period] | None, tag: str | None
+        self,
+        rows: DataFrame,
+        mode: str,
+        partitions: Iterable[Period] | None,
+        tag: str | None,
+        buckets: int | None,
     ) -> None:
         if tag and self.has_written(tag):
             return
         load = loads.begin(self.folder, mode, tag)
+        target = self.folder / load.name
         conformed = rows.selectExpr(*self.schema.names).to(self.schema)
-        conformed.write.parquet((self.folder / load.name).path, partitionBy=self.spec.partition)
+        if buckets:
+            layout = catalog.Buckets(self.spec.bucket_by, buckets)
+            catalog.write_buckets(conformed, target, layout, self.spec.partition)
+            target.write_text(_BUCKET_COUNT_FILE, str(buckets))
+        else:
+            conformed.write.parquet(target.path, partitionBy=self.spec.partition)
         if self.spec.partition:
-            self._settle_partitions(self.folder / load.name, partitions)
+            self._settle_partitions(target, partitions)
         if self.spec.key or self.spec.allowed:
             written = self._scan([load.name])
             require_constraints(written, self.spec.name, self.spec.key, self.spec.allowed)
         loads.finish(self.folder, load)
+        self._update_publications()
 
     def _settle_partitions(self, load: Folder, partitions: Iterable[Period] | None) -> None:
         """Refuse rows outside the announced partitions, and give the empty ones a folder."""
@@ -177,8 +268,33 @@ class Table:
     def _folder_names(self, partitions: Iterable[Period | str]) -> set[str]:
         return {f"{self.spec.partition}={value}" for value in partitions}
 
+    def _periods(self, folders: Iterable[str]) -> list[Period]:
+        is_date = isinstance(self.schema[self.spec.partition].dataType, DateType)
+        parse = date.fromisoformat if is_date else int
+        return sorted({parse(name.rpartition("=")[2]) for name in folders})
+
+    def _bucketed_folder(self, partition: Period | None) -> str | None:
+        """The one folder that holds a partition, or a table without any, if it is bucketed."""
+        if not self.spec.bucket_by or (self.spec.partition and partition is None):
+            return None
+        live = self._live(None if partition is None else [partition])
+        if len(live) == 1 and (self.folder / Load.of(live[0]).name).glob(_BUCKET_COUNT_FILE):
+            return live[0]
+        return None
+
+    def _visible_columns(self) -> list[str]:
+        hidden = self.spec.partition if self.spec.versioned_by else None
+        return [name for name in self.schema.names if name != hidden]
+
+    def _age(self) -> str:
+        keys = ", ".join(map(catalog.qualified, self.spec.versioned_by))
+        return f"rank() OVER (PARTITION BY {keys} ORDER BY {catalog.qualified(LOAD)} DESC)"
+
+    def _schema_with_load(self) -> StructType:
+        return StructType([*self.schema, StructField(LOAD, StringType())])
+
     def _scan(self, folders: list[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(LOAD, StringType())])
+        schema = self._schema_with_load()
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*((self.folder / name).path for name in folders))
         return rows.selectExpr(*schema.names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,12 +48,33 @@ class Warehouse:
 
     def sql(self, question: str) -> DataFrame:
         """Answer Spark SQL over the stored tables. Those that it names become temporary views."""
-        for name in self.root.glob("*"):
-            if name in question.lower() and (spec := stored_spec(self.root / name)):
-                self.table(spec).read().createOrReplaceTempView(name)
+        for name in self.table_names():
+            if name in question.lower():
+                self._stored(name).read_bucketed().createOrReplaceTempView(name)
         return self.spark.sql(question)
 
+    def table_names(self) -> list[str]:
+        """The names of all stored tables."""
+        return [name for name in self.root.glob("*") if stored_spec(self.root / name)]
+
+    def publish(self, database: str | None = None, names: Iterable[str] | None = None) -> str:
+        """Offer some or all tables, by name, to every session that shares the catalog.
+
+        The names follow later writes and show only current rows. Returns the database, which by
+        default is named after the warehouse's folder.
+        """
+        database = database or re.sub(r"[^A-Za-z0-9]", "_", self.root.name)
+        for name in self.table_names() if names is None else names:
+            self._stored(name).publish(database)
+        return database
+
     def obsolete_paths(self) -> list[str]:
         """What replaced, refused and abandoned loads left behind, for a retention job to remove."""
         tables = (self.root / name for name in self.root.glob("*"))
         return [(table / name).path for table in tables for name in loads.obsolete(table)]
+
+    def _stored(self, name: str) -> Table:
+        spec = stored_spec(self.root / name)
+        if spec is None:
+            raise FileNotFoundError(f"{self.root.path} has no table {name}")
+        return self.table(spec)

@@ -11,7 +11,7 @@ from snapmart.plans.actors.dimension import ACTOR_DIMENSION, QUALITY, usable_cre
 from snapmart.plans.actors.history import ACTOR_RUNS
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
-from snapmart.streaming.sinks import UpsertTable
+from snapmart.streaming.sinks import DEFAULT_PARTS, UpsertTable
 
 
 class ActorsHistory(StreamJob):
@@ -23,23 +23,24 @@ class ActorsHistory(StreamJob):
 
     inputs = ("actor_films",)
 
-    def __init__(self, warehouse: Warehouse, last_year: int) -> None:
+    def __init__(self, warehouse: Warehouse, last_year: int, parts: int = DEFAULT_PARTS) -> None:
         super().__init__(warehouse)
         self.name = f"live_actors_history_{last_year}"
         self.last_year = last_year
         classes = "actor string, year int, quality_class string"
         runs = "actor string, quality_class string, is_active boolean, start_date int, end_date int"
-        self.classes = UpsertTable(warehouse, f"{self.name}_classes", classes, ["actor", "year"])
-        self.runs = UpsertTable(warehouse, self.name, runs, ["actor"])
+        self.classes = UpsertTable(
+            warehouse, f"{self.name}_classes", classes, ["actor", "year"], parts
+        )
+        self.runs = UpsertTable(warehouse, self.name, runs, ["actor"], parts)
 
     def prepare(self, credits: DataFrame) -> DataFrame:
         due = usable_credits(credits).where(F.col("year") <= self.last_year)
         return due.groupBy("actor", "year").agg(QUALITY.of_group())
 
     def store(self, batch: DataFrame, tag: str) -> None:
-        changed = self.classes.upsert(batch, tag)
-        years = self.classes.read(matching=changed.select("actor"))
-        snapshots = carry_forward(years, ACTOR_DIMENSION, self.last_year)
+        self.classes.upsert(batch, tag)
+        snapshots = carry_forward(self.classes.read_touched(tag), ACTOR_DIMENSION, self.last_year)
         self.runs.upsert(collapse_runs(snapshots, ACTOR_RUNS), tag)
 
     def result(self) -> DataFrame:

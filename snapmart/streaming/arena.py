@@ -13,23 +13,27 @@ from snapmart.plans.arena.leaderboards import kill_averages
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
-from snapmart.streaming.sinks import UpsertTable, add_to_totals, append_batch
+from snapmart.streaming.sinks import DEFAULT_PARTS, Parts, UpsertTable, add_to_totals, append_batch
 
 
 class PlayerLeaderboard(StreamJob):
     """Keeps the first ``top`` places by mean kills per game.
 
     Every player's record is kept, because a mean can fall and let any other player onto the board.
+    So are the leaders of each part of the records, and a batch ranks only the parts it touches.
     """
 
     name = "live_player_leaderboard"
     inputs = ("match_details",)
 
-    def __init__(self, warehouse: Warehouse, top: int = 100) -> None:
+    def __init__(self, warehouse: Warehouse, top: int = 100, parts: int = DEFAULT_PARTS) -> None:
         super().__init__(warehouse)
         self.top = top
         record = "player_gamertag string, games bigint, avg_kills double"
-        self.records = UpsertTable(warehouse, f"{self.name}_records", record, ["player_gamertag"])
+        self.records = UpsertTable(
+            warehouse, f"{self.name}_records", record, ["player_gamertag"], parts
+        )
+        self.leaders = warehouse.table(self.records.parts.spec(f"{self.name}_leaders", record))
         self.board = warehouse.table(TableSpec(self.name, f"{record}, place int"))
 
     def prepare(self, details: DataFrame) -> DataFrame:
@@ -37,7 +41,11 @@ class PlayerLeaderboard(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         self.records.upsert(batch, tag)
-        self.board.replace(with_place(self.records.read(), "avg_kills", top=self.top), tag=tag)
+        parts, touched = self.records.parts, self.records.table.partitions(tag)
+        records = self.records.table.read(touched).withColumn(parts.name, parts.number())
+        leaders = with_place(records, "avg_kills", [parts.name], self.top)
+        self.leaders.replace(parts.placed(leaders), touched, tag)
+        self.board.replace(with_place(self.leaders.read(), "avg_kills", top=self.top), tag=tag)
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -48,18 +56,22 @@ class MapMedalTotals(StreamJob):
 
     Spark's stream-to-stream join would hold every medal row as state forever, and all of a hot
     match's rows in one task. Here both sides wait in tables, medal rows summed per match and medal.
-    A batch credits its new medals to all known maps, and earlier medals to its new maps.
+    A batch credits its new medals to all known maps, and earlier medals to its new maps. It opens
+    only the parts of those tables that its own matches fall in.
     """
 
     name = "live_map_medal_totals"
     inputs = ("arena_matches", "medals_matches_players")
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, parts: int = DEFAULT_PARTS) -> None:
         super().__init__(warehouse)
+        self.parts = Parts("match_id", parts)
         amounts = "medal_id string, medal_rows bigint, medal_total bigint"
-        self.maps = warehouse.table(TableSpec(f"{self.name}_maps", "match_id string, mapid string"))
+        self.maps = warehouse.table(
+            self.parts.spec(f"{self.name}_maps", "match_id string, mapid string")
+        )
         self.medals = warehouse.table(
-            TableSpec(f"{self.name}_medals", f"match_id string, {amounts}")
+            self.parts.spec(f"{self.name}_medals", f"match_id string, {amounts}")
         )
         self.totals = warehouse.table(TableSpec(self.name, f"mapid string, {amounts}"))
 
@@ -70,19 +82,22 @@ class MapMedalTotals(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         maps = batch.select("match_id", "mapid").dropna().distinct()
-        append_batch(self.maps, not_yet_stored(maps, self.maps.read(), maps.columns), tag)
+        touched = [row[0] for row in maps.select(self.parts.number()).distinct().collect()]
+        known = self.maps.read(touched)
+        append_batch(self.maps, self.parts.placed(not_yet_stored(maps, known, maps.columns)), tag)
         medals = (
             batch.where(F.isnotnull("medal_id"))
             .groupBy("match_id", "medal_id")
             .agg(F.count("*").alias("medal_rows"), F.sum("count").alias("medal_total"))
         )
-        append_batch(self.medals, medals, tag)
-
-        new_medals = lookup(self.medals.read_tagged(tag), self.maps.read(), ["match_id"], "inner")
-        waiting = lookup(
-            self.medals.read_except(tag), self.maps.read_tagged(tag), ["match_id"], "inner"
-        )
-        credited = new_medals.unionByName(waiting).drop("match_id")
+        append_batch(self.medals, self.parts.placed(medals), tag)
+
+        new_medals, new_maps = self.medals.read_tagged(tag), self.maps.read_tagged(tag)
+        all_maps = self.maps.read(self.medals.partitions(tag))
+        waiting = self.medals.read_except(tag, self.maps.partitions(tag))
+        match = ["match_id", self.parts.name]
+        credited = lookup(new_medals, all_maps, match, "inner")
+        credited = credited.unionByName(lookup(waiting, new_maps, match, "inner")).drop(*match)
         add_to_totals(self.totals, credited, ["mapid", "medal_id"], tag)
 
     def result(self) -> DataFrame:

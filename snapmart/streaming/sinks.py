@@ -5,17 +5,61 @@ Every write takes the batch's tag, and does nothing if the table already has tha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.operators.joins import fits_broadcast
 from snapmart.operators.upsert import not_yet_stored, with_keys_of
-from snapmart.sources.loads import LOAD
 from snapmart.sources.tables import Table, TableSpec
 from snapmart.sources.warehouse import Warehouse
 
 LOADS_PER_COMPACTION = 32
+DEFAULT_PARTS = 8
+"""The parts that a stream's tables are cut into. Choose about one per gigabyte of the table."""
+
+
+@dataclass(frozen=True)
+class Parts:
+    """A table's partitioning by a hash of ``key``, so that a batch opens only the parts it touches.
+
+    The count is in the column's name, so a table refuses to be opened with another.
+    """
+
+    key: str
+    count: int = DEFAULT_PARTS
+
+    @property
+    def name(self) -> str:
+        return f"part_of_{self.count}"
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int")
+
+    def spec(self, name: str, schema: str, versioned_by: Sequence[str] = ()) -> TableSpec:
+        columns = f"{schema}, {self.name} int"
+        return TableSpec(name, columns, partition=self.name, versioned_by=versioned_by)
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their part, gathered so that each part gets few files."""
+        return rows.withColumn(self.name, self.number()).hint("rebalance", self.name)
+
+
+@dataclass(frozen=True)
+class DailyParts(Parts):
+    """Parts within each day of the column ``day``."""
+
+    day: str = "day"
+
+    def number(self) -> Column:
+        return F.unix_date(self.day) * self.count + super().number()
+
+    def days(self, numbers: Iterable[int]) -> set[date]:
+        """The days that these parts belong to."""
+        return {date(1970, 1, 1) + timedelta(days=number // self.count) for number in numbers}
 
 
 def append_batch(
@@ -30,6 +74,19 @@ def append_batch(
         table.append(rows, tag)
 
 
+def with_earlier_rows(table: Table, tag: str, keys: Sequence[str]) -> DataFrame:
+    """A batch's stored rows, marked ``is_new``, and at least the earlier rows with their keys.
+
+    Only the batch's partitions are opened. While the batch fits a broadcast, no other key's rows
+    get as far as a shuffle. Null keys equal each other.
+    """
+    new, earlier = table.read_tagged(tag), table.read_except(tag, table.partitions(tag))
+    wanted = new.select(F.struct(*keys).alias("_key"))
+    if fits_broadcast(wanted):
+        earlier = earlier.join(F.broadcast(wanted), F.struct(*keys) == F.col("_key"), "left_semi")
+    return new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+
+
 def add_to_totals(table: Table, amounts: DataFrame, keys: Sequence[str], tag: str) -> None:
     """Add amounts to a table of running totals that is small enough to rewrite on every batch."""
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
@@ -39,32 +96,36 @@ def add_to_totals(table: Table, amounts: DataFrame, keys: Sequence[str], tag: st
 class UpsertTable:
     """A table in which the rows last written for a key replace all its earlier ones.
 
-    A batch appends only the keys that it changed to ``<name>_versions``, and readers pick each
-    key's latest rows. Compaction bounds the number of versions that they choose from.
+    A batch appends only the keys that it changed, and every reader, SQL included, picks each key's
+    latest rows. The table is cut into parts by its first key, and a part is compacted on its own
+    once its versions have piled up.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]) -> None:
-        self.table = warehouse.table(TableSpec(f"{name}_versions", schema))
-        self.keys = list(keys)
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], parts: int
+    ) -> None:
+        self.parts = Parts(keys[0], parts)
+        self.table = warehouse.table(self.parts.spec(name, schema, versioned_by=keys))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match the key columns of a row of ``matching``."""
-        versions = self.table.read_with_load()
-        if matching is not None:
-            versions = with_keys_of(versions, matching, matching.columns)
-        return self._latest(versions)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.table.read()
 
-    def upsert(self, rows: DataFrame, tag: str) -> DataFrame:
-        """Replace the rows of the keys that occur in ``rows``, and return these as stored."""
+    def read_touched(self, tag: str) -> DataFrame:
+        """The current rows that share their first key with a row of one batch."""
+        versions = self.table.read_with_load(self.table.partitions(tag))
+        changed = self.table.read_tagged(tag)
+        return self.table.current(with_keys_of(versions, changed, [self.parts.key]))
+
+    def upsert(self, rows: DataFrame, tag: str) -> None:
+        """Replace the rows of the keys that occur in ``rows``."""
         if self.table.has_written(tag):
             # A streaming aggregate saves its state only when its whole batch has been read.
             rows.write.save(format="noop", mode="append")
-        append_batch(self.table, rows, tag, self._latest)
-        return self.table.read_tagged(tag)
+        append_batch(self.table, self.parts.placed(rows), tag, self._condense)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(LOAD)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", LOAD)
+    def _condense(self, versions: DataFrame) -> DataFrame:
+        return self.table.current(versions).withColumn(self.parts.name, self.parts.number())
 
 
 class EventLedger:

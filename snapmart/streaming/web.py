@@ -12,13 +12,20 @@ from snapmart.functions.datelists import collect_dates
 from snapmart.operators.activity import DAY
 from snapmart.operators.sessions import END, EVENTS, extend_sessions
 from snapmart.plans.web.devices import DEVICE_DATES, with_browser
-from snapmart.plans.web.hosts import daily_metrics
 from snapmart.plans.web.requests import PAIR, REQUEST_KEY, SESSION_GAP, hits
 from snapmart.sources.inputs import SCHEMAS
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
-from snapmart.streaming.sinks import EventLedger, UpsertTable, add_to_totals, append_batch
+from snapmart.streaming.sinks import (
+    DEFAULT_PARTS,
+    DailyParts,
+    EventLedger,
+    UpsertTable,
+    add_to_totals,
+    append_batch,
+    with_earlier_rows,
+)
 
 ALLOWED_DELAY = timedelta(hours=24)
 
@@ -51,13 +58,13 @@ class DeviceDatelists(StreamJob):
     name = "live_device_datelists"
     inputs = ("web_events",)
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, parts: int = DEFAULT_PARTS) -> None:
         super().__init__(warehouse)
         schema = (
             "user_id bigint, device_id bigint, device_activity_datelist array<date>, "
             "last_seen timestamp_ntz"
         )
-        self.datelists = UpsertTable(warehouse, self.name, schema, PAIR)
+        self.datelists = UpsertTable(warehouse, self.name, schema, PAIR, parts)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return (
@@ -79,18 +86,21 @@ class DeviceDatelists(StreamJob):
 class HostDailyMetrics(StreamJob):
     """Keeps hits and unique visitors per host and day exact, however late a row comes.
 
-    A late copy with a lesser host takes a hit, and perhaps a visitor, away from another host. So
-    the days that a batch touches are counted again from their stored hits; other days are not read.
+    A late copy with a lesser host takes a hit, and perhaps a visitor, away from another host. So a
+    batch becomes signed changes, first to the hits of each host, day and user, then to the figures.
+    Nothing is counted again, and only the parts that hold the batch's days and users are opened.
     """
 
     name = "live_host_daily_metrics"
     inputs = ("web_events",)
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, parts: int = DEFAULT_PARTS) -> None:
         super().__init__(warehouse)
-        self.hits = warehouse.table(
-            _by_day(f"{self.name}_hits", f"{_REQUEST_COLUMNS}, host string")
-        )
+        self.parts = DailyParts("user_id", parts, DAY)
+        visit = f"host string, {DAY} date, user_id bigint, hits bigint"
+        hit = f"{_REQUEST_COLUMNS}, host string"
+        self.hits = warehouse.table(self.parts.spec(f"{self.name}_hits", hit))
+        self.visits = warehouse.table(self.parts.spec(f"{self.name}_visits", visit))
         self.metrics = warehouse.table(
             _by_day(self.name, "host string, hits bigint, unique_visitors bigint")
         )
@@ -100,9 +110,38 @@ class HostDailyMetrics(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         dated = hits(batch).withColumn(DAY, F.to_date("event_time"))
-        append_batch(self.hits, dated.hint("rebalance", DAY), tag)
-        days = self.hits.partitions(tag)
-        self.metrics.replace(daily_metrics(self.hits.read(days)).hint("rebalance", DAY), days, tag)
+        append_batch(self.hits, self.parts.placed(dated), tag)
+        append_batch(self.visits, self.parts.placed(self._moved_hits(tag)), tag)
+        days = self.parts.days(self.visits.partitions(tag))
+        figures = (
+            self.metrics.read(days)
+            .unionByName(self._moved_figures(tag))
+            .groupBy("host", DAY)
+            .agg(*(F.sum(name).alias(name) for name in ("hits", "unique_visitors")))
+            .where(F.col("hits") > 0)
+        )
+        self.metrics.replace(figures.hint("rebalance", DAY), days, tag)
+
+    def _moved_hits(self, tag: str) -> DataFrame:
+        """Per host, day and user, the hits that the batch adds or takes away."""
+        before, now = F.min(F.when(~F.col("is_new"), F.col("host"))), F.min("host")
+        requests = with_earlier_rows(self.hits, tag, REQUEST_KEY).groupBy(*REQUEST_KEY)
+        return (
+            requests.agg(before.alias("before"), now.alias("now"))
+            .select("*", F.expr("stack(2, now, 1, before, -1) AS (host, change)"))
+            .where(F.isnotnull("host"))
+            .groupBy("host", F.to_date("event_time").alias(DAY), "user_id")
+            .agg(F.sum("change").alias("hits"))
+            .where(F.col("hits") != 0)
+        )
+
+    def _moved_figures(self, tag: str) -> DataFrame:
+        """The batch's change to each visit's hits, and to whether it counts as a visitor."""
+        total, change = F.sum("hits"), F.sum(F.when(F.col("is_new"), F.col("hits")).otherwise(0))
+        visitors = (total > 0).cast("long") - (total > change).cast("long")
+        visit = ["host", DAY, "user_id"]
+        visits = with_earlier_rows(self.visits, tag, visit).groupBy(*visit)
+        return visits.agg(change.alias("hits"), visitors.alias("unique_visitors")).drop("user_id")
 
     def result(self) -> DataFrame:
         return self.metrics.read().select("host", DAY, "hits", "unique_visitors")

@@ -8,15 +8,15 @@ import pytest
 from hypothesis import HealthCheck
 from hypothesis import settings as hypothesis_settings
 
-from snapmart.session import build_session
+from snapmart.session import build_session, settings
 from snapmart.sources.inputs import SCHEMAS
 from snapmart.sources.warehouse import Warehouse
 from tests.odd_rows import odd_tables
-from tests.support import AS_IF_LARGE, arrow_table, settings, write_inputs
+from tests.support import AS_IF_LARGE, arrow_table, write_inputs
 
 hypothesis_settings.register_profile(
     "spark",
-    max_examples=3,
+    max_examples=8,
     deadline=None,
     database=None,
     derandomize=True,
@@ -60,12 +60,12 @@ def frame(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -87,3 +87,10 @@ def warehouse(spark, tmp_path):
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+def _sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        message = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators import joins
+from snapmart.session import settings
 from snapmart.sources.scratch import materialise
-from tests.support import assert_rows, final_plan, largest_task_share, settings
+from tests.support import assert_rows, final_plan, largest_task_share
 
 
 @pytest.fixture

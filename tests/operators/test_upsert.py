@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators import upsert
-from tests.support import assert_rows, final_plan, settings
+from snapmart.session import settings
+from tests.support import assert_rows, final_plan
 
 SCHEMA = "version int, key string"
 

@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.checks import ConstraintViolation
 from snapmart.plans.actors import history
-from snapmart.plans.actors.dimension import actors_load, yearly_states
+from snapmart.plans.actors.dimension import actors_load, restate_snapshots, yearly_states
 from snapmart.plans.actors.duckdb_sql import ACTOR_STATES, ACTORS_HISTORY_BACKFILL
 from snapmart.plans.cumulative import MissingSnapshot
 from snapmart.sources.inputs import read_input
-from tests.support import Stopped, assert_matches_sql, assert_rows, stop_before_finishing
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    recorded_work,
+    stop_before_finishing,
+)
 
 STATES = "actor string, current_year int, quality_class string, is_active boolean"
 
@@ -50,9 +56,8 @@ def test_a_restart_does_only_the_unfinished_years(warehouse, credits, odd_dir):
     assert restarted.catch_up(1970, 2021, periods_per_load=2) == []
     stored = restarted.table.read()
     assert finished_files < set(stored.inputFiles())
-    states = stored.select(
-        "actor", "current_year", "quality_class", "is_active", F.size("films").alias("film_count")
-    )
+    film_count = F.size("films").cast("long").alias("film_count")
+    states = stored.select("actor", "current_year", "quality_class", "is_active", film_count)
     assert_matches_sql(states, ACTOR_STATES, odd_dir)
 
 
@@ -85,3 +90,31 @@ def test_restating_gives_the_full_history_and_is_repeatable(warehouse, credits,
     assert history.restate(warehouse, credits, 2020, year_end).count() == 0
     stored = warehouse.table(history.ACTORS_HISTORY).read()
     assert_matches_sql(stored, ACTORS_HISTORY_BACKFILL, odd_dir)
+
+
+def test_a_yearly_step_shuffles_no_stored_films(spark, warehouse, credits, as_if_large):
+    actors = actors_load(warehouse, credits)
+    actors.load(2020)
+    with recorded_work(spark) as work:
+        actors.load(2021)
+    assert "films" not in set.union(*work.shuffled_columns())
+
+
+def test_overlapping_restatements_end_like_a_rebuild_and_count_no_credit_twice(warehouse, frame):
+    def credit(actor, year, rating, loaded_in):
+        return actor, year, "film", 1, rating, "id", date(loaded_in, 6, 1)
+
+    early = [credit("a", 2017, 5.0, 2017), credit("a", 2018, 9.0, 2018)]
+    late = [credit("a", 2018, 9.0, 2021), credit("b", 2019, None, 2021)]
+    late.append(credit("a", 2018, 3.0, 2022))
+    actors = actors_load(warehouse, frame("actor_films", early))
+    untouched = actors.load(2017).inputFiles()
+    actors.load(2018, 2020)
+
+    years = [2018, 2019, 2020]
+    for delivered, rewritten in [(late[:2], years), (late, years), (late, [])]:
+        credits = frame("actor_films", early + delivered)
+        assert restate_snapshots(warehouse, credits, 2020, date(2020, 12, 31)) == rewritten
+        rebuilt = actors_load(warehouse, credits).advance(None, 2017, 2020, 2)
+        assert_rows(actors.table.read(), rebuilt)
+    assert set(actors.table.read([2017]).inputFiles()) == set(untouched)

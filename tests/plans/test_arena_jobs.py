@@ -5,9 +5,11 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from snapmart.operators.joins import Salting
 from snapmart.plans.arena import deliveries, duckdb_sql, exports, layout, queries, view
 from snapmart.plans.arena.analysis import analyse_matches
 from snapmart.plans.arena.exports import Exports
+from snapmart.session import settings
 from snapmart.sources.layouts import footprints, layout_files
 from tests.odd_rows import HEADER
 from tests.support import (
@@ -16,7 +18,7 @@ from tests.support import (
     assert_rows,
     final_plan,
     in_order,
-    settings,
+    recorded_work,
     sql_rows,
     stop_before_finishing,
     write_inputs,
@@ -119,3 +121,22 @@ def test_advice_recommends_the_smallest_whole_copy(spark, odd_dir):
     view_rows = len(sql_rows(duckdb_sql.MATCH_VIEW_NAMED, odd_dir))
     assert {row.row_count for row in advice.values()} == {view_rows}
     assert advice["rising"].distinct_estimates == sorted(advice["nested"].distinct_estimates)
+
+
+def test_a_merge_shuffles_no_stored_row(spark, warehouse, frame, lines, as_if_large):
+    table = warehouse.bucketed(deliveries.CURRENT_DETAILS)
+    table.replace(frame("match_details", [(f"m{n}", "p") for n in range(200)]), 16)
+    with recorded_work(spark) as work:
+        deliveries.merge(warehouse, lines)
+    (write,) = (plan for plan in work.plans if "LeftAnti" in plan and "Bucketed: true" in plan)
+    stored_side = write.partition("LeftAnti")[2].partition("Scan parquet")[0]
+    assert "Exchange" not in stored_side and "Exchange" not in write.partition("LeftAnti")[0]
+    assert table.read().count() == 202
+
+
+def test_advice_builds_and_counts_the_view_once(spark, odd_dir, as_if_large, monkeypatch):
+    monkeypatch.delattr(Salting, "measure")
+    with recorded_work(spark) as work:
+        queries.sort_order_advice(spark, odd_dir)
+    copies = [plan for plan in work.plans if "WriteFiles" in plan and "count_medals" in plan]
+    assert (len(copies), sum("SortMergeJoin" in plan for plan in copies)) == (4, 1)

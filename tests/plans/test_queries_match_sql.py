@@ -4,6 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from snapmart.plans import duckdb_sql as publishing_sql
+from snapmart.plans import publishing
 from snapmart.plans.actors import duckdb_sql as actors_sql
 from snapmart.plans.actors import queries as actors
 from snapmart.plans.arena import duckdb_sql as arena_sql
@@ -12,9 +14,16 @@ from snapmart.plans.games import duckdb_sql as games_sql
 from snapmart.plans.games import queries as games
 from snapmart.plans.web import duckdb_sql as web_sql
 from snapmart.plans.web import queries as web
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from snapmart.session import settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
-SUBJECTS = [(actors, actors_sql), (games, games_sql), (web, web_sql), (arena, arena_sql)]
+SUBJECTS = [
+    (actors, actors_sql),
+    (games, games_sql),
+    (web, web_sql),
+    (arena, arena_sql),
+    (publishing, publishing_sql),
+]
 
 CASES = {
     name.lower(): (getattr(queries, name.lower()), sql)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators.activity import DAY
-from snapmart.plans.web import daily_loads, queries
+from snapmart.plans.web import daily_loads, event_log, queries
 from snapmart.plans.web.devices import activity_bitmasks
+from snapmart.session import settings
 from snapmart.sources.inputs import read_input
 from tests.support import (
     Stopped,
@@ -15,7 +16,7 @@ from tests.support import (
     at,
     final_plan,
     jan,
-    settings,
+    recorded_work,
     shuffles,
     stop_before_finishing,
 )
@@ -34,7 +35,7 @@ def test_a_restart_across_a_months_end_ends_like_an_unbroken_run(spark, warehous
     daily_loads.catch_up(warehouse, *inputs, jan(30), FEB_2)
     for load, files in zip(loads, finished_files):
         assert files < set(load.table.read().inputFiles())
-        unbroken = load.advance(None, jan(30), FEB_2).select(*load.table.schema.names)
+        unbroken = load.advance(None, jan(30), FEB_2, 2).select(*load.table.schema.names)
         assert_rows(load.table.read(), unbroken)
 
 
@@ -47,24 +48,23 @@ def test_the_browser_is_looked_up_afresh_each_day(warehouse, frame):
     assert shuffles(activity_bitmasks(snapshot, jan(2))) == 0
 
 
-def test_a_repair_is_stored_repeatable_and_inherited(warehouse, frame):
-    punctual = frame("web_events", [(1, 7, "h", at("01-03 09:00"))])
-    late = frame("web_events", [(1, 7, "h", at("01-01 09:00")), (2, 7, "h", at("01-02 09:00"))])
-    load = daily_loads.user_devices_load(warehouse, punctual, frame("devices", [(7, "b")]))
-    load.load(jan(3))
-    for added in (1, 0):
-        repaired = daily_loads.repair_user_devices(warehouse, late, jan(3))
-        assert_rows(repaired.select("user_id", "added_dates"), [(1, added), (2, added)])
-    assert_rows(
-        load.load(jan(4)), [(1, 7, "b", [jan(3), jan(1)], jan(4)), (2, 7, "b", [jan(2)], jan(4))]
-    )
+def test_only_the_needed_columns_are_scanned(spark, sample_dir):
+    scan = final_plan(queries.device_datelist_as_of(spark, sample_dir)).split("FileScan")[-1]
+    assert "ReadSchema: struct<user_id:bigint,device_id:bigint,event_time:timestamp_ntz>" in scan
 
 
-def test_the_day_filter_and_the_columns_reach_the_scan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        scan = final_plan(queries.device_datelist_as_of(spark, sample_dir)).split("FileScan")[-1]
-    assert "LessThan(event_time,2023-02-01T00:00)" in scan
-    assert "ReadSchema: struct<user_id:bigint,device_id:bigint,event_time:timestamp_ntz>" in scan
+def test_a_step_reads_one_day_and_shuffles_no_history(spark, warehouse, sample_dir, as_if_large):
+    events = read_input(spark, sample_dir, "web_events")
+    log = event_log.start_log(warehouse, events)
+    rows_of_the_day = events.where(F.to_date("event_time") == jan(20)).count()
+    for load in daily_loads.all_loads(warehouse, log, read_input(spark, sample_dir, "devices")):
+        load.load(jan(19))
+        with settings(spark, {"spark.sql.shuffle.partitions": 7}), recorded_work(spark) as work:
+            snapshot = load.load(jan(20))
+        assert 0 < work.rows_read(event_log.EVENT_LOG.name) <= rows_of_the_day
+        assert "_stored" in "".join(work.plans)
+        assert "_stored" not in set.union(*work.shuffled_columns())
+        assert len(snapshot.inputFiles()) <= load.table.buckets(jan(20))
 
 
 def test_a_step_opens_only_its_own_day_of_a_partitioned_log(spark, warehouse, frame, tmp_path):

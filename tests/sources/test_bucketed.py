@@ -3,8 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators.joins import fan_out_join
+from snapmart.session import settings
 from snapmart.sources.bucketed import BucketedSpec
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, final_plan
 
 
 def store(warehouse, name, rows, buckets=4):
@@ -51,11 +52,10 @@ def test_a_hot_key_is_skipped_in_its_bucket_and_joined_apart(spark, warehouse, a
     assert_rows(joined, a.join(b, "key"))
 
 
-def test_a_rerun_replaces_the_table_and_a_new_catalog_finds_it(spark, warehouse):
+def test_a_rerun_replaces_the_table_and_needs_no_lasting_catalog_entry(spark, warehouse):
     store(warehouse, "rerun", numbers(spark))
     table = store(warehouse, "rerun", numbers(spark, 2), buckets=2)
-    (entry,) = spark.catalog.listTables(pattern="rerun_*")
-    spark.sql(f"DROP TABLE {entry.name}")
+    assert all(entry.isTemporary for entry in spark.catalog.listTables())
     assert_rows(table.read(), [(0, 0), (7, 1)])
     assert "Exchange" not in final_plan(table.read().groupBy("key").count())
 

@@ -1,9 +1,12 @@
+import gzip
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from snapmart.session import settings
 from snapmart.sources.csv_files import read_csv, write_csv
 from tests.odd_rows import TEXTS
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_task_share
 
 SCHEMA = "a string, b string"
 
@@ -22,3 +25,21 @@ def test_a_file_that_does_not_fit_the_schema_fails_the_job(spark, tmp_path, cont
     (tmp_path / "rows.csv").write_text(content)
     with pytest.raises(Py4JJavaError, match="rows.csv"):
         read_csv(spark, str(tmp_path / "rows.csv"), SCHEMA).collect()
+
+
+@pytest.mark.parametrize("header", ["a,b", '"a","b"'])
+def test_files_with_either_line_ending_give_the_same_rows(spark, tmp_path, header):
+    lines = [header, "x,3", '"two\r\nlines\n","4\r"', "y,", ""]
+    (tmp_path / "unix [1].csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "windows%20.csv").write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "windows.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
+    expected = [("x", "3"), ("two\r\nlines\n", "4\r"), ("y", None)]
+    assert_rows(read_csv(spark, str(tmp_path), SCHEMA), expected * 3)
+
+
+def test_a_file_of_single_lines_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b"a,b\r\n" + b'"x,""y",3\r\n' * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        rows = read_csv(spark, str(tmp_path / "rows.csv"), SCHEMA, single_line=True)
+        assert largest_task_share(rows) < 0.2
+        assert_rows(rows, [('x,"y', "3")] * 1000)

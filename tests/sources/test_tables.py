@@ -19,10 +19,17 @@ GRADES = TableSpec(
 )
 FIRST_ROWS = [(1, "a", "good"), (2, "a", None)]
 
+without_key = pytest.mark.parametrize("spec", [replace(GRADES, key=())], ids=["no key"])
+
+
+@pytest.fixture
+def spec():
+    return GRADES
+
 
 @pytest.fixture
-def table(warehouse, frame):
-    table = warehouse.table(GRADES)
+def table(warehouse, frame, spec):
+    table = warehouse.table(spec)
     table.replace(frame(GRADES.schema, FIRST_ROWS))
     return table
 
@@ -88,6 +95,13 @@ def test_sql_sees_the_current_rows_under_the_tables_name(warehouse, table, frame
     assert_rows(warehouse.sql("SELECT name FROM Grades WHERE year = 2"), [("b",)])
 
 
+def test_an_append_cannot_bypass_the_key(table, frame):
+    with pytest.raises(ConstraintViolation, match="has a key"):
+        table.append(frame(GRADES.schema, FIRST_ROWS[:1]))
+    assert_rows(table.read(), FIRST_ROWS)
+
+
+@without_key
 def test_a_tagged_write_happens_once(table, frame):
     for _ in range(2):
         table.append(frame(GRADES.schema, [(2, "b", None)]), tag="delivery-7")
@@ -97,6 +111,7 @@ def test_a_tagged_write_happens_once(table, frame):
     assert table.partitions("delivery-7") == [2]
 
 
+@without_key
 def test_compaction_rewrites_only_crowded_partitions(table, frame):
     untouched = table.read([1]).inputFiles()
     table.append(frame(GRADES.schema, [(2, "b", None)]))

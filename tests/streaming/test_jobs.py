@@ -1,6 +1,7 @@
 """Streaming results depend neither on batch boundaries nor on stops in the middle of a batch."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from tests.support import (
     assert_rows,
     at,
     jan,
+    recorded_work,
     stop_after_finishing,
 )
 
@@ -113,8 +115,12 @@ def test_a_late_request_joins_two_sessions_across_midnight(warehouse, feed):
 def test_late_credits_leave_no_superseded_run(warehouse, feed, odd_dir):
     job, credits = actors.ActorsHistory(warehouse, 2021), odd_tables()["actor_films"]
     feed(job, credits[::3])
+    warehouse.publish("streamed")
     feed(job, credits[1::3], stops=2)
     assert_matches_sql(feed(job, credits[2::3]), ACTOR_RUNS, odd_dir)
+    assert_matches_sql(warehouse.sql(f"SELECT * FROM {job.name}"), ACTOR_RUNS, odd_dir)
+    published = warehouse.spark.newSession().table(f"streamed.{job.name}")
+    assert_matches_sql(published, ACTOR_RUNS, odd_dir)
 
 
 def test_a_player_returns_to_the_board_with_their_full_record(warehouse, feed):
@@ -139,3 +145,33 @@ def test_tables_without_their_saved_progress_are_refused(warehouse, frame, feed)
     job.store(frame("web_events", [request(1, 1, "01-01 09:00")]), "batch0")
     with pytest.raises(RuntimeError, match="no progress"):
         feed(job, [request(2, 1, "01-01 09:00")])
+
+
+def history_of(name, count):
+    """Made-up rows of an input table, each under a key of its own."""
+    row = {
+        "web_events": lambda n: request(n, n, "01-01 09:00"),
+        "actor_films": lambda n: (f"actor {n}", 2020, "film", 1, 5.0),
+        "match_details": lambda n: ("match", f"player {n}", str(n)),
+        "arena_matches": lambda n: (f"match {n}", "map"),
+        "medals_matches_players": lambda n: (f"match {n}", "player", "7", "1"),
+    }[name]
+    return list(map(row, range(count)))
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        web.HostDailyMetrics,
+        web.DeviceDatelists,
+        partial(actors.ActorsHistory, last_year=2021),
+        partial(arena.PlayerLeaderboard, top=3),
+        arena.MapMedalTotals,
+    ],
+)
+def test_a_small_batch_reads_a_small_share_of_a_large_history(spark, warehouse, feed, make_job):
+    job, stored_rows = make_job(warehouse, parts=50), 10_000
+    feed(job, *(history_of(name, stored_rows) for name in job.inputs))
+    with recorded_work(spark) as work:
+        feed(job, *(history_of(name, 1) for name in job.inputs))
+    assert work.plans and work.rows_read(job.name) < stored_rows / 10

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
@@ -15,10 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapmart.operators.joins import ROWS_PER_SALT_SETTING
+from snapmart.session import settings
 from snapmart.sources import loads
 from snapmart.sources.inputs import SCHEMAS
 
@@ -87,7 +89,8 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = duckdb_over(data_dir).sql(sql)
-    assert result.columns == list(expected.columns)
+    columns = from_arrow_schema(expected.limit(0).arrow().schema, prefer_timestamp_ntz=True)
+    assert result.dtypes == [(column.name, column.dataType.simpleString()) for column in columns]
     assert_rows(result, expected.fetchall())
 
 
@@ -108,20 +111,50 @@ def largest_task_share(result: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@dataclass
+class Work:
+    """What the SQL executions of a block did, from Spark's own records of them.
+
+    Attributes:
+        plans: The description of each final plan.
+        scans: The description of each file scan, with the rows that it read.
+    """
+
+    plans: list[str] = field(default_factory=list)
+    scans: list[tuple[str, int]] = field(default_factory=list)
+
+    def rows_read(self, location: str = "") -> int:
+        return sum(rows for scan, rows in self.scans if location in scan)
+
+    def shuffled_columns(self) -> list[set[str]]:
+        """The names of the columns that each shuffle carries."""
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(self.plans))
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def recorded_work(spark: SparkSession) -> Iterator[Work]:
+    """Yields a record that is filled in when the block ends."""
+    store, work = spark._jsparkSession.sharedState().statusStore(), Work()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_execution() + 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield work
+    for number in range(first, last_execution()):
+        work.plans.append(store.execution(number).get().physicalPlanDescription())
+        shown = store.executionMetrics(number).mkString("|")
+        values = dict(entry.split(" -> ", 1) for entry in shown.split("|") if entry)
+        for node in as_list(store.planGraph(number).allNodes()):
+            if node.name().startswith("Scan parquet"):
+                metrics = {each.name(): each.accumulatorId() for each in as_list(node.metrics())}
+                count = values.get(str(metrics["number of output rows"]), "0")
+                work.scans.append((node.desc(), int(count.replace(",", ""))))
 
 
 class Stopped(Exception):

@@ -40,7 +40,16 @@ def test_the_daily_routine(warehouse, odd_dir, tmp_path, capsys):
 
     run(warehouse, odd_dir, "list_obsolete")
     listed = capsys.readouterr().out.split()
-    assert listed and all("user_devices_cumulated" in path for path in listed)
+    assert listed and all("load=00000002-" in path for path in listed)
+
+
+def test_loads_use_the_log_once_a_refresh_has_started_it(warehouse, odd_dir, empty_dir):
+    run(warehouse, odd_dir, "refresh_activity 2023-01-30 2023-01-30")
+    run(warehouse, odd_dir, "ingest_events 2023-01-31 9999-12-31", "publish routine")
+    run(warehouse, empty_dir, "repair_activity 2023-01-01 --through 2023-01-30")
+    run(warehouse, empty_dir, "load_activity 2023-01-31")
+    stored = warehouse.spark.table(f"routine.{HOST_ACTIVITY.name}")
+    assert_matches_sql(stored.where(stored[0] == jan(31)), HOST_ACTIVITY_DAILY_LOAD, odd_dir)
 
 
 def test_a_stream_stops_once_it_has_caught_up(warehouse, tmp_path):
