@@ -31,7 +31,7 @@ class Memory:
 
     buffer_bytes: int = 24 << 20
     block: int = 1 << 15
-    small_text: int = 1 << 19
+    small_text: int = 1 << 20
 
 
 class Tape:
@@ -76,7 +76,7 @@ class DiskQueue:
         if len(self._front):
             early = records["key"] < self._front["key"][-1]
             if early.any():
-                self._front = _merged([self._front, records.compress(early)])
+                self._front = _inserted(self._front, records.compress(early))
                 records = records.compress(~early)
         if len(records):
             self._arrived.append(records)
@@ -135,9 +135,24 @@ def _least_records(runs: Sequence[np.ndarray], bound: float, wanted: int) -> lis
 
 
 def _merged(parts: Sequence[np.ndarray]) -> np.ndarray:
-    # NumPy copies records field by field unless they are viewed as plain bytes.
-    dtype = parts[0].dtype
-    plain = np.dtype((np.void, dtype.itemsize))
-    records = np.concatenate([part.view(plain) for part in parts]).view(dtype)
+    records = np.concatenate([_as_bytes(part) for part in parts]).view(parts[0].dtype)
     keys = np.ascontiguousarray(records["key"])
     return records if (keys[:-1] <= keys[1:]).all() else records.take(stable_order(keys))
+
+
+def _inserted(run: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """The same as merging, but without sorting the run again when the records are few."""
+    if len(records) * _LEAST_QUOTA > len(run):
+        return _merged([run, records])
+    records = records.take(records["key"].argsort(kind="stable"))
+    cuts = np.searchsorted(run["key"], records["key"], "right").tolist()
+    old, new = _as_bytes(run), _as_bytes(records)
+    parts = [old[: cuts[0]]]
+    for n, (start, end) in enumerate(zip(cuts, [*cuts[1:], None])):
+        parts += new[n : n + 1], old[start:end]
+    return np.concatenate(parts).view(run.dtype)
+
+
+def _as_bytes(records: np.ndarray) -> np.ndarray:
+    """NumPy copies records field by field unless they are viewed as plain bytes."""
+    return records.view((np.void, records.itemsize))

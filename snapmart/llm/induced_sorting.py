@@ -14,11 +14,13 @@ streamed. The text is the exception: it is read at random, through a memory map
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from snapmart.llm.arrays import floor_log2, range_minima, stable_order
+from snapmart.llm.arrays import changes, floor_log2, range_minima, stable_order
 from snapmart.llm.external_memory import DiskQueue, Memory, Tape
 from snapmart.llm.suffix_search import STOP, suffix_array
 
@@ -29,8 +31,6 @@ LONGEST_LIMIT = 2**16 - 2
 
 _UNBOUNDED = LONGEST_LIMIT + 1
 _NAMED = np.dtype([("key", np.int64), ("name", np.int64)])
-# ``source`` numbers the block that induced a tuple. ``common`` and ``after`` are the least common
-# prefix within that block since the last inducer of the same key, and after the tuple's own.
 _TUPLE = np.dtype(
     [
         ("key", np.int64),
@@ -55,8 +55,9 @@ def sort_suffixes(text: np.ndarray, limit: int, memory: Memory = Memory()) -> It
     names = _name_valleys(text, memory)
     ranked = _turned(sort_suffixes(names, (limit + 1) // 2, memory), memory)
     valleys = _recorded(_valleys(text, memory), np.int64, memory)
-    upwards = _Sweep(text, +1, limit, memory).run(_in_symbols(ranked, valleys, text, limit))
-    for positions, common, _ in _Sweep(text, -1, limit, memory).run(_slopes(upwards, memory)):
+    upwards = _SortingSweep(text, +1, memory, limit).run(_in_symbols(ranked, valleys, text, limit))
+    downwards = _SortingSweep(text, -1, memory, limit).run(_slopes(upwards, memory))
+    for positions, common, _ in downwards:
         yield positions, common
 
 
@@ -78,13 +79,13 @@ def _valleys(text: np.ndarray, memory: Memory) -> Iterator[np.ndarray]:
 
 def _name_valleys(text: np.ndarray, memory: Memory) -> np.ndarray:
     """For each valley in text order, a number that ranks the stretch up to the next valley."""
-    upwards = _Sweep(text, +1, None, memory)
+    upwards = _NamingSweep(text, +1, memory)
     for positions in _valleys(text, memory):
-        upwards.seed(positions, np.ones(len(positions), np.uint16))
+        upwards.seed(positions, 1)
     by_position, name = DiskQueue(_NAMED, memory), len(text)
-    downwards = _Sweep(text, -1, None, memory).run(_slopes(upwards.run(()), memory))
+    downwards = _NamingSweep(text, -1, memory).run(_slopes(upwards.run(()), memory))
     for positions, same, induced in downwards:
-        names = name - np.cumsum(same == 0)
+        names = name - np.cumsum(~same)
         name = names[-1]
         at = np.flatnonzero(induced & (positions > 0))
         at = at[text[positions[at] - 1] > text[positions[at]]]
@@ -110,24 +111,22 @@ def _in_symbols(
         previous = positions[-1]
 
 
-class _Sweep:
+class _Sweep(ABC):
     """One pass of induction, upwards (+1) or downwards (-1) through the order of suffixes.
 
     A tuple's key is twice its first symbol, times the direction, plus one for a seed: seeds follow
-    the induced suffixes that start with the same symbol. Without a ``limit`` the sweep only names:
-    ``common`` is then 1 where a suffix equals its neighbour as far as their seeds, and else 0.
+    the induced suffixes that start with the same symbol.
     """
 
-    def __init__(self, text: np.ndarray, direction: int, limit: int | None, memory: Memory) -> None:
-        self._text, self._scale, self._limit = text, np.int64(2 * direction), limit
+    def __init__(self, text: np.ndarray, direction: int, memory: Memory) -> None:
+        self._text, self._scale = text, np.int64(2 * direction)
         self._queue = DiskQueue(_TUPLE, memory)
-        self._minima = _BlockMinima()
-        self._last = np.array([(np.iinfo(np.int64).min, 0, 0, 0, 0)], _TUPLE)[0]
+        self._last = np.array([(-(2**62), 0, 0, 0, 0)], _TUPLE)[0]
         if direction > 0:
             final = len(text) - 1
             self._queue.push(np.array([(self._scale * text[final], final, 0, 0, 0)], _TUPLE))
 
-    def seed(self, positions: np.ndarray, common: np.ndarray) -> np.ndarray:
+    def seed(self, positions: np.ndarray, common: np.ndarray | int) -> np.ndarray:
         """Queue suffixes whose order is taken as given, and return their keys."""
         seeds = np.zeros(len(positions), _TUPLE)
         seeds["key"] = self._scale * self._text[positions] + 1
@@ -145,64 +144,105 @@ class _Sweep:
         reach = len(self._text)
         while len(tuples := self._queue.peek(up_to)[:reach]):
             keys, positions = tuples["key"], tuples["position"]
-            earlier_keys = self._scale * self._text[positions - 1]
+            earlier_keys = self._scale * self._text.take(positions - 1)
             inducers = np.flatnonzero((earlier_keys >= keys) & (positions > 0))
-            # The block ends where a suffix that it induces itself would have to come.
-            count = len(keys)
             if len(inducers):
-                count = np.count_nonzero(keys <= earlier_keys[inducers].min())
-            reach = 4 * count + 1024
-            self._queue.drop(count)
-
-            induced = keys[:count] & 1 == 0
-            common = self._common_prefixes(tuples[:count], induced)
-            inducers = inducers[: np.searchsorted(inducers, count)]
-            self._induce(inducers, earlier_keys, positions, common)
-            yield positions[:count], common, induced
-
-    def _common_prefixes(self, tuples: np.ndarray, induced: np.ndarray) -> np.ndarray:
-        """Neighbours with one first symbol share one symbol more than their inducers do."""
-        keys, sources, common = tuples["key"], tuples["source"], tuples["common"].copy()
-        last, self._last = self._last, tuples[-1]
-        keys_before, sources_before = _shifted(keys, last["key"]), _shifted(sources, last["source"])
-        same_key = keys == keys_before
+                # The block ends where a suffix that it induces itself would have to come.
+                tuples = tuples[: bisect_right(keys, earlier_keys[inducers].min())]
+                inducers = inducers[: inducers.searchsorted(len(tuples))]
+            reach = 2 * len(tuples) + 1024
+            self._queue.drop(len(tuples))
+
+            earlier = np.zeros(len(inducers), _TUPLE)
+            earlier["key"], earlier["position"] = earlier_keys[inducers], positions[inducers] - 1
+            induced = tuples["key"] & 1 == 0
+            likeness = self._likeness(tuples, induced)
+            self._queue.push(self._passed_on(earlier, inducers, likeness))
+            self._last = tuples[-1]
+            yield tuples["position"], likeness, induced
+
+    @abstractmethod
+    def _likeness(self, tuples: np.ndarray, induced: np.ndarray) -> np.ndarray:
+        """How alike each suffix of a block is to the one before it."""
+
+    @abstractmethod
+    def _passed_on(
+        self, earlier: np.ndarray, inducers: np.ndarray, likeness: np.ndarray
+    ) -> np.ndarray:
+        """The tuples that a block induces, with what they need to know of their inducers."""
+
+    def _before(self, tuples: np.ndarray, field: str) -> np.ndarray:
+        return _shifted(tuples[field], self._last[field])
+
+
+class _NamingSweep(_Sweep):
+    """Tells whether neighbours are equal as far as their seeds.
+
+    A tuple's ``source`` numbers the run of equal suffixes that its inducer belongs to.
+    """
+
+    _runs = 0
+
+    def _likeness(self, tuples: np.ndarray, induced: np.ndarray) -> np.ndarray:
+        same_key, same_source = (tuples[f] == self._before(tuples, f) for f in ("key", "source"))
+        return same_key & np.where(induced, same_source, tuples["common"] > 0)
+
+    def _passed_on(
+        self, earlier: np.ndarray, inducers: np.ndarray, likeness: np.ndarray
+    ) -> np.ndarray:
+        runs = self._runs + np.cumsum(~likeness)
+        earlier["source"], self._runs = runs[inducers], runs[-1]
+        return earlier
+
+
+class _SortingSweep(_Sweep):
+    """Gives neighbours' common prefixes: with one first symbol, one more than their inducers'.
+
+    That is the least common prefix between the two inducers, which may lie in different blocks. So
+    a tuple's ``source`` numbers its inducer's block, and ``common`` and ``after`` are the least
+    values in that block since the previous inducer of the same key and after its own.
+    """
+
+    def __init__(self, text: np.ndarray, direction: int, memory: Memory, limit: int) -> None:
+        super().__init__(text, direction, memory)
+        self._limit, self._minima = limit, _BlockMinima()
+
+    def _likeness(self, tuples: np.ndarray, induced: np.ndarray) -> np.ndarray:
+        sources, sources_before = tuples["source"], self._before(tuples, "source")
+        common, step = tuples["common"].copy(), tuples["key"] - self._before(tuples, "key")
+        same_key = step == 0
 
         apart = np.flatnonzero(same_key & (sources != sources_before))
         if len(apart):
             between = self._minima.between(sources_before[apart], sources[apart])
-            after = _shifted(tuples["after"], last["after"])[apart]
+            after = self._before(tuples, "after")[apart]
             common[apart] = np.minimum(common[apart], np.minimum(between, after))
-        if self._limit is None:
-            return common * same_key
-
         common = np.minimum(common + induced, self._limit) * same_key
-        seams = np.flatnonzero(~induced & (keys - 1 == keys_before))
+
+        seams = np.flatnonzero((step == 1) & ~induced)
         if len(seams):
-            positions = tuples["position"]
-            neighbours = _shifted(positions, last["position"])[seams]
-            common[seams] = _compare(self._text, positions[seams], neighbours, 1, self._limit)
+            pairs = tuples["position"][seams], self._before(tuples, "position")[seams]
+            common[seams] = _compare(self._text, *pairs, 1, self._limit)
         return common
 
-    def _induce(
-        self, inducers: np.ndarray, keys: np.ndarray, positions: np.ndarray, common: np.ndarray
-    ) -> None:
-        source = self._minima.append(common.min())
-        if not len(inducers):
-            return
-        inducers = inducers[stable_order(keys[inducers])]
-        keys = keys[inducers]
-        lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
-        since = _shifted(inducers + 1, 0)
-        since[lasts[:-1] + 1] = 0
+    def _passed_on(
+        self, earlier: np.ndarray, inducers: np.ndarray, likeness: np.ndarray
+    ) -> np.ndarray:
+        earlier["source"] = self._minima.append(likeness.min())
+        if not len(earlier):
+            return earlier
+        order = stable_order(earlier["key"])
+        earlier, ends = earlier.take(order), inducers[order] + 1
+        lasts = np.flatnonzero(changes(earlier["key"][::-1])[::-1])
+        starts = _shifted(ends, 0)
+        starts[lasts[:-1] + 1] = 0
         minima = range_minima(
-            np.append(common, np.uint16(_UNBOUNDED)),
-            np.concatenate((since, inducers[lasts] + 1)),
-            np.concatenate((inducers + 1, np.full(len(lasts), len(common) + 1))),
+            np.append(likeness, np.uint16(_UNBOUNDED)),
+            np.concatenate((starts, ends[lasts])),
+            np.concatenate((ends, np.full(len(lasts), len(likeness) + 1))),
         )
-        tuples = np.zeros(len(inducers), _TUPLE)
-        tuples["key"], tuples["position"], tuples["source"] = keys, positions[inducers] - 1, source
-        tuples["common"], tuples["after"][lasts] = minima[: len(keys)], minima[len(keys) :]
-        self._queue.push(tuples)
+        earlier["common"], earlier["after"][lasts] = minima[: len(ends)], minima[len(ends) :]
+        return earlier
 
 
 class _BlockMinima:

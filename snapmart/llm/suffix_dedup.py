@@ -59,7 +59,7 @@ def remove_repeated_bytes(
     docs: DataFrame,
     window: int = 100,
     *,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 8 << 20,
     segments_per_anchor: int = 2000,
     memory: Memory = Memory(),
 ) -> DataFrame:
