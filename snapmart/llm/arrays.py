@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 19
-"""Texts are worked on in chunks of about this size, so that their arrays stay in the CPU's cache."""
+"""Texts are worked on in chunks of about this size, which keeps their arrays small and fast."""
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -66,7 +66,7 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``, several times as fast, for keys whose range times their count fits 63 bits."""
+    """A faster stable ``argsort``, for keys whose range times their count fits 62 bits."""
     bits = len(keys).bit_length()
     packed = (keys.astype(np.int64) << bits) + np.arange(len(keys))
     packed.sort()
@@ -96,7 +96,7 @@ def list_column(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListAr
 
 
 def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut rows of these sizes into (start, length) chunks of about ``limit``, never splitting one."""
+    """Cut rows of these sizes into (start, length) chunks of about ``limit``."""
     starts, lengths = runs(changes(offsets_of(sizes)[:-1] // limit))
     return zip(starts.tolist(), lengths.tolist())
 

@@ -63,12 +63,13 @@ def find_contamination(
 
     * ``n_words``, ``n_hit`` and ``hit_words``, the places of the hit words from 0.
     * ``item_ids``: the distinct ids of the items that occur, as sorted strings.
-    * ``longest_match``: ``length`` and ``start`` in words, the last of equal ones; null without hits.
+    * ``longest_match``: its ``length`` and ``start`` in words, the last of equal ones; or null.
     * ``contaminated``: whether there are hits and they reach the rule's share.
 
     A null or empty text, on either side, has no words; long ones are searched whole. An item
     without an id hits words but is not listed, and a repeated item is listed once. Repeated
-    documents each get their result. An empty benchmark hits nothing, and no documents give no rows.
+    documents each get their result. Other columns pass through unless named like a result. An empty
+    benchmark hits nothing, and no documents give no rows.
     """
     rows, name = _with_overlap(docs, benchmark, rule)
     overlap = F.col(name)
@@ -159,7 +160,7 @@ class _Items:
 
     def __init__(self, block: pa.Table, window: int) -> None:
         words, offsets = _words(block["text"].combine_chunks())
-        self._ids = block["item_id"].combine_chunks()
+        self._ids, self._window = block["item_id"].combine_chunks(), window
         self._vocabulary = words.unique()
         self._patterns = self._numbered(words, offsets)
         counts = np.diff(offsets)
@@ -183,7 +184,8 @@ class _Items:
 
         owner = np.searchsorted(starts, matched, "right") - 1
         best = np.zeros(len(texts), np.int64)
-        np.maximum.at(best, owner, longest[matched].astype(np.int64) << 32 | matched - starts[owner])
+        length_and_start = longest[matched].astype(np.int64) << 32 | matched - starts[owner]
+        np.maximum.at(best, owner, length_and_start)
         best_fields = [(best >> 32).astype(np.int32), best.astype(np.int32)]
 
         item_offsets = np.searchsorted(pairs >> 32, np.arange(len(starts)))
@@ -202,7 +204,7 @@ class _Items:
         suffixes = suffix_array(shard)
         longest = np.zeros(len(shard), np.int32)
         pairs = [np.zeros(0, np.int64)]
-        for length, pattern, low, high in search(shard, suffixes, self._patterns):
+        for length, pattern, low, high in search(shard, suffixes, self._patterns, self._window):
             counting = np.flatnonzero(self._needed[pattern] <= length)
             distinct = counting[np.unique(low[counting], return_index=True)[1]]
             longest[suffixes[spread(low[distinct], (high - low)[distinct])]] = length
@@ -212,7 +214,8 @@ class _Items:
             for item, own in zip(items, np.split(windows, firsts[1:])):
                 own = own[np.unique(low[own], return_index=True)[1]]
                 positions = suffixes[spread(low[own], high[own] - low[own])]
-                pairs.append(np.unique(np.searchsorted(starts, positions, "right") - 1) << 32 | item)
+                texts = np.unique(np.searchsorted(starts, positions, "right") - 1)
+                pairs.append(texts << 32 | item)
         return longest, np.sort(np.concatenate(pairs))
 
     def _numbered(self, words: pa.ChunkedArray, offsets: np.ndarray) -> np.ndarray:

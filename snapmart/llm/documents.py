@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("id", "variant")
-KEY_SCHEMA = "id long, variant int"
+KEY_SCHEMA = "id long, variant long"
 MISSING_ID = 2**63 - 1
 
 
@@ -29,7 +29,7 @@ def text_or_empty() -> Column:
 def key_columns() -> list[Column]:
     """The columns :data:`KEY`, which are never null."""
     identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(MISSING_ID))
-    return [identifier.alias("id"), F.hash(text_or_empty()).alias("variant")]
+    return [identifier.alias("id"), F.xxhash64(text_or_empty()).alias("variant")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of ``results``, which has at most one row per :data:`KEY`, to the documents."""
+    """Add the columns of ``results``, which has at most one row per :data:`KEY`."""
     own, theirs, packed = unused_name(), unused_name(), unused_name()
     values = F.struct(*(name for name in results.columns if name not in KEY))
     joined = docs.withColumn(own, F.struct(*key_columns())).join(
@@ -63,17 +63,6 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return _unpack(joined.drop(own, theirs), packed)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose :data:`KEY` is not among the unwanted ones, with their columns unchanged."""
-    own, theirs = unused_name(), unused_name()
-    kept = docs.withColumn(own, F.struct(*key_columns())).join(
-        unwanted.select(F.struct(*KEY).alias(theirs)),
-        [F.col(own)[part] == F.col(theirs)[part] for part in KEY],
-        "left_anti",
-    )
-    return kept.drop(own)
-
-
 def _unpack(rows: DataFrame, packed: str) -> DataFrame:
     names = rows.schema[packed].dataType.names
     return rows.withColumns({name: F.col(packed)[name] for name in names}).drop(packed)

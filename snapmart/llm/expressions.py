@@ -18,7 +18,7 @@ def words_of(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once and use it in ``body``, where a lambda would recompute it per element."""
+    """Compute a value once for ``body``, where a lambda would recompute it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -268,8 +268,8 @@ class _BlockMinima:
         """The minimum over the blocks strictly between each pair of numbers."""
         gaps = lasts - firsts - 1
         level = floor_log2(np.maximum(gaps, 1))
-        minima = np.minimum(self._table[firsts + (1 << level), level], self._table[lasts - 1, level])
-        return np.where(gaps > 0, minima, _UNBOUNDED)
+        halves = self._table[firsts + (1 << level), level], self._table[lasts - 1, level]
+        return np.where(gaps > 0, np.minimum(*halves), _UNBOUNDED)
 
 
 def _sort_in_memory(text: np.ndarray, limit: int, memory: Memory) -> Iterator[Block]:

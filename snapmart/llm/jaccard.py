@@ -1,56 +1,30 @@
 """Groups of near copies: the connected components of an exact Jaccard join on word shingles.
 
-1. A set with too many shingles that no other has can be similar to nothing and is set aside.
-   Equal sets become one node.
-2. The other nodes meet in buckets by their :mod:`snapmart.llm.partenum` signatures.
-3. A bucket's members are compared with one pivot, not with each other, and the links are merged
-   into components. That settles a large group of copies in linear work.
-4. What is left is compared in full, but only across components, so no link that matters is lost.
-
-Sets are fetched only for pairs that their fixed-size *profiles* cannot rule out. A profile has the
-set's size, its number of shared shingles and a parity bitmap of those (Sandes, Teodoro and Melo,
-"Bitmap filter", 2020): two sets differ in at least as many shingles as their bitmaps do in bits.
+Texts that are provably unlike all others are set aside, equal sets become one node, and
+:mod:`snapmart.llm.set_join` joins those nodes by their PartEnum signatures.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.llm.documents import (
-    KEY,
-    MISSING_ID,
-    attach,
-    key_columns,
-    keyed_texts,
-    unused_name,
-    without,
-)
+from snapmart.llm.documents import KEY, MISSING_ID, attach, key_columns, keyed_texts, unused_name
 from snapmart.llm.partenum import PartEnum
+from snapmart.llm.set_join import obvious_loners, similar_components, with_component
 from snapmart.llm.shingles import shingle_sets
 from snapmart.llm.steps import store_step
-from snapmart.operators.graph import connected_members
-from snapmart.operators.joins import fan_out_join
-from snapmart.session import shuffle_partitions
-from snapmart.sources.folders import Folder
+from snapmart.operators.joins import lookup
 from snapmart.sources.scratch import workspace
 
-_BITMAP = tuple(f"bits_{word}" for word in range(8))
-_PROFILE = ("node", "size", "shared", *_BITMAP)
-_MEMBER = (*_PROFILE, "component", "probes")
-_PAIRS_PER_ENTRY = 8
-
 
 def near_copy_groups(docs: DataFrame, width: int = 5, scheme: PartEnum = PartEnum()) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the least id that a chain of similar texts reaches.
 
     Sets are those of :func:`snapmart.llm.shingles.shingle_sets`, over whole texts. A similarity
     exactly at the threshold links. A null, empty or blank text is linked with nothing. Repeated
-    rows stay and get the same result. ``component_id`` is null only if no member has an id. An
-    empty table gives an empty result.
+    rows stay and get the same result. ``component_id`` is null only if no member has an id. Other
+    columns pass through unless named like a result, and an empty table gives an empty result.
     """
     component = F.nullif(F.col("leader.id"), F.lit(MISSING_ID)).alias("component_id")
     groups = _leaders(docs, width, scheme)
@@ -62,195 +36,35 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, scheme: PartEnum = PartE
 
     Ties are broken by a hash. Of rows that agree in id and text one stays, even without words.
     """
+    *key, content, place = (unused_name() for _ in range(len(KEY) + 2))
     followers = _leaders(docs, width, scheme).where(F.struct(*KEY) != F.col("leader"))
-    content = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
-    place, order = unused_name(), unused_name()
-    copies = Window.partitionBy(*key_columns()).orderBy(order)
-    numbered = without(docs.withColumn(order, content), followers)
-    numbered = numbered.withColumn(place, F.row_number().over(copies))
-    return numbered.where(F.col(place) == 1).drop(place, order)
+    return (
+        docs.withColumn(content, F.xxhash64(F.struct("*").dropFields("text").cast("string")))
+        .withColumns(dict(zip(key, key_columns())))
+        .join(followers.select(*KEY).toDF(*key), key, "left_anti")
+        .withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(content)))
+        .where(F.col(place) == 1)
+        .drop(*key, content, place)
+    )
 
 
 def _leaders(docs: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """Each document key with the ``size`` of its set and the least key of its group as ``leader``."""
+    """Each document key with its set's ``size``, and the least key of its group as ``leader``."""
     texts, own_key = keyed_texts(docs), F.struct(*KEY)
     with workspace(docs.sparkSession) as steps:
-        # Most texts are proven unlike all others by half as many shingles again as they may miss.
-        sampled = _private_shingles(shingle_sets(texts, width), KEY, 3 * (100 - scheme.percent) // 2)
-        first_look = sampled.agg((F.col("size") - F.count("*")).alias("shared"))
-        loners = store_step(first_look.where(~_may_link(scheme)).select(*KEY, "size"), steps)
-
+        loners = store_step(obvious_loners(shingle_sets(texts, width), KEY, scheme), steps)
         others = shingle_sets(texts.join(loners, list(KEY), "left_anti"), width)
         members = store_step(others.withColumn("node", F.monotonically_increasing_id()), steps)
-        nodes = store_step(
-            members.where(F.col("size") > 0).groupBy("digest").agg(F.min("node").alias("node")),
-            steps,
-        )
+
+        equal_sets = members.where(F.col("size") > 0).groupBy("digest")
+        nodes = store_step(equal_sets.agg(F.min("node").alias("node")), steps)
         sets = members.select("node", "size", "shingles").join(nodes, "node", "left_semi")
-        labels = _components(_linkable(sets, scheme, steps), scheme, steps)
+        nodes = store_step(with_component(nodes, similar_components(sets, scheme, steps)), steps)
 
-        labelled = members.select(*KEY, "size", "digest").join(
-            store_step(_with_component(nodes, labels), steps), "digest", "left"
-        )
+        labelled = lookup(members.select(*KEY, "size", "digest"), nodes, ["digest"])
         labelled = store_step(labelled.select(*KEY, "size", "component").distinct(), steps)
         least = store_step(labelled.groupBy("component").agg(F.min(own_key).alias("least")), steps)
-        grouped = labelled.join(least, "component", "left").unionByName(loners, True)
-        return store_step(grouped.select(*KEY, "size", F.coalesce("least", own_key).alias("leader")))
-
-
-def _private_shingles(sets: DataFrame, owner: tuple[str, ...], percent: int = 100) -> GroupedData:
-    """The shingles in a share of the domain that occur only once, grouped by their set."""
-    columns = (*owner, "size")
-    return (
-        sets.select(*columns, F.explode("shingles").alias("shingle"))
-        .where(F.pmod("shingle", F.lit(100)) < percent)
-        .groupBy("shingle")
-        .agg(F.count("*").alias("sets"), *(F.min(name).alias(name) for name in columns))
-        .where(F.col("sets") == 1)
-        .groupBy(*columns)
-    )
-
-
-def _may_link(scheme: PartEnum) -> Column:
-    """The best partner that a set can have consists of exactly its ``shared`` shingles."""
-    return scheme.is_similar(F.col("shared"), F.col("size"), F.col("shared"))
-
-
-def _linkable(sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
-    """The sets that may have a link, with their profiles."""
-
-    def bit(shingle: Column, word: int) -> Column:
-        place = F.shiftrightunsigned(shingle, 40).cast("int")
-        weight = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-        return F.when(F.shiftright(place, 6) % len(_BITMAP) == word, weight).otherwise(0)
-
-    def without_private(name: str, word: int) -> Column:
-        """Flipping the bits of all shingles flips those of the private ones back."""
-        return F.aggregate("shingles", F.zeroifnull(name), lambda b, s: b.bitwiseXOR(bit(s, word)))
-
-    bitmaps = (F.bit_xor(bit(F.col("shingle"), n)).alias(name) for n, name in enumerate(_BITMAP))
-    private = _private_shingles(sets, ("node",)).agg(F.count("*").alias("private"), *bitmaps)
-    linkable = (
-        sets.join(store_step(private.drop("size"), steps), "node", "left")
-        .withColumn("shared", F.col("size") - F.zeroifnull("private"))
-        .where(_may_link(scheme))
-        .withColumns({name: without_private(name, n) for n, name in enumerate(_BITMAP)})
-    )
-    return store_step(linkable.select(*_PROFILE, "shingles"), steps)
-
-
-def _components(sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
-    """A ``component`` for every ``node`` that has a link."""
-    signatures = scheme.signatures(sets.select("node", "shingles"))
-    ends = F.min("node").alias("first"), F.max("node").alias("last")
-    loads = signatures.groupBy("signature").agg(F.count("*").alias("load"), *ends)
-    loads = store_step(loads.where(F.col("load") > 1), steps)
-    # Most buckets hold two nodes, and the aggregate has already named those.
-    pending = [_with_profiles(loads.where(F.col("load") == 2), sets)]
-    entries = _bucket_entries(signatures, loads.where(F.col("load") > 2), sets, steps)
-
-    links, buckets, work = [], _open_buckets(entries, steps), math.inf
-    while True:
-        facing = entries.join(buckets, "signature")
-        pending.append(_probed(facing.select(F.struct(*_MEMBER).alias("a"), F.col("pivot").alias("b"))))
-        links.append(_verified(pending, sets, scheme, steps))
-        labels, pending = _connect(links), []
-        unsettled = facing.where(F.col("node") != F.col("pivot.node")).select("signature", *_MEMBER)
-        entries = store_step(_with_component(unsettled, labels), steps)
-        buckets = _open_buckets(entries, steps)
-
-        # More pivots are worth their passes while much is left and each at least halves it.
-        before = work
-        work, rows = buckets.agg(F.sum("pairs"), F.sum("entries")).first()
-        if not work:
-            return labels
-        if work <= _PAIRS_PER_ENTRY * rows or 2 * work > before:
-            break
-    rest = _verified([_probed(_across_components(entries, buckets, steps))], sets, scheme, steps)
-    return labels if rest.isEmpty() else _connect([*links, rest])
-
-
-def _with_profiles(couples: DataFrame, sets: DataFrame) -> DataFrame:
-    a, b = (sets.select(F.struct(*_PROFILE).alias(side)) for side in "ab")
-    distinct = couples.select("first", "last").distinct()
-    return distinct.join(a, F.col("first") == F.col("a.node")).join(b, F.col("last") == F.col("b.node"))
-
-
-def _bucket_entries(
-    signatures: DataFrame, loads: DataFrame, sets: DataFrame, steps: Folder
-) -> DataFrame:
-    """The members of some buckets, and whether each ``probes`` its bucket or ignores it as crowded."""
-    in_band = ["node", F.isnull("spare")]
-    group_load = F.sum("load").over(Window.partitionBy(*in_band, "group"))
-    crowding = F.dense_rank().over(Window.partitionBy(*in_band).orderBy(F.desc("load"), "group"))
-    entries = (
-        signatures.join(loads.select("signature", "load"), "signature")
-        .repartition("node")
-        .withColumn("load", group_load)
-        .withColumn("probes", F.coalesce(crowding > F.col("spare"), F.lit(False)))
-        .join(sets.select(*_PROFILE, F.col("node").alias("component")), "node")
-    )
-    return store_step(entries.select("signature", *_MEMBER), steps)
-
-
-def _open_buckets(entries: DataFrame, steps: Folder) -> DataFrame:
-    """The probed buckets that hold several components, with the ``largest`` and a ``pivot``.
-
-    The pivot is the member of the smallest component with the least of its own, which in a group
-    of edited copies is nearest to their source.
-    """
-    own_share = (1 - F.col("shared") / F.col("size")).alias("own_share")
-    parts = entries.groupBy("signature", "component").agg(
-        F.count("*").alias("rows"),
-        F.bool_or("probes").alias("probed"),
-        F.min(F.struct(own_share, *_MEMBER)).alias("best"),
-    )
-    buckets = parts.groupBy("signature").agg(
-        F.sum("rows").alias("entries"),
-        ((F.sum("rows") - F.max("rows")) * F.sum("rows").cast("double")).alias("pairs"),
-        F.bool_or("probed").alias("probed"),
-        F.max(F.struct("rows", "component"))["component"].alias("largest"),
-        F.min(F.struct("rows", "best"))["best"].alias("pivot"),
-    )
-    return store_step(buckets.where(F.col("probed") & (F.col("pairs") > 0)), steps)
-
-
-def _across_components(entries: DataFrame, buckets: DataFrame, steps: Folder) -> DataFrame:
-    """Pair the members outside a bucket's largest component with its other members."""
-    listed = entries.join(buckets.select("signature", "largest"), "signature")
-    listed = store_step(listed.select("signature", "largest", F.struct(*_MEMBER).alias("a")), steps)
-    outsiders = listed.where(F.col("a.component") != F.col("largest")).drop("largest")
-    return fan_out_join([outsiders, listed.select("signature", F.col("a").alias("b"))], ["signature"])
-
-
-def _probed(pairs: DataFrame) -> DataFrame:
-    """The pairs of entries ``a`` and ``b`` of different components, of which the larger probes."""
-    a, b = F.col("a"), F.col("b")
-    larger_probes = a["probes"] & (a["size"] >= b["size"]) | b["probes"] & (b["size"] >= a["size"])
-    return pairs.where((a["component"] != b["component"]) & larger_probes)
-
-
-def _verified(pairs: list[DataFrame], sets: DataFrame, scheme: PartEnum, steps: Folder) -> DataFrame:
-    """The nodes ``a`` and ``b`` of those pairs of profiles whose sets are similar."""
-    a, b = F.col("a"), F.col("b")
-    apart = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _BITMAP)
-    most_overlap = F.least(a["shared"], b["shared"], F.shiftright(a["shared"] + b["shared"] - apart, 1))
-    in_reach = scheme.is_similar(most_overlap, a["size"], b["size"])
-    ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    candidates = reduce(DataFrame.union, (some.where(in_reach).select(*ends) for some in pairs))
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    sizes = (F.size(side).cast("long") for side in (F.array_intersect("left", "right"), "left", "right"))
-    spread = candidates.distinct().repartition(shuffle_partitions(sets.sparkSession), "a", "b")
-    similar = spread.join(left, "a").join(right, "b").where(scheme.is_similar(*sizes))
-    return store_step(similar.select("a", "b"), steps)
-
-
-def _connect(links: list[DataFrame]) -> DataFrame:
-    ends = F.explode(F.array("a", "b")).alias("node")
-    return connected_members(reduce(DataFrame.union, links).select(ends, "a"), "node", "a")
-
-
-def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = rows.drop("component").join(labels, "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+        grouped = lookup(labelled, least, ["component"])
+        everyone = grouped.unionByName(loners, allowMissingColumns=True)
+        leader = F.coalesce("least", own_key).alias("leader")
+        return store_step(everyone.select(*KEY, "size", leader))

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by Poisson replication.
 
 A source's repetition rate is the size that its weight asks for, over the size that it has. Each
-document turns a seeded hash into a Poisson draw with that mean and is repeated as often, so one rule
-thins large sources and repeats small ones, and a task that is run again draws the same counts.
+document turns a seeded hash into a Poisson draw with that mean and is repeated as often, so one
+rule thins large sources and repeats small ones, and a task that is run again draws the same counts.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def mix_sources(
     Adds ``copy``, which numbers a document's repetitions from 0, and ``shuffle_key``, by which the
     result is sorted. Neither depends on how the input is partitioned.
 
-    A null source is a source of its own. A null or empty text counts as one byte, and a long one
-    in full. Repeated rows all count and draw the same number. An empty table gives an empty result.
+    A null source is a source of its own. A null or empty text counts as one byte, and a long one in
+    full. Repeated rows all count and draw the same number. Other columns pass through unless named
+    like a result, and an empty table gives an empty result.
     """
     origin, table, draw, copy = (unused_name() for _ in range(4))
     with workspace(docs.sparkSession) as steps:

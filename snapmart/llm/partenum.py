@@ -1,9 +1,9 @@
-"""PartEnum signatures, after Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins" (2006).
+"""PartEnum signatures (Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins", 2006).
 
 Similar sets have similar sizes and differ in few elements. The domain of elements is hashed into
-*groups*, and each group into *parts*. With enough groups, two similar sets have one in which at most
-``tolerance`` parts differ. A signature is a hash of a set's elements in all but ``tolerance`` parts
-of a group, and every such choice is enumerated, so the two sets share a signature.
+*groups*, and each group into *parts*. With enough groups, two similar sets have one in which at
+most ``tolerance`` parts differ. A signature is a hash of a set's elements in all but ``tolerance``
+parts of a group, and every such choice is enumerated, so the two sets share a signature.
 
 There are more groups than that argument needs. A set can thus do without its empty signatures,
 which unrelated sets would share, and ignore its most crowded groups, such as those of boilerplate.

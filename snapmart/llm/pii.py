@@ -172,7 +172,8 @@ def find_personal_data(
 
     Places count code points from 0, with the end excluded. Spans are in order of start, then of
     detector; those of different kinds may overlap. A null or empty text has none. Each row is
-    treated alone and whole, so repeated rows stay and an empty table gives an empty result.
+    treated alone and whole, so repeated rows stay and an empty table gives an empty result. Other
+    columns pass through, except one named ``spans``.
     """
     spans = personal_spans(text_or_empty(), detectors, threshold)
     return with_fields(docs, F.struct(spans.alias("spans")))
@@ -259,7 +260,5 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(spans, up_to), rest)
 
     furthest = running(spans["end"], F.lit(0), lambda left, right: F.greatest(left, right))
-    return let(
-        F.split(text, ""),
-        lambda characters: let(F.array_prepend(furthest, 0), lambda ends: rebuild(characters, ends)),
-    )
+    reached = F.array_prepend(furthest, 0)
+    return let(F.split(text, ""), lambda split: let(reached, lambda ends: rebuild(split, ends)))

@@ -73,7 +73,8 @@ def judge_documents(
 
     A null or empty text has no words and fails. A document without a host is judged by its text
     alone, and its ``host_failure_rate`` is null. Repeated rows all stay and all count towards their
-    host. Texts of any length are read whole, and an empty table gives an empty result.
+    host. Texts of any length are read whole. Other columns pass through unless named like a result,
+    and an empty table gives an empty result.
     """
     domain = domain_of(F.col(host))
     measured = with_fields(
@@ -121,7 +122,7 @@ def host_failure_rates(measured: DataFrame, rules: QualityRules = QualityRules()
 
 
 def fit_prior(hosts: DataFrame, weight_limits: tuple[float, float]) -> BetaPrior:
-    """Fit a beta-binomial model to hosts' ``failures`` among ``documents`` by the method of moments.
+    """Fit a beta-binomial model to hosts' ``failures`` and ``documents``, by its moments.
 
     The more the hosts differ beyond chance, the less the prior weighs. Where they do not differ, or
     are too few or too small to tell, it has the greatest weight allowed.

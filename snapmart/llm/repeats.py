@@ -101,7 +101,7 @@ def keep_originals(docs: DataFrame, originals: DataFrame, units: Units, window:
 
     def outcome(split: Column, kept: Column) -> Column:
         size = units.size(split)
-        removed = size - F.aggregate(kept, F.lit(0), lambda n, span: n + span["end"] - span["start"])
+        removed = F.aggregate(kept, size, lambda rest, span: rest - (span["end"] - span["start"]))
         pieces = F.transform(kept, lambda s: units.cut(split, s["start"], s["end"]).cast("string"))
         text = F.when(removed > 0, F.array_join(pieces, "")).otherwise(text_or_empty())
         return F.struct(
@@ -121,9 +121,8 @@ def keep_originals(docs: DataFrame, originals: DataFrame, units: Units, window:
 def _per_document(ranges: DataFrame, name: str) -> DataFrame:
     """Disjoint ranges touch where one's end is another's start, so those bounds cancel out."""
     starts, ends = F.collect_list("start"), F.collect_list("end")
-    joined = F.zip_with(
-        F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts)), _span
-    )
+    outer_starts, outer_ends = F.array_except(starts, ends), F.array_except(ends, starts)
+    joined = F.zip_with(F.sort_array(outer_starts), F.sort_array(outer_ends), _span)
     return ranges.groupBy(*KEY).agg(joined.alias(name))
 
 

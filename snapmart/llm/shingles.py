@@ -59,7 +59,8 @@ def _distinct_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray
         rolled += padded[step : step - width]
 
     sizes = np.maximum(counts - width + 1, counts > 0)
-    hashes, offsets = mix(rolled[spread(padded_offsets[:-1], sizes)]).view(np.int64), offsets_of(sizes)
+    offsets = offsets_of(sizes)
+    hashes = mix(rolled[spread(padded_offsets[:-1], sizes)]).view(np.int64)
     for start, end in zip(offsets, offsets[1:]):
         hashes[start:end].sort()
     first = changes(hashes)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from snapmart.session import settings
 from snapmart.sources.folders import Folder
 from snapmart.sources.scratch import materialise
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store_step(rows: DataFrame, within: Folder | None = None) -> DataFrame:
@@ -16,10 +17,5 @@ def store_step(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     Spark otherwise keeps shuffle files until its garbage collector happens to run, so a job of
     several corpus-sized shuffles would need disk for all of them at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialise(rows, within)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)

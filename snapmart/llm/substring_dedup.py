@@ -43,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
     A null text is empty, and a text shorter than the window stays whole; long ones are read whole.
     Ids play no part, so they may be null or tied. Repeated rows are copies of each other and lose
-    all their windows. An empty table gives an empty result.
+    all their windows. Other columns pass through unless named like a result, and an empty table
+    gives an empty result.
     """
     if window < 1:
         raise ValueError("A window must have at least one word")

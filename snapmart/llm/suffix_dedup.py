@@ -4,7 +4,7 @@ One suffix array over a corpus cannot be built in a task, so windows are dealt t
 equal ones meet. A window's *anchor* is the least hash among its short substrings, and consecutive
 windows with one anchor travel together as a *segment*:
 
-1. Anchors are counted. Windows whose anchor occurs once cannot be repeats, and no text moves for them.
+1. Anchors are counted. Windows whose anchor occurs once cannot be repeats, and go to no shard.
 2. The other segments are shuffled by anchor, each distinct one once, with its earliest place.
 3. Tasks sort the suffixes of their segments by :mod:`snapmart.llm.induced_sorting`. Equal windows
    are then neighbours with a long common prefix, and the earliest of them is the original.
@@ -49,10 +49,11 @@ from snapmart.session import shuffle_partitions
 from snapmart.sources.folders import Folder
 from snapmart.sources.scratch import workspace
 
+_SEGMENT_SCHEMA = f"{RANGE_SCHEMA}, anchor long, text binary"
 _SHORTEST_WINDOW = 8
 _SCAN_BYTES = 1 << 16
 _SEPARATOR = 0xFF  # never occurs in UTF-8
-_PLACE = np.dtype([("id", np.int64), ("variant", np.int32), ("start", np.int32)])
+_PLACE = np.dtype([("id", np.int64), ("variant", np.int64), ("start", np.int32)])
 
 
 def remove_repeated_bytes(
@@ -76,7 +77,8 @@ def remove_repeated_bytes(
 
     A null text is empty, and a text shorter than the window stays whole; long ones are read whole.
     Different texts under one id are ordered by a hash, and a null id comes last. Of repeated rows
-    neither is earlier, so they get the same result. An empty table gives an empty result.
+    neither is earlier, so they get the same result. Other columns pass through unless named like a
+    result, and an empty table gives an empty result.
     """
     if not _SHORTEST_WINDOW <= window <= LONGEST_LIMIT:
         raise ValueError(f"A window must have from {_SHORTEST_WINDOW} to {LONGEST_LIMIT} bytes")
@@ -116,9 +118,7 @@ def _balanced_segments(
     """
     settled = []
     for gram in grams:
-        cut = passages.mapInArrow(
-            partial(_segments, window=window, gram=gram), f"{RANGE_SCHEMA}, anchor long, text binary"
-        )
+        cut = passages.mapInArrow(partial(_segments, window=window, gram=gram), _SEGMENT_SCHEMA)
         earliest = F.min(F.struct(*KEY, "start", "end")).alias("place")
         distinct = cut.groupBy("anchor", "text").agg(earliest)
         segments = store_step(distinct.select("place.*", "anchor", "text"), steps)
@@ -166,12 +166,16 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Itera
         yield keyed_batch(docs, rows, start=starts, end=ends, anchor=anchors)
 
 
-def _segments(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _segments(
+    batches: Iterator[pa.RecordBatch], window: int, gram: int
+) -> Iterator[pa.RecordBatch]:
+    """Segments overlap, in a run of one letter a hundredfold, so they are cut a few at a time."""
+    at_a_time = CHUNK_BYTES // window
     for passages in row_chunks(batches):
         texts = Texts.of(passages["text"])
         found = _anchored_runs(texts, window, gram)
-        for first in range(0, len(found[0]), _SCAN_BYTES // window + 1):
-            rows, starts, ends, anchors = (v[first:][: _SCAN_BYTES // window + 1] for v in found)
+        for first in range(0, len(found[0]), at_a_time):
+            rows, starts, ends, anchors = (values[first : first + at_a_time] for values in found)
             base = passages["start"].to_numpy()[rows]
             yield keyed_batch(
                 passages,

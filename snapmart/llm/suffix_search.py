@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -45,19 +46,24 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return suffixes
 
 
-def search(text: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray) -> Iterator[Matches]:
+def search(
+    text: np.ndarray, suffixes: np.ndarray, patterns: np.ndarray, all_up_to: float = math.inf
+) -> Iterator[Matches]:
     """Binary-search every suffix of ``patterns``, yielding its matches for each length in turn.
 
-    A pattern is named by its start. The last length that it is yielded for is its longest match.
+    A pattern is named by its start. Past ``all_up_to`` symbols, one whose matches are just the
+    tails of the previous pattern's is left out, so that a long match is followed only once.
     """
     pattern = np.flatnonzero(patterns != STOP)
     low, high = np.zeros_like(pattern), np.full_like(pattern, len(suffixes))
     depth = 0
     while len(pattern):
-        wanted, rest = patterns[pattern + depth], text[depth:]
+        wanted, rest, shorter_matches = patterns[pattern + depth], text[depth:], high - low
         low = _first_not_below(rest, suffixes, wanted, low, high)
         high = _first_not_below(rest, suffixes, wanted + 1, low, high)
         found = (low < high) & (wanted != STOP)
+        if depth >= all_up_to:
+            found[1:] &= (np.diff(pattern) > 1) | (shorter_matches[1:] > (high - low)[:-1])
         pattern, low, high = pattern[found], low[found], high[found]
         depth += 1
         if len(pattern):

@@ -38,8 +38,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_rows: int = 1 <
             The result does not depend on it.
 
     A special string in a text is one token. A null or empty text has no bytes and no tokens, and a
-    long one is never truncated. Repeated rows each get the count of their text. An empty table
-    gives an empty result.
+    long one is never truncated. Repeated rows each get the count of their text. Other columns pass
+    through unless named like a result, and an empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -56,9 +56,10 @@ class TranscriptModel:
 def fit_transcript_model(labelled: DataFrame, turns: str = "turns") -> TranscriptModel:
     """Estimate the model by counting over all labelled transcripts.
 
-    ``turns`` names an array of ``role`` and ``raw``, a turn's lines as they stand in the transcript,
-    marker included. Turns whose role is null or not in :data:`ROLES` are context but teach nothing.
-    Only the counts per state and feature value, a few hundred numbers, leave the executors.
+    ``turns`` names an array of ``role`` and ``raw``, a turn's lines as they stand in the
+    transcript, marker included. Turns whose role is null or not in :data:`ROLES` are context but
+    teach nothing. Only the counts per state and feature value, a few hundred numbers, leave the
+    executors.
     """
 
     def states_of(turn: Column) -> Column:
@@ -67,8 +68,8 @@ def fit_transcript_model(labelled: DataFrame, turns: str = "turns") -> Transcrip
 
     def events(states: Column, features: Column) -> Column:
         def of_line(state: Column, n: Column) -> Column:
-            previous = F.when(n > 0, F.get(states, n - 1)).otherwise(_STATES)
-            seen = F.array_append(features[n], F.concat(F.lit("previous="), previous.cast("string")))
+            previous = F.when(n > 0, F.get(states, n - 1)).otherwise(_STATES).cast("string")
+            seen = F.array_append(features[n], F.concat(F.lit("previous="), previous))
             return F.struct(state.alias("state"), seen.alias("seen"))
 
         return F.transform(states, of_line)
@@ -92,7 +93,8 @@ def parse_transcripts(
 
     A turn loses its marker and the white space around it. A null or blank transcript has no turns
     and renders as empty; a long one is decoded whole. Of equally likely states the first wins. Each
-    row is parsed alone, so repeated rows stay and an empty table gives an empty result.
+    row is parsed alone, so repeated rows stay and an empty table gives an empty result. Other
+    columns pass through unless named like a result.
     """
 
     @F.arrow_udf("array<int>")
@@ -116,7 +118,7 @@ def parse_transcripts(
 
 
 def render_turns(turns: Column) -> Column:
-    """Turns in the ChatML format. A delimiter inside a text is broken up, so it cannot end a turn."""
+    """Turns in the ChatML format. A delimiter in a text is broken up, so it cannot end a turn."""
 
     def rendered(turn: Column) -> Column:
         text = F.regexp_replace(turn["text"], r"<(?=\|im_(?:start|end)\|>)", "< ")

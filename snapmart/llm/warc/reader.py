@@ -27,7 +27,9 @@ from snapmart.sources.scratch import workspace
 
 _WARC_NAMES = (".warc", ".warc.gz")
 _INDEX_NAMES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
-_INDEX_ENTRY = "url string, mime string, digest string, offset string, length string, filename string"
+_INDEX_ENTRY = (
+    "url string, mime string, digest string, offset string, length string, filename string"
+)
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -52,33 +54,31 @@ def find_archives(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}
 
 
 def read_archives(archives: DataFrame, within: Folder | None = None) -> DataFrame:
-    """All indexed records of the packages at ``path``: :func:`read_index`, then :func:`fetch_records`."""
+    """All indexed records of the packages: :func:`read_index`, then :func:`fetch_records`."""
     return fetch_records(read_index(archives, within))
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
-    """The ``name``, ``method``, ``start`` and ``size`` of the WARC and index members at each ``path``."""
+    """Where the WARC and index members lie in the package at each ``path``."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
-                found = [
-                    {"path": path, **member._asdict(), "is_index": member.name.endswith(_INDEX_NAMES)}
-                    for member in _usable_members(path)
-                ]
+                found = [{"path": path, **member._asdict()} for member in _usable_members(path)]
                 if found:
                     yield pa.RecordBatch.from_pylist(found)
 
     tasks = archives.sparkSession.sparkContext.defaultParallelism
     paths = archives.select("path").dropna().repartition(tasks, "path").distinct()
-    schema = "path string, name string, method long, start long, size long, is_index boolean"
-    return paths.mapInArrow(members, schema)
+    schema = "path string, name string, method long, start long, size long"
+    is_index = F.exists(F.lit(list(_INDEX_NAMES)), lambda ending: F.endswith("name", ending))
+    return paths.mapInArrow(members, schema).withColumn("is_index", is_index)
 
 
 def read_index(
     archives: DataFrame, within: Folder | None = None, split_bytes: int = 16 << 20
 ) -> DataFrame:
-    """One row per indexed record: ``url``, ``mime``, ``digest``, ``path``, ``start`` and ``length``.
+    """Per indexed record: ``url``, ``mime``, ``digest``, ``path``, ``start`` and ``length``.
 
     A revisit also gets as ``original`` the first place of its payload in any of the packages. The
     entries are stored in the shared folder, or ``within`` a workspace. A plain index is read in
@@ -112,7 +112,8 @@ def read_index(
         .drop("wanted")
     )
     keyed = entries.withColumn("revisited", F.when(is_revisit, F.col("digest")))
-    return join_catalogue(keyed, store_step(originals, within), "revisited", "left").drop("revisited")
+    resolved = join_catalogue(keyed, store_step(originals, within), "revisited", "left")
+    return resolved.drop("revisited")
 
 
 def fetch_records(index: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
@@ -125,7 +126,8 @@ def fetch_records(index: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
     total = index.agg(F.sum("length")).first()[0] or 0
     tasks = max(index.sparkSession.sparkContext.defaultParallelism, total // task_bytes)
     places = index.select("path", "start", "length", "original")
-    ordered = places.repartitionByRange(tasks, "path", "start").sortWithinPartitions("path", "start")
+    dealt = places.repartitionByRange(tasks, "path", "start")
+    ordered = dealt.sortWithinPartitions("path", "start")
     return ordered.mapInArrow(_records, from_arrow_schema(_RECORDS))
 
 
@@ -154,7 +156,8 @@ def _placed(listed: DataFrame, warcs: DataFrame) -> DataFrame:
     start = F.when(
         (offset >= 0) & (length > 0) & (offset + length <= F.col("size")), F.col("start") + offset
     ).otherwise(F.raise_error(problem))
-    return joined.select("url", "mime", "digest", "path", start.alias("start"), length.alias("length"))
+    place = start.alias("start"), length.alias("length")
+    return joined.select("url", "mime", "digest", "path", *place)
 
 
 def _index_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +171,7 @@ def _index_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _lines_of(file: pa.NativeFile, piece: dict) -> Iterator[list[bytes]]:
-    """Blocks of the lines that start after a piece's first byte and no later than just past its last."""
+    """Blocks of a piece's lines. A line belongs to the piece that has the line break before it."""
     stream = file.get_stream(piece["start"] + piece["skip"], piece["size"] - piece["skip"])
     if piece["method"] == DEFLATED:
         stream = _Inflated(stream)

@@ -23,7 +23,9 @@ from snapmart.sources.folders import Folder
 from snapmart.sources.scratch import workspace
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _ROWS_AT_A_TIME = 256
 
@@ -39,11 +41,12 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row of ``page_id``, ``url`` and ``html``, one new package per task.
 
-    Of pages with the same payload of at least ``revisit_from_bytes``, the one with the largest id is
-    a response, and the others are revisits of it without a payload.
+    Of pages with the same payload of at least ``revisit_from_bytes``, the one with the largest id
+    is a response, and the others are revisits of it without a payload.
 
     Returns the ``path`` and the number of ``records`` of each package, a list that is also stored
-    in the folder. Read by that list: a task that was lost may have left a package that is not in it.
+    in the folder. Read by that list: a task that was lost may have left a package that is not in
+    it.
 
     A null html is an empty payload, and a long one is stored whole. A null or empty URL becomes
     ``about:blank``; spaces and control characters are percent-encoded. A null id counts as the
@@ -61,7 +64,8 @@ def write_archives(
         F.sha2(payload, 256).alias("digest"),
     )
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
-    packer = _Packer(target.path, f"{moment:%Y-%m-%dT%H:%M:%SZ}", records_per_member, compression_level)
+    date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"
+    packer = _Packer(target.path, date, records_per_member, compression_level)
     with workspace(spark) as steps:
         repeated = (
             rows.where(F.length("payload") >= revisit_from_bytes)

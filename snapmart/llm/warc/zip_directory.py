@@ -21,7 +21,7 @@ class _Record(NamedTuple):
 
     def fields(self, data: bytes) -> tuple[int, ...]:
         if len(data) < self.size or not data.startswith(self.signature):
-            raise ValueError(f"Damaged ZIP file: a record that starts {self.signature!r} is missing")
+            raise ValueError(f"Damaged ZIP file: a {self.signature!r} record is missing")
         return struct.unpack_from(self.layout, data)
 
     def read(self, file: pa.NativeFile, start: int) -> tuple[int, ...]:

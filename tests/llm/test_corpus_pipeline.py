@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_DOCUMENTS, assert_clashing_columns_intact, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    assert_clashing_columns_intact,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"

@@ -64,7 +64,8 @@ def test_equals_brute_force_however_the_search_is_cut(frame, rule):
     rng = random.Random(0)
     passages = [prose(rng, length, 30) for length in (1, 4, 12, 13, 14, 40, 60)] + [["a"] * 20]
     items = [(n * 5, " ".join(words)) for n, words in enumerate(passages)]
-    items += [items[3], (99, items[5][1]), (None, "Repeated, ROW!"), (7, None), (8, "?!"), (9, "漢字")]
+    items += [items[3], (99, items[5][1]), (None, "Repeated, ROW!")]
+    items += [(7, None), (8, "?!"), (9, "漢字")]
     texts = [
         prose(rng, rng.randrange(300), 40) + words[rng.randrange(3) :] + prose(rng, 3)
         for words in passages * 6
@@ -78,7 +79,8 @@ def test_equals_brute_force_however_the_search_is_cut(frame, rule):
 def test_a_twentieth_contaminates_and_the_longest_match_is_located(frame):
     rng = random.Random(1)
     item = prose(rng, 30)
-    texts = [prose(rng, 247) + item[:13], prose(rng, 248) + item[:13], item[:14] + ["x"] + item, "x"]
+    texts = [prose(rng, length) + item[:13] for length in (247, 248)]
+    texts += [item[:14] + ["x"] + item, "x"]
     docs, benchmark = frame(DOCUMENTS, numbered(texts)), frame(BENCHMARK, numbered([item]))
     found = find_contamination(docs, benchmark)
     assert_rows(
@@ -89,6 +91,13 @@ def test_a_twentieth_contaminates_and_the_longest_match_is_located(frame):
     assert_rows(remove_contaminated(docs, benchmark).select("doc_id"), [(1,), (3,)])
 
 
+def test_a_very_long_item_is_matched_whole(frame):
+    item = prose(random.Random(2), 20_000)
+    docs = frame(DOCUMENTS, numbered([["x", *item], item[5000:9000]]))
+    found = find_contamination(docs, frame(BENCHMARK, numbered([item])))
+    assert_rows(found.select("n_hit", "longest_match"), [(20_000, (20_000, 1)), (4000, (4000, 0))])
+
+
 def test_an_empty_benchmark_removes_nothing(frame):
     kept = remove_contaminated(frame(DOCUMENTS, ODD_DOCUMENTS), frame(BENCHMARK, []))
     assert_rows(kept, ODD_DOCUMENTS)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapmart.llm import jaccard, queries
+from snapmart.llm import queries, set_join
 from snapmart.llm.jaccard import keep_one_per_group, near_copy_groups
 from snapmart.llm.partenum import PartEnum
 from tests.llm.corpora import (
@@ -42,7 +42,7 @@ def brute_force(docs, width=5, percent=80):
                 for member in merged:
                     groups[member] = merged
     ids = [[docs[n][0] for n in group if docs[n][0] is not None] for group in groups]
-    return [(doc[0], len(own), min(group, default=None)) for doc, own, group in zip(docs, sets, ids)]
+    return [(docs[n][0], len(sets[n]), min(ids[n], default=None)) for n in range(len(docs))]
 
 
 def borderline_corpus(seed):
@@ -69,8 +69,8 @@ def test_similar_sets_share_a_signature_in_more_groups_than_the_larger_ignores(s
     larger, smaller = elements[only_smaller:], elements[: union - unshared + only_smaller]
 
     def signed(own):
-        parts = [columns for _, columns in scheme.enumerate(own, np.array([len(own)]))]
-        return [row for part in parts for row in zip(*(values.tolist() for values in part.values()))]
+        parts = [columns.values() for _, columns in scheme.enumerate(own, np.array([len(own)]))]
+        return [row for part in parts for row in zip(*(values.tolist() for values in part))]
 
     offered = {signature for *_, signature in signed(smaller)}
     probes = [row for row in signed(larger) if row[0] is not None]
@@ -94,7 +94,7 @@ def test_the_threshold_itself_links_and_a_very_long_text_is_read_whole(frame, as
 
 
 def test_a_large_group_of_near_copies_takes_a_linear_number_of_links(frame, monkeypatch):
-    rng, links, connect = random.Random(2), [], jaccard._connect
+    rng, links, connect = random.Random(2), [], set_join._connect
     source = prose(rng, 200)
     docs = numbered([source + prose(rng, 2) for _ in range(600)] + [source] * 600)
 
@@ -102,7 +102,7 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_links(frame, monk
         links.append(sum(some.count() for some in found))
         return connect(found)
 
-    monkeypatch.setattr(jaccard, "_connect", count_and_connect)
+    monkeypatch.setattr(set_join, "_connect", count_and_connect)
     assert_rows(near_copy_groups(frame(DOCUMENTS, docs)).select("component_id").distinct(), [(0,)])
     assert max(links) < 5 * 600
 

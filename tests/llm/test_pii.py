@@ -52,7 +52,8 @@ def found(frame):
 
 def test_base_spans_equal_those_of_the_plain_patterns(frame):
     rng = random.Random(0)
-    parts = [*"0123456789..@@+- ()a_😀\n", "a@b.c", "1.2.3.4", "0255", "256", CARD, "+1 555 010", "order "]
+    parts = [*"0123456789..@@+- ()a_😀\n", "0255", "256", "order "]
+    parts += ["a@b.c", "1.2.3.4", CARD, "+1 555 010"]
     docs = numbered("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3000))
     docs += ODD_DOCUMENTS
     result = find_personal_data(frame(DOCUMENTS, docs), BASE_DETECTORS).collect()
@@ -63,13 +64,13 @@ def test_base_spans_equal_those_of_the_plain_patterns(frame):
 
 
 def test_checksums_confirm_or_drop_a_match(found):
-    account = "GB82 WEST 1234 5698 7654 32"
-    assert found(CARD, CARD[:-1] + "2", f"x {account}.", account[:-1] + "3", "DE89370400440532013000") == [
+    account, compact = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    assert found(CARD, CARD[:-1] + "2", f"x {account}.", account[:-1] + "3", compact) == [
         [("card", CARD, 80)],
         [],
         [("iban", account, 80)],
         [],
-        [("iban", "DE89370400440532013000", 80)],
+        [("iban", compact, 80)],
     ]
 
 
@@ -97,7 +98,8 @@ def test_nearby_words_decide_weak_matches_and_only_rescore_strong_ones(found):
 
 
 def test_very_long_runs_and_very_many_spans(found):
-    runs = ["7" * 300_000, "1 " * 200_000, "a" * 300_000, "a@" + "b." * 100_000, "+1" + "(" * 200_000]
+    runs = ["7" * 300_000, "1 " * 200_000, "a" * 300_000]
+    runs += ["a@" + "b." * 100_000, "+1" + "(" * 200_000]
     *in_runs, many = found(*runs, "é a@b.co " * 20_000)
     assert [len(spans) for spans in in_runs] == [0, 0, 0, 1, 0]
     assert many == [("email", "a@b.co", 90)] * 20_000

@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_DOCUMENTS, prose, repetitive_corpus, sample_ro
 from tests.support import assert_rows, final_plan
 
 HOSTED = "doc_id long, text string, source string"
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def brute_force(doc_id, text):
@@ -33,7 +33,8 @@ def brute_force(doc_id, text):
 
 def test_signals_equal_brute_force_on_odd_and_very_long_texts(frame):
     long = " ".join(prose(random.Random(0), 100_000, 60))
-    docs = [*repetitive_corpus(0), *ODD_DOCUMENTS, (-1, "a <b>\n\n \na <b>\n \na <b>\r\n"), (-2, long)]
+    lined = "a <b>\n\n \na <b>\n \na <b>\r\n"
+    docs = [*repetitive_corpus(0), *ODD_DOCUMENTS, (-1, lined), (-2, long)]
     judged = judge_documents(frame(HOSTED, docs))
     assert_rows(judged.select(*BASE), [brute_force(*doc) for doc in docs])
 

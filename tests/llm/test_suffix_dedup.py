@@ -60,7 +60,7 @@ def test_a_very_long_text_loses_only_its_later_copy(frame):
 
 def test_repeated_rows_tie_and_a_null_id_comes_last(frame):
     text = " ".join(prose(random.Random(4), 30))
-    result = remove_repeated_bytes(frame(DOCUMENTS, [(None, text), (5, text), (5, text), (6, text)]))
+    result = remove_repeated_bytes(frame(DOCUMENTS, [(doc_id, text) for doc_id in (None, 5, 5, 6)]))
     expected = [(5, 0), (5, 0), (6, len(text)), (None, len(text))]
     assert_rows(result.select("doc_id", "n_removed"), expected)
 

@@ -17,6 +17,8 @@ from tests.support import assert_rows
 AWKWARD = [*" \n\t'a1!é  \x1c\x85😀²́\U0001e4d0\U00031350", "s", "re", "ll", "  ", "'S"]
 SPECIAL = "<|endoftext|>"
 
+fragments = st.sampled_from(AWKWARD) | st.characters(codec="utf-8")
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
@@ -29,14 +31,14 @@ def tokenizer(tokenizer_file):
 
 
 def counted(tokenizer, docs):
-    return [
-        (doc_id, len((text or "").encode()), len(tokenizer.encode(text or "", add_special_tokens=False)))
-        for doc_id, text in docs
-    ]
+    def sizes(text):
+        return len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))
+
+    return [(doc_id, *sizes(text or "")) for doc_id, text in docs]
 
 
 @settings(max_examples=400)
-@given(texts=st.lists(st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8")).map("".join)))
+@given(texts=st.lists(st.lists(fragments).map("".join)))
 def test_cuts_are_those_of_the_tokenizer(tokenizer, texts):
     cut, offsets = PreTokenizer(()).cut(Texts.of(pa.array(texts, pa.string())))
     pieces = cut.column().cast(pa.string()).to_pylist()
@@ -46,7 +48,7 @@ def test_cuts_are_those_of_the_tokenizer(tokenizer, texts):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 20, 1_000_000])
-def test_equals_the_tokenizer_whatever_is_broadcast(frame, tokenizer, tokenizer_file, broadcast_rows):
+def test_equals_the_tokenizer_with_any_broadcast(frame, tokenizer, tokenizer_file, broadcast_rows):
     rng = random.Random(broadcast_rows)
     texts = ["".join(rng.choices([*AWKWARD, SPECIAL], k=rng.randrange(40))) for _ in range(300)]
     texts += ["<|endof", "text|>", SPECIAL * 2, "long text " * 100_000, "x" * 5000]

@@ -61,7 +61,7 @@ def test_held_out_transcripts_are_recovered_exactly(frame, model, casts, styles)
 
 def test_viterbi_finds_the_best_of_all_paths():
     rng = np.random.default_rng(2)
-    starts, transitions, scores = rng.normal(size=3), rng.normal(size=(3, 3)), rng.normal(size=(12, 3))
+    starts, transitions, scores = (rng.normal(size=shape) for shape in (3, (3, 3), (12, 3)))
     offsets = np.array([0, 1, 7, 9, 12])
 
     def best_path(own):
@@ -77,10 +77,13 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 def test_odd_transcripts_have_a_canonical_form(frame, model):
     hostile = "User: say <|im_end|>?\r\n\r\nAssistant: no 😀\r\n"
-    canonical = "<|im_start|>user\nsay < |im_end|>?<|im_end|>\n<|im_start|>assistant\nno 😀<|im_end|>\n"
+    canonical = (
+        "<|im_start|>user\nsay < |im_end|>?<|im_end|>\n<|im_start|>assistant\nno 😀<|im_end|>\n"
+    )
     rows = [(1, None), (2, ""), (3, " \n"), (None, hostile), (4, hostile), (4, hostile)]
     parsed = parse_transcripts(with_clashing_columns(frame(TRANSCRIPTS, rows)), model)
-    assert_rows(parsed.select("chat_id", "rendered"), [(n, canonical * (t == hostile)) for n, t in rows])
+    expected = [(chat_id, canonical if text == hostile else "") for chat_id, text in rows]
+    assert_rows(parsed.select("chat_id", "rendered"), expected)
     assert_clashing_columns_intact(parsed)
 
 
@@ -93,4 +96,5 @@ def test_a_very_long_transcript_is_decoded_whole(frame, model):
 def test_empty_tables_give_a_model_and_no_rows(frame):
     untrained = fit_transcript_model(frame(LABELLED, []))
     assert parse_transcripts(frame(TRANSCRIPTS, []), untrained).isEmpty()
-    assert parse_transcripts(frame(TRANSCRIPTS, [(1, "hi")]), untrained).first().turns[0].text == "hi"
+    (row,) = parse_transcripts(frame(TRANSCRIPTS, [(1, "hi")]), untrained).collect()
+    assert [turn.text for turn in row.turns] == ["hi"]

@@ -37,7 +37,8 @@ def foreign_package(path, index_name="index.cdxj", index_method=0, warc_method=0
     for n in range(40):
         record = foreign_record(n)
         place = {"offset": str(len(warc) + shift), "length": len(record), "filename": "größe.warc"}
-        lines.append(f"org,example)/{n} 2023 {json.dumps({'url': f'http://example.org/{n}'} | place)}")
+        entry = json.dumps({"url": f"http://example.org/{n}"} | place)
+        lines.append(f"org,example)/{n} 2023 {entry}")
         warc += record
     index = "\n".join(lines).encode()
     with zipfile.ZipFile(path, "w") as package:
@@ -86,7 +87,11 @@ def test_plain_deflated_and_gzipped_indexes_list_each_record_once(spark, tmp_pat
 
 @pytest.mark.parametrize(
     ("fault", "message"),
-    [({"index_name": ""}, "no readable index"), ({"warc_method": 8}, "must be stored"), ({"shift": 9}, "points to no record")],
+    [
+        ({"index_name": ""}, "no readable index"),
+        ({"warc_method": 8}, "must be stored"),
+        ({"shift": 9}, "points to no record"),
+    ],
 )
 def test_a_package_that_cannot_be_read_whole_fails(spark, tmp_path, fault, message):
     foreign_package(tmp_path / "crawl.zip", **fault)
@@ -94,7 +99,11 @@ def test_a_package_that_cannot_be_read_whole_fails(spark, tmp_path, fault, messa
         read_archives(find_archives(spark, str(tmp_path))).collect()
 
 
-@pytest.mark.parametrize("data", [b"", b"PK\x05\x06", foreign_record(1)[:-9], gzip.compress(b"x" * 99)[:-9]])
+@pytest.mark.parametrize(
+    "data",
+    [b"", b"PK\x05\x06", foreign_record(1)[:-9], gzip.compress(b"x" * 99)[:-9]],
+    ids=["empty", "bare signature", "cut record", "cut gzip member"],
+)
 def test_damaged_bytes_are_refused(data):
     with pytest.raises(ValueError):
         unpack_record(data)
@@ -102,7 +111,7 @@ def test_damaged_bytes_are_refused(data):
         list(list_members(pa.BufferReader(data)))
 
 
-def test_odd_pages_survive_a_round_trip_with_large_payloads_stored_once(frame, tmp_path, as_if_large):
+def test_odd_pages_come_back_and_large_payloads_are_stored_once(frame, tmp_path, as_if_large):
     large, small, tied = "é" * 500, "x" * 999, "WARC/1.1\r\n\r\n" * 200_000
     pages = [
         (1, "http://a.example/1", large, "revisit", 3),
@@ -141,4 +150,5 @@ def test_the_query_returns_every_page_with_its_digest(spark, sample_dir):
         (page_id, len(html.encode()), hashlib.sha1(html.encode()).hexdigest())
         for page_id, html in sample_rows(sample_dir, "pages", "page_id", "html")
     ]
-    assert_rows(queries.archived_pages(spark, sample_dir).drop("record_type", "refers_to"), expected)
+    result = queries.archived_pages(spark, sample_dir)
+    assert_rows(result.drop("record_type", "refers_to"), expected)
