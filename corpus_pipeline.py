@@ -1,8 +1,8 @@
 """From raw documents to one shuffled epoch of training text, in five stages.
 
-Each stage takes the session, the documents that the stage before kept, and the data folder. All
-but the last return the columns that they were given, extra ones included. Null and empty texts go
-in the first stage, but every stage also accepts them, and an empty table, as its operator describes.
+Each stage takes the session, the documents that the stage before kept, and the data folder. All but
+the last return the columns that they were given, extra ones included. Null and empty texts go in
+the first stage, but every stage also accepts them, and an empty table, as its operator describes.
 """
 
 from __future__ import annotations
