@@ -68,12 +68,15 @@ def distances_from(
         return materialise(_nearest([*rings, memberships.select(member, F.lit(None))], member))
 
 
-def connected_members(memberships: DataFrame, member: str, group: str) -> DataFrame:
+def connected_members(
+    memberships: DataFrame, member: str, group: str, within: Folder | None = None
+) -> DataFrame:
     """Label members so that two share a ``component`` exactly if a chain of groups links them.
 
     Members without a neighbour are left out. This is local contraction (Łącki, Mirrokni and
     Włodarczyk, 2018): every node merges into the nearby node with the least hash, which shrinks the
-    graph by a constant factor, so even a long chain takes only a logarithmic number of passes.
+    graph by a constant factor, so even a long chain takes only a logarithmic number of passes. The
+    labels are stored in the shared folder, or ``within`` the caller's workspace.
     """
     hubs = memberships.groupBy(group).agg(F.min(member).alias("_b"))
     spokes = lookup(memberships, hubs, [group], "inner").withColumnRenamed(member, "_a")
@@ -86,7 +89,7 @@ def connected_members(memberships: DataFrame, member: str, group: str) -> DataFr
             edges = materialise(_simple_edges(contracted), steps)
             merges.append(merge)
         labels = _compose(merges, steps) if merges else edges
-        return materialise(labels.toDF(member, "component"))
+        return materialise(labels.toDF(member, "component"), within)
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from snapmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_FACT_BYTES_PER_BUCKET = 128 << 20
+_BYTES_PER_BUCKET = 128 << 20
 
 
 class MissingSnapshot(LookupError):
@@ -30,16 +30,17 @@ def read_snapshot(table: Table, period: Period) -> DataFrame:
 
 
 def bucket_count(table: Table, facts: DataFrame) -> int:
-    """The buckets for a table's next snapshots: one per core, and more as the facts grow.
+    """The buckets for a table's next snapshots: one per core, and more as the snapshots grow.
 
     A new count costs one shuffle of the snapshot, so it only ever doubles, up to the session's
-    number of shuffle partitions.
+    number of shuffle partitions. The size of the facts stands in for that of the first snapshot.
     """
     spark, stored = facts.sparkSession, table.partitions()
     current = stored and table.buckets(stored[-1])
     most = max(shuffle_partitions(spark), current or 0)
     count = current or spark.sparkContext.defaultParallelism
-    needed = min(estimated_bytes(facts) // _FACT_BYTES_PER_BUCKET, most)
+    size = estimated_bytes(table.read(stored[-1:]) if stored else facts)
+    needed = min(size // _BYTES_PER_BUCKET, most)
     while count < needed:
         count *= 2
     return min(count, most)

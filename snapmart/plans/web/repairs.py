@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.calendar import shift
 from snapmart.operators.activity import (
     DAY,
     DatelistSpec,
@@ -32,6 +33,8 @@ from snapmart.sources.warehouse import Warehouse
 
 REFRESHED = TableSpec("web_activity_refreshed", "received_through date, log_version int")
 
+_DAILY_TABLES = (USER_DEVICES, HOSTS, HOST_ACTIVITY)
+
 
 def repair_user_devices(warehouse: Warehouse, late: DataFrame, devices: DataFrame) -> list[date]:
     """Merge events into the date lists of users and devices; return the days that were rewritten.
@@ -98,7 +101,9 @@ def refresh(
     event_log.ingest(warehouse, events, min(received, through), through)
     if changed := log.partitions_since(version):
         repair_all(warehouse, log.read(changed), devices, changed)
-    daily_loads.catch_up(warehouse, log.read(), devices, first, through)
+    since = min(_first_day_to_read(warehouse.table(spec), first) for spec in _DAILY_TABLES)
+    unloaded = [day for day in log.partitions() if day >= since]
+    daily_loads.catch_up(warehouse, log.read(unloaded), devices, first, through)
     reached = [(max(received, through), log.version())]
     progress.replace(warehouse.spark.createDataFrame(reached, REFRESHED.schema).coalesce(1))
 
@@ -108,6 +113,14 @@ def event_days(events: DataFrame) -> list[date]:
     return sorted(row[0] for row in events.select(F.to_date("event_time")).distinct().collect())
 
 
+def _first_day_to_read(table: Table, first: date) -> date:
+    """The day after the snapshots that run on from ``first``; older files need not be listed."""
+    stored, day = set(table.partitions()), first
+    while day in stored:
+        day = shift(day, 1)
+    return day if day > first else date.min
+
+
 def _repair_datelists(
     table: Table, late: DataFrame, spec: DatelistSpec, label: Labeller | None = None
 ) -> list[date]:

@@ -88,7 +88,11 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    expected = duckdb_over(data_dir).sql(sql)
+    assert_matches_relation(result, duckdb_over(data_dir).sql(sql))
+
+
+def assert_matches_relation(result: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
+    """Assert the same column names, column types and rows."""
     columns = from_arrow_schema(expected.limit(0).arrow().schema, prefer_timestamp_ntz=True)
     assert result.dtypes == [(column.name, column.dataType.simpleString()) for column in columns]
     assert_rows(result, expected.fetchall())
