@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.operators.joins import lookup
+
 KEY = ("id", "variant")
 KEY_SCHEMA = "id long, variant long"
 MISSING_ID = 2**63 - 1
@@ -63,6 +65,15 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return _unpack(joined.drop(own, theirs), packed)
 
 
+def with_looked_up(rows: DataFrame, name: str, key: Column, table: DataFrame) -> DataFrame:
+    """Add as ``name`` what a table of ``key`` and ``value`` holds for a row's key, or null.
+
+    The table is broadcast if it is small, and otherwise joined with its hot keys salted.
+    """
+    packed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    return lookup(packed, table, ["key"]).select("row.*", F.col("value").alias(name))
+
+
 def _unpack(rows: DataFrame, packed: str) -> DataFrame:
     names = rows.schema[packed].dataType.names
     return rows.withColumns({name: F.col(packed)[name] for name in names}).drop(packed)

@@ -13,10 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.documents import key_columns, text_or_empty, unused_name
+from snapmart.llm.documents import key_columns, text_or_empty, unused_name, with_looked_up
 from snapmart.llm.expressions import indices, let, running_sum
 from snapmart.llm.steps import store_step
-from snapmart.operators.joins import join_catalogue
 from snapmart.sources.scratch import workspace
 
 # A draw has 53 random bits, which cannot reach counts further than this from the mean.
@@ -46,24 +45,21 @@ def mix_sources(
     full. Repeated rows all count and draw the same number. Other columns pass through unless named
     like a result, and an empty table gives an empty result.
     """
-    origin, table, draw, copy = (unused_name() for _ in range(4))
     with workspace(docs.sparkSession) as steps:
         sizes = store_step(source_sizes(docs, source), steps)
         rates = repetition_rates(sizes, weights, temperature, epochs)
-        tables = store_step(
-            rates.select(
-                F.array("source").alias(origin), poisson_table(F.col("rate")).alias(table)
-            )
-        )
-    # Arrays are equal where both hold a null, so the null source joins like any other.
-    labelled = docs.withColumns(
-        {origin: F.array(source), draw: F.xxhash64(F.lit(seed), *key_columns())}
-    )
+        # Arrays are equal where both hold a null, so the null source joins like any other.
+        tables = rates.select(F.array("source"), poisson_table(F.col("rate"))).toDF("key", "value")
+        tables = store_step(tables)
+
+    table, draw, copy = (unused_name() for _ in range(3))
     count = poisson_count(F.col(table), F.shiftrightunsigned(draw, 11) / 2.0**53)
-    copies = join_catalogue(labelled, tables, origin).withColumn(copy, F.explode(indices(count)))
     return (
-        copies.withColumns({"copy": F.col(copy), "shuffle_key": F.xxhash64(draw, copy)})
-        .drop(origin, table, draw, copy)
+        with_looked_up(docs, table, F.array(source), tables)
+        .withColumn(draw, F.xxhash64(F.lit(seed), *key_columns()))
+        .withColumn(copy, F.explode(indices(count)))
+        .withColumns({"copy": F.col(copy), "shuffle_key": F.xxhash64(draw, copy)})
+        .drop(table, draw, copy)
         .orderBy("shuffle_key")
     )
 

@@ -19,10 +19,10 @@ from snapmart.llm.documents import (
     text_or_empty,
     unused_name,
     with_fields,
+    with_looked_up,
 )
 from snapmart.llm.expressions import WORD, indices, let, words_of
 from snapmart.llm.steps import store_step
-from snapmart.operators.joins import join_catalogue
 
 _SYMBOL = r"[#*$%&|<>]"
 _DOMAIN = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/@]*@)?(?:www\.)?([^/:?#]*)"
@@ -81,19 +81,17 @@ def judge_documents(
         docs.select(*key_columns(), domain.alias("domain"), "text"), text_signals(text_or_empty())
     )
     measured = store_step(measured.drop("text").withColumns(_rule_outcomes(rules)))
-    rates = host_failure_rates(measured, rules)
+    rates = host_failure_rates(measured, rules).select("domain", "rate").toDF("key", "value")
 
-    domain_name, rate_name = unused_name(), unused_name()
-    rates = rates.select(F.col("domain").alias(domain_name), F.col("rate").alias(rate_name))
+    rate = unused_name()
     judged = attach(docs, measured.drop("domain").dropDuplicates(list(KEY)))
-    judged = join_catalogue(judged.withColumn(domain_name, domain), rates, domain_name, "left")
-    host_rejected = F.coalesce(F.col(rate_name) > rules.max_host_failure_rate, F.lit(False))
-    return judged.withColumns(
-        {
-            "host_failure_rate": F.col(rate_name),
-            "kept": (F.size("failed_rules") == 0) & ~host_rejected,
-        }
-    ).drop(domain_name, rate_name)
+    host_rejected = F.coalesce(F.col(rate) > rules.max_host_failure_rate, F.lit(False))
+    kept = (F.size("failed_rules") == 0) & ~host_rejected
+    return (
+        with_looked_up(judged, rate, domain, rates)
+        .withColumns({"host_failure_rate": F.col(rate), "kept": kept})
+        .drop(rate)
+    )
 
 
 def keep_good_documents(

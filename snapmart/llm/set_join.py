@@ -59,7 +59,7 @@ def similar_components(sets: DataFrame, scheme: PartEnum, steps: Folder) -> Data
         facing = entries.join(buckets, "signature")
         with_pivots = facing.select(F.struct(*_MEMBER).alias("a"), F.col("pivot").alias("b"))
         links.append(_verified([*couples, _probed(with_pivots)], sets, scheme, steps))
-        labels, couples = _connect(links), []
+        labels, couples = _connect(links, steps), []
         unsettled = facing.where(F.col("node") != F.col("pivot.node")).select("signature", *_MEMBER)
         entries = store_step(with_component(unsettled, labels), steps)
         buckets = _open_buckets(entries, steps)
@@ -72,7 +72,7 @@ def similar_components(sets: DataFrame, scheme: PartEnum, steps: Folder) -> Data
         if work <= _PAIRS_PER_ENTRY * rows or 2 * work > before:
             break
     rest = _verified([_probed(_across_components(entries, buckets, steps))], sets, scheme, steps)
-    return labels if rest.isEmpty() else _connect([*links, rest])
+    return labels if rest.isEmpty() else _connect([*links, rest], steps)
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -203,6 +203,6 @@ def _verified(
     return store_step(similar.select("a", "b"), steps)
 
 
-def _connect(links: list[DataFrame]) -> DataFrame:
+def _connect(links: list[DataFrame], steps: Folder) -> DataFrame:
     ends = F.explode(F.array("a", "b")).alias("node")
-    return connected_members(reduce(DataFrame.union, links).select(ends, "a"), "node", "a")
+    return connected_members(reduce(DataFrame.union, links).select(ends, "a"), "node", "a", steps)

@@ -33,7 +33,7 @@ OPERATORS = {
 
 
 @pytest.mark.parametrize("result", OPERATORS)
-def test_other_columns_pass_through_and_one_named_like_a_result_is_replaced(frame, result):
+def test_other_columns_pass_through_unless_named_like_a_result(frame, as_if_large, result):
     docs = with_clashing_columns(frame(SOURCED, ODD_DOCUMENTS)).withColumn(result, F.lit("mine"))
     returned = OPERATORS[result](docs)
     assert_clashing_columns_intact(returned)

@@ -98,9 +98,9 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_links(frame, monk
     source = prose(rng, 200)
     docs = numbered([source + prose(rng, 2) for _ in range(600)] + [source] * 600)
 
-    def count_and_connect(found):
+    def count_and_connect(found, steps):
         links.append(sum(some.count() for some in found))
-        return connect(found)
+        return connect(found, steps)
 
     monkeypatch.setattr(set_join, "_connect", count_and_connect)
     assert_rows(near_copy_groups(frame(DOCUMENTS, docs)).select("component_id").distinct(), [(0,)])
