@@ -1,12 +1,14 @@
 """From raw documents to one shuffled epoch of training text, in five stages.
 
-Each stage takes the session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given, extra ones included. Null and empty texts go in
-the first stage, but every stage also accepts them, and an empty table, as its operator describes.
+Each stage takes the session, the documents that the stage before kept, and the data folder. Every
+stage reads texts of any length whole, passes extra columns through whatever their names, and turns
+an empty table into an empty one. All but the last return exactly the columns that they were given.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,39 @@ from snapmart.llm.pii import mask_personal_data
 from snapmart.llm.quality import keep_good_documents
 from snapmart.llm.queries import read_table
 from snapmart.llm.steps import store_step
-from snapmart.sources.scratch import workspace
+from snapmart.session import build_session
+from snapmart.sources.scratch import scratch_path, workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, and all documents of sources where most do."""
+    """Drop documents that break a rule, and all documents of sources where most do.
+
+    Null and empty texts go. A row without a source is judged by its text, and repeated rows alike.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id is the greatest. Null and empty texts are in no group. Of repeated rows one stays.
+    """
     return keep_one_per_group(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is text of the folder's benchmark."""
+    """Drop documents of which a twentieth or more is text of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data, and bring ``n_chars`` up to date where the text changes."""
+    """Mask personal data, and bring ``n_chars`` up to date where the text changes.
+
+    Every row stays, and null and empty texts stay as they are.
+    """
     before = unused_name()
     masked = mask_personal_data(docs.withColumn(before, F.col("text")))
     if "n_chars" in docs.columns:
@@ -47,7 +62,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_and_shuffle(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents so that shares follow the root of a source's size, and shuffle."""
+    """Repeat and thin documents so that shares follow the root of a source's size, and shuffle.
+
+    Adds or replaces ``copy`` and ``shuffle_key``. A null source is a source like any other, null
+    and empty texts are mixed too, and repeated rows draw the same number of copies.
+    """
     return mix_sources(docs)
 
 
@@ -60,10 +79,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result in the shared folder.
+
+    The last result goes to the new folder ``output`` if that is given; the others are removed.
+    """
+    output = output or scratch_path(spark, "epoch")
     docs = read_table(spark, sf_dir, "documents")
+    *filters, (_, last_stage) = STAGES
     with workspace(spark) as steps:
-        for _, stage in STAGES[:-1]:
+        for _, stage in filters:
             docs = store_step(stage(spark, docs, sf_dir), steps)
-        return store_step(STAGES[-1][1](spark, docs, sf_dir))
+        last_stage(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()
