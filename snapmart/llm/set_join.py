@@ -4,7 +4,8 @@
 2. The other sets meet in buckets by their :mod:`snapmart.llm.partenum` signatures.
 3. A bucket's members are compared with one pivot, not with each other, and the links are merged
    into components. That settles a large group of copies in linear work.
-4. What is left is compared in full, but only across components, so no link that matters is lost.
+4. Members left outside a bucket's main component meet its other members in ever larger batches,
+   until they join it or have met them all. So no link that matters is lost.
 
 Sets are fetched only for pairs that their fixed-size *profiles* cannot rule out. A profile has the
 set's size, its number of shared shingles and a parity bitmap of those (Sandes, Teodoro and Melo,
@@ -13,7 +14,6 @@ set's size, its number of shared shingles and a parity bitmap of those (Sandes,
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -29,7 +29,7 @@ from snapmart.sources.folders import Folder
 _BITMAP = tuple(f"bits_{word}" for word in range(8))
 _PROFILE = ("node", "size", "shared", *_BITMAP)
 _MEMBER = (*_PROFILE, "component", "probes")
-_PAIRS_PER_ENTRY = 8
+_FIRST_BATCH, _BATCH_GROWTH = 256, 16
 
 
 def obvious_loners(sets: DataFrame, owner: Sequence[str], scheme: PartEnum) -> DataFrame:
@@ -51,28 +51,26 @@ def similar_components(sets: DataFrame, scheme: PartEnum, steps: Folder) -> Data
     loads = signatures.groupBy("signature").agg(F.count("*").alias("load"), *ends)
     loads = store_step(loads.where(F.col("load") > 1), steps)
     # Most buckets hold two nodes, and the aggregate has already named those.
-    couples = [_with_profiles(loads.where(F.col("load") == 2), sets)]
+    couples = _with_profiles(loads.where(F.col("load") == 2), sets)
     entries = _bucket_entries(signatures, loads.where(F.col("load") > 2), sets, steps)
+    links = [_verified([couples, _probed(_with_pivots(entries, steps))], sets, scheme, steps)]
+    labels = _connect(links, steps)
 
-    links, buckets, work = [], _open_buckets(entries, steps), math.inf
+    buckets, outsiders = _main_components(with_component(entries, labels), steps), entries
+    # A hash puts a bucket's members in turn, from 0 to its load, without sorting it in one task.
+    turn = F.shiftrightunsigned(F.xxhash64("node"), 32) / 2.0**32 * F.col("load")
+    met, meeting = 0, _FIRST_BATCH
     while True:
-        facing = entries.join(buckets, "signature")
-        with_pivots = facing.select(F.struct(*_MEMBER).alias("a"), F.col("pivot").alias("b"))
-        links.append(_verified([*couples, _probed(with_pivots)], sets, scheme, steps))
-        labels, couples = _connect(links, steps), []
-        unsettled = facing.where(F.col("node") != F.col("pivot.node")).select("signature", *_MEMBER)
-        entries = store_step(with_component(unsettled, labels), steps)
-        buckets = _open_buckets(entries, steps)
-
-        # More pivots are worth their passes while much is left and each at least halves it.
-        before = work
-        work, rows = buckets.agg(F.sum("pairs"), F.sum("entries")).first()
-        if not work:
+        unfinished = outsiders.where(F.col("load") > met)
+        outsiders = store_step(_outside(unfinished, buckets, labels, scheme), steps)
+        if outsiders.isEmpty():
             return labels
-        if work <= _PAIRS_PER_ENTRY * rows or 2 * work > before:
-            break
-    rest = _verified([_probed(_across_components(entries, buckets, steps))], sets, scheme, steps)
-    return labels if rest.isEmpty() else _connect([*links, rest], steps)
+        batch = with_component(entries.where((turn >= met) & (turn < meeting)), labels)
+        pairs = fan_out_join([_as_member(outsiders, "a"), _as_member(batch, "b")], ["signature"])
+        links.append(_verified([_probed(pairs)], sets, scheme, steps))
+        if not links[-1].isEmpty():
+            labels = _connect(links, steps)
+        met, meeting = meeting, meeting * _BATCH_GROWTH
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -135,46 +133,50 @@ def _bucket_entries(
     """The members of some buckets, and whether each ``probes`` its bucket or ignores it."""
     in_band = ["node", F.isnull("spare")]
     group_load = F.sum("load").over(Window.partitionBy(*in_band, "group"))
-    crowding = F.dense_rank().over(Window.partitionBy(*in_band).orderBy(F.desc("load"), "group"))
+    crowding = F.dense_rank().over(Window.partitionBy(*in_band).orderBy(F.desc("crowd"), "group"))
     entries = (
         signatures.join(loads.select("signature", "load"), "signature")
         .repartition("node")
-        .withColumn("load", group_load)
+        .withColumn("crowd", group_load)
         .withColumn("probes", F.coalesce(crowding > F.col("spare"), F.lit(False)))
         .join(sets.select(*_PROFILE, F.col("node").alias("component")), "node")
     )
-    return store_step(entries.select("signature", *_MEMBER), steps)
+    return store_step(entries.select("signature", "load", *_MEMBER), steps)
 
 
-def _open_buckets(entries: DataFrame, steps: Folder) -> DataFrame:
-    """The probed buckets that hold several components, with the ``largest`` and a ``pivot``.
+def _with_pivots(entries: DataFrame, steps: Folder) -> DataFrame:
+    """Pair each entry with the member that has the least of its own: the nearest to the source."""
+    own_share = 1 - F.col("shared") / F.col("size")
+    pivots = entries.groupBy("signature").agg(F.min(F.struct(own_share, *_MEMBER)).alias("b"))
+    return _as_member(entries, "a").join(store_step(pivots, steps), "signature")
 
-    The pivot is the member of the smallest component with the least of its own, which in a group
-    of edited copies is nearest to their source.
-    """
-    own_share = (1 - F.col("shared") / F.col("size")).alias("own_share")
+
+def _main_components(entries: DataFrame, steps: Folder) -> DataFrame:
+    """Per bucket of several components, a ``node`` of the largest and the ``least_size`` of all."""
     parts = entries.groupBy("signature", "component").agg(
-        F.count("*").alias("rows"),
-        F.bool_or("probes").alias("probed"),
-        F.min(F.struct(own_share, *_MEMBER)).alias("best"),
+        F.count("*").alias("rows"), F.min("size").alias("size")
     )
     buckets = parts.groupBy("signature").agg(
-        F.sum("rows").alias("entries"),
-        ((F.sum("rows") - F.max("rows")) * F.sum("rows").cast("double")).alias("pairs"),
-        F.bool_or("probed").alias("probed"),
-        F.max(F.struct("rows", "component"))["component"].alias("largest"),
-        F.min(F.struct("rows", "best"))["best"].alias("pivot"),
+        F.count("*").alias("components"),
+        F.max(F.struct("rows", "component"))["component"].alias("node"),
+        F.min("size").alias("least_size"),
     )
-    return store_step(buckets.where(F.col("probed") & (F.col("pairs") > 0)), steps)
+    return store_step(buckets.where(F.col("components") > 1), steps)
+
+
+def _outside(
+    entries: DataFrame, buckets: DataFrame, labels: DataFrame, scheme: PartEnum
+) -> DataFrame:
+    """The entries outside their bucket's main component that share enough for a link in it."""
+    main = F.col("component").alias("main")
+    mains = with_component(buckets, labels).select("signature", "least_size", main)
+    in_reach = scheme.is_similar(F.col("shared"), F.col("size"), F.col("least_size"))
+    placed = with_component(entries, labels).join(mains, "signature")
+    return placed.where((F.col("component") != F.col("main")) & in_reach).select(entries.columns)
 
 
-def _across_components(entries: DataFrame, buckets: DataFrame, steps: Folder) -> DataFrame:
-    """Pair the members outside a bucket's largest component with its other members."""
-    listed = entries.join(buckets.select("signature", "largest"), "signature")
-    listed = store_step(listed.select("signature", "largest", F.struct(*_MEMBER).alias("a")), steps)
-    outsiders = listed.where(F.col("a.component") != F.col("largest")).drop("largest")
-    members = listed.select("signature", F.col("a").alias("b"))
-    return fan_out_join([outsiders, members], ["signature"])
+def _as_member(entries: DataFrame, side: str) -> DataFrame:
+    return entries.select("signature", F.struct(*_MEMBER).alias(side))
 
 
 def _probed(pairs: DataFrame) -> DataFrame:

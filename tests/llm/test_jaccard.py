@@ -93,18 +93,34 @@ def test_the_threshold_itself_links_and_a_very_long_text_is_read_whole(frame, as
     assert_rows(groups, [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4), (5, 5), (6, 4)])
 
 
-def test_a_large_group_of_near_copies_takes_a_linear_number_of_links(frame, monkeypatch):
-    rng, links, connect = random.Random(2), [], set_join._connect
-    source = prose(rng, 200)
-    docs = numbered([source + prose(rng, 2) for _ in range(600)] + [source] * 600)
+@pytest.fixture
+def link_counts(monkeypatch):
+    """Fills up with the number of links that components are computed from each time."""
+    counts, connect = [], set_join._connect
 
-    def count_and_connect(found, steps):
-        links.append(sum(some.count() for some in found))
-        return connect(found, steps)
+    def count_and_connect(links, steps):
+        counts.append(sum(some.count() for some in links))
+        return connect(links, steps)
 
     monkeypatch.setattr(set_join, "_connect", count_and_connect)
+    return counts
+
+
+def test_a_large_group_of_near_copies_takes_a_linear_number_of_links(frame, link_counts):
+    rng = random.Random(2)
+    source = prose(rng, 200)
+    docs = numbered([source + prose(rng, 2) for _ in range(600)] + [source] * 600)
     assert_rows(near_copy_groups(frame(DOCUMENTS, docs)).select("component_id").distinct(), [(0,)])
-    assert max(links) < 5 * 600
+    assert max(link_counts) < 5 * 600
+
+
+def test_copies_that_miss_the_pivot_are_linked_batch_by_batch(frame, monkeypatch, link_counts):
+    monkeypatch.setattr(set_join, "_FIRST_BATCH", 2)
+    rng = random.Random(4)
+    source = prose(rng, 150)
+    docs = numbered([edited(rng, source, rng.randrange(3, 7)) for _ in range(400)])
+    assert_rows(near_copy_groups(frame(DOCUMENTS, docs)).select(*RESULT), brute_force(docs))
+    assert len(link_counts) > 2
 
 
 def test_one_row_of_each_group_stays(frame):
