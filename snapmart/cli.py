@@ -33,7 +33,7 @@ from snapmart.sources.inputs import read_arriving, read_input
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming import actors, arena, web
 from snapmart.streaming.jobs import StreamJob
-from snapmart.streaming.sinks import DEFAULT_PARTS
+from snapmart.streaming.sinks import DEFAULT_DAILY_PARTS, DEFAULT_PARTS
 
 QUERY_MODULES = (actor_queries, game_queries, web_queries, arena_queries, publishing)
 
@@ -55,9 +55,9 @@ class Jobs:
         load = actors_load(self._warehouse, self._read("actor_films"))
         load.catch_up(first, last, years_per_load)
 
-    def restate_actors(self, year: int, loaded_after: date) -> None:
-        """Add the credits up to a year that were delivered after a day to all stored snapshots."""
-        restate_snapshots(self._warehouse, self._read("actor_films"), year, loaded_after)
+    def restate_actors(self) -> None:
+        """Add the credits that were delivered after their year was loaded to all snapshots."""
+        restate_snapshots(self._warehouse, self._read("actor_films"))
 
     def backfill_history(self, year: int) -> None:
         """Store the type-2 actor history of all years up to one."""
@@ -136,7 +136,9 @@ class Jobs:
         """Follow arriving web events, and maintain the date lists of users and devices."""
         self._follow(web.DeviceDatelists(self._warehouse, parts), every)
 
-    def stream_host_metrics(self, parts: int = DEFAULT_PARTS, every: str | None = None) -> None:
+    def stream_host_metrics(
+        self, parts: int = DEFAULT_DAILY_PARTS, every: str | None = None
+    ) -> None:
         """Follow arriving web events, and maintain daily hits and visitors per host."""
         self._follow(web.HostDailyMetrics(self._warehouse, parts), every)
 

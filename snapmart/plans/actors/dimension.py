@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.functions.tiers import Tier
@@ -18,7 +20,7 @@ from snapmart.operators.dimensions import (
     restate_dimension,
 )
 from snapmart.plans.cumulative import CumulativeLoad, bucket_count, read_snapshot
-from snapmart.sources.tables import TableSpec
+from snapmart.sources.tables import Table, TableSpec
 from snapmart.sources.warehouse import Warehouse
 
 FIRST_YEAR = 1970
@@ -52,8 +54,6 @@ ACTORS = TableSpec(
     bucket_by=ACTOR_DIMENSION.keys,
 )
 
-_CORRECTION = "late"
-
 
 def usable_credits(credits: DataFrame) -> DataFrame:
     """The credits that name an actor and a year since the dimension began. Repeats count."""
@@ -61,37 +61,47 @@ def usable_credits(credits: DataFrame) -> DataFrame:
 
 
 def actors_load(warehouse: Warehouse, credits: DataFrame) -> CumulativeLoad:
-    """The yearly load of the ``actors`` table."""
-    facts = usable_credits(credits)
+    """The yearly load of the ``actors`` table.
+
+    Each snapshot notes, per film year, the last day of deliveries that it has taken in.
+    """
+    table, facts = warehouse.table(ACTORS), usable_credits(credits)
+    last_delivery = cache(lambda: _last_delivery(credits))
 
     def advance(previous: DataFrame | None, first: int, last: int, buckets: int) -> DataFrame:
         return advance_dimension(previous, facts, ACTOR_DIMENSION, first, last, buckets)
 
-    return CumulativeLoad(warehouse.table(ACTORS), facts, advance)
+    def describe(first: int, last: int) -> str:
+        taken = dict.fromkeys(range(FIRST_YEAR, last + 1), last_delivery())
+        return json.dumps(taken | _deliveries_taken(table, first - 1))
 
+    return CumulativeLoad(table, facts, advance, describe)
 
-def restate_snapshots(
-    warehouse: Warehouse, credits: DataFrame, year: int, loaded_after: date
-) -> list[int]:
-    """Add the credits up to ``year`` that were delivered after those years were loaded.
 
-    Each goes into its own year's snapshot and all later ones; those years are returned. A late
-    credit counts even if it repeats a stored one, so the write's tag records which deliveries it
-    merged, and no later correction takes them again.
+def restate_snapshots(warehouse: Warehouse, credits: DataFrame) -> list[int]:
+    """Add the credits that were delivered after their year was loaded; return the years rewritten.
+
+    Each goes into its own year's snapshot and all later ones. A late credit counts even if it
+    repeats a stored one, so it is told by its day of delivery alone. ``credits`` may be all credits
+    or just the recent ones, but must hold whole days of deliveries and skip none.
     """
     table = warehouse.table(ACTORS)
     stored = table.partitions()
-    late = usable_credits(credits).where(_delivered(year, loaded_after, date.max))
-    for kind, *bounds in (tag.split("_") for tag in table.tags()):
-        if kind == _CORRECTION:
-            late = late.where(~_delivered(int(bounds[0]), *map(date.fromisoformat, bounds[1:])))
-    earliest, newest_delivery = late.agg(F.min("year"), F.max("loaded_on")).first()
-    affected = [each for each in stored if earliest is not None and each >= earliest]
-    if affected:
-        latest, buckets = read_snapshot(table, stored[-1]), bucket_count(table, credits)
-        corrected = restate_dimension(latest, late, ACTOR_DIMENSION, affected, buckets)
-        tag = f"{_CORRECTION}_{year}_{loaded_after}_{newest_delivery}"
-        table.replace(corrected, affected, tag, buckets)
+    taken = _deliveries_taken(table, max(stored, default=0))
+    if None in taken.values():
+        raise LookupError(f"{ACTORS.name} does not say which deliveries it holds; load it again")
+    by_year = F.create_map(*(F.lit(part) for entry in taken.items() for part in entry))
+    taken_through = by_year.cast("map<int,date>")[F.col("year")]
+    late = usable_credits(credits).where(F.col("loaded_on") > taken_through)
+    earliest, newest = late.agg(F.min("year"), F.max("loaded_on")).first()
+    if earliest is None:
+        return []
+
+    affected, buckets = [year for year in stored if year >= earliest], bucket_count(table, credits)
+    latest = read_snapshot(table, stored[-1])
+    corrected = restate_dimension(latest, late, ACTOR_DIMENSION, affected, buckets)
+    note = json.dumps({year: max(day, newest.isoformat()) for year, day in taken.items()})
+    table.replace(corrected, affected, buckets=buckets, note=note)
     return affected
 
 
@@ -122,6 +132,13 @@ def states_as_of(credits: DataFrame, year: int) -> DataFrame:
     return attributes_as_of(usable_credits(credits), ACTOR_DIMENSION, year)
 
 
-def _delivered(last_year: int, after: date, through: date) -> Column:
-    day = F.col("loaded_on")
-    return (F.col("year") <= last_year) & (day > after.isoformat()) & (day <= through.isoformat())
+def _last_delivery(credits: DataFrame) -> str:
+    return (credits.agg(F.max("loaded_on")).first()[0] or date.min).isoformat()
+
+
+def _deliveries_taken(table: Table, year: int) -> dict[int, str | None]:
+    """A snapshot's note: nothing if it is not stored, and None for a year that it omits."""
+    if year not in table.partitions():
+        return {}
+    noted = json.loads(table.note(year) or "{}")
+    return {each: noted.get(str(each)) for each in range(FIRST_YEAR, year + 1)}

@@ -63,10 +63,10 @@ def actors_yearly_load(spark: SparkSession, data_dir: str, year: int = 2021) ->
 def actors_snapshot_restatement(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Correct all snapshots built at a year's end for later deliveries, and say what changed."""
     warehouse, credits = Warehouse.scratch(spark), _credits(spark, data_dir)
-    year_end = date(year, 12, 31)
-    actors = actors_load(warehouse, credits.where(F.col("loaded_on") <= year_end))
+    is_late = F.col("loaded_on") > date(year, 12, 31)
+    actors = actors_load(warehouse, credits.where(~is_late))
     before = actors.load(FIRST_YEAR, year)
-    restate_snapshots(warehouse, credits, year, loaded_after=year_end)
+    restate_snapshots(warehouse, credits.where(is_late))
     return with_outcome(actors.table.read(), before)
 
 

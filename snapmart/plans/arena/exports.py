@@ -59,7 +59,7 @@ class Exports(NamedTuple):
             splittable = single_line and name not in ("medals", "maps")
             return read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], splittable)
 
-        return cls._make(map(read, cls._fields))
+        return cls._make(side_by_side(spark, read, cls._fields))
 
     def to_csv(self, csv_dir: str) -> None:
         """Write the five folders that :meth:`from_csv` reads."""

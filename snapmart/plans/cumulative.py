@@ -56,11 +56,13 @@ class CumulativeLoad:
         advance: Given the snapshot before a range of periods (None on the table's first load), the
             range's first and last period and a number of buckets, returns the range's snapshots
             laid out in those buckets.
+        describe: Given a range's first and last period, returns a note to store with its snapshots.
     """
 
     table: Table
     facts: DataFrame
     advance: Callable[[DataFrame | None, Period, Period, int], DataFrame]
+    describe: Callable[[Period, Period], str] | None = None
 
     def load(self, first: Period, last: Period | None = None) -> DataFrame:
         """Store the snapshot of one period, or those of a range, and return them as stored.
@@ -70,7 +72,8 @@ class CumulativeLoad:
         periods = periods_between(first, first if last is None else last)
         buckets = bucket_count(self.table, self.facts)
         snapshots = self.advance(self._snapshot_before(first), first, periods[-1], buckets)
-        self.table.replace(snapshots, periods, buckets=buckets)
+        note = self.describe and self.describe(first, periods[-1])
+        self.table.replace(snapshots, periods, buckets=buckets, note=note)
         logger.info("Stored %s from %s to %s", self.table.spec.name, first, periods[-1])
         return self.table.read(periods)
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from snapmart.sources.folders import Folder
 
 _OWNER_PROPERTY = "snapmart.layout"
+_VIEW = "VIEW"
 
 
 class Buckets(NamedTuple):
@@ -49,14 +50,11 @@ def publish_buckets(name: str, folder: Folder, schema: StructType, buckets: Buck
         ValueError: The name is taken by a table that was not published from here.
     """
     spark, layout = folder.spark, _bucketed_layout(schema, buckets)
-    if spark.catalog.tableExists(name):
-        published = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER_PROPERTY)
-        if published is None:
-            raise ValueError(f"{name} already names another table")
-        if published == layout:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder.path)}")
-        else:
-            spark.sql(f"DROP TABLE {name}")
+    published = _published_layout(spark, name)
+    if published == layout:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder.path)}")
+    elif published:
+        spark.sql(f"DROP {_VIEW if published == _VIEW else 'TABLE'} {name}")
     _create(name, layout, folder)
 
 
@@ -74,10 +72,14 @@ def publish_folders(
         levels: The columns that name the nested folders, such as ``load`` and a day.
         live: Those folders, relative to the table.
         query: The view's SQL, with ``{stored}`` for the rows of the live folders.
+
+    Raises:
+        ValueError: The name is taken by a table that was not published from here.
     """
     spark = table.spark
     digest = hashlib.sha256(table.path.encode()).hexdigest()[:8]
     view = qualified(database, table.name)
+    exists = _published_layout(spark, view)
     files = qualified(database, f"{table.name}_files_{digest}")
     partitioning = ", ".join(map(qualified, levels))
     _create(files, f"({schema.toDDL()}) USING parquet PARTITIONED BY ({partitioning})", table)
@@ -88,7 +90,10 @@ def publish_folders(
     folder = " || '/' || ".join(f"'{level}=' || string({qualified(level)})" for level in levels)
     is_live = f"{folder} IN ({', '.join(map(_literal, live))})" if live else "false"
     body = query.format(stored=f"(SELECT * FROM {files} WHERE {is_live})")
-    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {body}")
+    if exists:
+        spark.sql(f"ALTER VIEW {view} AS {body}")
+    else:
+        spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{_VIEW}') AS {body}")
     if replaced := listed - set(live):
         spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(_partition, replaced))}")
 
@@ -118,6 +123,15 @@ def _passing_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _published_layout(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    layout = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_OWNER_PROPERTY)
+    if layout is None:
+        raise ValueError(f"{name} already names another table")
+    return layout
+
+
 def _create(name: str, layout: str, folder: Folder) -> None:
     folder.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {_literal(folder.path)} "

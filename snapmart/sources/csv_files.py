@@ -7,7 +7,7 @@ that empty text and null both read as null.
 from __future__ import annotations
 
 import re
-from functools import reduce
+from functools import cache, partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +52,10 @@ def read_csv(spark: SparkSession, path: str, schema: str, single_line: bool = Fa
     # Unless it is told the separator, the parser rewrites the line breaks inside values.
     header_bytes = 2 * len(schema.encode()) + 16
     by_ending: dict[str, list[str]] = {}
+    folder_at = cache(partial(Folder, spark))
     for file in map(unquote, by_line.inputFiles()):
         parent, _, name = file.rpartition("/")
-        header = Folder(spark, parent).read_start(name, header_bytes).partition(b"\n")[0]
+        header = folder_at(parent).read_start(name, header_bytes).partition(b"\n")[0]
         ending = "\r\n" if header.endswith(b"\r") else "\n"
         by_ending.setdefault(ending, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
     parts = [read(files, multiLine=True, lineSep=ending) for ending, files in by_ending.items()]

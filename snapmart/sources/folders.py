@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from copy import copy
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path(path).getFileSystem(configuration)
         self.path: str = self._file_system.makeQualified(self._hadoop_path(path)).toString()
@@ -38,9 +39,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a pattern such as ``a=*/b=*``."""
-        matches = self._file_system.globStatus(self._hadoop_path((self / pattern).path)) or ()
+        matches = self._file_system.globStatus(self._hadoop_path((self / pattern).path))
+        if not matches:
+            return []
+        # The paths are joined in the JVM, since fetching each one would take three calls.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file."""
@@ -55,7 +61,7 @@ class Folder:
     def read_start(self, name: str, length: int) -> bytes:
         """The first bytes of a file's content, unpacked if its name says that it is compressed."""
         path = self._hadoop_path((self / name).path)
-        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._file_system.getConf()).getCodec(path)
         with closing(self._file_system.open(path)) as stream:
             return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(length))
@@ -69,3 +75,6 @@ class Folder:
             yield subfolder
         finally:
             self._file_system.delete(self._hadoop_path(subfolder.path), True)
+
+    def _java(self, name: str) -> JavaClass:
+        return JavaClass(name, self.spark._jvm._gateway_client)

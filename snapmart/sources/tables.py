@@ -24,6 +24,7 @@ from snapmart.sources.loads import LOAD, Load
 
 _SCHEMA_FILE = "_schema.json"
 _BUCKET_COUNT_FILE = "_buckets"
+_NOTE_FILE = "_note"
 _PUBLICATIONS = "_published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,9 +81,13 @@ class Table:
         """The partitions that were written to after the table had this :meth:`version`."""
         return self._periods(name for name in self._live() if Load.of(name).number > version)
 
-    def tags(self) -> list[str]:
-        """The tags of the finished writes, oldest first."""
-        return [load.tag for load in loads.finished(self.folder)]
+    def note(self, partition: Period) -> str | None:
+        """The text that was stored with a partition when it was last replaced, if any."""
+        for folder in self._live([partition])[:1]:
+            load = self.folder / Load.of(folder).name
+            if load.glob(_NOTE_FILE):
+                return load.read_text(_NOTE_FILE)
+        return None
 
     def buckets(self, partition: Period | None = None) -> int | None:
         """The number of buckets of a partition, or of a table without any; None if it has none."""
@@ -98,12 +103,7 @@ class Table:
         folder = self._bucketed_folder(partition)
         if folder is None:
             return self.read(None if partition is None else [partition])
-        stored = StructType([c for c in self.schema if c.name != self.spec.partition])
-        buckets = catalog.Buckets(self.spec.bucket_by, self.buckets(partition))
-        rows = catalog.read_buckets(self.folder / folder, stored, buckets)
-        if self.spec.partition:
-            rows = rows.withColumn(self.spec.partition, F.lit(partition))
-        return rows.select(*self.schema.names)
+        return self._scan_buckets(folder, self.buckets(partition))
 
     def read_with_load(self, partitions: Iterable[Period] | None = None) -> DataFrame:
         """All live rows, with a ``load`` column that is greater for those written later."""
@@ -137,7 +137,7 @@ class Table:
 
     def has_written(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return tag in self.tags()
+        return any(load.tag == tag for load in loads.finished(self.folder))
 
     def replace(
         self,
@@ -145,6 +145,7 @@ class Table:
         partitions: Iterable[Period] | None = None,
         tag: str | None = None,
         buckets: int | None = None,
+        note: str | None = None,
     ) -> None:
         """Replace some partitions, or the whole of a table that has none.
 
@@ -154,11 +155,12 @@ class Table:
                 those that occur in ``rows``.
             tag: Makes the write happen once: it is skipped if one with this tag has finished.
             buckets: Write so many buckets on ``bucket_by``. The rows should lie in those already.
+            note: Text that becomes visible together with the rows.
 
         Raises:
             ConstraintViolation: The rows break the table's rules. The table stays as it was.
         """
-        self._write(rows, loads.REPLACE, partitions, tag, buckets)
+        self._write(rows, loads.REPLACE, partitions, tag, buckets, note)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows to those stored. ``tag`` and the checks work as in :meth:`replace`.
@@ -168,7 +170,7 @@ class Table:
         """
         if self.spec.key:
             raise ConstraintViolation(f"{self.spec.name} has a key; replace its rows instead")
-        self._write(rows, loads.APPEND, None, tag, None)
+        self._write(rows, loads.APPEND, None, tag)
 
     def publish(self, database: str) -> None:
         """Offer the current rows as ``<database>.<name>``, now and after every later write."""
@@ -227,7 +229,8 @@ class Table:
         mode: str,
         partitions: Iterable[Period] | None,
         tag: str | None,
-        buckets: int | None,
+        buckets: int | None = None,
+        note: str | None = None,
     ) -> None:
         if tag and self.has_written(tag):
             return
@@ -240,16 +243,21 @@ class Table:
             target.write_text(_BUCKET_COUNT_FILE, str(buckets))
         else:
             conformed.write.parquet(target.path, partitionBy=self.spec.partition)
-        if self.spec.partition:
-            self._settle_partitions(target, partitions)
+        names = self._settle_partitions(target, partitions) if self.spec.partition else {""}
         if self.spec.key or self.spec.allowed:
-            written = self._scan([load.name])
+            if buckets and len(names) == 1:
+                # Within known buckets, keys are checked without a shuffle.
+                written = self._scan_buckets(f"{load.name}/{names.pop()}", buckets)
+            else:
+                written = self._scan([load.name])
             require_constraints(written, self.spec.name, self.spec.key, self.spec.allowed)
+        if note:
+            target.write_text(_NOTE_FILE, note)
         loads.finish(self.folder, load)
         self._update_publications()
 
-    def _settle_partitions(self, load: Folder, partitions: Iterable[Period] | None) -> None:
-        """Refuse rows outside the announced partitions, and give the empty ones a folder."""
+    def _settle_partitions(self, load: Folder, partitions: Iterable[Period] | None) -> set[str]:
+        """Refuse rows outside the announced partitions, give each a folder, and name those."""
         written = set(load.glob(f"{self.spec.partition}=*"))
         if partitions is None:
             announced = written - self._folder_names([_NULL_PARTITION])
@@ -259,6 +267,7 @@ class Table:
             raise ConstraintViolation(f"{self.spec.name}: unexpected rows in {sorted(stray)}")
         for name in announced - written:
             (load / name).create()
+        return announced
 
     def _live(self, partitions: Iterable[Period] | None = None) -> list[str]:
         live = loads.live_folders(self.folder, bool(self.spec.partition))
@@ -298,3 +307,11 @@ class Table:
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         rows = reader.parquet(*((self.folder / name).path for name in folders))
         return rows.selectExpr(*schema.names)
+
+    def _scan_buckets(self, folder: str, count: int) -> DataFrame:
+        stored = StructType([c for c in self.schema if c.name != self.spec.partition])
+        buckets = catalog.Buckets(self.spec.bucket_by, count)
+        rows = catalog.read_buckets(self.folder / folder, stored, buckets)
+        if self.spec.partition:
+            rows = rows.withColumn(self.spec.partition, F.lit(*self._periods([folder])))
+        return rows.selectExpr(*self.schema.names)

@@ -21,6 +21,9 @@ LOADS_PER_COMPACTION = 32
 DEFAULT_PARTS = 8
 """The parts that a stream's tables are cut into. Choose about one per gigabyte of the table."""
 
+DEFAULT_DAILY_PARTS = 4
+"""The same for each day of a table that is also cut by day."""
+
 
 @dataclass(frozen=True)
 class Parts:

@@ -18,6 +18,7 @@ from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
 from snapmart.streaming.sinks import (
+    DEFAULT_DAILY_PARTS,
     DEFAULT_PARTS,
     DailyParts,
     EventLedger,
@@ -94,7 +95,7 @@ class HostDailyMetrics(StreamJob):
     name = "live_host_daily_metrics"
     inputs = ("web_events",)
 
-    def __init__(self, warehouse: Warehouse, parts: int = DEFAULT_PARTS) -> None:
+    def __init__(self, warehouse: Warehouse, parts: int = DEFAULT_DAILY_PARTS) -> None:
         super().__init__(warehouse)
         self.parts = DailyParts("user_id", parts, DAY)
         visit = f"host string, {DAY} date, user_id bigint, hits bigint"

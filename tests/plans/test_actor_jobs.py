@@ -114,7 +114,18 @@ def test_overlapping_restatements_end_like_a_rebuild_and_count_no_credit_twice(w
     years = [2018, 2019, 2020]
     for delivered, rewritten in [(late[:2], years), (late, years), (late, [])]:
         credits = frame("actor_films", early + delivered)
-        assert restate_snapshots(warehouse, credits, 2020, date(2020, 12, 31)) == rewritten
+        assert restate_snapshots(warehouse, credits) == rewritten
         rebuilt = actors_load(warehouse, credits).advance(None, 2017, 2020, 2)
         assert_rows(actors.table.read(), rebuilt)
     assert set(actors.table.read([2017]).inputFiles()) == set(untouched)
+
+
+def test_a_restatement_knows_what_each_years_load_had_seen(warehouse, credits):
+    assert restate_snapshots(warehouse, credits) == []
+    for year in (2019, 2020):
+        actors_load(warehouse, credits.where(F.year("loaded_on") <= year)).load(year)
+    actors = actors_load(warehouse, credits)
+    for year in (2021, 2019):
+        actors.load(year)
+    assert restate_snapshots(warehouse, credits)
+    assert_rows(actors.table.read(), actors.advance(None, 2019, 2021, 2))

@@ -72,3 +72,17 @@ def test_another_teams_table_is_never_replaced(spark, warehouse):
     with pytest.raises(ValueError, match="another table"):
         warehouse.publish("taken")
     assert spark.table("taken.theirs").count() == 3
+
+    spark.sql("CREATE VIEW taken.sales AS SELECT 1 AS theirs")
+    warehouse.table(SALES)
+    with pytest.raises(ValueError, match="another table"):
+        warehouse.publish("taken", [SALES.name])
+
+
+def test_a_bucketed_table_may_be_published_before_its_first_load(spark, warehouse):
+    table = warehouse.bucketed(BucketedSpec("ids", "id bigint", "id"))
+    warehouse.publish("early")
+    assert spark.table("early.ids").count() == 0
+    table.replace(spark.range(3), 2)
+    assert [column.isBucket for column in spark.catalog.listColumns("early.ids")] == [True]
+    assert spark.table("early.ids").count() == 3
