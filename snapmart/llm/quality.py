@@ -2,25 +2,21 @@
 
 A host whose documents mostly break the rules is not trusted with the rest either. A few bad
 documents say little about a small host, so each host's failure rate is shrunk towards the corpus's
-by a beta prior that is fitted to all hosts. Only built-in Spark functions touch the texts.
+by a beta prior that is fitted to all hosts.
+
+The texts are measured twice, for their hosts and then for themselves, so that they are neither
+shuffled nor copied. Only built-in Spark functions touch them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.llm.documents import (
-    KEY,
-    attach,
-    key_columns,
-    text_or_empty,
-    unused_name,
-    with_fields,
-    with_looked_up,
-)
+from snapmart.llm.documents import text_or_empty, unused_name, with_fields, with_looked_up
 from snapmart.llm.expressions import WORD, indices, let, words_of
 from snapmart.llm.steps import store_step
 
@@ -76,19 +72,13 @@ def judge_documents(
     host. Texts of any length are read whole. Other columns pass through unless named like a result,
     and an empty table gives an empty result.
     """
-    domain = domain_of(F.col(host))
-    measured = with_fields(
-        docs.select(*key_columns(), domain.alias("domain"), "text"), text_signals(text_or_empty())
-    )
-    measured = store_step(measured.drop("text").withColumns(_rule_outcomes(rules)))
-    rates = host_failure_rates(measured, rules).select("domain", "rate").toDF("key", "value")
-
-    rate = unused_name()
-    judged = attach(docs, measured.drop("domain").dropDuplicates(list(KEY)))
+    domain, rate = domain_of(F.col(host)), unused_name()
+    hosts = host_failure_rates(_measured(docs.select(domain.alias("domain"), "text"), rules), rules)
+    rates = hosts.select(F.col("domain").alias("key"), F.col("rate").alias("value"))
     host_rejected = F.coalesce(F.col(rate) > rules.max_host_failure_rate, F.lit(False))
     kept = (F.size("failed_rules") == 0) & ~host_rejected
     return (
-        with_looked_up(judged, rate, domain, rates)
+        _measured(with_looked_up(docs, rate, domain, rates), rules)
         .withColumns({"host_failure_rate": F.col(rate), "kept": kept})
         .drop(rate)
     )
@@ -99,7 +89,7 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with exactly the columns that they came with."""
     others = F.struct("*").dropFields("text")
-    narrow = docs.select("doc_id", "text", F.col(host).alias("host"), others.alias("others"))
+    narrow = docs.select("text", F.col(host).alias("host"), others.alias("others"))
     kept = judge_documents(narrow, "host", rules).where("kept")
     return kept.select("text", "others.*").to(docs.schema)
 
@@ -173,29 +163,38 @@ def text_signals(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows with their places, so that equal ones become neighbours."""
-    windows = F.transform(
-        indices(F.size(words) - (_REPEAT_WINDOW - 1)),
-        lambda at: F.struct(
-            F.concat_ws(" ", *(words[at + step] for step in range(_REPEAT_WINDOW))).alias("words"),
-            at.alias("at"),
-        ),
-    )
+    """Equal windows are neighbours once sorted: by a cheap hash, then the few left by words."""
+
+    def window(at: Column) -> list[Column]:
+        return [words[at + step] for step in range(_REPEAT_WINDOW)]
+
+    def covered(spelled: Column) -> Column:
+        return F.sequence(spelled["at"], spelled["at"] + (_REPEAT_WINDOW - 1))
 
-    def covered(ordered: Column) -> Column:
-        def places(n: Column) -> Column:
-            return F.sequence(ordered[n]["at"], ordered[n]["at"] + (_REPEAT_WINDOW - 1))
+    def spelled_out(hashed: Column) -> Column:
+        at = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
-        repeats = F.filter(
-            indices(F.size(ordered) - 1), lambda n: ordered[n]["words"] == ordered[n + 1]["words"]
+    starts = indices(F.size(words) - (_REPEAT_WINDOW - 1))
+    hashes = F.transform(starts, lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.transform(_tied(hashes, lambda hashed: F.shiftright(hashed, 32)), spelled_out)
+    repeats = _tied(suspects, lambda spelled: spelled["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+
+
+def _tied(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key, which must lead their sort order, is also another's."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda item, n: key(item).isin(*(key(F.get(ordered, n + step)) for step in (-1, 1))),
         )
-        hits = F.transform(repeats, lambda n: F.concat(places(n), places(n + 1)))
-        return F.size(F.array_distinct(F.flatten(hits)))
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(items), with_equal_neighbour)
 
 
-def _rule_outcomes(rules: QualityRules) -> dict[str, Column]:
+def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
     words, characters = F.col("n_words"), F.col("word_chars")
     shortest, longest = rules.word_length
     broken = {
@@ -207,7 +206,9 @@ def _rule_outcomes(rules: QualityRules) -> dict[str, Column]:
         "capitals": F.col("n_capitals") > rules.max_capital_share * characters,
     }
     names = F.array(*(F.when(failed, name) for name, failed in broken.items()))
-    return {
-        "base_failed": broken["too_short"] | broken["repeated_words"],
-        "failed_rules": F.array_compact(names),
-    }
+    return with_fields(docs, text_signals(text_or_empty())).withColumns(
+        {
+            "base_failed": broken["too_short"] | broken["repeated_words"],
+            "failed_rules": F.array_compact(names),
+        }
+    )

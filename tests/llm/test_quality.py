@@ -82,7 +82,7 @@ def test_the_query_equals_brute_force_and_keeps_clean_documents(spark, sample_di
     result = queries.quality_verdicts(spark, sample_dir)
     docs = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert_rows(result.select(*BASE), [brute_force(*doc) for doc in docs])
-    assert not re.search("Python|Arrow", final_plan(result))
+    assert not re.search("Python|Arrow|- Exchange", final_plan(result))
 
     labels = dict(sample_rows(sample_dir, "labels", "doc_id", "quality"))
     judged = [row for row in result.collect() if row.doc_id in labels and not row.base_failed]
