@@ -25,7 +25,7 @@ from snapmart.llm.pre_tokens import PieceCounter, PreTokenizer, special_strings
 from snapmart.llm.steps import store_step
 from snapmart.sources.scratch import workspace
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 3 << 20
 _LONGEST_BROADCAST_BYTES = 32
 
 
@@ -115,8 +115,7 @@ def _frequencies(
         distinct, codes, counts = _encode(block["text"], splitter)
         pairs, frequency = np.unique(owners_of(counts) << 32 | codes, return_counts=True)
         row, code = pairs >> 32, pairs.astype(np.int32)
-        places = pc.index_in(distinct, known["pre_token"])
-        pieces = known["pieces"].take(places).fill_null(0).to_numpy()[code]
+        pieces = _known_pieces(distinct, known)[code]
 
         subtotals = np.bincount(row, frequency * pieces, len(block)).astype(np.int64)
         nothing = pa.nulls(len(block), pa.string())
@@ -127,6 +126,14 @@ def _frequencies(
         )
 
 
+def _known_pieces(pre_tokens: pa.Array, known: pa.Table) -> np.ndarray:
+    """The pieces of distinct pre-tokens, or 0 if unlisted. The smaller side, theirs, is hashed."""
+    places = pc.index_in(known["pre_token"], pre_tokens)
+    pieces = np.zeros(len(pre_tokens), np.int64)
+    pieces[places.drop_null().to_numpy()] = known["pieces"].filter(places.is_valid()).to_numpy()
+    return pieces
+
+
 def _sum_pieces(frequencies: DataFrame, rare: DataFrame) -> DataFrame:
     is_subtotal = F.isnull("pre_token")
     # Subtotals are spread over the join's tasks under keys that no pre-token can equal.
