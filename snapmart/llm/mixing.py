@@ -55,7 +55,7 @@ def mix_sources(
     table, draw, copy = (unused_name() for _ in range(3))
     count = poisson_count(F.col(table), F.shiftrightunsigned(draw, 11) / 2.0**53)
     return (
-        with_looked_up(docs, table, F.array(source), tables)
+        with_looked_up(docs, table, F.array(F.col(source).cast("string")), tables)
         .withColumn(draw, F.xxhash64(F.lit(seed), *key_columns()))
         .withColumn(copy, F.explode(indices(count)))
         .withColumns({"copy": F.col(copy), "shuffle_key": F.xxhash64(draw, copy)})
@@ -67,7 +67,8 @@ def mix_sources(
 def source_sizes(docs: DataFrame, source: str = "source") -> DataFrame:
     """Each ``source`` with the ``size`` of its texts in bytes, counting at least one per row."""
     size = F.greatest(F.octet_length(text_or_empty()), F.lit(1))
-    return docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("size"))
+    name = F.col(source).cast("string").alias("source")
+    return docs.groupBy(name).agg(F.sum(size).alias("size"))
 
 
 def repetition_rates(

@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
     "id variant start end size count node component anchor ranges domain host others rate rows "
-    "digest signature frequency pre_token a.b"
+    "digest signature frequency pre_token row key value _salt a.b"
 ).split()
 
 ODD_DOCUMENTS = [

@@ -66,3 +66,5 @@ def test_odd_rows_are_mixed_like_any_other(frame):
     assert set(counts) == set(rows)
     assert counts[9005, "a repeated row"] % 2 == 0
     assert mix_sources(frame(SOURCED, rows), {}).isEmpty()
+    untyped = frame(SOURCED, rows).withColumn("source", F.lit(None))
+    assert not mix_sources(untyped, {None: 1}, epochs=5).isEmpty()
