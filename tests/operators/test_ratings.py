@@ -1,5 +1,5 @@
 from snapmart.operators.ratings import elo_ratings
-from tests.support import assert_rows
+from tests.support import assert_rows, recorded_work
 
 
 def test_a_period_uses_the_ratings_from_before_it(frame):
@@ -14,3 +14,14 @@ def test_a_period_uses_the_ratings_from_before_it(frame):
         elo_ratings(frame("period int, match int, player string, won boolean", appearances)),
         [("a", 1516 - upset, 3), ("b", 1484 + upset, 2), ("c", 1484.0, 1)],
     )
+
+
+def test_idle_players_cost_later_periods_nothing(spark, frame):
+    players, periods = 2000, 12
+    opening = [(0, n // 2, str(n), n % 2 == 0) for n in range(players)]
+    duels = [(period, -period, str(n), n == 0) for period in range(1, periods) for n in (0, 1)]
+    appearances = frame("period int, match int, player string, won boolean", opening + duels)
+    with recorded_work(spark) as work:
+        ratings = elo_ratings(appearances)
+    assert ratings.count() == players
+    assert players <= work.rows_read("/ratings") < 6 * players

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators.checks import ConstraintViolation
-from snapmart.plans.actors import history
+from snapmart.plans.actors import history, network
 from snapmart.plans.actors.dimension import actors_load, restate_snapshots, yearly_states
 from snapmart.plans.actors.duckdb_sql import ACTOR_STATES, ACTORS_HISTORY_BACKFILL
 from snapmart.plans.cumulative import MissingSnapshot
 from snapmart.sources.inputs import read_input
+from snapmart.sources.scratch import shared_folder
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -129,3 +130,9 @@ def test_a_restatement_knows_what_each_years_load_had_seen(warehouse, credits):
         actors.load(year)
     assert restate_snapshots(warehouse, credits)
     assert_rows(actors.table.read(), actors.advance(None, 2019, 2021, 2))
+
+
+def test_a_graph_job_leaves_only_its_result_in_the_shared_folder(spark, credits):
+    before = shared_folder(spark).glob("*")
+    network.influence(credits, iterations=1)
+    assert len(shared_folder(spark).glob("*")) == len(before) + 1
