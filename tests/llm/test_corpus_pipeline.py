@@ -28,7 +28,8 @@ def data_dir(frame, tmp_path_factory):
         3: source[:53],
         4: prose(rng, 60) + item,
         5: prose(rng, 60) + ["someone@mail.example"],
-        **{n: prose(rng, 60) for n in range(10, 60)},
+        **{n: prose(rng, 60) for n in range(10, 59)},
+        59: prose(rng, 100_000),
     }
     docs = [(n, " ".join(words)) for n, words in texts.items()] + ODD_DOCUMENTS
     rows = [(n, text, None, n and f"s{n % 3}", text and len(text) or None) for n, text in docs]
@@ -52,7 +53,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     masked = kept["personal_data"][5]
     assert masked.text.endswith(" [EMAIL]") and masked.n_chars == len(masked.text)
     assert all(row[:5] == kept["personal_data"][n] for n, row in kept["mixing"].items())
-    assert_rows(corpus_pipeline.run(spark, data_dir), docs)
+    corpus_pipeline.main([data_dir, f"{tmp_path}/epoch"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/epoch"), docs)
 
 
 @pytest.mark.parametrize("name", STAGES)

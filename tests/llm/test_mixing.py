@@ -4,8 +4,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from snapmart.llm import queries
 from snapmart.llm.mixing import mix_sources, poisson_count, poisson_table, repetition_rates
-from tests.llm.corpora import ODD_DOCUMENTS
+from tests.llm.corpora import ODD_DOCUMENTS, sample_rows
 from tests.support import assert_rows
 
 SOURCED = "doc_id long, text string, source string"
@@ -68,3 +69,10 @@ def test_odd_rows_are_mixed_like_any_other(frame):
     assert mix_sources(frame(SOURCED, rows), {}).isEmpty()
     untyped = frame(SOURCED, rows).withColumn("source", F.lit(None))
     assert not mix_sources(untyped, {None: 1}, epochs=5).isEmpty()
+
+
+def test_the_query_is_about_one_epoch_of_whole_documents(spark, sample_dir):
+    docs = sample_rows(sample_dir, "documents", "doc_id", "text")
+    mixed = queries.source_mixture(spark, sample_dir).collect()
+    assert {row[:2] for row in mixed} <= set(docs)
+    assert len(mixed) == pytest.approx(len(docs), rel=0.1)
