@@ -8,6 +8,7 @@ an empty table into an empty one. All but the last return exactly the columns th
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,12 +95,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return spark.read.parquet(output)
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data", help="folder of documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new Parquet folder for the result")
-    options = parser.parse_args()
+    options = parser.parse_args(arguments)
     run(build_session("corpus pipeline"), options.data, options.output)
 
 
