@@ -49,17 +49,24 @@ NEAR_COPIES = f"""
 """
 
 REPEATED_PASSAGES = f"""
-    WITH texts AS ({_words("text")}), repeats AS (
-        SELECT doc_id, start FROM (SELECT *, unnest(range(1, len(words) - 33)) AS start FROM texts)
-        QUALIFY count(*) OVER (PARTITION BY array_to_string(words[start:start + 34], ' ')) > 1
+    WITH texts AS ({_words("text")}), placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+    ), repeats AS (
+        SELECT doc_id, start
+        FROM (
+            SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS passage
+            FROM placed
+            WINDOW ahead AS (
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+            )
+            QUALIFY count(*) OVER ahead = 35
+        )
+        QUALIFY count(*) OVER (PARTITION BY passage) > 1
     ), removed AS (
         SELECT DISTINCT doc_id, unnest(range(start, start + 35)) AS place FROM repeats
     ), kept AS (
         SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
-        FROM (
-            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
-        )
-        ANTI JOIN removed USING (doc_id, place)
+        FROM placed ANTI JOIN removed USING (doc_id, place)
         GROUP BY doc_id
     )
     SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
