@@ -212,7 +212,7 @@ def _scored(text: Column, detector: Detector, rank: int) -> Column:
 
     def spans(matches: Column, gaps: Column) -> Column:
         def span(end: Column, n: Column) -> Column:
-            score = _score_in_context(detector, gaps[n], gaps[n + 1])
+            score = let(_context(matches, gaps, n), lambda near: _score_in_context(detector, near))
             return F.struct(
                 (end - F.length(matches[n])).alias("start"),
                 F.lit(rank).alias("rank"),
@@ -231,10 +231,24 @@ def _scored(text: Column, detector: Detector, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), located)
 
 
-def _score_in_context(detector: Detector, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARACTERS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _context(matches: Column, gaps: Column, n: Column) -> Column:
+    """The text on both sides of a match. It reaches across others, as a list's heading does."""
+    reach, last = F.lit(CONTEXT_CHARACTERS), F.size(matches) - 1
 
+    def backwards(text: Column, at: Column) -> Column:
+        longer = F.concat_ws("", F.right(gaps[at], reach), F.when(at < n, matches[at]), text)
+        return F.when(F.length(text) < reach, F.right(longer, reach)).otherwise(text)
+
+    def forwards(text: Column, at: Column) -> Column:
+        longer = F.concat_ws("", text, F.when(at > n, matches[at]), F.left(gaps[at + 1], reach))
+        return F.when(F.length(text) < reach, F.left(longer, reach)).otherwise(text)
+
+    before = F.aggregate(F.sequence(n, F.greatest(n - reach, F.lit(0))), F.lit(""), backwards)
+    after = F.aggregate(F.sequence(n, F.least(n + reach, last)), F.lit(""), forwards)
+    return F.concat_ws(" ", before, after)
+
+
+def _score_in_context(detector: Detector, context: Column) -> Column:
     def mentions(words: Sequence[str]) -> Column:
         quoted = "|".join(rf"\Q{word}\E" for word in words) or "(?!)"
         return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{quoted})(?!\p{{L}})").cast("int")

@@ -97,6 +97,12 @@ def test_nearby_words_decide_weak_matches_and_only_rescore_strong_ones(found):
     ]
 
 
+def test_a_word_supports_every_listed_match_within_its_reach(found):
+    numbers = [f"123-45-678{n}" for n in range(5)]
+    listed, supported = ", ".join(numbers), [("ssn", number, 70) for number in numbers]
+    assert found(f"ssn {listed}", f"{listed} ssn") == [supported[:3], supported[2:]]
+
+
 def test_very_long_runs_and_very_many_spans(found):
     runs = ["7" * 300_000, "1 " * 200_000, "a" * 300_000]
     runs += ["a@" + "b." * 100_000, "+1" + "(" * 200_000]
