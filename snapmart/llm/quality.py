@@ -4,8 +4,8 @@ A host whose documents mostly break the rules is not trusted with the rest eithe
 documents say little about a small host, so each host's failure rate is shrunk towards the corpus's
 by a beta prior that is fitted to all hosts.
 
-The texts are measured twice, for their hosts and then for themselves, so that they are neither
-shuffled nor copied. Only built-in Spark functions touch them.
+Texts are neither shuffled nor copied, and only built-in Spark functions touch them. A report reads
+them once. A result that keeps them reads them twice, for their hosts and then for themselves.
 """
 
 from __future__ import annotations
@@ -74,14 +74,20 @@ def judge_documents(
     """
     domain, rate = domain_of(F.col(host)), unused_name()
     hosts = host_failure_rates(_measured(docs.select(domain.alias("domain"), "text"), rules), rules)
-    rates = hosts.select(F.col("domain").alias("key"), F.col("rate").alias("value"))
-    host_rejected = F.coalesce(F.col(rate) > rules.max_host_failure_rate, F.lit(False))
-    kept = (F.size("failed_rules") == 0) & ~host_rejected
-    return (
-        _measured(with_looked_up(docs, rate, domain, rates), rules)
-        .withColumns({"host_failure_rate": F.col(rate), "kept": kept})
-        .drop(rate)
-    )
+    return _with_verdict(_measured(_with_rate(docs, rate, domain, hosts), rules), rate, rules)
+
+
+def quality_report(
+    docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The result of :func:`judge_documents`, for odd rows too, without ``text``.
+
+    This takes half the work: the signals are stored, and judge both the hosts and the documents.
+    """
+    domain, rate = domain_of(F.col(host)), unused_name()
+    measured = store_step(_measured(docs, rules).drop("text"))
+    hosts = host_failure_rates(measured.select(domain.alias("domain"), "failed_rules"), rules)
+    return _with_verdict(_with_rate(measured, rate, domain, hosts), rate, rules)
 
 
 def keep_good_documents(
@@ -194,6 +200,16 @@ def _tied(items: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(items), with_equal_neighbour)
 
 
+def _with_rate(rows: DataFrame, name: str, domain: Column, hosts: DataFrame) -> DataFrame:
+    return with_looked_up(rows, name, domain, hosts.select("domain", "rate").toDF("key", "value"))
+
+
+def _with_verdict(measured: DataFrame, rate: str, rules: QualityRules) -> DataFrame:
+    host_rejected = F.coalesce(F.col(rate) > rules.max_host_failure_rate, F.lit(False))
+    kept = (F.size("failed_rules") == 0) & ~host_rejected
+    return measured.withColumns({"host_failure_rate": F.col(rate), "kept": kept}).drop(rate)
+
+
 def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
     words, characters = F.col("n_words"), F.col("word_chars")
     shortest, longest = rules.word_length

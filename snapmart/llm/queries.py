@@ -15,7 +15,7 @@ from snapmart.llm.expressions import words_of
 from snapmart.llm.jaccard import near_copy_groups
 from snapmart.llm.mixing import mix_sources
 from snapmart.llm.pii import BASE_DETECTORS, find_personal_data
-from snapmart.llm.quality import judge_documents
+from snapmart.llm.quality import quality_report
 from snapmart.llm.steps import store_step
 from snapmart.llm.substring_dedup import remove_repeated_passages
 from snapmart.llm.suffix_dedup import remove_repeated_bytes
@@ -114,7 +114,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it and its host pass the rules."""
-    return judge_documents(read_table(spark, data_dir, "documents")).select(
+    return quality_report(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         "word_chars",

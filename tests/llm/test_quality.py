@@ -6,8 +6,15 @@ import numpy as np
 import pytest
 
 from snapmart.llm import queries
-from snapmart.llm.quality import fit_prior, judge_documents, keep_good_documents
-from tests.llm.corpora import ODD_DOCUMENTS, prose, repetitive_corpus, sample_rows, words_of
+from snapmart.llm.quality import fit_prior, judge_documents, keep_good_documents, quality_report
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    prose,
+    repetitive_corpus,
+    sample_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_rows, final_plan
 
 HOSTED = "doc_id long, text string, source string"
@@ -69,6 +76,17 @@ def test_a_bad_host_loses_its_clean_documents_but_a_small_one_gets_the_doubt(fra
     assert_rows(kept.groupBy("source").count(), expected)
 
 
+@pytest.mark.parametrize("docs", [[], repetitive_corpus(1) + ODD_DOCUMENTS], ids=["empty", "odd"])
+def test_the_report_gives_the_same_verdicts_without_measuring_again(frame, docs):
+    hosts = ["a.example", "b.example", None]
+    hosted = frame(HOSTED, [(*doc, hosts[n % len(hosts)]) for n, doc in enumerate(docs)])
+    hosted = with_clashing_columns(hosted)
+    report, judged = quality_report(hosted), judge_documents(hosted).drop("text")
+    assert report.dtypes == judged.dtypes
+    assert_rows(report, judged)
+    assert "regexp_extract_all" not in final_plan(report)
+
+
 def test_the_prior_is_recovered_from_simulated_hosts(frame):
     rng = np.random.default_rng(3)
     sizes = rng.integers(1, 200, 3000)
