@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 CHUNK_BYTES = 1 << 19
 """Texts are worked on in chunks of about this size, which keeps their arrays small and fast."""
@@ -67,6 +68,9 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A faster stable ``argsort``, for keys whose range times their count fits 62 bits."""
+    if len(keys) and keys.max() - (least := keys.min()) < 2**16:
+        # NumPy sorts keys of 16 bits by their digits, in linear time.
+        return (keys - least).astype(np.uint16).argsort(kind="stable")
     bits = len(keys).bit_length()
     packed = (keys.astype(np.int64) << bits) + np.arange(len(keys))
     packed.sort()
@@ -154,8 +158,11 @@ class Texts:
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
 
     def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
-        """The given ranges of the bytes as strings of their own."""
-        return Texts(self.data[spread(starts, lengths)], offsets_of(lengths))
+        """Ranges of the bytes as strings of their own. Each costs as much as the longest."""
+        longest = lengths.max(initial=0)
+        padded = np.concatenate((self.data, np.zeros(longest, np.uint8)))
+        masks = sliding_window_view(np.arange(2 * longest) < longest, longest)[longest - lengths]
+        return Texts(sliding_window_view(padded, longest)[starts][masks], offsets_of(lengths))
 
     def lower(self) -> Texts:
         """The same with A to Z in lower case."""

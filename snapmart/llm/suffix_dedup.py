@@ -17,7 +17,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -190,14 +189,12 @@ def _segments(
 def _earliest_windows(
     batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int, memory: Memory
 ) -> Iterator[pa.RecordBatch]:
-    """Cut segments, which come sorted by anchor, into shards without parting an anchor's.
-
-    A segment that is alone under its anchor has no window in common with any other.
-    """
+    """Cut segments, which come sorted by anchor, into shards without parting an anchor's."""
     shard, last_anchor = _Shard(window, memory), None
     for chunk in row_chunks(batches, min(shard_bytes, CHUNK_BYTES)):
-        yield chunk.select([*KEY, "start", "end"]).filter(chunk["alone"])
-        segments = chunk.filter(pc.invert(chunk["alone"]))
+        suspect = _may_repeat(chunk, window)
+        yield chunk.select([*KEY, "start", "end"]).filter(~suspect)
+        segments = chunk.filter(suspect)
         if not len(segments):
             continue
         anchors = segments["anchor"].to_numpy()
@@ -211,6 +208,24 @@ def _earliest_windows(
     yield from shard.originals()
 
 
+def _may_repeat(segments: pa.RecordBatch, window: int) -> np.ndarray:
+    """Which of a chunk's segments could have a window in common with another segment.
+
+    One that is alone under its anchor cannot. Many others share just a stock phrase, which longer
+    anchors tell. The chunk's first and last anchor may have segments elsewhere, so theirs stay.
+    """
+    suspect = ~segments["alone"].to_numpy(zero_copy_only=False)
+    anchors = segments["anchor"].to_numpy()
+    inner = np.flatnonzero(suspect & (anchors != anchors[0]) & (anchors != anchors[-1]))
+    if len(inner):
+        gram = max(_anchor_lengths(window)[:-1], default=window)
+        rows, _, _, longer = _anchored_runs(Texts.of(segments["text"].take(inner)), window, gram)
+        _, places, counts = np.unique(longer, return_inverse=True, return_counts=True)
+        suspect[inner] = False
+        suspect[inner[rows[counts[places] > 1]]] = True
+    return suspect
+
+
 class _Shard:
     """Segments laid end to end on tapes, with the place in the corpus that each comes from."""
 

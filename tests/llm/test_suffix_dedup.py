@@ -52,6 +52,15 @@ def test_tiny_shards_spilling_and_hot_anchors_change_nothing(frame, as_if_large)
     assert_rows(result.select(*RESULT), brute_force(docs))
 
 
+@pytest.mark.parametrize("shard_bytes", [2000, 1 << 20])
+def test_stock_phrases_stay_and_hide_no_repeat_wherever_a_chunk_ends(frame, shard_bytes):
+    rng = random.Random(5)
+    phrases = [rng.randbytes(60).hex()[:length] for length in range(40, 120)]
+    docs = numbered([[*prose(rng, 15), phrase, *prose(rng, 15)] for phrase in phrases * 3], rng)
+    result = remove_repeated_bytes(frame(DOCUMENTS, docs), shard_bytes=shard_bytes)
+    assert_rows(result.select(*RESULT), brute_force(docs))
+
+
 def test_a_very_long_text_loses_only_its_later_copy(frame):
     passage = prose(random.Random(2), 30_000)
     docs = numbered([passage + prose(random.Random(3), 60_000) + passage, "a" * 50_000])
