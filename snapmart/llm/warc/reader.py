@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from snapmart.llm.steps import store_step
 from snapmart.llm.warc.files import open_for_ranges
+from snapmart.llm.warc.http import Content
 from snapmart.llm.warc.records import PAGE_FIELD, unpack_record
 from snapmart.llm.warc.zip_directory import DEFLATED, STORED, Member, list_members
 from snapmart.operators.joins import join_catalogue
@@ -41,6 +42,9 @@ _RECORDS = pa.schema(
         "page_id": pa.int64(),
         "refers_to": pa.int64(),
         "payload": pa.binary(),
+        "status": pa.int32(),
+        "content_type": pa.string(),
+        "content_encoding": pa.string(),
     }
 )
 _READ_BYTES = 1 << 20
@@ -120,8 +124,9 @@ def fetch_records(index: DataFrame, task_bytes: int = 64 << 20) -> DataFrame:
     """Range-read the records of some rows of :func:`read_index`.
 
     Returns ``path``, ``start``, ``record_id``, ``record_type``, ``url``, ``date``, ``page_id`` and
-    ``payload``. A revisit has the payload of its original, whose page it ``refers_to``; both are
-    null if the original is in none of the packages. A damaged record fails the job.
+    the fields of :class:`snapmart.llm.warc.http.Content`. A revisit has the content of its
+    original, whose page it ``refers_to``; both are null if the original is in none of the packages.
+    A damaged record fails the job.
     """
     total = index.agg(F.sum("length")).first()[0] or 0
     tasks = max(index.sparkSession.sparkContext.defaultParallelism, total // task_bytes)
@@ -216,7 +221,7 @@ class _RecordSource:
         self._read_ahead = read_ahead
         self._path, self._file, self._start, self._data = None, None, 0, b""
 
-    def read(self, path: str, start: int, length: int) -> tuple[dict[str, str], bytes]:
+    def read(self, path: str, start: int, length: int) -> tuple[dict[str, str], Content]:
         if path != self._path:
             self.close()
             self._path, self._file, self._start, self._data = path, open_for_ranges(path), 0, b""
@@ -245,9 +250,9 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with closing(_RecordSource(_READ_BYTES)) as own, closing(_RecordSource(0)) as originals:
         for entry in (row for batch in batches for row in batch.to_pylist()):
             place = entry.pop("original")
-            (fields, payload), original = own.read(**entry), {}
+            (fields, content), original = own.read(**entry), {}
             if fields.get("warc-type") == "revisit":
-                original, payload = originals.read(**place) if place else ({}, None)
+                original, content = originals.read(**place) if place else ({}, Content(None))
             rows.append(
                 {
                     **entry,
@@ -257,10 +262,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "date": fields.get("warc-date"),
                     "page_id": page_of(fields),
                     "refers_to": page_of(original),
-                    "payload": payload,
+                    **content._asdict(),
                 }
             )
-            held += entry["length"] + len(payload or b"")
+            held += entry["length"] + len(content.payload or b"")
             if held > _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                 rows, held = [], 0

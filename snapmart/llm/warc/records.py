@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Mapping
 
+from snapmart.llm.warc.http import Content, parse_head, parse_message
+
 PAGE_FIELD = "Page-ID"
 """The extension field that holds a record's page id."""
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
-_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
-_FOLD = re.compile(r"\r\n[ \t]+")
 
 
 def pack_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
@@ -23,10 +22,10 @@ def pack_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes
     return packer.compress(b"".join((head, _BLANK_LINE, block, _BLANK_LINE))) + packer.flush()
 
 
-def unpack_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """The fields, under lower-case names, and the payload of a plain or gzipped record.
+def unpack_record(data: bytes) -> tuple[dict[str, str], Content]:
+    """The fields, under lower-case names, and the content of a plain or gzipped record.
 
-    The payload of an HTTP message is its body as it was sent; that of any other is the whole block.
+    The payload of an HTTP message is its decoded body; that of any other is the whole block.
 
     Raises:
         ValueError: If the bytes are no whole record.
@@ -37,14 +36,11 @@ def unpack_record(data: bytes) -> tuple[dict[str, str], bytes]:
         except zlib.error as error:
             raise ValueError(f"Damaged WARC record: {error}") from error
     head, _, rest = data.partition(_BLANK_LINE)
-    version, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
-    pairs = (line.partition(":") for line in lines)
-    fields = {name.lower(): value.strip(" \t") for name, _, value in pairs}
+    version, fields = parse_head(head)
     length = int(fields.get("content-length", -1))
     if not version.startswith("WARC/") or not 0 <= length <= len(rest):
         raise ValueError("Damaged WARC record: no header, or a block that is cut off")
-    block = rest[:length]
-    if fields.get("content-type", "").startswith("application/http"):
-        body = _HTTP_HEAD_END.search(block)
-        return fields, block[body.end() :] if body else b""
-    return fields, block
+    block, content_type = rest[:length], fields.get("content-type")
+    if (content_type or "").startswith("application/http"):
+        return fields, parse_message(block)
+    return fields, Content(block, content_type=content_type)
