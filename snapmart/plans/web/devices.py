@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from snapmart.functions.calendar import MONTH_DAYS, WEEK_DAYS, each_period, shift
 from snapmart.functions.datelists import activity_mask, any_day_active, dates_between, mask_text
 from snapmart.operators.activity import DAY, DatelistSpec, Labeller
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import fits_broadcast, lookup
 from snapmart.plans.web.requests import PAIR
+from snapmart.sources.scratch import materialise
 
 DEVICE_DATES = DatelistSpec(keys=PAIR, time="event_time", dates="device_activity_datelist")
 
@@ -40,7 +41,7 @@ def browser_labeller(devices: DataFrame) -> Labeller:
 
 def browser_conflicts(devices: DataFrame, events: DataFrame) -> DataFrame:
     """The devices listed with several browsers (null is one), and how many users each affects."""
-    conflicts = (
+    conflicts = materialise(
         devices.where(F.isnotnull("device_id"))
         .select("device_id", "browser_type")
         .distinct()
@@ -51,6 +52,9 @@ def browser_conflicts(devices: DataFrame, events: DataFrame) -> DataFrame:
         )
         .where(F.col("value_count") > 1)
     )
+    # A list too long to broadcast would shuffle every event; counting first shuffles only pairs.
+    if fits_broadcast(conflicts):
+        events = events.join(F.broadcast(conflicts), "device_id", "left_semi")
     users = events.groupBy("device_id").agg(F.count_distinct("user_id").alias("affected_users"))
     return conflicts.join(users, "device_id", "left").fillna(0, ["affected_users"])
 
