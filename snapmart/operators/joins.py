@@ -50,25 +50,28 @@ class Salting:
     hottest: tuple[Row, ...] = ()
 
     @classmethod
-    def measure(cls, sides: Sequence[DataFrame], keys: Sequence[str]) -> Salting:
+    def measure(cls, sides: Sequence[DataFrame], keys: Sequence[str], tasks: int = 1) -> Salting:
         """Count the keys in one job. Sides that are left out must have few rows per key."""
         tagged = (side.select(*keys, F.lit(n).alias("_side")) for n, side in enumerate(sides))
         names = [f"_rows_{n}" for n in range(len(sides))]
         counts = (F.count_if(F.col("_side") == n).alias(name) for n, name in enumerate(names))
         counted = reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
-        return cls.from_counts(counted, keys, [F.col(name) for name in names])
+        return cls.from_counts(counted, keys, [F.col(name) for name in names], tasks)
 
     @classmethod
     def from_counts(
-        cls, counted: DataFrame, keys: Sequence[str], counts: Sequence[Column]
+        cls, counted: DataFrame, keys: Sequence[str], counts: Sequence[Column], tasks: int = 1
     ) -> Salting:
-        """Take the hot keys from one row per key, in which ``counts`` are its rows on each side."""
+        """Take the hot keys from one row per key, in which ``counts`` are its rows on each side.
+
+        Give ``tasks`` if the join will run in more than the session's shuffle partitions.
+        """
         spark = counted.sparkSession
         rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
         largest_side = F.array_position(F.array(*counts), F.array_max(F.array(*counts))) - 1
         joined_rows = reduce(operator.mul, (count.cast("double") for count in counts))
         # A few salts per task even out the tasks; more would only add copies.
-        most_salts = F.lit(4 * shuffle_partitions(spark))
+        most_salts = F.lit(4 * max(tasks, shuffle_partitions(spark)))
         salts = F.least(F.ceil(F.col("_rows") / rows_per_salt), most_salts)
         ranked = (
             counted.select(*keys, joined_rows.alias("_rows"), largest_side.alias("_dealt_side"))
@@ -188,6 +191,7 @@ def fan_out_join(
     keys: Sequence[str],
     bucketed: Sequence[DataFrame] | None = None,
     salting: Salting | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """Inner-join tables that may all repeat a key, giving every combination of its rows.
 
@@ -196,20 +200,22 @@ def fan_out_join(
             keys then join without a shuffle. One task reads a whole bucket, so hot keys are still
             counted in and taken from ``sides``, whose files Spark can split.
         salting: The hot keys, if they are known already.
+        tasks: The fewest tasks that share the keys which are shuffled.
     """
     sides = [side.dropna(subset=list(keys)) for side in sides]
-    salting = salting or Salting.measure(sides, keys)
+    salting = salting or Salting.measure(sides, keys, tasks)
     if bucketed is None:
-        return _shuffled_join(sides, salting)
+        return _shuffled_join(sides, salting, tasks)
     if salting.hot_keys is None:
         return _merge_join(bucketed, keys)
     ordinary = _merge_join([salting.without_hot(side) for side in bucketed], keys)
-    return ordinary.unionByName(_shuffled_join([salting.only_hot(side) for side in sides], salting))
+    hot = _shuffled_join([salting.only_hot(side) for side in sides], salting, tasks)
+    return ordinary.unionByName(hot)
 
 
-def _shuffled_join(sides: Sequence[DataFrame], salting: Salting) -> DataFrame:
+def _shuffled_join(sides: Sequence[DataFrame], salting: Salting, tasks: int) -> DataFrame:
     # A fixed task count, because Spark would size tasks by their input and not their output.
-    tasks = shuffle_partitions(sides[0].sparkSession)
+    tasks = max(tasks, shuffle_partitions(sides[0].sparkSession))
     spread = [
         salting.salted(side, position, evenly=True).repartition(tasks, *salting.join_columns)
         for position, side in enumerate(sides)

@@ -16,8 +16,9 @@ from snapmart.plans.arena.view import (
     match_counts,
     match_view,
     profile_view,
+    view_row_count,
 )
-from snapmart.sources.layouts import footprints, read_layouts, store_layouts
+from snapmart.sources.layouts import footprints, read_layouts, sort_tasks, store_layouts
 from snapmart.sources.scratch import materialise, workspace
 from snapmart.sources.tables import Table
 from snapmart.sources.warehouse import Warehouse
@@ -29,6 +30,15 @@ SORT_COLUMNS = ("playlist_id", "mapid", "player_gamertag", "match_id")
 ID_COLUMNS = (*SORT_COLUMNS, "game_variant_id", "map_variant_id", "team_id", "medal_id")
 
 
+def sortable_view(exports: Exports, counts: DataFrame | None = None) -> DataFrame:
+    """The view, in partitions that are small enough to sort in memory.
+
+    The sides are dealt out before their rows multiply, so the view itself is never shuffled.
+    """
+    counts = counts or match_counts(exports)
+    return match_view(exports, counts=counts, tasks=sort_tasks(view_row_count(counts)))
+
+
 def store_sorted_copies(warehouse: Warehouse, view: DataFrame) -> dict[str, Table]:
     """Replace the view's two stored copies."""
     return store_layouts(warehouse, MATCH_VIEW, view, LAYOUTS)
@@ -65,7 +75,7 @@ def advise_sort_order(exports: Exports) -> DataFrame:
     sides = counted_sides(exports, counts)
     cardinalities = dict(profile_view(sides, ID_COLUMNS, estimated_cardinalities).collect())
     orders = candidate_orders(sides, cardinalities)
-    view = match_view(exports, counts=counts)
+    view = sortable_view(exports, counts)
     with workspace(view.sparkSession) as folder:
         trials = Warehouse(view.sparkSession, folder.path)
         sizes = materialise(footprints(store_layouts(trials, MATCH_VIEW, view, orders)))

@@ -99,15 +99,20 @@ def join_on_match(stored: StoredExports) -> DataFrame:
 
 
 def match_view(
-    exports: Exports, bucketed: Exports | None = None, counts: DataFrame | None = None
+    exports: Exports,
+    bucketed: Exports | None = None,
+    counts: DataFrame | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """The view's rows. Names are added before the rows multiply; an unlisted id drops its row.
 
     Given the :func:`match_counts`, the tables are not counted again to find hot matches.
+    ``tasks`` works as in :func:`fan_out_join`.
     """
-    salting = counts and Salting.from_counts(counts, ["match_id"], [*map(F.col, Sides._fields)])
+    per_side = [*map(F.col, Sides._fields)]
+    salting = counts and Salting.from_counts(counts, ["match_id"], per_side, tasks)
     sides, in_buckets = _named_sides(exports), bucketed and _named_sides(bucketed)
-    joined = fan_out_join(sides, ["match_id"], in_buckets, salting)
+    joined = fan_out_join(sides, ["match_id"], in_buckets, salting, tasks)
     medal_columns = ("medal_id", "count_medals", "medal_name")
     return joined.select("match_id", *_MATCH_COLUMNS, *_PLAYER_COLUMNS, *medal_columns, "map_name")
 
@@ -167,6 +172,11 @@ def match_counts(exports: Exports) -> DataFrame:
     )
 
 
+def view_row_count(counts: DataFrame) -> int:
+    """The number of the view's rows, from its :func:`match_counts`."""
+    return counts.agg(F.sum(F.col("matches") * F.col("players") * F.col("medals"))).first()[0] or 0
+
+
 def counted_sides(exports: Exports, counts: DataFrame | None = None) -> Sides:
     """The rows that reach the view, each with its :func:`match_counts`.
 

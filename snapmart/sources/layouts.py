@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
@@ -9,10 +10,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.session import side_by_side
+from snapmart.session import settings, side_by_side
 from snapmart.sources.tables import Table, TableSpec
 from snapmart.sources.warehouse import Warehouse
 
+ROWS_PER_SORT = 500_000
+"""The rows, of a few hundred bytes each, that one task sorts in memory."""
+
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
+
+def sort_tasks(row_count: int) -> int:
+    """The number of tasks that can sort so many rows without spilling them to disk."""
+    return max(1, math.ceil(row_count / ROWS_PER_SORT))
+
 
 def store_layouts(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, layouts: Mapping[str, Sequence[str]]
@@ -20,7 +31,8 @@ def store_layouts(
     """Store the rows once per layout, as ``<table>_<layout>``, with each file in that order.
 
     Order within each file is all that compression needs, and it takes no shuffle. The rows are
-    computed once, for the first layout; the others are sorted from its files.
+    computed once, for the first layout; the others are sorted from its files. They should come in
+    :func:`sort_tasks` partitions or more.
     """
 
     def store(layout: str, source: DataFrame) -> Table:
@@ -30,7 +42,11 @@ def store_layouts(
 
     first, *others = layouts
     built = store(first, rows)
-    copies = side_by_side(warehouse.spark, lambda layout: store(layout, built.read()), others)
+    spark = warehouse.spark
+    # Spark would deal the files by their bytes, and sorted rows can take as little as one each.
+    usual = int(spark.conf.get(_SCAN_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    with settings(spark, {_SCAN_TASKS_SETTING: max(usual, sort_tasks(built.read().count()))}):
+        copies = side_by_side(spark, lambda layout: store(layout, built.read()), others)
     return dict(zip(layouts, [built, *copies]))
 
 

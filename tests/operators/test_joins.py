@@ -92,6 +92,13 @@ def test_fan_out_parts_exact_copies_that_lie_in_one_partition(spark, sixteen_tas
     assert largest_task_share(joined) < 0.3
 
 
+def test_fan_out_spreads_a_hot_key_over_the_tasks_asked_for(spark, as_if_large):
+    a, b = (spark.range(n).selectExpr("id % 1 AS key", f"id AS n{n}") for n in (2000, 3))
+    joined = joins.fan_out_join([a, b], ["key"], tasks=50)
+    assert_rows(joined, a.join(b, "key"))
+    assert joined.select(F.spark_partition_id()).distinct().count() > 40
+
+
 @pytest.mark.parametrize("evenly", [False, True])
 def test_a_retry_that_sees_its_rows_in_another_order_deals_them_alike(frame, as_if_large, evenly):
     rows = [(1, n % 30) for n in range(100)]

@@ -33,6 +33,21 @@ def lines(frame):
     return frame("match_detail_lines", [("f", n, line) for n, line in enumerate(LINES, 1)])
 
 
+@pytest.fixture
+def many_sorts_dir(tmp_path, monkeypatch):
+    """Exports whose view of 2,400 rows takes 24 sorts."""
+    monkeypatch.setattr("snapmart.sources.layouts.ROWS_PER_SORT", 100, raising=False)
+    matches = [f"m{n}" for n in range(600)]
+    return write_inputs(
+        tmp_path,
+        arena_matches=[(match, "map", "playlist") for match in matches],
+        match_details=[(match, player, "1") for match in matches for player in "pq"],
+        medals_matches_players=[(match, player, "medal") for match in matches for player in "pq"],
+        medals=[("medal", "Medal")],
+        maps=[("map", "Map")],
+    )
+
+
 def test_ingest_adds_each_line_once(warehouse, lines):
     for delivery in (lines.where("line_no <= 4"), lines, lines):
         deliveries.ingest(warehouse, delivery)
@@ -140,3 +155,9 @@ def test_advice_builds_and_counts_the_view_once(spark, odd_dir, as_if_large, mon
         queries.sort_order_advice(spark, odd_dir)
     copies = [plan for plan in work.plans if "WriteFiles" in plan and "count_medals" in plan]
     assert (len(copies), sum("SortMergeJoin" in plan for plan in copies)) == (4, 1)
+
+
+def test_advice_sorts_a_larger_view_in_more_tasks(spark, many_sorts_dir):
+    advice = queries.sort_order_advice(spark, many_sorts_dir)
+    assert_rows(advice.select("row_count", "file_count"), [(2400, 24)] * 4)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
