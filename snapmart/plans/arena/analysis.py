@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.profile import cardinalities
 from snapmart.plans.arena import leaderboards
 from snapmart.plans.arena.exports import Exports
-from snapmart.plans.arena.layout import SORT_COLUMNS, store_sorted_copies
+from snapmart.plans.arena.layout import SORT_COLUMNS, sortable_view, store_sorted_copies
 from snapmart.plans.arena.view import (
     BUCKETS,
     MATCH_VIEW,
@@ -21,9 +21,10 @@ from snapmart.plans.arena.view import (
     match_view,
     profile_view,
     store_bucketed,
+    view_row_count,
 )
 from snapmart.session import side_by_side
-from snapmart.sources.layouts import footprints
+from snapmart.sources.layouts import footprints, sort_tasks
 from snapmart.sources.tables import TableSpec
 from snapmart.sources.warehouse import Warehouse
 
@@ -69,7 +70,10 @@ def analyse_matches(
         return warehouse.replace_all([(LEADERS, _boards(sides, medal)), (CARDINALITIES, profile)])
 
     def report_on_layouts() -> list[DataFrame]:
-        sizes = footprints(store_sorted_copies(warehouse, view))
+        # A join within buckets runs one task per bucket, however many rows it yields.
+        fits_buckets = sort_tasks(view_row_count(counts)) <= buckets
+        rows = view if fits_buckets else sortable_view(stored.plain, counts)
+        sizes = footprints(store_sorted_copies(warehouse, rows))
         return warehouse.replace_all([(FOOTPRINTS, sizes)])
 
     stages = [report_on_rows, report_on_layouts]

@@ -1,6 +1,7 @@
 """What the arena jobs store besides their result, and how they take reruns and stops."""
 
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -161,3 +162,19 @@ def test_advice_sorts_a_larger_view_in_more_tasks(spark, many_sorts_dir):
     advice = queries.sort_order_advice(spark, many_sorts_dir)
     assert_rows(advice.select("row_count", "file_count"), [(2400, 24)] * 4)
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def assert_sorted_in_small_parts(paths):
+    rows = [pq.read_metadata(path.removeprefix("file:")).num_rows for path in paths]
+    assert sum(rows) == 2400
+    assert max(rows) <= 200
+
+
+def test_the_analysis_sorts_no_whole_bucket_of_a_large_view(spark, warehouse, many_sorts_dir):
+    csv_dir = f"{many_sorts_dir}/csv"
+    Exports.from_parquet(spark, many_sorts_dir).to_csv(csv_dir)
+    analyse_matches(warehouse, csv_dir, buckets=2, view_name="analysed")
+    for name in layout.LAYOUTS:
+        copy = warehouse.table(replace(view.MATCH_VIEW, name=f"match_view_{name}"))
+        assert_sorted_in_small_parts(row.path for row in copy.data_files().collect())
+    assert "Bucketed: true" in final_plan(spark.table("analysed"))
