@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.calendar import Period, each_of, each_period
+from snapmart.functions.calendar import Period, each_of, each_period, periods_between
 from snapmart.functions.tiers import Tier, tier_of
 from snapmart.operators.joins import in_buckets, lookup
 
 IS_ACTIVE = "is_active"
 
+RECORDS_PER_TASK = 2_000_000
+"""The nested records, of about a hundred bytes each, that a task writing buckets sorts at once."""
+
 
 @dataclass(frozen=True)
 class Classification:
@@ -117,7 +121,8 @@ def advance_dimension(
         previous: The snapshot of the period before ``first``; only later facts are then read.
             None starts from an empty snapshot and takes in all facts up to ``last``.
         buckets: Lay the result out in so many buckets on the keys. A previous snapshot that is
-            bucketed alike is never shuffled.
+            bucketed alike is not shuffled, unless a range of periods repeats its records so often
+            that several tasks must share each bucket.
     """
     period = F.col(spec.period)
     due = period <= last if previous is None else period.between(first, last)
@@ -125,6 +130,8 @@ def advance_dimension(
     if previous is not None:
         carried = previous.select(*spec.keys, spec.records, *spec.class_names)
         members = carried.join(members, list(spec.keys), "full")
+    dated = _record_periods(previous, facts.where(due), spec)
+    members = _split_buckets(members, dated, spec, periods_between(first, last), buckets)
     return _snapshots(members, spec, each_period(first, last))
 
 
@@ -144,9 +151,39 @@ def restate_dimension(
     joined = stored.join(_new_records(late_facts, spec, buckets), list(spec.keys), "full")
     records = F.concat(F.coalesce(spec.records, F.array()), F.coalesce("_new", F.array()))
     members = joined.select(*spec.keys, F.sort_array(records).alias("_new"))
+    dated = _record_periods(latest, late_facts, spec)
+    members = _split_buckets(members, dated, spec, periods, buckets)
     return _snapshots(members, spec, each_of(periods))
 
 
+def _record_periods(snapshot: DataFrame | None, facts: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The period of every fact, and of every record in a snapshot."""
+    dated = facts.select(spec.period)
+    if snapshot is None:
+        return dated
+    return dated.union(snapshot.select(F.explode(F.col(spec.records)[spec.period])))
+
+
+def _split_buckets(
+    members: DataFrame,
+    dated: DataFrame,
+    spec: DimensionSpec,
+    periods: Sequence[Period],
+    buckets: int | None,
+) -> DataFrame:
+    """Share each bucket among as many tasks as its snapshots need, before the records multiply.
+
+    A record is repeated in every snapshot from its period on, and a bucketed write sorts all that
+    a task yields. With a multiple of ``buckets`` tasks, each still writes to one bucket only.
+    """
+    if not buckets or len(periods) < 2:
+        return members
+    repeats = F.size(F.filter(F.lit(list(periods)), lambda each: each >= F.col(spec.period)))
+    (records,) = dated.groupBy(spec.period).count().agg(F.sum(repeats * F.col("count"))).first()
+    shares = math.ceil((records or 0) / (buckets * RECORDS_PER_TASK))
+    return in_buckets(members, spec.keys, buckets * shares) if shares > 1 else members
+
+
 def _new_records(facts: DataFrame, spec: DimensionSpec, buckets: int | None) -> DataFrame:
     identified = facts.dropna(subset=list(spec.keys))
     members = collect_records(identified, spec.keys, spec.record_fields, "_new")

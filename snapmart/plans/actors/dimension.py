@@ -52,6 +52,8 @@ ACTORS = TableSpec(
     partition="current_year",
     allowed={QUALITY.name: QUALITY.labels},
     bucket_by=ACTOR_DIMENSION.keys,
+    # Every year repeats the titles of all earlier films, so the table is mostly text.
+    compression="zstd",
 )
 
 

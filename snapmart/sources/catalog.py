@@ -27,11 +27,13 @@ class Buckets(NamedTuple):
     count: int
 
 
-def write_buckets(rows: DataFrame, target: Folder, buckets: Buckets, partition: str | None) -> None:
+def write_buckets(
+    rows: DataFrame, target: Folder, buckets: Buckets, partition: str | None, **options: str
+) -> None:
     """Write bucketed files. Rows that are not partitioned alike give a file per task and bucket."""
     writer = rows.write.bucketBy(buckets.count, *buckets.keys).sortBy(*buckets.keys)
     with _passing_entry(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", partitionBy=partition, path=target.path)
+        writer.saveAsTable(name, "parquet", partitionBy=partition, path=target.path, **options)
 
 
 def read_buckets(folder: Folder, schema: StructType, buckets: Buckets) -> DataFrame:

@@ -42,6 +42,7 @@ class TableSpec:
         bucket_by: The columns that a write may bucket its files on.
         versioned_by: Columns whose rows in a later write take the place of those in all earlier
             ones. Readers of such a table see neither the older rows nor its partition column.
+        compression: The Parquet codec of new files, if not the session's.
     """
 
     name: str
@@ -51,6 +52,7 @@ class TableSpec:
     allowed: Mapping[str, Collection[str]] = field(default_factory=dict)
     bucket_by: Sequence[str] = ()
     versioned_by: Sequence[str] = ()
+    compression: str | None = None
 
 
 def stored_spec(folder: Folder) -> TableSpec | None:
@@ -237,12 +239,13 @@ class Table:
         load = loads.begin(self.folder, mode, tag)
         target = self.folder / load.name
         conformed = rows.selectExpr(*self.schema.names).to(self.schema)
+        options = {"compression": self.spec.compression} if self.spec.compression else {}
         if buckets:
             layout = catalog.Buckets(self.spec.bucket_by, buckets)
-            catalog.write_buckets(conformed, target, layout, self.spec.partition)
+            catalog.write_buckets(conformed, target, layout, self.spec.partition, **options)
             target.write_text(_BUCKET_COUNT_FILE, str(buckets))
         else:
-            conformed.write.parquet(target.path, partitionBy=self.spec.partition)
+            conformed.write.parquet(target.path, partitionBy=self.spec.partition, **options)
         names = self._settle_partitions(target, partitions) if self.spec.partition else {""}
         if self.spec.key or self.spec.allowed:
             if buckets and len(names) == 1:

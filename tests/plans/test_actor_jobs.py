@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,26 @@ def test_a_graph_job_leaves_only_its_result_in_the_shared_folder(spark, credits)
     before = shared_folder(spark).glob("*")
     network.influence(credits, iterations=1)
     assert len(shared_folder(spark).glob("*")) == len(before) + 1
+
+
+def test_many_large_snapshots_are_written_by_several_tasks_a_bucket(warehouse, frame, monkeypatch):
+    def delivery(year, loaded_in):
+        return [(f"a{n}", year, "film", 1, 5.0, "id", date(loaded_in, 6, 1)) for n in range(200)]
+
+    def assert_stored(rows, last, tasks_per_bucket):
+        rebuilt = actors_load(warehouse, frame("actor_films", rows)).advance(None, 2015, last, None)
+        assert_rows(actors.table.read(), rebuilt)
+        files = actors.table.read([last]).inputFiles()
+        assert len(files) == tasks_per_bucket * actors.table.buckets(last)
+        footer = pq.read_metadata(files[0].removeprefix("file://"))
+        assert footer.row_group(0).column(0).compression == "ZSTD"
+        assert actors.table.read_bucketed(last).where("actor = 'a7'").count() == 1
+
+    monkeypatch.setattr("snapmart.operators.dimensions.RECORDS_PER_TASK", 100, raising=False)
+    early, late = delivery(2015, 2015), delivery(2019, 2021)
+    actors = actors_load(warehouse, frame("actor_films", early))
+    for first, last in [(2015, 2017), (2018, 2020)]:
+        actors.load(first, last)
+        assert_stored(early, last, tasks_per_bucket=2)
+    restate_snapshots(warehouse, frame("actor_films", late * 2))
+    assert_stored(early + late * 2, 2020, tasks_per_bucket=3)
