@@ -33,6 +33,7 @@ from snapmart.plans.actors.dimension import (
 )
 from snapmart.plans.actors.history import ACTOR_RUNS
 from snapmart.sources.inputs import read_input
+from snapmart.sources.scratch import materialise
 from snapmart.sources.warehouse import Warehouse
 
 
@@ -93,7 +94,7 @@ def actors_history_increment_compat(
 ) -> DataFrame:
     """The legacy increment, which loses new actors and some unrated ones, for reconciliation."""
     credits = _credits(spark, data_dir)
-    before = _history_as_of(credits, year - 1)
+    before = _computed_history(credits, year - 1)
     return legacy_increment_history(before, states_as_of(credits, year), ACTOR_RUNS, year)
 
 
@@ -107,7 +108,7 @@ def actors_history_reconciliation(
 ) -> DataFrame:
     """The runs that change when a team moves from the legacy increment to the right history."""
     legacy = actors_history_increment_compat(spark, data_dir, year)
-    return changed_runs(legacy, _history_as_of(_credits(spark, data_dir), year), ACTOR_RUNS)
+    return changed_runs(legacy, _computed_history(_credits(spark, data_dir), year), ACTOR_RUNS)
 
 
 def actors_history_restatement(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
@@ -157,3 +158,12 @@ def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _history_as_of(credits: DataFrame, year: int) -> DataFrame:
     return backfill_history(yearly_states(credits, year), ACTOR_RUNS, year)
+
+
+def _computed_history(credits: DataFrame, year: int) -> DataFrame:
+    """A history that is built once, in tasks of its own.
+
+    Spark runs the branches of a union in the same task if they are partitioned alike, so merging
+    or comparing lazy histories would pile up the sorts and hash tables of them all.
+    """
+    return materialise(_history_as_of(credits, year))

@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart.operators.checks import ConstraintViolation
-from snapmart.plans.actors import history, network
+from snapmart.plans.actors import history, network, queries
 from snapmart.plans.actors.dimension import actors_load, restate_snapshots, yearly_states
-from snapmart.plans.actors.duckdb_sql import ACTOR_STATES, ACTORS_HISTORY_BACKFILL
+from snapmart.plans.actors.duckdb_sql import (
+    ACTOR_STATES,
+    ACTORS_HISTORY_BACKFILL,
+    ACTORS_HISTORY_RECONCILIATION,
+)
 from snapmart.plans.cumulative import MissingSnapshot
 from snapmart.sources.inputs import read_input
 from snapmart.sources.scratch import shared_folder
@@ -17,6 +21,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_rows,
+    final_plan,
     recorded_work,
     stop_before_finishing,
 )
@@ -160,3 +165,11 @@ def test_many_large_snapshots_are_written_by_several_tasks_a_bucket(warehouse, f
         assert_stored(early, last, tasks_per_bucket=2)
     restate_snapshots(warehouse, frame("actor_films", late * 2))
     assert_stored(early + late * 2, 2020, tasks_per_bucket=3)
+
+
+def test_a_reconciliation_builds_each_history_once_and_apart(spark, odd_dir):
+    with recorded_work(spark) as work:
+        changes = queries.actors_history_reconciliation(spark, odd_dir)
+    assert sum("streak_identifier" in plan for plan in work.plans) == 2
+    assert "Window" not in final_plan(changes)
+    assert_matches_sql(changes, ACTORS_HISTORY_RECONCILIATION, odd_dir)
