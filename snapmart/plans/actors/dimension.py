@@ -19,6 +19,7 @@ from snapmart.operators.dimensions import (
     dimension_as_of,
     restate_dimension,
 )
+from snapmart.operators.joins import in_buckets
 from snapmart.plans.cumulative import CumulativeLoad, bucket_count, read_snapshot
 from snapmart.sources.tables import Table, TableSpec
 from snapmart.sources.warehouse import Warehouse
@@ -107,15 +108,23 @@ def restate_snapshots(warehouse: Warehouse, credits: DataFrame) -> list[int]:
     return affected
 
 
-def with_outcome(snapshots: DataFrame, before: DataFrame) -> DataFrame:
-    """Add ``outcome``: whether adding late films kept, updated or inserted a row."""
-    lengths = before.select(*ACTORS.key, F.size("films").alias("_before"))
+def with_outcome(snapshots: DataFrame, before: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Add ``outcome``: whether adding late films kept, updated or inserted a row.
+
+    Snapshots that are read in their ``buckets`` are neither shuffled nor sorted. They stream past
+    one small row per actor, which holds that actor's earlier number of films in each year.
+    """
+    year, length = F.col("current_year"), F.size("films.year")
+    by_year = F.map_from_entries(F.collect_list(F.struct(year, "_length"))).alias("_lengths")
+    lengths = in_buckets(before.select("actor", year, length.alias("_length")), ["actor"], buckets)
+    per_actor = lengths.groupBy("actor").agg(by_year)
+    length_before = F.try_element_at("_lengths", year)
     outcome = (
-        F.when(F.isnull("_before"), "inserted")
-        .when(F.size("films") > F.col("_before"), "updated")
+        F.when(length_before.isNull(), "inserted")
+        .when(F.size("films") > length_before, "updated")
         .otherwise("kept")
     )
-    joined = snapshots.join(lengths, list(ACTORS.key), "left")
+    joined = snapshots.join(per_actor.hint("shuffle_hash"), "actor", "left")
     return joined.select(*snapshots.columns, outcome.alias("outcome"))
 
 

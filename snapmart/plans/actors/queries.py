@@ -6,6 +6,7 @@ Those that store tables do so in a new scratch warehouse, after loading what the
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +69,8 @@ def actors_snapshot_restatement(spark: SparkSession, data_dir: str, year: int =
     actors = actors_load(warehouse, credits.where(~is_late))
     before = actors.load(FIRST_YEAR, year)
     restate_snapshots(warehouse, credits.where(is_late))
-    return with_outcome(actors.table.read(), before)
+    parts = (with_outcome(rows, before, buckets) for rows, buckets in actors.table.read_each_load())
+    return reduce(DataFrame.unionByName, parts)
 
 
 def actor_change_streaks(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:

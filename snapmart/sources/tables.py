@@ -107,6 +107,13 @@ class Table:
             return self.read(None if partition is None else [partition])
         return self._scan_buckets(folder, self.buckets(partition))
 
+    def read_each_load(self) -> list[tuple[DataFrame, int | None]]:
+        """Each write's live rows, and the number of buckets, if any, that the optimiser sees."""
+        by_load: dict[str, list[str]] = {}
+        for folder in self._live():
+            by_load.setdefault(Load.of(folder).name, []).append(folder)
+        return [self._scan_load(self.folder / name, live) for name, live in by_load.items()]
+
     def read_with_load(self, partitions: Iterable[Period] | None = None) -> DataFrame:
         """All live rows, with a ``load`` column that is greater for those written later."""
         return self._scan(self._live(partitions))
@@ -311,6 +318,15 @@ class Table:
         rows = reader.parquet(*((self.folder / name).path for name in folders))
         return rows.selectExpr(*schema.names)
 
+    def _scan_load(self, load: Folder, live: list[str]) -> tuple[DataFrame, int | None]:
+        if not load.glob(_BUCKET_COUNT_FILE):
+            return self._scan(live).drop(LOAD), None
+        buckets = catalog.Buckets(self.spec.bucket_by, int(load.read_text(_BUCKET_COUNT_FILE)))
+        rows = catalog.read_buckets(load, self.schema, buckets)
+        if self.spec.partition:
+            rows = rows.where(F.col(self.spec.partition).isin(self._periods(live)))
+        return rows.selectExpr(*self.schema.names), buckets.count
+
     def _scan_buckets(self, folder: str, count: int) -> DataFrame:
         stored = StructType([c for c in self.schema if c.name != self.spec.partition])
         buckets = catalog.Buckets(self.spec.bucket_by, count)

@@ -13,6 +13,7 @@ from snapmart.plans.actors.duckdb_sql import (
     ACTOR_STATES,
     ACTORS_HISTORY_BACKFILL,
     ACTORS_HISTORY_RECONCILIATION,
+    ACTORS_SNAPSHOT_RESTATEMENT,
 )
 from snapmart.plans.cumulative import MissingSnapshot
 from snapmart.sources.inputs import read_input
@@ -24,6 +25,7 @@ from tests.support import (
     final_plan,
     recorded_work,
     stop_before_finishing,
+    write_inputs,
 )
 
 STATES = "actor string, current_year int, quality_class string, is_active boolean"
@@ -173,3 +175,15 @@ def test_a_reconciliation_builds_each_history_once_and_apart(spark, odd_dir):
     assert sum("streak_identifier" in plan for plan in work.plans) == 2
     assert "Window" not in final_plan(changes)
     assert_matches_sql(changes, ACTORS_HISTORY_RECONCILIATION, odd_dir)
+
+
+def test_a_restatement_reports_outcomes_without_shuffling_films(spark, tmp_path, as_if_large):
+    delivered = [("a", 2016, 2016), ("b", 2019, 2019), ("a", 2019, 2021), ("b", 2018, 2021)]
+    rows = [(actor, year, "film", 1, 5.0, "id", date(at, 6, 1)) for actor, year, at in delivered]
+    data_dir = write_inputs(tmp_path, actor_films=rows)
+    restated = queries.actors_snapshot_restatement(spark, data_dir)
+    with recorded_work(spark) as work:
+        outcomes = {row.outcome for row in restated.collect()}
+    assert outcomes == {"kept", "updated", "inserted"}
+    assert "films" not in set.union(*work.shuffled_columns())
+    assert_matches_sql(restated, ACTORS_SNAPSHOT_RESTATEMENT, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.checks import ConstraintViolation
 from snapmart.sources import loads
 from snapmart.sources.tables import TableSpec
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffles
 
 GRADES = TableSpec(
     "grades",
@@ -129,3 +129,16 @@ def test_obsolete_paths_are_exactly_those_that_no_reader_needs(warehouse, table,
     live = {row.path.removeprefix("file:") for row in table.data_files().collect()}
     assert {path for path in stored if not path.startswith(obsolete)} == live
     assert sum("_finished" in path for path in obsolete) == 1
+
+
+def test_each_load_is_read_in_its_buckets_and_without_replaced_partitions(warehouse, frame):
+    table = warehouse.table(replace(GRADES, bucket_by=("name",)))
+    table.replace(frame(GRADES.schema, [(year, "a", "good") for year in (1, 2, 3, 4)]), buckets=2)
+    table.replace(frame(GRADES.schema, [(3, "b", "bad")]))
+    table.replace(frame(GRADES.schema, []), [4], buckets=3)
+    (first, second, third), buckets = zip(*table.read_each_load())
+    assert buckets == (2, None, 3)
+    assert_rows(first, [(1, "a", "good"), (2, "a", "good")])
+    assert_rows(second, [(3, "b", "bad")])
+    assert_rows(third, [])
+    assert shuffles(first.groupBy("name").count()) == 0
