@@ -117,6 +117,11 @@ class Salting:
         """Join the measured facts, or any part of them, to a table with few rows per key."""
         return self.salted(facts, 0).join(self.salted(table, 1), self.join_columns, how).drop(_SALT)
 
+    def merge_join(self, facts: DataFrame, table: DataFrame) -> DataFrame:
+        """An inner :meth:`join` that broadcasts neither side, however small it looks."""
+        sides = [self.salted(facts, 0), self.salted(table, 1)]
+        return _merge_join(sides, self.join_columns).drop(_SALT)
+
     def only_hot(self, side: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
         return self._match_hot(side, "left_semi")

@@ -18,6 +18,7 @@ def elo_ratings(
     mean surprise, result minus expectation, of their teams. Periods depend on each other and so run
     in turn, each as a distributed job; only the list of periods is collected. A new rating is filed
     under the period in which its player next plays, so a period moves only its own players.
+    Ratings and results are never broadcast, since that would collect them all, period by period.
 
     Args:
         appearances: Rows of ``period``, ``match``, ``player`` and whether their team ``won``.
@@ -53,13 +54,14 @@ def elo_ratings(
         for period in periods:
             is_now = F.col("period") == period
             playing, ratings = results.where(is_now), filed.where(F.col("due") == period)
-            surprises = by_player.join(playing, ratings).groupBy("match").agg(winners_surprise)
+            rated = by_player.merge_join(playing, ratings)
+            surprises = rated.groupBy("match").agg(winners_surprise)
             filed = file(
                 ratings.drop("due")
-                .unionByName(by_match.join(playing, surprises), allowMissingColumns=True)
+                .unionByName(by_match.merge_join(playing, surprises), allowMissingColumns=True)
                 .unionByName(schedule.where(is_now), allowMissingColumns=True)
                 .groupBy("player")
                 .agg(moved, F.max("due").alias("due"))
             )
-        final = filed.where(F.isnull("due")).drop("due")
+        final = filed.where(F.isnull("due")).drop("due").hint("merge")
         return materialise(final.join(players.agg(F.count("*").alias("appearances")), "player"))

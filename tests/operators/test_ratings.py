@@ -25,3 +25,11 @@ def test_idle_players_cost_later_periods_nothing(spark, frame):
         ratings = elo_ratings(appearances)
     assert ratings.count() == players
     assert players <= work.rows_read("/ratings") < 6 * players
+
+
+def test_no_period_broadcasts_its_ratings_or_results(spark, frame):
+    duels = [(period, period, player, player == "a") for period in range(3) for player in "ab"]
+    with recorded_work(spark) as work:
+        ratings = elo_ratings(frame("period int, match int, player string, won boolean", duels))
+    assert_rows(ratings.select("player", "appearances"), [("a", 3), ("b", 3)])
+    assert work.plans and not any("BroadcastExchange" in plan for plan in work.plans)
