@@ -222,4 +222,5 @@ def _exported_as_csv(spark: SparkSession, data_dir: str) -> str:
 
 
 def _sorted_copies(spark: SparkSession, data_dir: str) -> dict[str, Table]:
-    return layout.store_sorted_copies(Warehouse.scratch(spark), match_view_named(spark, data_dir))
+    rows = layout.sortable_view(_typed(spark, data_dir))
+    return layout.store_sorted_copies(Warehouse.scratch(spark), rows)

@@ -178,3 +178,9 @@ def test_the_analysis_sorts_no_whole_bucket_of_a_large_view(spark, warehouse, ma
         copy = warehouse.table(replace(view.MATCH_VIEW, name=f"match_view_{name}"))
         assert_sorted_in_small_parts(row.path for row in copy.data_files().collect())
     assert "Bucketed: true" in final_plan(spark.table("analysed"))
+
+
+def test_both_listed_copies_are_sorted_in_small_parts(spark, many_sorts_dir):
+    files = queries.layout_file_sizes(spark, many_sorts_dir).collect()
+    for name in layout.LAYOUTS:
+        assert_sorted_in_small_parts(row.path for row in files if row.layout == name)
