activity_refresh_run: stop reading the same rows again

Symptom: Three refreshes over 3.2 million requests read 48.3 million rows.
Evidence: The raw input was scanned whole 7 times, the first load built its date lists twice, each date-list repair read about 360,000 logged rows twice for under 2,000 late ones, and the report joined 2.0 million untouched rows to themselves.
Fix: An ingest scans its input once, a first load keeps its lists for the browser lookup, repairs merge only newly logged rows and recount only stored days, and the report compares only snapshots that a later run could have corrected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1736 -> 947 s, shuffle 5.97 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 7.28 -> 5.58 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6116 -> 4728 s, shuffle 36.15 -> 27.80 GB, spill 0.00 -> 0.00 GB, read 44.08 -> 33.89 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2220 -> 1898 s, shuffle 7.98 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 6.39 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -24,19 +24,21 @@ def with_browser(
 
     A device may be listed many times and with several browsers; the least browser counts.
     """
-    browsers = (
-        devices.where(F.isnotnull("device_id"))
-        .groupBy("device_id")
-        .agg(F.min("browser_type").alias("browser_type"), F.lit(True).alias("_listed"))
-    )
-    return lookup(rows, browsers, ["device_id"], measure_on=measure_on).select(
+    return lookup(rows, _browsers(devices), ["device_id"], measure_on=measure_on).select(
         *rows.columns, "browser_type", F.isnotnull("_listed").alias("device_known")
     )
 
 
 def browser_labeller(devices: DataFrame) -> Labeller:
     """Labels date lists by :func:`with_browser`."""
-    return lambda rows, stored: with_browser(rows, devices, measure_on=stored)
+
+    def label(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+        if stored is None and not fits_broadcast(_browsers(devices)):
+            # Looking for hot devices would otherwise take a pass of its own over all the events.
+            rows = materialise(rows)
+        return with_browser(rows, devices, measure_on=stored)
+
+    return label
 
 
 def browser_conflicts(devices: DataFrame, events: DataFrame) -> DataFrame:
@@ -118,5 +120,13 @@ def engagement_by_browser(snapshot: DataFrame, devices: DataFrame, day: date) ->
     )
 
 
+def _browsers(devices: DataFrame) -> DataFrame:
+    return (
+        devices.where(F.isnotnull("device_id"))
+        .groupBy("device_id")
+        .agg(F.min("browser_type").alias("browser_type"), F.lit(True).alias("_listed"))
+    )
+
+
 def _tally(day: Column, active: int, new: int) -> Column:
     return F.struct(day.alias(DAY), F.lit(active).alias("active"), F.lit(new).alias("new"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapmart.operators.activity import DAY, on_days
 from snapmart.sources.inputs import SCHEMAS
-from snapmart.sources.tables import TableSpec
+from snapmart.sources.scratch import kept_on_disk
+from snapmart.sources.tables import Table, TableSpec
 from snapmart.sources.warehouse import Warehouse
 
 DELIVERY = "delivery_date"
@@ -31,23 +32,21 @@ def ingest(warehouse: Warehouse, events: DataFrame, first: date, last: date) ->
     opened if ``events`` is partitioned by ``delivery_date``.
     """
     log, receipts = warehouse.table(EVENT_LOG), warehouse.table(RECEIPTS)
-    rows = _dated(on_days(events, "received_at", first, last, DELIVERY))
-    offered = rows.groupBy(DELIVERY, DAY).agg(F.count("*"), F.sum(F.hash(*log.schema.names)))
-    changes = offered.subtract(receipts.read()).collect()
-    if not changes:
-        return []
-
-    days = sorted({change[DAY] for change in changes})
-    is_changed = F.concat_ws(" ", DELIVERY, DAY).isin([f"{c[DELIVERY]} {c[DAY]}" for c in changes])
-    stored, rows = log.read(days), rows.where(is_changed).select(*log.schema.names)
-    # The log is asked and not the receipts, since a run may have stopped between the two writes.
-    if stored.where(F.col(DELIVERY).isin({c[DELIVERY] for c in changes}) & is_changed).isEmpty():
+    rows = _dated(on_days(events, "received_at", first, last, DELIVERY)).select(*log.schema.names)
+    if not log.version() and not rows.isEmpty():
+        # A new log has nothing to compare the rows with, so they are stored and then counted.
         log.append(rows.hint("rebalance", DAY))
+        changes = _receipts_for(log.read()).collect()
+    elif DELIVERY in events.columns:
+        changes = _log_changes(log, receipts, rows)
     else:
-        log.replace(stored.where(~is_changed).unionByName(rows).hint("rebalance", DAY), days)
-    new_receipts = warehouse.spark.createDataFrame(changes, receipts.schema)
-    receipts.replace(receipts.read().where(~is_changed).union(new_receipts).coalesce(1))
-    return days
+        # Picking the range's rows takes a scan of all deliveries ever made, so it is done once.
+        with kept_on_disk(rows):
+            changes = _log_changes(log, receipts, rows)
+    if changes:
+        new_receipts = warehouse.spark.createDataFrame(changes, receipts.schema)
+        receipts.replace(receipts.read().where(~_is_among(changes)).union(new_receipts).coalesce(1))
+    return sorted({change[DAY] for change in changes})
 
 
 def start_log(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -59,5 +58,29 @@ def start_log(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return log.read()
 
 
+def _log_changes(log: Table, receipts: Table, rows: DataFrame) -> list[Row]:
+    """Store the rows whose receipts differ from the stored ones, and return their receipts."""
+    changes = _receipts_for(rows).subtract(receipts.read()).collect()
+    if not changes:
+        return []
+
+    days, is_changed = {change[DAY] for change in changes}, _is_among(changes)
+    stored, rows = log.read(days), rows.where(is_changed)
+    # The log is asked and not the receipts, since a run may have stopped between the two writes.
+    if stored.where(F.col(DELIVERY).isin({c[DELIVERY] for c in changes}) & is_changed).isEmpty():
+        log.append(rows.hint("rebalance", DAY))
+    else:
+        log.replace(stored.where(~is_changed).unionByName(rows).hint("rebalance", DAY), days)
+    return changes
+
+
+def _receipts_for(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(DELIVERY, DAY).agg(F.count("*"), F.sum(F.hash(*rows.columns)))
+
+
+def _is_among(changes: list[Row]) -> Column:
+    return F.concat_ws(" ", DELIVERY, DAY).isin([f"{c[DELIVERY]} {c[DAY]}" for c in changes])
+
+
 def _dated(events: DataFrame) -> DataFrame:
     return events.withColumns({DAY: F.to_date("event_time"), DELIVERY: F.to_date("received_at")})

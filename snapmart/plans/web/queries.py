@@ -87,8 +87,11 @@ def activity_refresh_run(
         stored = set(table.partitions())
         repairs.refresh(warehouse, events, _devices(spark, data_dir), first, through)
         as_first_stored.append(table.read(set(table.partitions()) - stored))
-    before = reduce(DataFrame.union, as_first_stored)
-    return with_added_dates(table.read(), before, devices.DEVICE_DATES)
+    *earlier, newest = as_first_stored
+    before = reduce(DataFrame.union, earlier)
+    corrected = with_added_dates(table.read(stored), before, devices.DEVICE_DATES)
+    # No run has followed the one that stored the newest snapshots, so they have gained nothing.
+    return corrected.unionByName(newest.withColumn("added_dates", F.lit(0)))
 
 
 def user_devices_daily_load(

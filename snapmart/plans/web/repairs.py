@@ -21,6 +21,7 @@ from snapmart.operators.activity import (
     on_days,
     snapshots_on,
 )
+from snapmart.operators.checks import any_null
 from snapmart.operators.metric_arrays import correct_metric_arrays
 from snapmart.plans.cumulative import bucket_count, read_snapshot
 from snapmart.plans.web import daily_loads, event_log
@@ -36,18 +37,21 @@ REFRESHED = TableSpec("web_activity_refreshed", "received_through date, log_vers
 _DAILY_TABLES = (USER_DEVICES, HOSTS, HOST_ACTIVITY)
 
 
-def repair_user_devices(warehouse: Warehouse, late: DataFrame, devices: DataFrame) -> list[date]:
+def repair_user_devices(
+    warehouse: Warehouse, late: DataFrame, devices: DataFrame, since: date | None = None
+) -> list[date]:
     """Merge events into the date lists of users and devices; return the days that were rewritten.
 
+    Snapshots are rewritten from ``since``, by default the first day on which a pair has an event.
     As in a load, the rewritten snapshots look their browsers up afresh.
     """
     table = warehouse.table(USER_DEVICES)
-    return _repair_datelists(table, late, DEVICE_DATES, browser_labeller(devices))
+    return _repair_datelists(table, late, DEVICE_DATES, since, browser_labeller(devices))
 
 
-def repair_hosts(warehouse: Warehouse, late: DataFrame) -> list[date]:
+def repair_hosts(warehouse: Warehouse, late: DataFrame, since: date | None = None) -> list[date]:
     """Merge events into the date lists of hosts; return the days that were rewritten."""
-    return _repair_datelists(warehouse.table(HOSTS), late, HOST_DATES)
+    return _repair_datelists(warehouse.table(HOSTS), late, HOST_DATES, since)
 
 
 def repair_host_activity(
@@ -56,14 +60,12 @@ def repair_host_activity(
     """Count some days again for the monthly host arrays; return the days that were rewritten.
 
     A late copy can move a hit to another host, so ``events`` must hold all events of those days and
-    not only the late ones. No other day's events are read.
+    not only the late ones. No other day's events are read, nor those of a day yet to be loaded.
     """
     table = warehouse.table(HOST_ACTIVITY)
-    affected = [
-        stored
-        for stored in table.partitions()
-        if any(stored.replace(day=1) <= day <= stored for day in days)
-    ]
+    snapshots = table.partitions()
+    days = [day for day in days if any(_has_slot(stored, day) for stored in snapshots)]
+    affected = [stored for stored in snapshots if any(_has_slot(stored, day) for day in days)]
     if affected:
         last_of_month = {stored.replace(day=1): stored for stored in affected}
         event_day = F.col(DAY) if DAY in events.columns else F.to_date("event_time")
@@ -75,12 +77,23 @@ def repair_host_activity(
 
 
 def repair_all(
-    warehouse: Warehouse, events: DataFrame, devices: DataFrame, days: Collection[date]
+    warehouse: Warehouse,
+    events: DataFrame,
+    devices: DataFrame,
+    days: Collection[date],
+    late: DataFrame | None = None,
 ) -> None:
-    """Repair all three tables, given all events of the days that have late ones."""
+    """Repair all three tables, given all events of the days that have late ones.
+
+    If ``late`` holds at least the late events, only those are merged into the date lists.
+    """
+    pairs_since, hosts_since = _first_active_days(late or events, DEVICE_DATES, HOST_DATES)
+    if late is not None and any(day < pairs_since for day in days):
+        # Browsers are also looked up afresh from a day whose late events lack a user or device.
+        (pairs_since,) = _first_active_days(events, DEVICE_DATES)
     repairs = [
-        lambda: repair_user_devices(warehouse, events, devices),
-        lambda: repair_hosts(warehouse, events),
+        lambda: repair_user_devices(warehouse, late or events, devices, pairs_since),
+        lambda: repair_hosts(warehouse, late or events, hosts_since),
         lambda: repair_host_activity(warehouse, events, days),
     ]
     side_by_side(warehouse.spark, lambda repair: repair(), repairs)
@@ -99,9 +112,11 @@ def refresh(
     received, version = progress.read().first() or (date.min, 0)
     # The last delivery is looked at again, in case its day was not over at the time.
     event_log.ingest(warehouse, events, min(received, through), through)
-    if changed := log.partitions_since(version):
-        repair_all(warehouse, log.read(changed), devices, changed)
-    since = min(_first_day_to_read(warehouse.table(spec), first) for spec in _DAILY_TABLES)
+    tables = [warehouse.table(spec) for spec in _DAILY_TABLES]
+    newest = max((day for table in tables for day in table.partitions()), default=date.min)
+    if changed := [day for day in log.partitions_since(version) if day <= newest]:
+        repair_all(warehouse, log.read(changed), devices, changed, log.read_since(version, changed))
+    since = min(_first_day_to_read(table, first) for table in tables)
     unloaded = [day for day in log.partitions() if day >= since]
     daily_loads.catch_up(warehouse, log.read(unloaded), devices, first, through)
     reached = [(max(received, through), log.version())]
@@ -113,6 +128,11 @@ def event_days(events: DataFrame) -> list[date]:
     return sorted(row[0] for row in events.select(F.to_date("event_time")).distinct().collect())
 
 
+def _has_slot(snapshot: date, day: date) -> bool:
+    """Whether a snapshot's month-to-date arrays hold the day."""
+    return snapshot.replace(day=1) <= day <= snapshot
+
+
 def _first_day_to_read(table: Table, first: date) -> date:
     """The day after the snapshots that run on from ``first``; older files need not be listed."""
     stored, day = set(table.partitions()), first
@@ -121,18 +141,28 @@ def _first_day_to_read(table: Table, first: date) -> date:
     return day if day > first else date.min
 
 
+def _first_active_days(events: DataFrame, *specs: DatelistSpec) -> list[date]:
+    """In one scan, the first day on which each kind of key has an event, or else ``date.max``."""
+    times = (F.min(F.when(~any_null(spec.keys), F.col(spec.time))) for spec in specs)
+    return [day or date.max for day in events.agg(*map(F.to_date, times)).first()]
+
+
 def _repair_datelists(
-    table: Table, late: DataFrame, spec: DatelistSpec, label: Labeller | None = None
+    table: Table,
+    late: DataFrame,
+    spec: DatelistSpec,
+    since: date | None,
+    label: Labeller | None = None,
 ) -> list[date]:
     """Only the latest snapshot is read, since the earlier ones are parts of it."""
     stored = table.partitions()
     if not stored:
         return []
-    due = on_days(late.dropna(subset=list(spec.keys)), spec.time, date.min, stored[-1])
-    earliest = due.agg(F.to_date(F.min(spec.time))).first()[0]
-    if earliest is None:
+    if since is None:
+        (since,) = _first_active_days(on_days(late, spec.time, date.min, stored[-1]), spec)
+    if since > stored[-1]:
         return []
-    affected, buckets = [day for day in stored if day >= earliest], bucket_count(table, late)
+    affected, buckets = [day for day in stored if day >= since], bucket_count(table, late)
     latest = read_snapshot(table, stored[-1])
     merged = merge_late_events(latest, late, spec, stored[-1], buckets, label)
     table.replace(snapshots_on(merged, spec, affected), affected, buckets=buckets)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.sources.folders import Folder
@@ -54,5 +56,18 @@ def materialise(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the jobs of a ``with`` block, and hold them on the executors' disks.
+
+    Unlike :func:`materialise` this keeps the lineage, from which lost rows are computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _unused_path(parent: Folder, purpose: str) -> str:
     return (parent / f"{purpose}-{uuid.uuid4().hex}").path

@@ -125,6 +125,11 @@ class Table:
         latest = stored.withColumn("_age", F.expr(self._age())).where("_age = 1")
         return latest.select(*self._visible_columns())
 
+    def read_since(self, version: int, partitions: Iterable[Period] | None = None) -> DataFrame:
+        """The rows written after the table had this :meth:`version`, in all or some partitions."""
+        later = [name for name in self._live(partitions) if Load.of(name).number > version]
+        return self._scan(later).drop(LOAD)
+
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows of the write with this tag."""
         return self._scan([name for name in self._live() if Load.of(name).tag == tag]).drop(LOAD)

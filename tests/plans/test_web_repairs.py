@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from snapmart.plans.web import daily_loads, event_log, repairs
+from snapmart.plans.web import daily_loads, event_log, queries, repairs
 from snapmart.sources.inputs import read_input
 from tests.support import (
     Stopped,
@@ -14,6 +14,7 @@ from tests.support import (
     recorded_work,
     stop_after_finishing,
     stop_before_finishing,
+    write_inputs,
 )
 
 FEB_2 = date(2023, 2, 2)
@@ -84,3 +85,60 @@ def test_a_refresh_reads_no_day_that_gained_no_row(spark, warehouse, frame):
         repairs.refresh(warehouse, events, devices, jan(3), jan(4))
     assert 0 < work.rows_read(event_log.EVENT_LOG.name) < 20
     assert_like_a_rebuild(warehouse, events, devices, jan(3), jan(4))
+
+
+def test_a_later_ingest_scans_its_input_once_and_keeps_no_copy(spark, warehouse, tmp_path):
+    rows = [request(n, "h", "01-01 09:00", f"01-0{1 + n % 3} 09:00") for n in range(30)]
+    events = read_input(spark, write_inputs(tmp_path, web_events=rows), "web_events")
+    log, kept = warehouse.table(event_log.EVENT_LOG), spark.sparkContext._jsc.getPersistentRDDs
+    assert event_log.ingest(warehouse, events, jan(8), jan(9)) == []
+    assert log.version() == 0
+
+    event_log.ingest(warehouse, events, jan(1), jan(1))
+    kept_before = set(kept())
+    with recorded_work(spark) as work:
+        event_log.ingest(warehouse, events, jan(1), jan(3))
+    assert work.rows_read("web_events.parquet") == len(rows)
+    assert set(kept()) <= kept_before
+    assert_rows(log.read().select(events.columns), rows)
+
+
+def test_a_first_load_reads_its_events_once(spark, warehouse, frame, as_if_large):
+    rows = [request(n % 50, "h", "01-02 09:00", "01-02 09:00") for n in range(200)]
+    log = event_log.start_log(warehouse, frame("web_events", rows))
+    load = daily_loads.user_devices_load(warehouse, log, frame("devices", [(7, "b")]))
+    with recorded_work(spark) as work:
+        snapshot = load.load(jan(2))
+    assert work.rows_read(event_log.EVENT_LOG.name) == len(rows)
+    assert_rows(snapshot, [(n, 7, "b", [jan(2)], jan(2)) for n in range(50)])
+
+
+def test_a_refresh_reads_a_day_with_late_rows_only_to_recount_it(spark, warehouse, frame):
+    old = [request(n, "h", "01-02 09:00", "01-02 09:00") for n in range(1000)]
+    new = [request(n, "h", "01-03 09:00", "01-03 09:00") for n in range(100)]
+    visitors = [(-1, "a"), (-1, "a"), (None, "b"), (-2, None), (1, "c")]
+    late = [request(user, host, "01-02 09:00", "01-03 09:00") for user, host in visitors]
+    events, devices = frame("web_events", old + new + late), frame("devices", [(7, "b")])
+    repairs.refresh(warehouse, events, devices, jan(2), jan(2))
+    with recorded_work(spark) as work:
+        repairs.refresh(warehouse, events, devices, jan(2), jan(3))
+    assert work.rows_read(event_log.EVENT_LOG.name) <= len(old) + 3 * len(new) + 5 * len(late)
+    assert_like_a_rebuild(warehouse, events, devices, jan(2), jan(3))
+
+
+def test_an_anonymous_late_row_has_its_days_browsers_looked_up_afresh(warehouse, frame):
+    rows = [request(1, "h", "01-02 09", "01-02 09"), request(None, None, "01-02 10", "01-03 09")]
+    for day, browser in [(jan(2), "old"), (jan(3), "new")]:
+        devices = frame("devices", [(7, browser)])
+        repairs.refresh(warehouse, frame("web_events", rows), devices, jan(2), day)
+    stored = warehouse.table(daily_loads.USER_DEVICES).read()
+    assert_rows(stored, [(1, 7, "new", [jan(2)], day) for day in (jan(2), jan(3))])
+
+
+def test_snapshots_of_the_last_refresh_are_not_compared_with_themselves(spark, tmp_path):
+    rows = [request(1, "h", "01-30 09", "01-30 09"), request(1, "h", "01-31 09", "02-02 09")]
+    report = queries.activity_refresh_run(spark, write_inputs(tmp_path, web_events=rows))
+    with recorded_work(spark) as work:
+        gains = report.select("current_date_", "added_dates").collect()
+    assert_rows(gains, [(jan(30), 0), (jan(31), 1), (date(2023, 2, 1), 0), (FEB_2, 0)])
+    assert work.rows_read(daily_loads.USER_DEVICES.name) == 6
