sorted_layout_write: sum up each copy before uniting them

Symptom: Reading the two sorted copies back took almost a fifth of the query's CPU.
Evidence: A union stood between the scans and the aggregation, so each of 19.1 million stored rows was built anew and hashed with its layout name; the summary took 12.3 of 65.9 task CPU seconds.
Fix: Aggregate each copy straight from its scan, and add the layout name to the few result rows. The stored files are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1366 -> 1346 s, shuffle 0.65 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 355 -> 355 MB; at 6 GB of input CPU 6549 -> 5176 s, shuffle 4.02 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1885 -> 1273 s, shuffle 0.79 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -46,15 +46,15 @@ def store_sorted_copies(warehouse: Warehouse, view: DataFrame) -> dict[str, Tabl
 
 def content_summary(copies: Mapping[str, Table]) -> DataFrame:
     """Rows, players and kills per copy, map and playlist; sound copies agree on all of them."""
-    return (
-        read_layouts(copies)
-        .groupBy("layout", "mapid", "playlist_id")
-        .agg(
+
+    def summarise(copy: DataFrame) -> DataFrame:
+        return copy.groupBy("mapid", "playlist_id").agg(
             F.count("*").alias("row_count"),
             F.count_distinct("player_gamertag").alias("players"),
             F.coalesce(F.sum("player_total_kills"), F.lit(0)).alias("kills"),
         )
-    )
+
+    return read_layouts(copies, summarise)
 
 
 def candidate_orders(sides: Sides, cardinalities: Mapping[str, int]) -> dict[str, Sequence[str]]:

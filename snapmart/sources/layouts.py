@@ -50,9 +50,15 @@ def store_layouts(
     return dict(zip(layouts, [built, *copies]))
 
 
-def read_layouts(copies: Mapping[str, Table]) -> DataFrame:
-    """The rows of all copies, each with the name of its ``layout``."""
-    return _per_layout(copies, Table.read)
+def read_layouts(
+    copies: Mapping[str, Table], summarise: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The rows of all copies, or what ``summarise`` makes of each, with the ``layout`` name.
+
+    Summing up each copy is cheaper than grouping their union by name: Spark then aggregates
+    straight from the scanned columns, without first building a row for every stored one.
+    """
+    return _per_layout(copies, lambda table: summarise(table.read()))
 
 
 def layout_files(copies: Mapping[str, Table]) -> DataFrame:

@@ -125,6 +125,17 @@ def test_copies_are_whole_sorted_and_measured_by_their_data_files(spark, warehou
     assert_rows(footprints(copies), expected_totals)
 
 
+def test_each_copy_is_summed_up_before_the_copies_are_united(warehouse, frame):
+    played = [("a", "p", 2), ("a", "p", 2), ("a", None, 1), (None, "q", None), ("", None, None)]
+    rows = [("m", "map", playlist, None, None, player, kills) for playlist, player, kills in played]
+    copies = layout.store_sorted_copies(warehouse, frame(view.MATCH_VIEW.schema, rows))
+    summary = layout.content_summary(copies)
+    groups = [("a", 3, 1, 5), (None, 1, 1, 0), ("", 1, 0, 0)]
+    assert_rows(summary, [(name, "map", *group) for name in layout.LAYOUTS for group in groups])
+    after_union, before_union = final_plan(summary).split("Union")
+    assert "Aggregate" in before_union and "Aggregate" not in after_union
+
+
 def test_an_empty_view_still_has_two_footprints(spark, empty_dir):
     measured = queries.layout_footprint(spark, empty_dir)
     assert_rows(measured.select("layout", "row_count"), [("low", 0), ("high", 0)])
