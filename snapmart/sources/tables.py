@@ -75,6 +75,10 @@ class Table:
         """The finished partitions, empty ones too, in order: all, or those of one tagged write."""
         return self._periods(name for name in self._live() if tag in (None, Load.of(name).tag))
 
+    def partitions_except(self, tag: str) -> list[Period]:
+        """The finished partitions of all writes but the one with this tag."""
+        return self._periods(name for name in self._live() if Load.of(name).tag != tag)
+
     def version(self) -> int:
         """A number that grows with every finished write, from 0."""
         return max((load.number for load in loads.finished(self.folder)), default=0)

@@ -5,7 +5,8 @@ Every write takes the batch's tag, and does nothing if the table already has tha
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.joins import fits_broadcast
 from snapmart.operators.upsert import not_yet_stored, with_keys_of
+from snapmart.sources.scratch import kept_on_disk
 from snapmart.sources.tables import Table, TableSpec
 from snapmart.sources.warehouse import Warehouse
 
@@ -77,13 +79,27 @@ def append_batch(
         table.append(rows, tag)
 
 
-def with_earlier_rows(table: Table, tag: str, keys: Sequence[str]) -> DataFrame:
-    """A batch's stored rows, marked ``is_new``, and at least the earlier rows with their keys.
+@contextmanager
+def appended(table: Table, parts: Parts, rows: DataFrame, tag: str) -> Iterator[DataFrame]:
+    """Append a batch, and keep its rows at hand for the length of a ``with`` block.
+
+    They are read back from the table only if an earlier attempt has stored them already.
+    """
+    if table.has_written(tag):
+        yield table.read_tagged(tag)
+    else:
+        with kept_on_disk(rows):
+            append_batch(table, parts.placed(rows), tag)
+            yield rows
+
+
+def with_earlier_rows(new: DataFrame, table: Table, tag: str, keys: Sequence[str]) -> DataFrame:
+    """Rows of a stored batch, marked ``is_new``, and at least the earlier rows with their keys.
 
     Only the batch's partitions are opened. While the batch fits a broadcast, no other key's rows
     get as far as a shuffle. Null keys equal each other.
     """
-    new, earlier = table.read_tagged(tag), table.read_except(tag, table.partitions(tag))
+    earlier = table.read_except(tag, table.partitions(tag)).select(*new.columns)
     wanted = new.select(F.struct(*keys).alias("_key"))
     if fits_broadcast(wanted):
         earlier = earlier.join(F.broadcast(wanted), F.struct(*keys) == F.col("_key"), "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from snapmart.operators.sessions import END, EVENTS, extend_sessions
 from snapmart.plans.web.devices import DEVICE_DATES, with_browser
 from snapmart.plans.web.requests import PAIR, REQUEST_KEY, SESSION_GAP, hits
 from snapmart.sources.inputs import SCHEMAS
-from snapmart.sources.tables import TableSpec
+from snapmart.sources.tables import Table, TableSpec
 from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming.jobs import StreamJob
 from snapmart.streaming.sinks import (
@@ -25,6 +25,7 @@ from snapmart.streaming.sinks import (
     UpsertTable,
     add_to_totals,
     append_batch,
+    appended,
     with_earlier_rows,
 )
 
@@ -111,38 +112,58 @@ class HostDailyMetrics(StreamJob):
 
     def store(self, batch: DataFrame, tag: str) -> None:
         dated = hits(batch).withColumn(DAY, F.to_date("event_time"))
-        append_batch(self.hits, self.parts.placed(dated), tag)
-        append_batch(self.visits, self.parts.placed(self._moved_hits(tag)), tag)
+        with appended(self.hits, self.parts, dated, tag) as new:
+            with appended(self.visits, self.parts, self._moved_hits(new, tag), tag) as moved:
+                self._update_figures(moved, tag)
+
+    def _update_figures(self, moved: DataFrame, tag: str) -> None:
         days = self.parts.days(self.visits.partitions(tag))
         figures = (
             self.metrics.read(days)
-            .unionByName(self._moved_figures(tag))
+            .unionByName(self._moved_figures(moved, tag))
             .groupBy("host", DAY)
             .agg(*(F.sum(name).alias(name) for name in ("hits", "unique_visitors")))
             .where(F.col("hits") > 0)
         )
         self.metrics.replace(figures.hint("rebalance", DAY), days, tag)
 
-    def _moved_hits(self, tag: str) -> DataFrame:
+    def _moved_hits(self, new: DataFrame, tag: str) -> DataFrame:
         """Per host, day and user, the hits that the batch adds or takes away."""
+        new = new.select(*REQUEST_KEY, "host")
+        may_be_known = F.to_date("event_time").isin(self._revisited_days(self.hits, tag))
         before, now = F.min(F.when(~F.col("is_new"), F.col("host"))), F.min("host")
-        requests = with_earlier_rows(self.hits, tag, REQUEST_KEY).groupBy(*REQUEST_KEY)
-        return (
-            requests.agg(before.alias("before"), now.alias("now"))
-            .select("*", F.expr("stack(2, now, 1, before, -1) AS (host, change)"))
+        compared = (
+            with_earlier_rows(new.where(may_be_known), self.hits, tag, REQUEST_KEY)
+            .groupBy(*REQUEST_KEY)
+            .agg(before.alias("before"), now.alias("now"))
+            .where(~F.equal_null("before", "now"))
+            .select(*REQUEST_KEY, F.expr("stack(2, now, 1, before, -1) AS (host, change)"))
             .where(F.isnotnull("host"))
+        )
+        return (
+            compared.unionByName(new.where(~may_be_known).withColumn("change", F.lit(1)))
             .groupBy("host", F.to_date("event_time").alias(DAY), "user_id")
             .agg(F.sum("change").alias("hits"))
             .where(F.col("hits") != 0)
         )
 
-    def _moved_figures(self, tag: str) -> DataFrame:
+    def _moved_figures(self, moved: DataFrame, tag: str) -> DataFrame:
         """The batch's change to each visit's hits, and to whether it counts as a visitor."""
         total, change = F.sum("hits"), F.sum(F.when(F.col("is_new"), F.col("hits")).otherwise(0))
         visitors = (total > 0).cast("long") - (total > change).cast("long")
         visit = ["host", DAY, "user_id"]
-        visits = with_earlier_rows(self.visits, tag, visit).groupBy(*visit)
-        return visits.agg(change.alias("hits"), visitors.alias("unique_visitors")).drop("user_id")
+        may_be_known = F.col(DAY).isin(self._revisited_days(self.visits, tag))
+        compared = (
+            with_earlier_rows(moved.where(may_be_known), self.visits, tag, visit)
+            .groupBy(*visit)
+            .agg(change.alias("hits"), visitors.alias("unique_visitors"))
+        )
+        first_visits = moved.where(~may_be_known).withColumn("unique_visitors", F.lit(1))
+        return compared.union(first_visits.select(*compared.columns)).drop("user_id")
+
+    def _revisited_days(self, table: Table, tag: str) -> set[date]:
+        """The days on which the batch meets earlier rows. On all others, its rows are all new."""
+        return self.parts.days(set(table.partitions(tag)) & set(table.partitions_except(tag)))
 
     def result(self) -> DataFrame:
         return self.metrics.read().select("host", DAY, "hits", "unique_visitors")

@@ -85,6 +85,23 @@ def test_host_metrics_of_odd_rows_equal_the_batch_result(warehouse, feed, odd_di
     assert_matches_sql(feed(job, events[1::2], stops=2), HOST_DAILY_METRICS, odd_dir)
 
 
+def test_host_metrics_read_back_none_of_a_batchs_own_rows(spark, warehouse, feed, as_if_large):
+    job, kept = web.HostDailyMetrics(warehouse, parts=1), spark.sparkContext._jsc.getPersistentRDDs
+    kept_before = set(kept())
+    feed(job, [request(1, None, "01-01 09:00", "b"), request(2, 1, "01-01 09:00", "b")])
+    late = [request(1, None, "01-01 09:00", "a"), request(2, 1, "01-01 09:00", "c")]
+    no_hits = [request(None, 1, "01-02 09:00"), request(1, 1, "01-02 10:00", None)]
+    new = [request(user, None, "01-02 09:00", "") for user in range(50)]
+    with recorded_work(spark) as work:
+        figures = feed(job, 2 * (late + no_hits + new))
+    expected = [("a", jan(1), 1, 1), ("b", jan(1), 1, 1), ("", jan(2), 50, 50)]
+    assert_rows(figures, expected)
+    assert work.rows_read("-append-batch0/") > 0
+    assert work.rows_read("-append-batch1/") == 0
+    assert_rows(feed(job, no_hits, stops=3), expected)
+    assert set(kept()) <= kept_before
+
+
 def test_hourly_counts_skip_copies_and_set_aside_overdue_rows(warehouse, frame, feed):
     job = web.BrowserHourlyRequests(warehouse, frame("devices", [(1, "b"), (1, "a")]))
     day = timedelta(hours=24)
